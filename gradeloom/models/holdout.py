@@ -1,0 +1,17 @@
+"""The split between rows to learn from, rows to measure on and rows to fill in."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# One in this many labelled rows is held out.
+TEST_EVERY = 5
+
+
+def role(label: Column, held_out: Column) -> Column:
+    """``open`` without a label, else ``test`` if the row is held out, else ``train``."""
+    return F.when(label.isNull(), "open").when(held_out, "test").otherwise("train").alias("role")
+
+
+def training(rows: DataFrame) -> DataFrame:
+    """The rows that a model may learn from."""
+    return rows.where(F.col("role") == "train")

@@ -1,0 +1,49 @@
+"""Split the documents of a large exam into pages, so that no task or file has to hold it whole."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradeloom.functions import markdown as md
+from gradeloom.model import EXAM
+from gradeloom.operators.skew import lookup
+from gradeloom.reports import layout
+
+PAGE = [*EXAM, "page_no"]
+
+
+def page_of(position: Column, page_size: int | None) -> Column:
+    """The page, from 1, of the entry at ``position``. Without a page size there is one page."""
+    return F.lit(1) if page_size is None else F.ceil(position / page_size).cast("int")
+
+
+def page_file(stem: str, page_no: Column) -> Column:
+    """``stem.md`` for the first page, then ``stem-2.md`` and so on."""
+    return F.when(page_no == 1, f"{stem}.md").otherwise(F.format_string(f"{stem}-%d.md", page_no))
+
+
+def finish_page(stem: str, body: Column) -> Column:
+    """``body`` with a final line end, and a link to the next page if ``n_pages`` says there is one."""
+    link = md.phrase(f"[{layout.NEXT_PAGE}](", page_file(stem, F.col("page_no") + 1), ")")
+    return md.phrase(md.paragraphs(body, F.when(F.col("page_no") < F.col("n_pages"), link)), "\n")
+
+
+def paginate(
+    entries: DataFrame, stem: str, top: Column, entry: Column, separator: str, page_size: int
+) -> DataFrame:
+    """The ``markdown`` of each page of a list that has a ``position`` within its exam.
+
+    Args:
+        entries: the rows to list.
+        stem: the name of the pages' files.
+        top: what stands above the entries of every page; the same throughout an exam.
+        entry: the text of a row.
+        separator: what stands after ``top`` and between entries.
+        page_size: the most entries on a page.
+    """
+    paged = entries.withColumn("page_no", page_of(F.col("position"), page_size))
+    frames = paged.groupBy(*EXAM).agg(F.max("page_no").alias("n_pages"), F.max(top).alias("top"))
+    bodies = paged.groupBy(*PAGE).agg(
+        md.join_in_order(entry, "position", separator=separator).alias("body")
+    )
+    markdown = finish_page(stem, F.concat_ws(separator, "top", "body"))
+    return lookup(bodies, frames, EXAM).select(*PAGE, "n_pages", markdown.alias("markdown"))

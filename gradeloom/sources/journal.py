@@ -1,0 +1,112 @@
+"""Parquet tables that take updates by adding folders, never by rewriting or removing them.
+
+Plain Parquet has no transactions. Here each batch goes to a folder of its own, which counts only
+once its marker exists. A job that stops halfway leaves nothing that a reader can see, and a rerun
+knows which batches are done. A table takes one writer at a time.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gradeloom.operators.skew import latest
+from gradeloom.workspace import children, touch
+
+_MARKERS = "_finished"
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_BATCHES_PER_SNAPSHOT = 32
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A folder of entries named ``<number>-<changes or snapshot>-<batch>``."""
+
+    spark: SparkSession
+    folder: str
+
+    def has(self, batch: str) -> bool:
+        """Whether an entry for ``batch`` was finished."""
+        return any(entry.split("-", 2)[2] == batch for entry in self._finished())
+
+    def current(self) -> list[str]:
+        """The paths that make up the table: the last snapshot and everything after it."""
+        paths = []
+        for entry in self._finished():
+            if entry.split("-")[1] == _SNAPSHOT:
+                paths.clear()
+            paths.append(f"{self.folder}/{entry}")
+        return paths
+
+    def read(self, schema: str, part: str = "") -> DataFrame:
+        """The rows of all current entries, or of the subfolder ``part`` in each."""
+        paths = [f"{path}/{part}" for path in self.current()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    @contextmanager
+    def entry(self, batch: str, snapshot: bool = False) -> Iterator[tuple[int, str]]:
+        """The number and path of a new entry, which is finished if the block ends without error."""
+        taken = [name.split("-")[0] for name in children(self.spark, self.folder)]
+        number = 1 + max((int(digits) for digits in taken if digits.isdigit()), default=0)
+        name = f"{number:010d}-{_SNAPSHOT if snapshot else _CHANGES}-{batch}"
+        yield number, f"{self.folder}/{name}"
+        touch(self.spark, f"{self.folder}/{_MARKERS}/{name}")
+
+    def _finished(self) -> list[str]:
+        return children(self.spark, f"{self.folder}/{_MARKERS}")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key, to which each batch is applied exactly once.
+
+    A batch costs only its own size, because rows of one key are merged when they are read. Now
+    and then a batch is written as a snapshot instead, which keeps reading cheap.
+    """
+
+    journal: Journal
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def has(self, batch: str) -> bool:
+        """Whether ``batch`` has been applied."""
+        return self.journal.has(batch)
+
+    def apply(self, batch: str, rows: DataFrame, merge: bool = False) -> None:
+        """Add ``rows`` to the table, unless a batch of that name has been applied.
+
+        Pass ``merge`` if the batch has many rows per key, to store only one of each.
+        """
+        if self.has(batch):
+            return
+        rows = rows.to(StructType.fromDDL(self.schema))
+        snapshot = len(self.journal.current()) >= _BATCHES_PER_SNAPSHOT
+        if snapshot:
+            rows = self.journal.read(self.schema).union(rows)
+        with self.journal.entry(batch, snapshot) as (_, path):
+            (self.merge(rows) if merge or snapshot else rows).write.parquet(path)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; only those that match a row of ``keys`` if it is given."""
+        rows = self.journal.read(self.schema)
+        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+
+def upsert_table(
+    spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: str
+) -> KeyedTable:
+    """A table in which the row with the highest ``version`` replaces the others of its key."""
+    return KeyedTable(Journal(spark, folder), schema, lambda rows: latest(rows, key, version))
+
+
+def counter_table(spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    """A table in which the rows of a key add up, column by column."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+        return rows.groupBy(*key).agg(*sums)
+
+    return KeyedTable(Journal(spark, folder), schema, add_up)
