@@ -12,7 +12,7 @@ parameters stay in tables throughout.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import clamp, or_zero, share
@@ -132,16 +132,11 @@ def _step(encounters: DataFrame, kind: str, centre: float, relaxation: float) ->
 
 
 def _keep(estimates: DataFrame) -> _Estimates:
-    """Write the estimates down, and sum them up in the same job."""
-    summary = Observation()
-    watched = estimates.observe(
-        summary,
-        F.count("*").alias("count"),
-        or_zero(F.sum("value")).alias("total"),
-        or_zero(F.sum("curvature")).alias("curvature"),
-        or_zero(F.max(F.abs("step"))).alias("largest_step"),
-    )
-    return _Estimates(materialise(watched.drop("curvature", "step")), **summary.get)
+    """Write the estimates down and sum them up."""
+    table = materialise(estimates)
+    figures = [F.count("*"), F.sum("value"), F.sum("curvature"), F.max(F.abs("step"))]
+    summary = table.agg(*[or_zero(figure) for figure in figures]).first()
+    return _Estimates(table.drop("curvature", "step"), *summary)
 
 
 def _strengths(fit: dict[str, _Estimates], centre: float) -> DataFrame:
