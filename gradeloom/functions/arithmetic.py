@@ -11,21 +11,25 @@ SETTLED_DECIMALS = 9
 
 def ticks(points: Column) -> Column:
     """Points counted in their smallest step: a whole number, which a double holds exactly."""
-    return (points * TICKS_PER_POINT).cast("double")
+    return F.rint(points.cast("double") * TICKS_PER_POINT)
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """The double nearest to ``100 * part / whole``; null if ``whole`` is null or zero.
 
-    Both sides become whole numbers first, so that the division is the only step that rounds.
-    Adding zero turns a negative zero into a plain one.
+    Both must be whole numbers, such as counts or ticks, so that only the division rounds. Adding
+    zero turns a negative zero into a plain one.
     """
-    return F.try_divide(ticks(part) * 100, ticks(whole)) + 0.0
+    return F.try_divide(100 * part, whole) + 0.0
 
 
 def settled(value: Column) -> Column:
-    """``value`` without floating-point noise, fit to be compared with a threshold or ranked."""
-    return F.round(value, SETTLED_DECIMALS)
+    """``value`` without floating-point noise, fit to be compared with a threshold or ranked.
+
+    This stays in doubles; ``round`` would take each value through its decimal digits.
+    """
+    steps = 10.0**SETTLED_DECIMALS
+    return F.rint(value * steps) / steps + 0.0
 
 
 def clamp(value: Column, low, high) -> Column:

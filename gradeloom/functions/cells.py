@@ -15,9 +15,15 @@ def text(cell: Column) -> Column:
 
 
 def number(cell: Column) -> Column:
-    """A number with a decimal comma or point, rounded half up to four decimals."""
+    """A number with a decimal comma or point, rounded half up to four decimals.
+
+    Most cells are a single digit, which needs neither the pattern nor the decimal parser.
+    """
+    is_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
     with_point = F.replace(cell, F.lit(","), F.lit("."))
-    return F.when(cell.rlike(_NUMBER), with_point.try_cast(POINTS))
+    return F.when(is_digit, cell.try_cast("tinyint").cast(POINTS)).when(
+        cell.rlike(_NUMBER), with_point.try_cast(POINTS)
+    )
 
 
 def whole_number(cell: Column) -> Column:

@@ -2,22 +2,24 @@
 
 Spark's CSV reader applies one schema to all files, repairs broken quoting silently and rewrites
 line breaks inside cells. Exports each have their own header and must be checked strictly, so they
-are cut up with Spark's regular expressions instead. Every repetition is possessive: matching takes
-linear time and constant stack, however long a cell or a file is.
+are cut up with Spark's regular expressions instead. They never backtrack: matching takes linear
+time and constant stack, however long a cell or a file is. Runs of characters are written as atomic
+groups, which Java matches about twice as fast as possessive classes.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BOM = b"\xef\xbb\xbf"
-_QUOTED_TEXT = r'(?:[^"]++|"")'
-_CELL = rf'(?:"{_QUOTED_TEXT}*+"|[^",\r\n]*+)'
-_FILLED_CELL = rf'(?:"{_QUOTED_TEXT}++"|[^",\r\n]++)'
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_CELL = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*)'
+_FILLED_CELL = rf'(?!(?:"")?(?:[,\r\n]|\z)){_CELL}'
 _LINE_END = r"(?:\r?\n|\z)"
 _FIRST_RECORD = rf"\A(?:\r?\n)*+({_CELL}(?:,{_CELL})*+){_LINE_END}"
-_ALL_RECORDS = rf"\A(?:(?:{_CELL},){{%d}}+{_FILLED_CELL}(?:,{_CELL}){{0,%d}}+{_LINE_END}|\r?\n)*+\z"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
-_CELL_CONTENT = rf'"?((?<="){_QUOTED_TEXT}*+|[^,]*+)"?,'
+_KEYED_RECORD = rf"(?:{_CELL},){{%d}}+{_FILLED_CELL}(?:,{_CELL}){{0,%d}}+"
+_ALL_RECORDS = rf"\A(?:{_KEYED_RECORD}{_LINE_END}|\r?\n)*+\z"
+_RECORD = r'(?>[^"\r\n]+|"[^"]*")++'
+_CELL_CONTENT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*)"?,'
 
 _WRITE_OPTIONS = {
     "escape": '"',

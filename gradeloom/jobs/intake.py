@@ -1,6 +1,7 @@
 """The first steps of every job on uploads: set the bad files aside, and read the good ones."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from gradeloom.operators import normalise
 from gradeloom.operators.uploads import with_digest
 from gradeloom.sources import exports
 from gradeloom.sources.files import file_in, write_files
-from gradeloom.workspace import materialise
+from gradeloom.workspace import cached, materialise
 
 EXPORT_FILE = "export.csv"
 
@@ -64,14 +65,18 @@ def files_of(exams: DataFrame, uploads: DataFrame) -> DataFrame:
     return uploads.select("upload_id", "csv_bytes").join(exams.select("upload_id", *EXAM), "upload_id")
 
 
-def read_exams(exams: DataFrame, uploads: DataFrame) -> ExamTables:
-    """Normalise the sound upload that ``exams`` names for each ``exam_id``."""
-    files = files_of(exams, uploads)
-    attempts = exports.attempts(files, "exam_id")
-    return ExamTables(
-        exams=exams,
-        candidates=normalise.candidates(attempts),
-        forms=normalise.forms(attempts),
-        items=normalise.items(exports.item_observations(files, "exam_id")).drop("row_no"),
-        responses=exports.responses(files, "exam_id"),
-    )
+@contextmanager
+def read_exams(exams: DataFrame, uploads: DataFrame) -> Iterator[ExamTables]:
+    """Normalise the sound upload that ``exams`` names for each ``exam_id``.
+
+    Within the block the tables share one pass over the files.
+    """
+    with cached(exports.records(files_of(exams, uploads), "exam_id")) as records:
+        attempts = exports.attempts(records, "exam_id")
+        yield ExamTables(
+            exams=exams,
+            candidates=normalise.candidates(attempts),
+            forms=normalise.forms(attempts),
+            items=normalise.items(exports.item_observations(records, "exam_id")).drop("row_no"),
+            responses=exports.responses(records, "exam_id"),
+        )

@@ -42,7 +42,8 @@ def write_rosters(uploads: DataFrame, output_dir: str, mail_domain: str) -> Data
     """
     usable = intake.accepted(uploads, f"{output_dir}/quarantine", [*_ROSTER_FIELDS, "outcome"])
     exams = last_uploads(usable, EXAM)
-    attempts = valid_attempts(exports.attempts(intake.files_of(exams, uploads), "exam_id"))
+    records = exports.records(intake.files_of(exams, uploads), "exam_id", with_items=False)
+    attempts = valid_attempts(exports.attempts(records, "exam_id"))
     email = F.concat("candidate_id", F.lit(f"@{mail_domain}")).alias("email")
     roster = materialise(attempts.select(*ATTEMPT, *_ROSTER_FIELDS, email))
     _write_lists(exams, roster, _ROSTER_HEADERS, "row_no", output_dir, "roster.csv")
@@ -55,13 +56,10 @@ def write_grade_lists(uploads: DataFrame, output_dir: str, cut_pct: float | None
     Each exam is graded from its latest sound upload, at ``cut_pct`` or else that upload's own cut.
     """
     exams = last_uploads(intake.accepted(uploads, f"{output_dir}/quarantine"), EXAM)
-    tables = intake.read_exams(intake.with_cut(exams, cut_pct), uploads)
-    graded = grading.graded_candidates(tables.candidates, tables.responses)
-    grades = materialise(
-        grading.with_grades(graded, tables.exams)
-        .withColumn("position", position_within(EXAM, grading.most_points_first()))
-        .select(*EXAM, *_GRADE_COLUMNS)
-    )
+    position = position_within(EXAM, grading.most_points_first())
+    with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
+        grades = grading.exam_grades(tables).withColumn("position", position)
+        grades = materialise(grades.select(*EXAM, *_GRADE_COLUMNS))
     headers = {name: name for name in _GRADE_COLUMNS}
     _write_lists(exams, grades, headers, "position", output_dir, "grades.csv")
     return grades

@@ -17,15 +17,17 @@ from gradeloom.sources.store import ExamStore, inventory
 _INITIAL_LOAD = "initial"
 
 
-def load_exports(uploads: DataFrame, store_dir: str) -> DataFrame:
+def load_exports(uploads: DataFrame, store_dir: str, cut_pct: float | None = None) -> DataFrame:
     """Load each exam's latest sound upload into the store, and return the store's ``inventory``.
 
     A loaded exam replaces its stored version whole, and other exams stay as they are. Unsound
-    files change nothing and go to the store's ``quarantine`` folder.
+    files change nothing and go to the store's ``quarantine`` folder. Exams are stored with
+    ``cut_pct``, or else with the cut that was typed with their upload.
     """
     store = ExamStore(uploads.sparkSession, store_dir)
     exams = last_uploads(intake.accepted(uploads, f"{store_dir}/quarantine"), EXAM)
-    store.replace(intake.read_exams(exams, uploads))
+    with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
+        store.replace(tables)
     return inventory(store.read())
 
 

@@ -1,57 +1,72 @@
 """Suggest marks for essays from their text alone."""
 
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.export_format import ESSAY_ITEM_TYPE
-from gradeloom.functions.arithmetic import clamp, share
+from gradeloom.functions.arithmetic import clamp, or_zero, share
 from gradeloom.functions.cells import words
 from gradeloom.model import RESPONSE
-from gradeloom.models.holdout import TEST_EVERY, role, training
+from gradeloom.models.holdout import TEST_EVERY, mean_share, role, training
 from gradeloom.operators.scores import item_responses
 from gradeloom.workspace import materialise
 
-_WORD_BUCKETS = 1 << 15
-_RIDGE_PENALTY = 0.5
-_UNINFORMED_SHARE = 0.5
+_ESSAY = [*RESPONSE, "role", "share"]
+_WORD_BUCKETS = 1 << 18
+# A word counts as having filled this many average essays besides those that it occurs in.
+_WORD_PRIOR = 2
+_RIDGE_PENALTY = 1e-4
 
 
 def suggest_essay_marks(items: DataFrame, responses: DataFrame) -> DataFrame:
     """Every essay once, with its ``share`` of the maximum if marked and a ``predicted`` share.
 
-    The model is a ridge regression on the hashed words of the whole text and on its length. Its
-    size is fixed, so neither the vocabulary nor the texts are ever gathered or shuffled.
+    Each word is valued by how far the essays that use it lie above the mean. A linear regression
+    then turns the mean value of all an essay's words, and their number, into a share.
     """
+    essays = materialise(_essays(items, responses))
+    mean, varies = mean_share(essays)
+    if not varies:
+        return essays.select(*_ESSAY, F.lit(mean).alias("predicted"))
+    assembler = VectorAssembler(inputCols=["wording", "length"], outputCol="features")
+    examples = assembler.transform(materialise(_measured(essays, mean)))
+    regression = LinearRegression(labelCol="share", solver="normal", regParam=_RIDGE_PENALTY)
+    predicted = clamp(F.col("prediction"), 0.0, 1.0).alias("predicted")
+    return regression.fit(training(examples)).transform(examples).select(*_ESSAY, predicted)
+
+
+def _essays(items: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each essay once, with the hash ``buckets`` of all its words."""
     questions = items.where((F.col("item_type") == ESSAY_ITEM_TYPE) & (F.col("max_points") > 0))
     earned = F.when(F.col("marked"), share(F.col("points"), F.col("max_points")))
-    essays = item_responses(questions, responses.where(F.col("response").isNotNull())).select(
-        *RESPONSE,
-        role(earned, F.col("row_no") % TEST_EVERY == 0),
-        earned.alias("share"),
-        words(F.col("response")).alias("words"),
+    buckets = F.transform(words(F.col("response")), lambda w: F.pmod(F.hash(w), _WORD_BUCKETS))
+    return (
+        item_responses(questions, responses.where(F.col("response").isNotNull()))
+        .select(
+            *RESPONSE,
+            role(earned, F.col("row_no") % TEST_EVERY == 0),
+            earned.alias("share"),
+            buckets.alias("buckets"),
+        )
+        .distinct()
     )
-    described = [*RESPONSE, "role", "share"]
-    essays = materialise(
-        _with_features(essays).select(*described, "features").dropDuplicates(RESPONSE)
-    )
-    n, lowest, highest = training(essays).agg(F.count("*"), F.min("share"), F.max("share")).first()
-    if lowest == highest:
-        return essays.select(*described, F.lit(lowest if n else _UNINFORMED_SHARE).alias("predicted"))
-    regression = LinearRegression(
-        labelCol="share", regParam=_RIDGE_PENALTY / n, standardization=False, maxIter=30, tol=1e-3
+
+
+def _measured(essays: DataFrame, mean: float) -> DataFrame:
+    """Each essay's ``wording`` and ``length``.
+
+    There is at most one value per bucket, so the values can be broadcast at any scale. They are
+    whole numbers, so that equal texts add up to exactly the same.
+    """
+    uses = essays.select(*_ESSAY, F.size("buckets").alias("n_words"), "buckets")
+    uses = uses.withColumn("bucket", F.explode_outer("buckets"))
+    weight = F.try_divide(F.lit(1), "n_words")
+    lead = F.sum(weight * (F.col("share") - mean)) / (F.sum(weight) + _WORD_PRIOR)
+    values = training(uses).groupBy("bucket").agg(F.rint(lead * 1e6).alias("value"))
+    return (
+        uses.join(F.broadcast(values), "bucket", "left")
+        .groupBy(*_ESSAY)
+        .agg(or_zero(F.avg("value")).alias("wording"), F.log1p(F.count("bucket")).alias("length"))
     )
-    predicted = clamp(F.col("prediction"), 0.0, 1.0).alias("predicted")
-    return regression.fit(training(essays)).transform(essays).select(*described, predicted)
-
-
-def _with_features(essays: DataFrame) -> DataFrame:
-    essays = essays.withColumn("length", F.log1p(F.size("words")))
-    for step in (
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_BUCKETS),
-        Normalizer(inputCol="counts", outputCol="wording"),
-        VectorAssembler(inputCols=["wording", "length"], outputCol="features"),
-    ):
-        essays = step.transform(essays)
-    return essays

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.functions.arithmetic import or_zero
+
 # One in this many labelled rows is held out.
 TEST_EVERY = 5
 
@@ -15,3 +17,13 @@ def role(label: Column, held_out: Column) -> Column:
 def training(rows: DataFrame) -> DataFrame:
     """The rows that a model may learn from."""
     return rows.where(F.col("role") == "train")
+
+
+def mean_share(rows: DataFrame) -> tuple[float, bool]:
+    """The mean training ``share``, and whether the shares differ so that anything can be learnt.
+
+    One full and one empty share are mixed in, so the mean always exists and is never 0 or 1.
+    """
+    mean = (or_zero(F.sum("share")) + 1) / (F.count("*") + 2)
+    mean, varies = training(rows).agg(mean, F.min("share") < F.max("share")).first()
+    return mean, bool(varies)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero, share
 from gradeloom.model import RESPONSE
-from gradeloom.models.holdout import TEST_EVERY, role, training
+from gradeloom.models.holdout import TEST_EVERY, mean_share, role, training
 from gradeloom.operators.scores import item_responses
 from gradeloom.operators.skew import lookup
 from gradeloom.workspace import materialise
@@ -30,7 +30,7 @@ def predict_unmarked_points(items: DataFrame, responses: DataFrame) -> DataFrame
         .select(*RESPONSE, "candidate_id", role(earned, held_out), earned.alias("share"))
         .distinct()
     )
-    overall = training(shown).agg((or_zero(F.sum("share")) + 1) / (F.count("*") + 2)).first()[0]
+    overall, _ = mean_share(shown)
     smoothed = (F.sum("share") + _ITEM_PRIOR * overall) / (F.count("*") + _ITEM_PRIOR)
     item_means = materialise(training(shown).groupBy("item_id").agg(smoothed.alias("mean")))
     shown = lookup(shown, item_means, ["item_id"], "left").fillna(overall, ["mean"])

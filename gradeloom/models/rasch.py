@@ -4,145 +4,121 @@ A candidate of ability ``t`` is expected to earn the share ``1 / (1 + exp(b - t)
 difficulty ``b``. The fit minimises the cross-entropy plus half the sum of all squared parameters,
 which keeps perfect and zero scores finite.
 
-The responses are read once. After that the fit needs only each parameter's observed total and
-which items each attempt had, so a sweep shuffles one row per attempt, not one per response. The
-parameters stay in tables throughout.
+The responses are read once, into one row per attempt. A step brings each of those rows its ability
+and its exam's difficulties, so it never shuffles single responses. The parameters stay in tables
+throughout.
 """
 
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import clamp, or_zero, share
-from gradeloom.model import ATTEMPT, EXAM, ITEM
+from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM
 from gradeloom.operators.scores import marked_answers
-from gradeloom.operators.skew import lookup, position_within
-from gradeloom.session import run_together
+from gradeloom.operators.skew import before_expanding, lookup, position_within
 from gradeloom.workspace import materialise
 
-# How a parameter of each kind enters the logit.
+# How a parameter of each kind enters the log-odds.
 _SIGNS = {"candidate": 1, "item": -1}
-
-
-@dataclass(frozen=True)
-class _Estimates:
-    """The parameters of one kind (``id, n_responses, observed, value``) and their summary."""
-
-    table: DataFrame
-    count: int
-    total: float
-    curvature: float
-    largest_step: float
+# Over-relaxation pays off only near the minimum, so the first sweeps go without it.
+_PLAIN_SWEEPS = 2
+_MAX_RELAXATION = 1.9
 
 
 def calibrate(
-    items: DataFrame, responses: DataFrame, tolerance: float = 0.02, max_sweeps: int = 200
+    items: DataFrame, responses: DataFrame, tolerance: float = 0.005, max_sweeps: int = 200
 ) -> DataFrame:
     """The ``strength``, ``exp(t)`` or ``exp(b)``, of every candidate and item with a response.
 
-    Abilities and difficulties take turns at an over-relaxed Newton step. The slowest direction,
-    moving all parameters at once, is solved outright: at the minimum they add up to zero.
+    Difficulties and abilities take turns at an over-relaxed Newton step. The slowest direction,
+    moving all parameters at once, is solved outright: at the minimum their mean is zero.
 
     Args:
         items: the questions. Those without a positive maximum are left out.
         responses: their responses, of which the marked ones count, copies once.
-        tolerance: the error to stay below, on the logarithmic scale.
+        tolerance: the estimated error to get below, on the logarithmic scale.
         max_sweeps: when to give up with an error.
     """
-    slots = items.where(F.col("max_points") > 0).select(
-        *ITEM, "max_points", position_within(EXAM, ["item_id"]).cast("int").alias("slot")
-    )
-    slots = materialise(slots)
+    slot = position_within(EXAM, ["item_id"]).cast("int").alias("slot")
+    slots = materialise(items.where(F.col("max_points") > 0).select(*ITEM, "max_points", slot))
     sheets = materialise(_sheets(slots, responses))
-    starts = [lambda kind=kind: _first_estimates(sheets, kind) for kind in _SIGNS]
-    fit = dict(zip(_SIGNS, run_together(sheets.sparkSession, *starts)))
-    count = sum(side.count for side in fit.values())
-    for _ in range(max_sweeps):
-        centre = sum(side.total for side in fit.values()) / max(count, 1)
-        stiffness = sum(side.curvature for side in fit.values()) / max(count, 1)
-        # A step removes only about 1 / stiffness of an error that a whole cohort shares.
-        if max(side.largest_step for side in fit.values()) * stiffness <= tolerance:
-            return _strengths(fit, centre)
-        relaxation = 2 / (1 + math.sqrt(1 - (1 - 1 / stiffness) ** 2))
-        for kind in _SIGNS:
-            fit[kind] = _step(_encounters(sheets, slots, fit), kind, centre, relaxation)
+    attempts = sheets.withColumn("candidate", F.lit(0.0))
+    exams = _by_exam(slots.withColumn("item", F.lit(0.0)))
+    move, relaxation, centre = _odds_move(), 1.0, 0.0
+    for sweep in range(1, max_sweeps + 1):
+        difficulties = _step(attempts, exams, "item", move, centre)
+        exams = materialise(_by_exam(_with_values(slots, difficulties, "item")))
+        abilities = _step(attempts, exams, "candidate", move, centre)
+        attempts = _with_values(sheets, abilities, "candidate")
+
+        estimates = abilities.union(difficulties)
+        summary = estimates.selectExpr("avg(value)", "avg(curvature)", "max(abs(newton))")
+        centre, stiffness, largest_step = summary.first()
+        # An error that a whole cohort shares shows up in the steps only much reduced.
+        if centre is None or largest_step * stiffness * (2 - relaxation) / 4 <= tolerance:
+            strength = F.exp(F.col("value") - F.lit(centre)).alias("strength")
+            return estimates.select("kind", "id", "n_responses", strength)
+        if sweep >= _PLAIN_SWEEPS:
+            relaxation = min(2 / (1 + math.sqrt(1 - (1 - 1 / stiffness) ** 2)), _MAX_RELAXATION)
+        move = clamp(relaxation * F.col("newton"), -1.0, 1.0)
     raise RuntimeError(f"the calibration did not settle in {max_sweeps} sweeps")
 
 
 def _sheets(slots: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per attempt with its distinct ``scores``; ``slot`` is an item's place in the exam."""
     earned = share(or_zero("points"), F.col("max_points")).alias("share")
-    return (
+    sheets = (
         marked_answers(slots, responses)
+        .withColumn("score", F.struct("slot", earned))
         .groupBy(*ATTEMPT, "candidate_id")
-        .agg(F.collect_set(F.struct("slot", "item_id", earned)).alias("scores"))
+        .agg(F.collect_set("score").alias("scores"))
     )
+    return before_expanding(sheets, ATTEMPT).select(*CANDIDATE, "scores")
 
 
-def _first_estimates(sheets: DataFrame, kind: str) -> _Estimates:
-    """Start from the smoothed log-odds of each parameter's own result."""
-    n, observed = F.col("n_responses"), F.col("observed")
-    return _keep(
-        sheets.select("candidate_id", F.inline("scores"))
-        .groupBy(F.col(f"{kind}_id").alias("id"))
-        .agg(F.count("*").alias("n_responses"), F.sum("share").alias("observed"))
-        .withColumns(
-            {
-                "value": _SIGNS[kind] * F.log((observed + 2) / (n - observed + 2)),
-                "curvature": 1 + observed * (n - observed) / n,
-                "step": F.lit(1.0),
-            }
-        )
-    )
+def _with_values(rows: DataFrame, estimates: DataFrame, kind: str) -> DataFrame:
+    """Add the current parameter of each row's candidate or item, in a column of that name."""
+    values = estimates.select("id", "value").toDF(f"{kind}_id", kind)
+    return lookup(rows, values, [f"{kind}_id"], "left")
 
 
-def _encounters(sheets: DataFrame, slots: DataFrame, fit: dict[str, _Estimates]) -> DataFrame:
-    """The current ``candidate`` and ``item`` parameters of every response."""
-    abilities, difficulties = (
-        fit[kind].table.select(F.col("id").alias(f"{kind}_id"), F.struct("*").alias(kind))
-        for kind in _SIGNS
-    )
-    by_slot = (
-        lookup(slots, difficulties, ["item_id"], "left")
-        .groupBy(*EXAM)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "item")))["item"].alias("items"))
-    )
-    attempts = sheets.select(*EXAM, "candidate_id", F.col("scores.slot").alias("slots"))
-    return (
-        lookup(lookup(attempts, abilities, ["candidate_id"]), by_slot, EXAM)
-        .withColumn("slot", F.explode("slots"))
-        .select("candidate", F.element_at("items", F.col("slot")).alias("item"))
+def _by_exam(slots: DataFrame) -> DataFrame:
+    """Each exam's ``item_ids`` and their ``difficulties``, in the order of the slots."""
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "item_id", "item")))
+    return slots.groupBy(*EXAM).agg(
+        in_order["item_id"].alias("item_ids"), in_order["item"].alias("difficulties")
     )
 
 
-def _step(encounters: DataFrame, kind: str, centre: float, relaxation: float) -> _Estimates:
-    """Move every parameter of one kind. ``centre`` is where the scale's zero currently lies."""
-    p, value = F.col("p"), F.col("value")
-    expected = 1 / (1 + F.exp(F.col("item.value") - F.col("candidate.value")))
-    slope = _SIGNS[kind] * (F.sum(p) - F.col("observed")) + value - centre
-    curvature = 1 + F.sum(p * (1 - p))
-    return _keep(
-        encounters.select(f"{kind}.*", expected.alias("p"))
-        .groupBy("id", "n_responses", "observed", "value")
-        .agg(curvature.alias("curvature"), (-slope / curvature).alias("step"))
-        .withColumn("value", value + clamp(relaxation * F.col("step"), -1.0, 1.0))
+def _step(attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float) -> DataFrame:
+    """Change every parameter of one kind by ``move``. The scale's zero lies at ``centre``."""
+    responses = (
+        lookup(attempts, exams, EXAM, "left")
+        .selectExpr("*", "inline(scores)")
+        .selectExpr("*", "item_ids[slot - 1] AS item_id", "difficulties[slot - 1] AS item")
+        .selectExpr("*", "1 / (1 + exp(item - candidate)) AS p")
+    )
+    totals = responses.groupBy(F.expr(f"{kind}_id AS id"), F.expr(f"{kind} AS value")).agg(
+        F.expr("count(*) AS n_responses"),
+        F.expr("sum(share) AS observed"),
+        F.expr("sum(p) AS expected"),
+        F.expr("1 + sum(p * (1 - p)) AS curvature"),
+        F.lit(_SIGNS[kind]).alias("sign"),
+    )
+    newton = (F.expr("sign * (observed - expected) - value") + centre) / F.col("curvature")
+    return materialise(
+        totals.withColumn("newton", newton)
+        .withColumns({"kind": F.lit(kind), "value": F.col("value") + move})
+        .select("kind", "id", "n_responses", "value", "curvature", "newton")
     )
 
 
-def _keep(estimates: DataFrame) -> _Estimates:
-    """Write the estimates down and sum them up."""
-    table = materialise(estimates)
-    figures = [F.count("*"), F.sum("value"), F.sum("curvature"), F.max(F.abs("step"))]
-    summary = table.agg(*[or_zero(figure) for figure in figures]).first()
-    return _Estimates(table.drop("curvature", "step"), *summary)
+def _odds_move() -> Column:
+    """A bold first move, which makes the smoothed expected odds equal to the observed ones."""
 
+    def log_odds(total: str) -> Column:
+        return F.log((F.col(total) + 2) / (F.col("n_responses") - F.col(total) + 2))
 
-def _strengths(fit: dict[str, _Estimates], centre: float) -> DataFrame:
-    strength = F.exp(F.col("value") - centre).alias("strength")
-    candidates, items = (
-        side.table.select(F.lit(kind).alias("kind"), "id", "n_responses", strength)
-        for kind, side in fit.items()
-    )
-    return candidates.union(items)
+    return F.col("sign") * (log_odds("observed") - log_odds("expected"))

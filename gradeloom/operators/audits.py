@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero
 from gradeloom.model import ATTEMPT, EXAM, ITEM, RESPONSE
+from gradeloom.operators.packing import UNPACKED_ATTEMPT, pack, unpack
 from gradeloom.operators.skew import lookup
 
 
 def total_mismatches(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """The attempts whose total is missing or is not the sum of their responses, copies once."""
     sums = (
-        responses.select(*RESPONSE, "points")
-        .distinct()
-        .groupBy(*ATTEMPT)
+        unpack(pack(responses.select(*RESPONSE, "points")))
+        .groupBy(*UNPACKED_ATTEMPT)
         .agg(F.sum("points").alias("item_points"), F.count("*").alias("n_responses"))
     )
     totals = attempts.select(*ATTEMPT, "candidate_id", "points").distinct()
@@ -36,7 +36,7 @@ def enemy_conflicts(enemy_pairs: DataFrame, items: DataFrame, responses: DataFra
         [*EXAM, "enemy_id"],
         "left_semi",
     )
-    shown = _shown_bitmaps(responses)
+    shown = pack(responses.where(F.col("presented_order").isNotNull()).select(*RESPONSE))
     overlaps = lookup(
         lookup(shown, conflicts, ITEM),
         _as_enemy(shown).withColumnRenamed("bits", "enemy_bits"),
@@ -69,12 +69,3 @@ def _rarer_item_first(enemy_pairs: DataFrame, used: DataFrame) -> DataFrame:
         F.least("usage", "enemy_usage")["item_id"].alias("item_id"),
         F.greatest("usage", "enemy_usage")["item_id"].alias("enemy_id"),
     ).distinct()
-
-
-def _shown_bitmaps(responses: DataFrame) -> DataFrame:
-    """Which attempts were shown each item, as one word of ``bits`` per ``block`` of 64 attempts."""
-    return (
-        responses.where(F.col("presented_order").isNotNull())
-        .groupBy(*ITEM, F.shiftright("row_no", 6).alias("block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(row_no & 63))")).alias("bits"))
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions import grades as scale
-from gradeloom.functions.arithmetic import nearest_whole, or_zero, percentage
+from gradeloom.functions.arithmetic import nearest_whole, or_zero, percentage, ticks
 from gradeloom.model import CANDIDATE, EXAM, ExamTables
 from gradeloom.operators.normalise import marked_responses, primary_forms
 from gradeloom.operators.skew import lookup, with_position
@@ -22,7 +22,8 @@ def graded_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame:
 
 def with_pct(candidates: DataFrame) -> DataFrame:
     """Add ``pct``, the candidate's points as a percentage of their own maximum."""
-    return candidates.withColumn("pct", percentage(F.col("points"), F.col("max_points")))
+    pct = percentage(ticks(F.col("points")), ticks(F.col("max_points")))
+    return candidates.withColumn("pct", pct)
 
 
 def with_grades(candidates: DataFrame, exams: DataFrame) -> DataFrame:

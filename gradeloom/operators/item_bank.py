@@ -31,9 +31,9 @@ def item_history(
     uses = lookup(item_totals(items, responses), exams.select(*EXAM, "held_on"), EXAM)
     before = Window.partitionBy("item_id").orderBy("held_on")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    n, points, possible = (F.sum(F.sum(name)).over(before) for name in ("n", "points", "possible"))
+    n, earned, possible = (F.sum(F.sum(name)).over(before) for name in ("n", "earned", "possible"))
     earlier = uses.groupBy(*day).agg(
-        or_zero(n).alias("earlier_n"), percentage(points, possible).alias("earlier_pct")
+        or_zero(n).alias("earlier_n"), percentage(earned, possible).alias("earlier_pct")
     )
     enough = F.least("n", "earlier_n") >= min_responses
     jumped = settled(F.abs(F.col("pct") - F.col("earlier_pct"))) >= min_shift

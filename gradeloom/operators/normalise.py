@@ -48,6 +48,10 @@ def items(observations: DataFrame, export: str = "exam_id") -> DataFrame:
     """Each item as last observed with a maximum, or else as last observed.
 
     An attempt that was not shown an item has only empty cells for it, and must not erase it.
+    Nearly all observations of an item are equal, so they are merged before one is chosen.
     """
     preference = F.struct(F.col("max_points").isNotNull(), "row_no")
-    return latest(observations, [export, "item_id"], preference)
+    descriptions = observations.groupBy(*observations.drop("row_no").columns).agg(
+        F.max("row_no").alias("row_no")
+    )
+    return latest(descriptions, [export, "item_id"], preference)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import or_zero, percentage
 from gradeloom.functions.grades import points_to_grade
 from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM, RESPONSE
-from gradeloom.operators import grading, normalise, scores
-from gradeloom.operators.skew import lookup
+from gradeloom.operators import grading, normalise
+from gradeloom.operators.packing import UNPACKED_ATTEMPT, n_packed, pack, unpack
+from gradeloom.operators.skew import before_expanding, lookup
 
 
 def cut_score_sweep(graded: DataFrame, cuts: Sequence[int] = range(10, 100)) -> DataFrame:
@@ -18,12 +19,11 @@ def cut_score_sweep(graded: DataFrame, cuts: Sequence[int] = range(10, 100)) ->
     Candidates with equal points and maximum are counted first and graded once per cut.
     """
     count = F.col("count")
-    results = (
-        graded.where(F.col("points").isNotNull() & (F.col("max_points") > 0))
-        .groupBy(*EXAM, *[F.col(name).cast("double").alias(name) for name in ("points", "max_points")])
-        .count()
-        .withColumn("cut_pct", F.explode(F.lit(list(cuts))))
-    )
+    result = [*EXAM, "points", "max_points"]
+    gradable = graded.where(F.col("points").isNotNull() & (F.col("max_points") > 0))
+    counted = gradable.withColumns({name: F.col(name).cast("double") for name in result[1:]})
+    counted = before_expanding(counted.groupBy(*result).count(), result[:2])
+    results = counted.withColumn("cut_pct", F.explode(F.lit(list(cuts))))
     n_candidates, n_passed = F.sum(count), F.sum(count * F.col("passed").cast("int"))
     return (
         grading.at_cut(results)
@@ -74,13 +74,18 @@ def regrade_without_hard_items(
     A question is struck if its marked responses, copies counted once, earn less than
     ``below_pct`` percent. It then leaves the total and the maximum of each attempt that had it.
     """
-    once = normalise.marked_responses(responses).select(*RESPONSE, "points", "marked").distinct()
-    struck = scores.item_totals(items.where(F.col("max_points") > 0), once).where(
-        100 * F.col("points") < below_pct * F.col("possible")
+    packed = pack(normalise.marked_responses(responses).select(*RESPONSE, "points"))
+    totals = packed.groupBy(*ITEM).agg(
+        F.sum(n_packed()).alias("n"), F.sum(n_packed() * or_zero("points")).alias("earned")
+    )
+    struck = (
+        items.where(F.col("max_points") > 0)
+        .join(totals, ITEM)
+        .where(100 * F.col("earned") < below_pct * F.col("n") * F.col("max_points"))
     )
     losses = (
-        lookup(once, struck.select(*ITEM, "max_points"), ITEM)
-        .groupBy(*ATTEMPT)
+        unpack(lookup(packed, struck.select(*ITEM, "max_points"), ITEM))
+        .groupBy(*UNPACKED_ATTEMPT)
         .agg(
             F.count("*").alias("n_struck"),
             F.sum("points").alias("lost_points"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.arithmetic import or_zero, percentage, settled
+from gradeloom.functions.arithmetic import or_zero, percentage, settled, ticks
 from gradeloom.model import CANDIDATE, EXAM, ITEM
 from gradeloom.operators.normalise import marked_responses
 from gradeloom.operators.skew import lookup, position_within, with_position
@@ -40,21 +40,21 @@ def answer_sheets(
 
 
 def response_totals(responses: DataFrame) -> DataFrame:
-    """Per exam and item the number ``n`` of marked responses and the ``points`` they earned."""
-    totals = [F.count("*").alias("n"), or_zero(F.sum("points")).alias("points")]
+    """Per exam and item the number ``n`` of marked responses and the ticks they ``earned``."""
+    totals = [F.count("*").alias("n"), F.sum(_earned()).alias("earned")]
     return marked_responses(responses).groupBy(*ITEM).agg(*totals)
 
 
 def with_item_pct(items: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join ``response_totals`` to their items, adding the ``possible`` points and ``pct``."""
-    possible = F.col("max_points") * F.col("n")
+    """Join ``response_totals`` to their items, adding the ``possible`` ticks and ``pct``."""
+    possible = _possible() * F.col("n")
     return items.join(totals, ITEM).withColumns(
-        {"possible": possible, "pct": percentage(F.col("points"), possible)}
+        {"possible": possible, "pct": percentage(F.col("earned"), possible)}
     )
 
 
 def item_totals(items: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each answered item with ``n``, ``points``, ``possible`` and ``pct``.
+    """Each answered item with ``n``, ``earned``, ``possible`` and ``pct``.
 
     Responses are summed before they meet their items, so only one row per item and task is
     shuffled. All exam-level scores are built on this table.
@@ -64,16 +64,24 @@ def item_totals(items: DataFrame, responses: DataFrame) -> DataFrame:
 
 def pooled_items() -> list[Column]:
     """Aggregates ``n_items`` and ``pct`` over a group of ``item_totals``."""
-    return [F.count("*").alias("n_items"), _pooled_pct("possible").alias("pct")]
+    return [F.count("*").alias("n_items"), _pooled_pct()]
 
 
 def candidate_label_totals(items: DataFrame, responses: DataFrame, label: str) -> DataFrame:
-    """``n_items`` and ``pct`` per exam, candidate and value of an item column."""
-    n_items = F.size(F.collect_set("item_id")).cast("long")
+    """``n_items`` and ``pct`` per exam, candidate and value of an item column.
+
+    Each item of an exam has a bit of its own. Distinct items can then be counted by a plain
+    aggregate, where ``count_distinct`` would shuffle one row per response.
+    """
+    slots = items.withColumn("slot", position_within(EXAM, ["item_id"]))
+    bits = F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")
     return (
-        marked_answers(items, responses)
+        marked_answers(slots, responses)
+        .groupBy(*CANDIDATE, label, F.shiftright("slot", 6))
+        .agg(bits, *_sums())
+        .repartition(*CANDIDATE)
         .groupBy(*CANDIDATE, label)
-        .agg(n_items.alias("n_items"), _pooled_pct("max_points").alias("pct"))
+        .agg(F.sum(F.bit_count("bits")).alias("n_items"), _pooled_pct())
     )
 
 
@@ -103,12 +111,10 @@ def weakest_goals(items: DataFrame, responses: DataFrame, count: int = 3) -> Dat
     """Each person's ``count`` learning goals with the lowest ``pct``, over all their exams."""
     goals = (
         marked_answers(labelled(items, "learning_goal"), responses)
+        .groupBy(*CANDIDATE, "learning_goal")
+        .agg(F.count("*").alias("n"), *_sums())
         .groupBy("candidate_id", "learning_goal")
-        .agg(
-            F.count_distinct("exam_id").alias("n_exams"),
-            F.count("*").alias("n_responses"),
-            _pooled_pct("max_points").alias("pct"),
-        )
+        .agg(F.count("*").alias("n_exams"), F.sum("n").alias("n_responses"), _pooled_pct())
         .where(F.col("pct").isNotNull())
     )
     position = position_within(["candidate_id"], [settled(F.col("pct")), "learning_goal"])
@@ -130,8 +136,20 @@ def section_availability(exams: DataFrame, items: DataFrame, totals: DataFrame)
     return exams.join(found, EXAM, "left").fillna(False, ["has_units", "has_goals"])
 
 
-def _pooled_pct(maximum: str) -> Column:
-    return percentage(or_zero(F.sum("points")), F.sum(maximum))
+def _earned() -> Column:
+    return or_zero(ticks(F.col("points")))
+
+
+def _possible() -> Column:
+    return ticks(F.col("max_points"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(_earned()).alias("earned"), F.sum(_possible()).alias("possible")]
+
+
+def _pooled_pct() -> Column:
+    return percentage(F.sum("earned"), F.sum("possible")).alias("pct")
 
 
 def _best_first(rows: DataFrame, group: Sequence[str], tie: str) -> DataFrame:

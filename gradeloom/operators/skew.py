@@ -37,20 +37,27 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how="inner") -
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scan that has too few splits. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def before_expanding(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` over all partitions, ahead of a step that multiplies them.
+
+    Adaptive execution would go by their small size and hand them to only a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def split_by_size(
-    rows: DataFrame, group: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame, group: Sequence[str], sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of larger groups (None if there are none).
 
     Args:
         rows: the rows to split. Their ``group`` columns must not be null.
         group: the columns that name a group.
-        sized_by: a table that is cheaper to count and has at least as many rows per group.
+        sizes: the ``count`` of each group, or an upper bound.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
     large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*group)
     if large.isEmpty():
         return rows, None
@@ -71,10 +78,12 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, the row number from 1 within groups of any size.
 
-    Groups are measured first (see ``split_by_size``). Those that fit one task get a plain window;
-    the others are sorted across the cluster.
+    Groups are measured first. Those that fit one task get a plain window; the others are sorted
+    across the cluster. ``sized_by`` may name a table that is cheaper to count than ``rows`` and
+    has at least as many rows per group.
     """
-    small, large = split_by_size(rows, group, sized_by)
+    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
+    small, large = split_by_size(rows, group, sizes)
     numbered = small.withColumn("position", position_within(group, order))
     if large is not None:
         numbered = numbered.unionByName(_position_across_tasks(large, group, order))

@@ -34,6 +34,12 @@ def last_uploads(uploads: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(uploads, key, F.struct(*UPLOAD_ORDER))
 
 
+def of_revised_exams(uploads: DataFrame) -> DataFrame:
+    """The uploads of the exams that have more than one."""
+    revised = uploads.groupBy(*EXAM).count().where(F.col("count") > 1)
+    return lookup(uploads, revised, EXAM, "left_semi")
+
+
 def export_changes(uploads: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that each upload adds, removes or rescores against the exam's previous one.
 

@@ -40,26 +40,26 @@ def discover_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate's last record in each sound upload."""
-    attempts = exports.attempts(_sound_files(spark, data_dir), "upload_id")
+    attempts = _attempts(_sound_files(spark, data_dir))
     return result(normalise.candidates(attempts, "upload_id"), f"upload_id {_CANDIDATE_COLUMNS}")
 
 
 def export_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test form's last description in each sound upload."""
-    attempts = exports.attempts(_sound_files(spark, data_dir), "upload_id")
+    attempts = _attempts(_sound_files(spark, data_dir))
     forms = normalise.forms(attempts, "upload_id")
     return result(forms, "upload_id form row_no test_name centre subject max_points")
 
 
 def item_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot what each valid record of a sound upload says about each item."""
-    observations = exports.item_observations(_sound_files(spark, data_dir), "upload_id")
+    observations = exports.item_observations(_records(spark, data_dir), "upload_id")
     return result(observations, f"upload_id row_no item_id {_ITEM_COLUMNS}")
 
 
 def export_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each item of a sound upload as the last valid record that had it describes it."""
-    observations = exports.item_observations(_sound_files(spark, data_dir), "upload_id")
+    observations = exports.item_observations(_records(spark, data_dir), "upload_id")
     items = normalise.items(observations, "upload_id")
     return result(items, f"upload_id item_id row_no {_ITEM_COLUMNS}")
 
@@ -67,7 +67,7 @@ def export_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot every sound upload to one row per record and item."""
     return result(
-        exports.responses(_sound_files(spark, data_dir), "upload_id"),
+        exports.responses(_records(spark, data_dir), "upload_id"),
         "upload_id row_no item_id candidate_id points response display_time presented_order marked",
     )
 
@@ -75,10 +75,11 @@ def export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whom each corrected export adds, removes or rescores against the one before it."""
     files = Warehouse(spark, data_dir).uploads
-    sound = materialise(exports.sound(files).select("upload_id", "exam_id", "uploaded_at"))
-    attempts = exports.attempts(files.join(sound, "upload_id", "left_semi"), "upload_id")
+    sound = exports.sound(files).select("upload_id", "exam_id", "uploaded_at")
+    revised = uploads.of_revised_exams(materialise(sound))
+    attempts = _attempts(files.join(revised, "upload_id", "left_semi"))
     return result(
-        uploads.export_changes(sound, normalise.candidates(attempts, "upload_id")),
+        uploads.export_changes(revised, normalise.candidates(attempts, "upload_id")),
         "upload_id candidate_id exam_id previous_upload_id change "
         "old_points new_points old_outcome new_outcome",
     )
@@ -146,5 +147,13 @@ def _sound_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.sound(Warehouse(spark, data_dir).uploads)
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.records(_sound_files(spark, data_dir), "upload_id")
+
+
+def _attempts(files: DataFrame) -> DataFrame:
+    return exports.attempts(exports.records(files, "upload_id", with_items=False), "upload_id")
+
+
 def _with_numeric_ids(stored: DataFrame) -> DataFrame:
     return stored.withColumns({name: F.col(name).cast("long") for name in ("exam_id", "upload_id")})

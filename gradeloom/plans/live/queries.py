@@ -24,7 +24,8 @@ def stream_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each question's difficulty up to date while responses arrive."""
     data = Warehouse(spark, data_dir)
     monitor = monitors.ItemScores(spark, new_folder(spark, "item-scores"))
-    monitor.start(typed(replay(data, "responses")), data.items).awaitTermination()
+    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
+    monitor.start(responses, data.items).awaitTermination()
     return monitor.read()
 
 
@@ -32,7 +33,8 @@ def stream_choice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts of picked choices up to date, to spot a wrong key during the exam."""
     data = Warehouse(spark, data_dir)
     monitor = monitors.ChoiceCounts(spark, new_folder(spark, "choice-counts"))
-    monitor.start(typed(replay(data, "responses")), data.items).awaitTermination()
+    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
+    monitor.start(responses, data.items).awaitTermination()
     return monitor.read()
 
 
@@ -40,7 +42,8 @@ def stream_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep pass rates current while attempts and marks arrive and resits replace attempts."""
     data = Warehouse(spark, data_dir)
     monitor = monitors.PassRates(spark, new_folder(spark, "pass-rates"))
-    attempts, responses = typed(replay(data, "attempts")), typed(replay(data, "responses"))
+    attempts = typed(replay(data, "attempts", monitor.ATTEMPT_COLUMNS))
+    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
     monitor.start(attempts, responses, data.exams).awaitTermination()
     return monitor.read()
 
@@ -48,5 +51,6 @@ def stream_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_marking_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per exam and day how many responses are marked and how many wait."""
     monitor = monitors.MarkingProgress(spark, new_folder(spark, "marking-progress"))
-    monitor.start(typed(replay(Warehouse(spark, data_dir), "responses"))).awaitTermination()
+    responses = typed(replay(Warehouse(spark, data_dir), "responses", monitor.RESPONSE_COLUMNS))
+    monitor.start(responses).awaitTermination()
     return monitor.read()

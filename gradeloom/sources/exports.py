@@ -5,7 +5,7 @@ steps: they need no shuffle, no Python and no knowledge of the headers beforehan
 the column that tells the files apart, and is passed on to every row that comes from a file.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,36 +79,52 @@ def sound(uploads: DataFrame) -> DataFrame:
 
 def text_records(files: DataFrame, key: str) -> DataFrame:
     """The header (``row_no`` 0) and every record as ``cells``, filled up to the header's width."""
-    records = _records(_with_header(files).withColumn("width", F.size("header")), key, "width")
+    lines = _lines(_with_header(files).withColumn("width", F.size("header")), key, "width")
     values = F.transform("cells", lambda cell: cells.text(csv_text.unescape(cell)))
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
-    return records.select(key, "row_no", F.concat(values, padding).alias("cells"))
+    return lines.select(key, "row_no", F.concat(values, padding).alias("cells"))
 
 
 def declared_items(files: DataFrame, key: str) -> DataFrame:
     """The items that each header declares, in order, and which optional columns they have."""
     flags = {"has_goal": "learning_goal", "has_unit": "unit", "has_keywords": "keywords"}
-    layout = _item_layout({flag: ITEM_FIELDS[name] for flag, name in flags.items()})
+    layout = _item_layouts({flag: ITEM_FIELDS[name] for flag, name in flags.items()})
     items = _with_header(files).select(key, F.inline(layout))
     return items.withColumns({flag: F.col(flag) >= 0 for flag in flags})
 
 
-def attempts(files: DataFrame, key: str) -> DataFrame:
+def records(files: DataFrame, key: str, with_items: bool = True) -> DataFrame:
+    """One row per record, with its ``cells`` and where each field lies among them.
+
+    This is the input of ``attempts`` and, ``with_items``, of ``item_observations`` and
+    ``responses``. Cache it to get all three from a single pass over the files.
+    """
+    indexes = [_index_of(header).alias(name) for name, header in ATTEMPT_HEADERS.items()]
+    layouts = {"layout": F.struct(*indexes)}
+    if with_items:
+        layouts["item_layouts"] = _item_layouts(ITEM_FIELDS | RESPONSE_FIELDS)
+    lines = _lines(_once(_with_header(files), **layouts), key, *layouts)
+    return lines.where(F.col("row_no") > 0)
+
+
+def attempts(export_records: DataFrame, key: str) -> DataFrame:
     """One row per record with its typed attempt fields; a field without a column is null."""
-    return _attempt_records(_with_header(files), key, ATTEMPT_HEADERS).drop("cells")
+    return export_records.select(key, "row_no", *_values("layout", ATTEMPT_HEADERS))
 
 
-def item_observations(files: DataFrame, key: str) -> DataFrame:
+def item_observations(export_records: DataFrame, key: str) -> DataFrame:
     """What each valid record says about each declared item."""
-    records = valid_attempts(_item_records(files, key, "outcome", ITEM_FIELDS))
-    return _unpivot(records, ITEM_FIELDS).select(key, "row_no", "item_id", "item_pos", *ITEM_FIELDS)
+    valid = valid_attempts(export_records.select("*", *_values("layout", ["outcome"])))
+    return valid.withColumn("item", F.explode("item_layouts")).select(
+        key, "row_no", "item.item_id", "item.item_pos", *_values("item", ITEM_FIELDS)
+    )
 
 
-def responses(files: DataFrame, key: str) -> DataFrame:
+def responses(export_records: DataFrame, key: str) -> DataFrame:
     """One row per record and declared item, whether it was shown, answered and valid or not."""
-    records = _item_records(files, key, "candidate_id", RESPONSE_FIELDS)
-    return _unpivot(records, RESPONSE_FIELDS).select(
-        key, "row_no", "item_id", "candidate_id", *RESPONSE_FIELDS
+    named = export_records.select("*", *_values("layout", ["candidate_id"]))
+    return named.withColumn("item", F.explode("item_layouts")).select(
+        key, "row_no", "item.item_id", "candidate_id", *_values("item", RESPONSE_FIELDS)
     )
 
 
@@ -153,7 +169,7 @@ def _index_of(name: Column | str) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def _item_layout(fields: Mapping[str, str]) -> Column:
+def _item_layouts(fields: Mapping[str, str]) -> Column:
     """Per declared item its id, its position and the index of each field's column."""
 
     def describe(item_id: Column, index: Column) -> Column:
@@ -163,36 +179,15 @@ def _item_layout(fields: Mapping[str, str]) -> Column:
     return F.transform("item_ids", describe)
 
 
-def _records(files: DataFrame, *carried: str) -> DataFrame:
-    """The ``row_no`` and escaped ``cells`` of every record, header included."""
-    lines = F.posexplode(csv_text.split_records(F.col("text"))).alias("row_no", "line")
-    records = _once(files.select(*carried, lines), cells=csv_text.split_cells(F.col("line")))
-    return records.select(*carried, F.col("row_no").cast("long"), "cells")
+def _lines(files: DataFrame, *carried: str) -> DataFrame:
+    """The ``row_no`` and escaped ``cells`` of the header and of every record."""
+    numbered = F.posexplode(csv_text.split_records(F.col("text"))).alias("row_no", "line")
+    lines = _once(files.select(*carried, numbered), cells=csv_text.split_cells(F.col("line")))
+    return lines.select(*carried, F.col("row_no").cast("long"), "cells")
 
 
-def _values(layout: str, names: Iterable[str]) -> dict[str, Column]:
+def _values(layout: str, names: Iterable[str]) -> Iterator[Column]:
     """The typed cells at the indexes that the struct ``layout`` holds under ``names``."""
-    escaped = {name: F.get("cells", F.col(f"{layout}.{name}")) for name in names}
-    return {
-        name: _READERS.get(name, cells.text)(csv_text.unescape(cell))
-        for name, cell in escaped.items()
-    }
-
-
-def _attempt_records(files: DataFrame, key: str, names: Iterable[str], *carried: str) -> DataFrame:
-    layout = F.struct(*[_index_of(ATTEMPT_HEADERS[name]).alias(name) for name in names])
-    records = _records(_once(files, layout=layout), key, "layout", *carried)
-    return records.where(F.col("row_no") > 0).withColumns(_values("layout", names)).drop("layout")
-
-
-def _item_records(
-    files: DataFrame, key: str, attempt_field: str, fields: Mapping[str, str]
-) -> DataFrame:
-    laid_out = _once(_with_header(files), item_layout=_item_layout(fields))
-    return _attempt_records(laid_out, key, [attempt_field], "item_layout")
-
-
-def _unpivot(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    per_item = records.withColumn("item", F.explode("item_layout"))
-    identity = {"item_id": F.col("item.item_id"), "item_pos": F.col("item.item_pos")}
-    return per_item.withColumns(identity | _values("item", fields))
+    for name in names:
+        cell = csv_text.unescape(F.get("cells", f"{layout}.{name}"))
+        yield _READERS.get(name, cells.text)(cell).alias(name)

@@ -8,6 +8,7 @@ knows which batches are done. A table takes one writer at a time.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,22 +31,17 @@ class Journal:
 
     def has(self, batch: str) -> bool:
         """Whether an entry for ``batch`` was finished."""
-        return any(entry.split("-", 2)[2] == batch for entry in self._finished())
+        return any(_batch_of(entry) == batch for entry in self._finished())
 
-    def current(self) -> list[str]:
-        """The paths that make up the table: the last snapshot and everything after it."""
+    def current(self, before: str | None = None) -> list[str]:
+        """The paths from the last snapshot on; as they were ``before`` a batch, if one is given."""
         paths = []
-        for entry in self._finished():
+        for entry in takewhile(lambda name: _batch_of(name) != before, self._finished()):
             if entry.split("-")[1] == _SNAPSHOT:
                 paths.clear()
             paths.append(f"{self.folder}/{entry}")
         return paths
 
-    def read(self, schema: str, part: str = "") -> DataFrame:
-        """The rows of all current entries, or of the subfolder ``part`` in each."""
-        paths = [f"{path}/{part}" for path in self.current()]
-        return self.spark.read.schema(schema).parquet(*paths)
-
     @contextmanager
     def entry(self, batch: str, snapshot: bool = False) -> Iterator[tuple[int, str]]:
         """The number and path of a new entry, which is finished if the block ends without error."""
@@ -59,6 +55,10 @@ class Journal:
         return children(self.spark, f"{self.folder}/{_MARKERS}")
 
 
+def _batch_of(entry: str) -> str:
+    return entry.split("-", 2)[2]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, to which each batch is applied exactly once.
@@ -85,14 +85,25 @@ class KeyedTable:
         rows = rows.to(StructType.fromDDL(self.schema))
         snapshot = len(self.journal.current()) >= _BATCHES_PER_SNAPSHOT
         if snapshot:
-            rows = self.journal.read(self.schema).union(rows)
+            rows = self._rows(self.journal.current()).union(rows)
         with self.journal.entry(batch, snapshot) as (_, path):
             (self.merge(rows) if merge or snapshot else rows).write.parquet(path)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match a row of ``keys`` if it is given."""
-        rows = self.journal.read(self.schema)
-        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.merge(self._rows(self.journal.current()))
+
+    def read_before(self, batch: str, keys: DataFrame) -> DataFrame:
+        """The rows that ``keys`` had before ``batch`` was applied."""
+        rows = self._rows(self.journal.current(before=batch))
+        return self.merge(rows.join(keys, keys.columns, "left_semi"))
+
+    def last_written(self) -> DataFrame:
+        """The rows of the last batch, and all others too if it was written as a snapshot."""
+        return self._rows(self.journal.current()[-1:])
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self.journal.spark.read.schema(self.schema).parquet(*paths)
 
 
 def upsert_table(

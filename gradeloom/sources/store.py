@@ -60,7 +60,8 @@ class ExamStore:
         return ExamTables(**{table: rows.drop("load_no") for table, rows in tables.items()})
 
     def _all_versions(self, table: str) -> DataFrame:
-        return self._journal.read(_SCHEMAS[table], table)
+        paths = [f"{load}/{table}" for load in self._journal.current()]
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
 
     def _write(self, tables: ExamTables, load: str, snapshot: bool) -> None:
         with self._journal.entry(load, snapshot) as (number, path):

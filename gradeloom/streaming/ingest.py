@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs import intake
 from gradeloom.model import EXAM
+from gradeloom.operators.skew import spread
 from gradeloom.operators.uploads import last_uploads
 from gradeloom.session import run_together
 from gradeloom.sources.journal import Journal, KeyedTable
@@ -40,14 +41,15 @@ class UploadIngest:
 
     def ingest(self, uploads: DataFrame, batch_no: int) -> None:
         """Take in one batch. Steps that were finished for this batch number are skipped."""
-        batch = str(batch_no)
+        batch, uploads = str(batch_no), spread(uploads)
         sound = intake.accepted(uploads, f"{self._folder}/quarantine")
 
         def load() -> None:
             if not self.store.has(batch):
                 distinct = last_uploads(sound.withColumn("exam_id", F.col("digest")), EXAM)
                 unseen = distinct.join(self.store.exams(), EXAM, "left_anti")
-                self.store.replace(intake.read_exams(unseen, uploads), batch)
+                with intake.read_exams(unseen, uploads) as tables:
+                    self.store.replace(tables, batch)
 
         receipts = sound.withColumns({"first_upload_id": F.col("upload_id"), "n_uploads": F.lit(1)})
         run_together(self.store.spark, load, lambda: self._receipts.apply(batch, receipts, merge=True))

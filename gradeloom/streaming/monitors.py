@@ -1,16 +1,19 @@
 """Figures that follow an exam while it is being sat and marked.
 
-Each monitor is bound to a folder. ``start`` takes typed streams (see ``warehouse.typed``) and
-returns the running query; ``read`` gives the stored table at any time, also from another session.
+Each monitor is bound to a folder. ``start`` takes typed streams (see ``warehouse.typed``) with at
+least the columns that the class lists, and returns the running query. ``read`` gives the stored
+table at any time, also from another session.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.functions.arithmetic import or_zero, percentage
 from gradeloom.functions.dates import utc_date
-from gradeloom.model import ATTEMPT, CANDIDATE, ITEM
+from gradeloom.model import ATTEMPT, CANDIDATE, ITEM, RESPONSE
 from gradeloom.operators import choices, grading, scores
 from gradeloom.operators.normalise import marked_responses
 from gradeloom.sources.journal import counter_table, upsert_table
@@ -20,6 +23,8 @@ from gradeloom.streaming import runner
 class ItemScores:
     """Each question's share of the points. The running sums are the stream's state."""
 
+    RESPONSE_COLUMNS = (*ITEM, "points", "marked")
+
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "exam_id bigint, item_id string, n_marked bigint, pct double"
@@ -29,13 +34,9 @@ class ItemScores:
         self, responses: DataFrame, items: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow the stream ``responses`` to the fixed ``items``."""
-
-        def store(changed: DataFrame, batch_no: int) -> None:
-            with runner.state_changes(changed):
-                rows = scores.with_item_pct(items, changed).withColumnRenamed("n", "n_marked")
-                self._table.apply(str(batch_no), rows)
-
-        return runner.start(scores.response_totals(responses), self._folder, store, interval)
+        totals = scores.with_item_pct(items, scores.response_totals(responses))
+        store = partial(runner.apply_state_changes, self._table)
+        return runner.start(totals.withColumnRenamed("n", "n_marked"), self._folder, store, interval)
 
     def read(self) -> DataFrame:
         """``n_marked`` and ``pct`` per exam and answered item."""
@@ -45,6 +46,8 @@ class ItemScores:
 class ChoiceCounts:
     """How often each choice was picked. Counts only ever add up, so the stream needs no state."""
 
+    RESPONSE_COLUMNS = (*ITEM, "response")
+
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "exam_id bigint, item_id string, choice string, is_key boolean, n bigint"
@@ -59,7 +62,7 @@ class ChoiceCounts:
             counts = choices.with_keys(items, choices.choice_counts(items, batch))
             self._table.apply(str(batch_no), counts)
 
-        return runner.start(responses.select(*ITEM, "response"), self._folder, store, interval)
+        return runner.start(responses.select(*self.RESPONSE_COLUMNS), self._folder, store, interval)
 
     def read(self) -> DataFrame:
         """``n`` and ``is_key`` per exam, choice item and picked choice."""
@@ -73,6 +76,9 @@ class PassRates:
     anything has been marked. A join of the streams would have to keep all their rows instead.
     """
 
+    ATTEMPT_COLUMNS = (*CANDIDATE, "row_no", "points", "max_points")
+    RESPONSE_COLUMNS = (*CANDIDATE, "marked")
+
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._totals = runner.RunningTotals(
@@ -91,9 +97,8 @@ class PassRates:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Follow the streams ``attempts`` and ``responses``, at the fixed cuts of ``exams``."""
-        news = attempts.select(*CANDIDATE, "row_no", "points", "max_points").unionByName(
-            marked_responses(responses).select(*CANDIDATE, "marked"), allowMissingColumns=True
-        )
+        marks = marked_responses(responses).select(*self.RESPONSE_COLUMNS)
+        news = attempts.select(*self.ATTEMPT_COLUMNS).unionByName(marks, allowMissingColumns=True)
         candidates = news.groupBy(*CANDIDATE).agg(
             F.max_by("points", "row_no").alias("points"),
             F.max_by("max_points", "row_no").alias("max_points"),
@@ -101,14 +106,13 @@ class PassRates:
         )
 
         def store(changed: DataFrame, batch_no: int) -> None:
-            with runner.state_changes(changed):
-                standings = grading.with_grades(changed.where("is_graded"), exams).select(
-                    *CANDIDATE,
-                    F.lit(1).alias("n_graded"),
-                    F.col("grade").isNotNull().cast("int").alias("n_candidates"),
-                    or_zero(F.col("passed").cast("int")).alias("n_passed"),
-                )
-                self._totals.apply(standings, batch_no)
+            standings = grading.with_grades(changed.where("is_graded"), exams).select(
+                *CANDIDATE,
+                F.lit(1).alias("n_graded"),
+                F.col("grade").isNotNull().cast("int").alias("n_candidates"),
+                or_zero(F.col("passed").cast("int")).alias("n_passed"),
+            )
+            self._totals.apply(standings, batch_no)
 
         return runner.start(candidates, self._folder, store, interval)
 
@@ -125,6 +129,8 @@ class MarkingProgress:
     one row per attempt and not per response, with copies merged before they are shuffled.
     """
 
+    RESPONSE_COLUMNS = (*RESPONSE, "response", "marked", "submitted_at")
+
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._totals = runner.RunningTotals(
@@ -150,12 +156,7 @@ class MarkingProgress:
             n_marked.alias("n_marked"),
             n_waiting.alias("n_waiting"),
         )
-
-        def store(changed: DataFrame, batch_no: int) -> None:
-            with runner.state_changes(changed):
-                self._totals.apply(changed, batch_no)
-
-        return runner.start(attempts, self._folder, store, interval)
+        return runner.start(attempts, self._folder, self._totals.apply, interval)
 
     def read(self) -> DataFrame:
         """``n_responses``, ``n_marked`` and ``n_waiting`` per exam and UTC day of submission."""

@@ -1,6 +1,7 @@
 """Read a stored table as a stream, to bring a streaming job up to date with past data."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,18 +9,24 @@ from gradeloom.sources.warehouse import Warehouse
 from gradeloom.workspace import scratch_folder
 
 _MAX_FILES_PER_BATCH = 4_096
+_MAX_ROWS_PER_FILE = 300_000
 
 
-def replay(warehouse: Warehouse, table: str, min_batches: int = 3) -> DataFrame:
-    """A raw table as a stream of at least ``min_batches`` batches, if it has that many rows.
+def replay(
+    warehouse: Warehouse, table: str, columns: Sequence[str] = ("*",), n_batches: int = 3
+) -> DataFrame:
+    """The ``columns`` of a raw table as a stream of ``n_batches`` batches, or more if it is huge.
 
     A table of many files is read where it lies. A file cannot be split between batches, so a
-    table of fewer files is first cut into more, in the order of its rows.
+    table of very few files is first cut into more.
     """
-    spark, rows, folder = warehouse.spark, warehouse.raw(table), warehouse.path(table)
-    if len(rows.inputFiles()) < min_batches:
-        folder, per_file = scratch_folder(spark), max(1, math.ceil(rows.count() / min_batches))
+    spark, folder = warehouse.spark, warehouse.path(table)
+    rows, min_files = warehouse.raw(table).select(*columns), 2 * n_batches
+    if len(rows.inputFiles()) < min_files:
+        folder = scratch_folder(spark)
+        per_file = min(math.ceil(rows.count() / min_files), _MAX_ROWS_PER_FILE)
         rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    per_batch = min(max(1, len(rows.inputFiles()) // min_batches), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(math.ceil(len(rows.inputFiles()) / n_batches), _MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gradeloom.sources.journal import counter_table, upsert_table
-from gradeloom.workspace import cached
+from gradeloom.sources.journal import KeyedTable, counter_table, upsert_table
 
 # State is never dropped, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -42,12 +41,16 @@ def start(
         )
 
 
-@contextmanager
-def state_changes(changed: DataFrame) -> Iterator[DataFrame]:
-    """Run a stateful batch once and in full, as its state is saved only then; also on a replay."""
-    with cached(changed):
-        changed.count()
-        yield changed
+def apply_state_changes(table: KeyedTable, changed: DataFrame, batch_no: int) -> None:
+    """Apply what a stateful stream emitted for one batch.
+
+    The stream saves its state only if the batch is run. A replayed batch that the table already
+    has must therefore still run, into nothing.
+    """
+    if table.has(str(batch_no)):
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.apply(str(batch_no), changed)
 
 
 class RunningTotals:
@@ -83,13 +86,16 @@ class RunningTotals:
     def apply(self, current: DataFrame, batch_no: int) -> None:
         """Take in the ``current`` figures of the members that changed in a batch.
 
-        The totals go first: after a stop between the two writes, the old standings are no longer
-        needed and the replay has only the second write left.
+        The change to the totals is worked out from the stored standings, so a stop between the
+        two writes loses nothing.
         """
-        previous = self._standings.read(current.select(*self._key)).select(*current.columns)
+        batch = str(batch_no)
+        stamped = current.withColumn("batch_no", F.lit(batch_no))
+        apply_state_changes(self._standings, stamped, batch_no)
+        added = self._standings.last_written().where(F.col("batch_no") == batch_no)
+        previous = self._standings.read_before(batch, added.select(*self._key))
         withdrawn = previous.withColumns({name: -F.col(name) for name in self._measures})
-        self._totals.apply(str(batch_no), withdrawn.union(current), merge=True)
-        self._standings.apply(str(batch_no), current.withColumn("batch_no", F.lit(batch_no)))
+        self._totals.apply(batch, added.unionByName(withdrawn), merge=True)
 
     def read(self) -> DataFrame:
         """The totals of every group."""

@@ -1,12 +1,14 @@
 """One Spark session and the data folders, shared by all tests."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from gradeloom.session import MAX_GROUP_ROWS, build_session
-from gradeloom.workspace import CHECKPOINT_DIR
+from gradeloom.sources import journal
+from gradeloom.workspace import CHECKPOINT_DIR, touch
 from tests.support import awkward
 from tests.support.tables import write_warehouse
 
@@ -71,3 +73,19 @@ def configure(spark):
 def small_tasks(configure):
     """Make modest groups count as too large for one task."""
     configure(MAX_GROUP_ROWS, 4)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a job stop just before it finishes the first entry whose marker matches a pattern."""
+
+    def arm(pattern: str) -> None:
+        def stop_or_touch(session, marker: str) -> None:
+            if re.search(pattern, marker):
+                monkeypatch.setattr(journal, "touch", touch)
+                raise InterruptedError("stopped by the test")
+            touch(session, marker)
+
+        monkeypatch.setattr(journal, "touch", stop_or_touch)
+
+    return arm
