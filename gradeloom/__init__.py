@@ -1,4 +1,4 @@
-"""Exam-result analytics on Apache Spark: from wide CSV exports to grades, statistics and reports."""
+"""Exam-result analytics on Apache Spark: from CSV exports to grades, statistics and reports."""
 
 import sys
 

@@ -18,9 +18,9 @@ from gradeloom.streaming.ingest import UploadIngest
 from gradeloom.workspace import exists
 
 
-def validate(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+def validate(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check exports against the format, and set aside those that cannot be loaded."""
-    return intake.screen(_uploads(spark, source), quarantine).groupBy("verdict").count()
+    return intake.screen(_uploads(spark, source), output).groupBy("verdict").count()
 
 
 def load(spark: SparkSession, source: str, store: str, cut: float | None) -> DataFrame:
@@ -29,7 +29,12 @@ def load(spark: SparkSession, source: str, store: str, cut: float | None) -> Dat
 
 
 def report(
-    spark: SparkSession, source: str, output: str, cut: float | None, sections: list[str], plot: bool
+    spark: SparkSession,
+    source: str,
+    output: str,
+    cut: float | None,
+    sections: list[str],
+    plot: bool,
 ) -> DataFrame:
     """Write a Markdown analysis of every export."""
     wanted = _options(sections, plot)
@@ -94,7 +99,6 @@ _ARGUMENTS = {
     "inbox": dict(help="the folder in which CSV exports arrive"),
     "store": dict(help="the folder of the exam store"),
     "output": dict(help="the folder to write to"),
-    "quarantine": dict(help="the folder for rejected files"),
     "name": dict(help="one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
     "data": dict(help="the folder with the Parquet tables"),
     "--save": dict(help="a new folder to save the whole result in, as Parquet"),

@@ -16,39 +16,38 @@ from gradeloom.workspace import cached, materialise
 
 EXPORT_FILE = "export.csv"
 
-_REASON = ("upload_id", "exam_id", "file_name", "verdict", "n_missing", "first_missing")
+_REASON = ("upload_id", "file_name", "verdict", "n_missing", "first_missing")
 
 
-def screen(uploads: DataFrame, quarantine: str, needed: Iterable[str] | None = None) -> DataFrame:
-    """Check every upload once, and return the verdicts without the files' bytes.
+def examine(uploads: DataFrame, needed: Iterable[str] | None = None) -> DataFrame:
+    """``exports.check``, plus each file's ``digest`` and the ``cut_pct`` that was typed with it."""
+    checked = with_digest(exports.check(uploads, needed))
+    return checked.withColumn("cut_pct", typed_cut(F.col("cut_text")))
 
-    A rejected file goes unchanged to ``quarantine/verdict=<verdict>/upload_id=<id>/export.csv``,
-    with the details in ``reason.json`` beside it. The result also has each file's ``digest`` and
-    the ``cut_pct`` that was typed with it. For ``needed``, see ``exports.check``.
+
+def quarantine(examined: DataFrame, output_dir: str) -> None:
+    """Copy the unsound files unchanged to ``quarantine/verdict=<verdict>/upload_id=<id>``.
+
+    Each becomes an ``export.csv``, with the details in a ``reason.json`` beside it.
     """
-    is_rejected = F.col("verdict") != exports.SOUND
-    verdicts = materialise(
-        with_digest(exports.check(uploads, needed)).withColumns(
-            {
-                "csv_bytes": F.when(is_rejected, F.col("csv_bytes")),
-                "cut_pct": typed_cut(F.col("cut_text")),
-            }
-        )
-    )
     reason = F.to_json(F.struct(*_REASON)).cast("binary")
     evidence = F.create_map(F.lit(EXPORT_FILE), "csv_bytes", F.lit("reason.json"), reason)
-    write_files(
-        verdicts.where(is_rejected).select("*", F.explode(evidence).alias("name", "content")),
-        quarantine,
-        file_in("verdict", file_in("upload_id", F.col("name"))),
-        "content",
-    )
-    return verdicts.drop("csv_bytes")
+    files = examined.where(~exports.is_sound()).select("verdict", "upload_id", F.explode(evidence))
+    path = file_in("verdict", file_in("upload_id", F.col("key")))
+    write_files(files, f"{output_dir}/quarantine", path, "value")
+
+
+def screen(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None) -> DataFrame:
+    """``examine`` and ``quarantine`` in one pass over the files. The result lacks their bytes."""
+    rejected_bytes = F.when(~exports.is_sound(), F.col("csv_bytes"))
+    examined = materialise(examine(uploads, needed).withColumn("csv_bytes", rejected_bytes))
+    quarantine(examined, output_dir)
+    return examined.drop("csv_bytes")
 
 
-def accepted(uploads: DataFrame, quarantine: str, needed: Iterable[str] | None = None) -> DataFrame:
+def accepted(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None) -> DataFrame:
     """``screen`` the uploads and keep the sound ones."""
-    return screen(uploads, quarantine, needed).where(F.col("verdict") == exports.SOUND)
+    return screen(uploads, output_dir, needed).where(exports.is_sound())
 
 
 def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
@@ -62,7 +61,8 @@ def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
 
 def files_of(exams: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per ``exam_id`` the ``csv_bytes`` of the upload that ``exams`` names for it."""
-    return uploads.select("upload_id", "csv_bytes").join(exams.select("upload_id", *EXAM), "upload_id")
+    chosen = exams.select(*EXAM, "upload_id")
+    return uploads.select("upload_id", "csv_bytes").join(chosen, "upload_id")
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""From uploads to CSV lists for the exam office. A list is no longer than the file it comes from."""
+"""From uploads to CSV lists for the exam office. A list is shorter than the file it comes from."""
 
 from collections.abc import Mapping
 
@@ -40,7 +40,7 @@ def write_rosters(uploads: DataFrame, output_dir: str, mail_domain: str) -> Data
     A roster lists every valid attempt of the exam's latest usable upload, in the file's order.
     The file needs only the five columns that the roster is made from.
     """
-    usable = intake.accepted(uploads, f"{output_dir}/quarantine", [*_ROSTER_FIELDS, "outcome"])
+    usable = intake.accepted(uploads, output_dir, [*_ROSTER_FIELDS, "outcome"])
     exams = last_uploads(usable, EXAM)
     records = exports.records(intake.files_of(exams, uploads), "exam_id", with_items=False)
     attempts = valid_attempts(exports.attempts(records, "exam_id"))
@@ -50,12 +50,14 @@ def write_rosters(uploads: DataFrame, output_dir: str, mail_domain: str) -> Data
     return roster
 
 
-def write_grade_lists(uploads: DataFrame, output_dir: str, cut_pct: float | None = None) -> DataFrame:
+def write_grade_lists(
+    uploads: DataFrame, output_dir: str, cut_pct: float | None = None
+) -> DataFrame:
     """Write ``exam_id=<id>/grades.csv``, most points first, and return its rows.
 
     Each exam is graded from its latest sound upload, at ``cut_pct`` or else that upload's own cut.
     """
-    exams = last_uploads(intake.accepted(uploads, f"{output_dir}/quarantine"), EXAM)
+    exams = last_uploads(intake.accepted(uploads, output_dir), EXAM)
     position = position_within(EXAM, grading.most_points_first())
     with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
         grades = grading.exam_grades(tables).withColumn("position", position)
@@ -76,5 +78,5 @@ def _write_lists(
     """An exam without rows gets the header alone, so that no earlier list of it survives."""
     records = md.join_in_order(join_cells(*headers), order).alias("records")
     lists = exams.select(*EXAM).join(rows.groupBy(*EXAM).agg(records), EXAM, "left")
-    content = md.lines(",".join(headers.values()), F.col("records"), "")
-    write_files(lists, output_dir, file_in("exam_id", file_name), content)
+    lists = lists.withColumn("csv", md.lines(",".join(headers.values()), F.col("records"), ""))
+    write_files(lists, output_dir, file_in("exam_id", file_name), "csv")

@@ -25,7 +25,7 @@ def load_exports(uploads: DataFrame, store_dir: str, cut_pct: float | None = Non
     ``cut_pct``, or else with the cut that was typed with their upload.
     """
     store = ExamStore(uploads.sparkSession, store_dir)
-    exams = last_uploads(intake.accepted(uploads, f"{store_dir}/quarantine"), EXAM)
+    exams = last_uploads(intake.accepted(uploads, store_dir), EXAM)
     with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
         store.replace(tables)
     return inventory(store.read())

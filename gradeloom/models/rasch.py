@@ -92,7 +92,9 @@ def _by_exam(slots: DataFrame) -> DataFrame:
     )
 
 
-def _step(attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float) -> DataFrame:
+def _step(
+    attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float
+) -> DataFrame:
     """Change every parameter of one kind by ``move``. The scale's zero lies at ``centre``."""
     responses = (
         lookup(attempts, exams, EXAM, "left")

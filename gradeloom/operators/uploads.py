@@ -1,4 +1,4 @@
-"""Relations between uploads: repeated files, the latest of an exam, and what a correction changed."""
+"""Relations between uploads: repeated files, an exam's latest, and what a correction changed."""
 
 from collections.abc import Sequence
 
@@ -57,9 +57,8 @@ def export_changes(uploads: DataFrame, candidates: DataFrame) -> DataFrame:
     sides = history.join(earlier, [*EXAM, "position"]).select(
         *revision, F.explode(F.array("previous_upload_id", "upload_id")).alias("side")
     )
-    results = candidates.select(
-        F.col("upload_id").alias("side"), "candidate_id", F.struct("points", "outcome").alias("result")
-    )
+    result = F.struct("points", "outcome").alias("result")
+    results = candidates.select(F.col("upload_id").alias("side"), "candidate_id", result)
     is_new = F.col("side") == F.col("upload_id")
     compared = (
         lookup(results, sides, ["side"])

@@ -13,8 +13,12 @@ from gradeloom.sources.warehouse import Warehouse
 from gradeloom.workspace import materialise, new_folder
 
 _MAIL_DOMAIN = "student.example"
-_CANDIDATE_COLUMNS = "candidate_id row_no first_name last_name gender keycode points max_points outcome"
-_ITEM_COLUMNS = "item_pos item_name max_points answer_key item_type score_type learning_goal unit keywords"
+_CANDIDATE_COLUMNS = (
+    "candidate_id row_no first_name last_name gender keycode points max_points outcome"
+)
+_ITEM_COLUMNS = (
+    "item_pos item_name max_points answer_key item_type score_type learning_goal unit keywords"
+)
 
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +125,8 @@ def review_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each exam's ranked grade list from its latest sound upload and typed cut."""
-    grades = lists.write_grade_lists(Warehouse(spark, data_dir).uploads, new_folder(spark, "grades"))
     return result(
-        grades,
+        lists.write_grade_lists(Warehouse(spark, data_dir).uploads, new_folder(spark, "grades")),
         "exam_id candidate_id first_name last_name points max_points cut_pct "
         "grade whole_grade passed position",
     )

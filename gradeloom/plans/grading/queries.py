@@ -16,35 +16,34 @@ def valid_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def graded_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each exam's candidates with marked work alphabetically."""
     data = Warehouse(spark, data_dir)
-    graded = grading.graded_candidates(data.candidates, data.responses)
-    named = result(graded, "exam_id candidate_id first_name last_name")
+    named = result(data.graded, "exam_id candidate_id first_name last_name")
     return grading.by_name(named, sized_by=data.attempts)
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each exam's graded candidates by their points."""
     data = Warehouse(spark, data_dir)
-    graded = grading.with_pct(grading.graded_candidates(data.candidates, data.responses))
+    graded = grading.with_pct(data.graded)
     scored = result(graded, "exam_id candidate_id first_name last_name points max_points pct")
     return grading.by_points(scored, sized_by=data.attempts)
 
 
 def candidate_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every candidate from 1 to 10 at the exam's cut, and decide who passes."""
-    grades = grading.exam_grades(Warehouse(spark, data_dir))
+    grades = Warehouse(spark, data_dir).grades
     return result(grades, "exam_id candidate_id points max_points grade whole_grade passed")
 
 
 def pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each exam's pass percentage."""
-    rates = grading.pass_rates(grading.exam_grades(Warehouse(spark, data_dir)))
+    rates = grading.pass_rates(Warehouse(spark, data_dir).grades)
     return result(rates, "exam_id n_candidates n_passed pass_pct")
 
 
 def grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each exam's candidates per whole grade."""
     data = Warehouse(spark, data_dir)
-    return grading.grade_histogram(grading.exam_grades(data), data.exams)
+    return grading.grade_histogram(data.grades, data.exams)
 
 
 def primary_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def exam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     scales = grading.exam_scales(data.forms, data.exams)
     return result(
-        grading.exam_summaries(scales, grading.exam_grades(data)),
+        grading.exam_summaries(scales, data.grades),
         "exam_id form test_name max_points cut_pct pass_points guess_pct pass_pct",
     )
 
@@ -72,7 +71,7 @@ def exam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_score_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each exam's pass rate and mean grade at every cut from 10 to 99, to help set it."""
     data = Warehouse(spark, data_dir)
-    return scenarios.cut_score_sweep(grading.graded_candidates(data.candidates, data.responses))
+    return scenarios.cut_score_sweep(data.graded)
 
 
 def invalid_attempt_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def regrade_without_hard_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade everyone again as if the questions that nearly all failed had been struck."""
     data = Warehouse(spark, data_dir)
     return result(
-        scenarios.regrade_without_hard_items(grading.exam_grades(data), data.items, data.responses),
+        scenarios.regrade_without_hard_items(data.grades, data.items, data.responses),
         "exam_id candidate_id n_struck new_points new_max_points grade new_grade",
     )
 
@@ -93,17 +92,17 @@ def regrade_without_hard_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give pass rates over all exams by centre, subject and test, with subtotals."""
     return result(
-        cohorts.pass_rate_rollup(grading.exam_grades(Warehouse(spark, data_dir))),
+        cohorts.pass_rate_rollup(Warehouse(spark, data_dir).grades),
         "depth centre subject test_name n_candidates n_passed pass_pct mean_grade",
     )
 
 
 def grade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of the grades in each subject."""
-    return cohorts.grade_quantiles(grading.exam_grades(Warehouse(spark, data_dir)))
+    return cohorts.grade_quantiles(Warehouse(spark, data_dir).grades)
 
 
 def candidate_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each person's first, last and best grade per test, and the sittings needed to pass."""
     data = Warehouse(spark, data_dir)
-    return cohorts.transcripts(grading.exam_grades(data), sized_by=data.attempts)
+    return cohorts.transcripts(data.grades, sized_by=data.attempts)

@@ -91,7 +91,9 @@ def item_point_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(counts, "exam_id item_id points item_name n")
 
 
-def unit_point_distribution(spark: SparkSession, data_dir: str, unit: str | None = None) -> DataFrame:
+def unit_point_distribution(
+    spark: SparkSession, data_dir: str, unit: str | None = None
+) -> DataFrame:
     """Give the point distributions of the questions in every teaching unit, or in one."""
     data = Warehouse(spark, data_dir)
     counts = distributions.unit_point_distribution(data.items, data.responses, unit)

@@ -4,7 +4,8 @@ WITH sitting AS (
     FROM answer JOIN exams USING (exam_id)
     GROUP BY ALL
 )
-SELECT s.item_id, s.exam_id, s.held_on, s.n, s.earned::DOUBLE / nullif(s.possible, 0)::DOUBLE AS pct,
+SELECT s.item_id, s.exam_id, s.held_on, s.n,
+       s.earned::DOUBLE / nullif(s.possible, 0)::DOUBLE AS pct,
        coalesce(sum(e.n), 0)::BIGINT AS earlier_n,
        sum(e.earned)::DOUBLE / nullif(sum(e.possible), 0)::DOUBLE AS earlier_pct,
        coalesce(s.n >= 20 AND earlier_n >= 20 AND round(abs(pct - earlier_pct), 9) >= 20, false)

@@ -16,7 +16,8 @@ def exam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every exam's complete report; that of a very large exam takes several pages."""
     data = Warehouse(spark, data_dir)
     exams = data.exams_in("exams", "attempts", "questions", "responses")
-    pages = reporting.report_exams(replace(data.tables(), exams=exams), new_folder(spark, "reports"))
+    stored = replace(data.tables(), exams=exams)
+    pages = reporting.report_exams(stored, new_folder(spark, "reports"))
     return result(pages, "exam_id page_no n_pages printed markdown")
 
 
@@ -31,7 +32,7 @@ def report_front_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each exam's title, its headline figures and its table from points to grades."""
     data = Warehouse(spark, data_dir)
     scales = grading.exam_scales(data.forms, data.exams)
-    fronts = tables.front_pages(grading.exam_summaries(scales, grading.exam_grades(data)))
+    fronts = tables.front_pages(grading.exam_summaries(scales, data.grades))
     return result(fronts, "exam_id title underline fact_lines conversion_lines")
 
 

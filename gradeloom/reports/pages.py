@@ -22,7 +22,7 @@ def page_file(stem: str, page_no: Column) -> Column:
 
 
 def finish_page(stem: str, body: Column) -> Column:
-    """``body`` with a final line end, and a link to the next page if ``n_pages`` says there is one."""
+    """``body`` with a final line end, and a link to the next page unless this is the last."""
     link = md.phrase(f"[{layout.NEXT_PAGE}](", page_file(stem, F.col("page_no") + 1), ")")
     return md.phrase(md.paragraphs(body, F.when(F.col("page_no") < F.col("n_pages"), link)), "\n")
 

@@ -19,8 +19,7 @@ from gradeloom.export_format import (
 from gradeloom.functions import cells, csv_text
 from gradeloom.operators.normalise import valid_attempts
 
-SOUND = "sound"
-
+_SOUND = "sound"
 _ITEM_DECLARATION = rf"(?s)\A{ITEM_FIELDS['item_name']} \[(.+)\]\z"
 _REQUIRED_ITEM_FIELDS = [
     field
@@ -58,23 +57,29 @@ def check(uploads: DataFrame, needed: Iterable[str] | None = None) -> DataFrame:
         .when((F.col("header_line") == "") | repeats_a_name, "bad_header")
         .when(F.size(missing) > 0, "missing_column")
         .when(~csv_text.all_records_fit(text, F.size(header), id_position), "bad_record")
-        .otherwise(SOUND)
+        .otherwise(_SOUND)
     )
     files = _once(_with_header(uploads), missing=F.array_except(_required_headers(needed), header))
-    is_sound, lacks_columns = F.col("verdict") == SOUND, F.col("verdict") == "missing_column"
+    lacks_columns = F.col("verdict") == "missing_column"
+    n_records = F.size(csv_text.split_records(text)).cast("long") - 1
     return _once(files, verdict=verdict).select(
         *uploads.columns,
         "verdict",
         F.when(lacks_columns, F.size(missing)).alias("n_missing"),
         F.when(lacks_columns, F.array_min(missing)).alias("first_missing"),
-        F.when(is_sound, F.size("item_ids")).alias("n_items"),
-        F.when(is_sound, F.size(csv_text.split_records(text)) - 1).cast("long").alias("n_records"),
+        F.when(is_sound(), F.size("item_ids")).alias("n_items"),
+        F.when(is_sound(), n_records).alias("n_records"),
     )
 
 
+def is_sound() -> Column:
+    """Whether a checked file can be loaded."""
+    return F.col("verdict") == _SOUND
+
+
 def sound(uploads: DataFrame) -> DataFrame:
     """The uploads that can be loaded. The functions below take only such files."""
-    return check(uploads).where(F.col("verdict") == SOUND).select(*uploads.columns)
+    return check(uploads).where(is_sound()).select(*uploads.columns)
 
 
 def text_records(files: DataFrame, key: str) -> DataFrame:

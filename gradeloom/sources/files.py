@@ -37,11 +37,12 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int)
 
 def file_in(key: str, name: Column | str) -> Column:
     """The relative path ``key=<value>/name``. No value can lead outside the target folder."""
-    return F.concat(F.lit(f"{key}="), F.url_encode(F.col(key).cast("string")), F.lit("/"), F.lit(name))
+    value = F.url_encode(F.col(key).cast("string"))
+    return F.concat(F.lit(f"{key}="), value, F.lit("/"), F.lit(name))
 
 
-def write_files(rows: DataFrame, folder: str, path: Column, content: Column | str) -> None:
-    """Write each row's ``content``, text or bytes, to its ``path`` within ``folder``.
+def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> None:
+    """Write the column ``content``, text or bytes, to each row's ``path`` within ``folder``.
 
     A file appears whole or not at all, and takes the place of an older one of that name. Tasks
     and whole runs can therefore be repeated safely.
@@ -56,8 +57,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: Column | st
                 _put(file_system, f"{root}/{name}", data.as_py() or b"")
             yield batch.select(["path"])
 
-    content = F.col(content) if isinstance(content, str) else content
-    files = rows.select(path.alias("path"), content.cast("binary").alias("content"))
+    files = rows.select(path.alias("path"), F.col(content).cast("binary").alias("content"))
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 

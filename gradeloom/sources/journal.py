@@ -12,7 +12,6 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gradeloom.operators.skew import latest
 from gradeloom.workspace import children, touch
@@ -82,10 +81,11 @@ class KeyedTable:
         """
         if self.has(batch):
             return
-        rows = rows.to(StructType.fromDDL(self.schema))
-        snapshot = len(self.journal.current()) >= _BATCHES_PER_SNAPSHOT
-        if snapshot:
-            rows = self._rows(self.journal.current()).union(rows)
+        current = self.journal.current()
+        snapshot = len(current) >= _BATCHES_PER_SNAPSHOT
+        # The union also moves a stream's batch to our session, which has adaptive execution.
+        earlier = self._rows(current if snapshot else [])
+        rows = earlier.union(rows.to(earlier.schema))
         with self.journal.entry(batch, snapshot) as (_, path):
             (self.merge(rows) if merge or snapshot else rows).write.parquet(path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions import cells
 from gradeloom.model import EXAM, ExamTables
-from gradeloom.operators import normalise
+from gradeloom.operators import grading, normalise
 from gradeloom.operators.skew import spread
 
 RAW_SCHEMAS = {
@@ -115,6 +115,16 @@ class Warehouse:
         """Each exam's test forms."""
         return normalise.forms(self.attempts)
 
+    @cached_property
+    def graded(self) -> DataFrame:
+        """The candidates with marked work."""
+        return grading.graded_candidates(self.candidates, self.responses)
+
+    @cached_property
+    def grades(self) -> DataFrame:
+        """The graded candidates with their grades, each at their exam's cut."""
+        return grading.with_grades(self.graded, self.exams)
+
     def tables(self) -> ExamTables:
         """The normalised tables, with the exams as the ``exams`` table lists them."""
         return ExamTables(self.exams, self.candidates, self.forms, self.items, self.responses)

@@ -9,58 +9,65 @@ from gradeloom.model import EXAM
 from gradeloom.operators.skew import spread
 from gradeloom.operators.uploads import last_uploads
 from gradeloom.session import run_together
-from gradeloom.sources.journal import Journal, KeyedTable
+from gradeloom.sources.exports import is_sound
+from gradeloom.sources.journal import upsert_table
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.streaming import runner
 
+_RECEIPT_COLUMNS = (
+    "uploaded_at timestamp, file_name string, digest string, cut_pct double, verdict string, "
+    "n_missing int, first_missing string, batch_no bigint"
+)
+
 
 class UploadIngest:
     """Keeps ``store``, in which every distinct sound export is an exam named by its digest.
 
-    Bytes that are already stored are counted but not read again, so neither a resent file nor a
-    replayed batch doubles anything. Unsound files go to the ``quarantine`` folder.
+    Every upload gets a receipt with its verdict, and unsound ones are quarantined. Bytes that are
+    already stored are not loaded again, so neither a resent file nor a replayed batch doubles
+    anything.
 
     Args:
         spark: the session to read the tables with.
         folder: where the store, the receipts, the quarantine and the checkpoint are kept.
-        id_type: the SQL type of the stream's ``upload_id``.
+        id_type: the SQL type of the stream's ``upload_id``, which must be unique.
     """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
+        schema = f"upload_id {id_type}, {_RECEIPT_COLUMNS}"
+        self.receipts = upsert_table(spark, f"{folder}/receipts", schema, ["upload_id"], "batch_no")
         self.store = ExamStore(spark, f"{folder}/store")
         self._folder = folder
-        self._receipts = KeyedTable(
-            Journal(spark, f"{folder}/receipts"),
-            f"digest string, first_upload_id {id_type}, n_uploads bigint",
-            _merge_receipts,
-        )
 
     def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``uploads``."""
-        return runner.start(uploads, self._folder, self.ingest, interval)
-
-    def ingest(self, uploads: DataFrame, batch_no: int) -> None:
-        """Take in one batch. Steps that were finished for this batch number are skipped."""
-        batch, uploads = str(batch_no), spread(uploads)
-        sound = intake.accepted(uploads, f"{self._folder}/quarantine")
-
-        def load() -> None:
-            if not self.store.has(batch):
-                distinct = last_uploads(sound.withColumn("exam_id", F.col("digest")), EXAM)
-                unseen = distinct.join(self.store.exams(), EXAM, "left_anti")
-                with intake.read_exams(unseen, uploads) as tables:
-                    self.store.replace(tables, batch)
-
-        receipts = sound.withColumns({"first_upload_id": F.col("upload_id"), "n_uploads": F.lit(1)})
-        run_together(self.store.spark, load, lambda: self._receipts.apply(batch, receipts, merge=True))
+        return runner.start(uploads, self._folder, self._ingest, interval)
 
     def read(self) -> DataFrame:
         """Per ``digest`` its ``first_upload_id``, ``n_uploads`` and the store's ``inventory``."""
         stored = inventory(self.store.read()).withColumnRenamed("exam_id", "digest")
-        return self._receipts.read().join(stored, "digest")
+        return (
+            self.receipts.read()
+            .groupBy("digest")
+            .agg(F.min("upload_id").alias("first_upload_id"), F.count("*").alias("n_uploads"))
+            .join(stored, "digest")
+        )
 
+    def _ingest(self, uploads: DataFrame, batch_no: int) -> None:
+        batch, files = str(batch_no), spread(uploads)
+        self.receipts.apply(batch, intake.examine(files).withColumn("batch_no", F.lit(batch_no)))
+        receipts = self.receipts.last_written().where(F.col("batch_no") == batch_no)
+        examined = uploads.select("upload_id", "csv_bytes").join(receipts, "upload_id")
+        run_together(
+            self.store.spark,
+            lambda: intake.quarantine(examined, self._folder),
+            lambda: self._load(receipts.where(is_sound()), files, batch),
+        )
 
-def _merge_receipts(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy("digest").agg(
-        F.min("first_upload_id").alias("first_upload_id"), F.sum("n_uploads").alias("n_uploads")
-    )
+    def _load(self, sound: DataFrame, files: DataFrame, batch: str) -> None:
+        if self.store.has(batch):
+            return
+        distinct = last_uploads(sound.withColumn("exam_id", F.col("digest")), EXAM)
+        unseen = distinct.join(self.store.exams(), EXAM, "left_anti")
+        with intake.read_exams(unseen, files) as tables:
+            self.store.replace(tables, batch)

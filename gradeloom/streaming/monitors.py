@@ -35,8 +35,9 @@ class ItemScores:
     ) -> StreamingQuery:
         """Follow the stream ``responses`` to the fixed ``items``."""
         totals = scores.with_item_pct(items, scores.response_totals(responses))
+        changes = totals.withColumnRenamed("n", "n_marked")
         store = partial(runner.apply_state_changes, self._table)
-        return runner.start(totals.withColumnRenamed("n", "n_marked"), self._folder, store, interval)
+        return runner.start(changes, self._folder, store, interval)
 
     def read(self) -> DataFrame:
         """``n_marked`` and ``pct`` per exam and answered item."""

@@ -7,7 +7,7 @@ import csv
 import random
 from datetime import date, datetime, timedelta, timezone
 
-from gradeloom.export_format import ATTEMPT_HEADERS, ITEM_FIELDS, RESPONSE_FIELDS
+from gradeloom.export_format import ATTEMPT_HEADERS, CHOICE_ITEM_TYPES, ITEM_FIELDS, RESPONSE_FIELDS
 from gradeloom.reports.layout import SECTION_NAMES
 from tests.support.tables import csv_bytes
 
@@ -21,8 +21,9 @@ _TOTALS = ["33", "60", "0", "27,5", "3,75", "0,21", "-2", "61", "42", "99999999.
 _MAXIMA = ["60", "60", "60,00", "100", "50", "0", "-5", None]
 _PEOPLE = ["0", "42", "042", "", " ", "é", "Z", "a", "\U0001f600", "￮", *map(str, range(100, 120))]
 _ITEMS = ["", "I1", "i1", "I1.2", "I[3]", "\U0001f600", "￮", *(f"Q{n}" for n in range(9))]
-_TYPES = ["Meerkeuzevraag", "Meerdere antwoorden", "Eender/of", "Essay", "Numeriek", "essay", "", None]
-_CHOICES = [None, "", "A", "B", "B", "B", "B", "b ", "A| C", "C| A| A", "A|B", "| ", "waar", "a\nb", "É"]
+_TYPES = [*CHOICE_ITEM_TYPES, "Essay", "Numeriek", "essay", "", None]
+_CHOICES = [None, "", "A", "B", "B", "B", "B", "b ", "A| C", "C| A| A", "A|B", "| "]
+_CHOICES += ["waar", "a\nb", "É"]
 _KEYS = [None, "", "A", "A| C", "AB", "onwaar", "A| "]
 _LABELS = [None, "", " ", "U1", "U1", "u1", "G| one", "questions", "line\nbreak", "../up"]
 _OUTCOMES = ["Pass", "Pass", "Fail", "Fail", "Ongeldig", "ongeldig", "", None]

@@ -75,7 +75,7 @@ class Exam:
 def stored_exams(folder: str) -> dict[int, Exam]:
     """The exams that have any attempt, question or response."""
     exams = {}
-    for table, part in (("attempts", "attempts"), ("questions", "items"), ("responses", "responses")):
+    for table, part in dict(attempts="attempts", questions="items", responses="responses").items():
         for row in read_table(folder, table):
             getattr(exams.setdefault(row["exam_id"], Exam()), part).append(typed(row))
     for row in read_table(folder, "exams"):

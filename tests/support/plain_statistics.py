@@ -64,7 +64,8 @@ def similar_pairs(folder: str, min_mistakes: int = 8, min_similarity: float = 0.
         mistakes = defaultdict(set)
         for row in exam.answers:
             known = None not in (row["points"], row["max_points"], row["response"])
-            if known and row["item_type"] in CHOICE_ITEM_TYPES and row["points"] < row["max_points"]:
+            is_choice = row["item_type"] in CHOICE_ITEM_TYPES
+            if known and is_choice and row["points"] < row["max_points"]:
                 mistakes[row["candidate_id"]].add((row["item_id"], row["response"]))
         people = sorted(person for person in mistakes if len(mistakes[person]) >= min_mistakes)
         for a, b in combinations(people, 2):

@@ -75,16 +75,15 @@ def assert_same_rows(actual, expected: list[dict]) -> None:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    plain = [
-        {name: float(row[name]) if isinstance(row[name], Decimal) else row[name] for name in sorted(row)}
-        for row in rows
-    ]
+    def as_float(value):
+        return float(value) if isinstance(value, Decimal) else value
 
     def exact_values_first(row: dict):
         values = list(row.values())
         exact = [float if isinstance(value, float) else value for value in values]
         return repr(exact), [value for value in values if isinstance(value, float)]
 
+    plain = [{name: as_float(row[name]) for name in sorted(row)} for row in rows]
     return sorted(plain, key=exact_values_first)
 
 

@@ -132,7 +132,8 @@ def test_report_is_written_and_then_replaced(tmp_path):
     assert FEEDBACK_FOR_BO in report.read_text()
     assert "Dee" not in report.read_text()
 
-    main(["report", f"{source}/maths.csv", str(output), "--sections", "translation", "student-score"])
+    sections = ["--sections", "translation", "student-score"]
+    main(["report", f"{source}/maths.csv", str(output), *sections])
     assert report.read_text().startswith("Student scores\n")
     assert report.read_text().endswith("\nCas | Claes | 2 | 20.0\n")
     assert list(report.parent.iterdir()) == [report]
@@ -147,8 +148,8 @@ def test_stored_exams_are_reported_with_charts(tmp_path):
     folder = tmp_path / "exam_id=2024%2Fmaths"
     images = dict(re.findall(r"!\[(.*)]\((.*)\)", (folder / "report.md").read_text()))
     assert list(images) == ["Student score", "Algebra"]
-    texts = [text.strip() for text in ElementTree.parse(folder / images["Algebra"]).getroot().itertext()]
-    assert " ".join(filter(None, texts)) == "Algebra 0 First 3 1 0 Second 3 2 4"
+    drawing = ElementTree.parse(folder / images["Algebra"]).getroot()
+    assert " ".join(filter(str.strip, drawing.itertext())) == "Algebra 0 First 3 1 0 Second 3 2 4"
     header, *rows = read_csv(folder / "charts.csv")
     histogram = [row[header.index("n")] for row in rows if row[0] == "student_score"]
     assert histogram == list("0010010001")
@@ -191,13 +192,13 @@ def test_roster_reads_back_and_an_emptied_exam_keeps_only_its_header(tmp_path):
 def test_rejected_files_are_quarantined_unchanged(tmp_path):
     latin = WHOLE_EXPORT.replace(b"Ada", b"Ad\xe9")
     files = {"good.csv": WHOLE_EXPORT, "cut.csv": BROKEN_EXPORT, "latin.csv": latin}
-    main(["validate", put_files(tmp_path / "in", files), str(tmp_path / "q")])
-    kept = {path.relative_to(tmp_path / "q").parent.as_posix(): path for path in tmp_path.glob("q/*/*/*.csv")}
-    assert {folder: path.read_bytes() for folder, path in kept.items()} == {
+    main(["validate", put_files(tmp_path / "in", files), str(tmp_path)])
+    kept = {"/".join(path.parts[-2:]): path for path in tmp_path.glob("quarantine/*/*")}
+    assert {name: (folder / "export.csv").read_bytes() for name, folder in kept.items()} == {
         "verdict=bad_record/upload_id=cut": BROKEN_EXPORT,
         "verdict=not_utf8/upload_id=latin": latin,
     }
-    reason = json.loads((tmp_path / "q/verdict=not_utf8/upload_id=latin/reason.json").read_text())
+    reason = json.loads((kept["verdict=not_utf8/upload_id=latin"] / "reason.json").read_text())
     assert (reason["file_name"], reason["verdict"]) == ("latin.csv", "not_utf8")
 
 
@@ -226,7 +227,7 @@ def test_watch_takes_each_file_once(tmp_path, capsys):
     lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     header, row = ([cell.strip() for cell in line.split("|")] for line in lines)
     stored = dict(zip(header, row))
-    assert (stored["first_upload_id"], stored["n_uploads"], stored["n_responses"]) == ("a", "2", "12")
+    assert stored.items() >= {("first_upload_id", "a"), ("n_uploads", "2"), ("n_responses", "12")}
 
 
 def test_a_named_query_is_saved(spark, tmp_path, awkward_dir):

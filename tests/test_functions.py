@@ -45,14 +45,15 @@ def test_grade_to_points_undoes_points_to_grade(scales):
 
 
 def test_there_is_no_grade_without_a_scale(spark):
-    rows = spark.sql("VALUES (NULL, 9, 55D), (1, NULL, 55D), (1, 0, 55D), (1, -9, 55D), (1, 9, NULL)")
+    rows = spark.sql("VALUES (NULL, 9, 55D), (1, NULL, 55), (1, 0, 55), (1, -9, 55), (1, 9, NULL)")
     assert rows.agg(F.count(points_to_grade(*map(F.col, rows.columns)))).first()[0] == 0
 
 
 def test_numbers(check):
     read = {"7": "7", " +2,5 ": "2.5", "-0.00005": "-0.0001", "99999999,99995": "100000000"}
     unread = ["", " ", "-", ":", "1,", ",5", "1 2", "1e3", "1,0,0", "123456789", "1\n", "٣", None]
-    check(cells.number, {text: Decimal(value) for text, value in read.items()} | dict.fromkeys(unread))
+    check(cells.number, {text: Decimal(value) for text, value in read.items()})
+    check(cells.number, dict.fromkeys(unread))
 
 
 def test_typed_cuts(check):

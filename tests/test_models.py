@@ -129,7 +129,8 @@ def test_fail_risk_ranks_failures_first(run, sample_dir):
 
 def test_fail_risk_does_not_see_the_present(spark, awkward_dir):
     attempts = Warehouse(spark, awkward_dir).attempts.where(F.col("outcome").isin("Pass", "Fail"))
-    last = F.unix_micros("submitted_at") == attempts.agg(F.max(F.unix_micros("submitted_at"))).first()[0]
+    moment = F.unix_micros("submitted_at")
+    last = moment == attempts.agg(F.max(moment)).first()[0]
     altered = attempts.withColumns(
         {
             "outcome": F.when(last, "Fail").otherwise(F.col("outcome")),

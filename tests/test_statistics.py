@@ -67,7 +67,8 @@ def test_prune_weak_items(spark, data_dir):
 
 
 def test_pruning_across_tasks_gives_the_same(spark, awkward_dir, small_tasks):
-    assert_same_rows(QUERIES["prune_weak_items"](spark, awkward_dir), plain.pruned_items(awkward_dir))
+    expected = plain.pruned_items(awkward_dir)
+    assert_same_rows(QUERIES["prune_weak_items"](spark, awkward_dir), expected)
 
 
 @pytest.fixture(scope="module")

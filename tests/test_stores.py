@@ -95,7 +95,8 @@ def test_upserts_resume_with_the_first_unfinished_batch(spark, awkward_dir, stop
 
     assert batches("candidates") == ["2024Q3", "2024Q4", "2025Q1"]
     assert batches("forms") == ["2024Q3", "2024Q4", "2024Q4", "2025Q1"]
-    assert_same_rows(candidates.read(), rows_of(normalise.candidates(attempts).drop("submitted_at")))
+    in_one_go = normalise.candidates(attempts).drop("submitted_at")
+    assert_same_rows(candidates.read(), rows_of(in_one_go))
     assert_same_rows(forms.read(), rows_of(normalise.forms(attempts)))
 
 
