@@ -14,9 +14,17 @@ from gradeloom.session import build_session
 from gradeloom.sources.files import read_export_folder, stream_export_folder
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
+from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
 from gradeloom.workspace import exists
 
+_MONITORS = {
+    "item-scores": monitors.ItemScores,
+    "choice-counts": monitors.ChoiceCounts,
+    "pass-rates": monitors.PassRates,
+    "marking-progress": monitors.MarkingProgress,
+}
+
 
 def validate(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check exports against the format, and set aside those that cannot be loaded."""
@@ -75,6 +83,21 @@ def watch(
     return ingest.read()
 
 
+def monitor(
+    spark: SparkSession, figures: str, data: str, output: str, every: str | None
+) -> DataFrame:
+    """Keep figures current from the files that are added to the tables' folders."""
+    job = _MONITORS[figures](spark, output)
+    job.follow(Warehouse(spark, data), every).awaitTermination()
+    return job.read()
+
+
+def upsert(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Bring stored candidate and form tables up to date with the attempts table."""
+    candidates, _ = loading.upsert_attempts(Warehouse(spark, data).attempts, output)
+    return candidates.read()
+
+
 def compact(spark: SparkSession, store: str) -> DataFrame:
     """Rewrite a store that has had many loads as a single one."""
     exams = ExamStore(spark, store)
@@ -91,7 +114,20 @@ def query(spark: SparkSession, name: str, data: str, save: str | None) -> DataFr
     return spark.read.schema(rows.schema).parquet(save)
 
 
-_COMMANDS = (validate, load, report, report_store, convert, grades, roster, watch, compact, query)
+_COMMANDS = (
+    validate,
+    load,
+    report,
+    report_store,
+    convert,
+    grades,
+    roster,
+    watch,
+    monitor,
+    upsert,
+    compact,
+    query,
+)
 
 # How each parameter of a command appears on the command line.
 _ARGUMENTS = {
@@ -100,6 +136,7 @@ _ARGUMENTS = {
     "store": dict(help="the folder of the exam store"),
     "output": dict(help="the folder to write to"),
     "name": dict(help="one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    "figures": dict(help="one of: %(choices)s", choices=_MONITORS, metavar="figures"),
     "data": dict(help="the folder with the Parquet tables"),
     "--save": dict(help="a new folder to save the whole result in, as Parquet"),
     "--cut": dict(help="the percentage of the maximum that just passes", type=float),

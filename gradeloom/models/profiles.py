@@ -16,14 +16,15 @@ _DIMENSIONS = ["choice_share", "open_share", "skip_share"]
 
 def answering_habits(items: DataFrame, responses: DataFrame) -> DataFrame:
     """Per person with marks on both kinds of question, their mean shares and skipped fraction."""
+    flagged = responses.withColumn("skipped", F.col("response").isNull().cast("int"))
     answers = (
-        marked_answers(items.where(F.col("max_points") > 0), responses)
+        marked_answers(items.where(F.col("max_points") > 0), flagged)
         .select(
             *RESPONSE,
             "candidate_id",
             is_choice_item(F.col("item_type")).alias("is_choice"),
             share(or_zero("points"), F.col("max_points")).alias("share"),
-            F.col("response").isNull().cast("int").alias("skipped"),
+            "skipped",
         )
         .distinct()
     )

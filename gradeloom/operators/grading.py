@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions import grades as scale
 from gradeloom.functions.arithmetic import nearest_whole, or_zero, percentage, ticks
-from gradeloom.model import CANDIDATE, EXAM, ExamTables
+from gradeloom.model import CANDIDATE, EXAM, FORM, ExamTables
 from gradeloom.operators.normalise import marked_responses, primary_forms
 from gradeloom.operators.skew import lookup, with_position
 
@@ -74,6 +74,11 @@ def pass_rates(grades: DataFrame) -> DataFrame:
     return grades.groupBy(*EXAM).agg(F.count("*").alias("n_graded"), *pass_figures())
 
 
+def form_results(grades: DataFrame) -> DataFrame:
+    """``pass_figures`` and the ``mean_grade`` per exam and test form."""
+    return grades.groupBy(*FORM).agg(*pass_figures(), F.avg("grade").alias("mean_grade"))
+
+
 def grade_histogram(grades: DataFrame, exams: DataFrame) -> DataFrame:
     """The number ``n`` of candidates for all ten whole grades of each exam that has a cut."""
     counts = grades.groupBy(*EXAM, "whole_grade").agg(F.count("*").alias("n"))

@@ -1,4 +1,4 @@
-"""What the grades would be under another cut, without invalid attempts or without some items."""
+"""What the grades would be with another cut, other attempts, other items or finished marking."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero, percentage
-from gradeloom.functions.grades import points_to_grade
+from gradeloom.functions.grades import passes, points_to_grade
 from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM, RESPONSE
 from gradeloom.operators import grading, normalise
 from gradeloom.operators.packing import UNPACKED_ATTEMPT, n_packed, pack, unpack
 from gradeloom.operators.skew import before_expanding, lookup
+from gradeloom.workspace import materialise
 
 
 def cut_score_sweep(graded: DataFrame, cuts: Sequence[int] = range(10, 100)) -> DataFrame:
@@ -44,24 +45,34 @@ def invalid_attempt_impact(
 
     Without them their responses go too, and a person's earlier valid attempt stands.
     """
-    invalid = attempts.where(~normalise.is_valid()).select(*ATTEMPT).distinct()
-    marks = normalise.marked_responses(responses).select(*ATTEMPT, "candidate_id", "marked")
-    marks = marks.distinct()
-
-    def rates(kept_attempts: DataFrame, kept_marks: DataFrame, suffix: str) -> DataFrame:
-        graded = grading.graded_candidates(normalise.candidates(kept_attempts), kept_marks)
-        return grading.pass_rates(grading.with_grades(graded, exams)).select(
-            *EXAM,
-            F.col("n_candidates").alias(f"n_{suffix}"),
-            F.col("pass_pct").alias(f"pass_pct_{suffix}"),
+    is_valid = normalise.is_valid()
+    invalid = attempts.where(~is_valid).select(*ATTEMPT, "outcome").distinct()
+    with_marks = (
+        normalise.marked_responses(responses)
+        .select(*ATTEMPT, "candidate_id")
+        .distinct()
+        .join(invalid, ATTEMPT, "left")
+        .groupBy(*CANDIDATE)
+        .agg(F.bool_or(is_valid).alias("has_valid_mark"))
+    )
+    results = (
+        grading.with_grades(attempts, exams)
+        .groupBy(*CANDIDATE)
+        .agg(
+            F.max_by("passed", "row_no").alias("with"),
+            F.max_by("passed", F.when(is_valid, F.col("row_no"))).alias("without"),
         )
-
-    valid_marks = marks.join(invalid, ATTEMPT, "left_anti")
+        .join(with_marks, CANDIDATE)
+        .withColumn("without", F.when(F.col("has_valid_mark"), F.col("without")))
+    )
+    figures = []
+    for case in ("with", "without"):
+        n = F.count(case)
+        figures += [n.alias(f"n_{case}"), percentage(F.count_if(case), n).alias(f"pass_pct_{case}")]
     return (
         invalid.groupBy(*EXAM)
         .agg(F.count("*").alias("n_invalid"))
-        .join(rates(attempts, marks, "with"), EXAM, "left")
-        .join(rates(normalise.valid_attempts(attempts), valid_marks, "without"), EXAM, "left")
+        .join(results.groupBy(*EXAM).agg(*figures), EXAM, "left")
         .fillna(0, ["n_with", "n_without"])
     )
 
@@ -74,7 +85,7 @@ def regrade_without_hard_items(
     A question is struck if its marked responses, copies counted once, earn less than
     ``below_pct`` percent. It then leaves the total and the maximum of each attempt that had it.
     """
-    packed = pack(normalise.marked_responses(responses).select(*RESPONSE, "points"))
+    packed = materialise(pack(normalise.marked_responses(responses).select(*RESPONSE, "points")))
     totals = packed.groupBy(*ITEM).agg(
         F.sum(n_packed()).alias("n"), F.sum(n_packed() * or_zero("points")).alias("earned")
     )
@@ -102,3 +113,28 @@ def regrade_without_hard_items(
         "grade",
         points_to_grade(new_points, new_max_points, F.col("cut_pct")).alias("new_grade"),
     )
+
+
+def undecided_candidates(grades: DataFrame, items: DataFrame, responses: DataFrame) -> DataFrame:
+    """The failing candidates who would pass if their unmarked answers all earned full points.
+
+    These are the results to hold back and the answers to mark first. Only the candidate's own
+    attempt counts, copies once, and points that an unmarked answer already has are taken to be in
+    the total.
+    """
+    waiting = responses.where(~F.col("marked") & F.col("response").isNotNull())
+    room = F.greatest(F.col("max_points") - or_zero("points"), F.lit(0))
+    pending = (
+        lookup(waiting.select(*RESPONSE, "points").distinct(), items, ITEM)
+        .groupBy(*ATTEMPT)
+        .agg(F.count("*").alias("n_waiting"), F.sum(room).alias("open_points"))
+    )
+    best_grade = points_to_grade(
+        F.col("points") + F.col("open_points"), F.col("max_points"), F.col("cut_pct")
+    )
+    return (
+        grades.where(~F.col("passed"))
+        .join(pending, ATTEMPT)
+        .select(*CANDIDATE, "n_waiting", "open_points", "grade", best_grade.alias("best_grade"))
+        .where(passes(F.col("best_grade")))
+    )

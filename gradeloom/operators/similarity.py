@@ -15,10 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.model import CANDIDATE, EXAM
+from gradeloom.model import CANDIDATE, EXAM, ITEM
 from gradeloom.operators.choices import choice_items
 from gradeloom.operators.scores import marked_answers
-from gradeloom.operators.skew import lookup, spread
+from gradeloom.operators.skew import before_expanding, lookup
 from gradeloom.workspace import materialise
 
 _PATTERN = [*EXAM, "pattern"]
@@ -41,42 +41,49 @@ def similar_answer_sheets(
     patterns = materialise(
         sheets.groupBy(*_PATTERN, "mistakes").agg(F.count("*").alias("n_members"))
     )
-    leads = _leads(patterns, min_mistakes, threshold)
+    leads = _leads(materialise(_signed(patterns, min_mistakes, threshold)))
     return _candidate_pairs(_similar_patterns(leads, patterns, threshold), patterns, sheets)
 
 
 def _mistake_sheets(items: DataFrame, responses: DataFrame, min_mistakes: int) -> DataFrame:
-    mistake = F.concat_ws(":", F.length("item_id"), "item_id", "response")
+    """Each candidate's ``mistakes`` as 64-bit tokens, so that no response text is shuffled."""
+    answered = responses.where(F.col("response").isNotNull())
+    tokens = answered.withColumn("token", F.xxhash64(*ITEM, "response"))
     return (
-        marked_answers(choice_items(items), responses.where(F.col("response").isNotNull()))
+        marked_answers(choice_items(items), tokens)
         .where(F.col("points") < F.col("max_points"))
         .groupBy(*CANDIDATE)
-        .agg(F.sort_array(F.collect_set(mistake)).alias("mistakes"))
+        .agg(F.sort_array(F.collect_set("token")).alias("mistakes"))
         .where(F.size("mistakes") >= min_mistakes)
-        .withColumn("pattern", F.unhex(F.md5(F.to_json("mistakes"))))
+        .withColumn("pattern", F.unhex(F.md5(F.col("mistakes").cast("string"))))
     )
 
 
-def _leads(patterns: DataFrame, min_mistakes: int, threshold: Fraction) -> DataFrame:
-    """The pairs of different patterns that share a signature and one of their rarest mistakes."""
-    tokens = patterns.select(*_PATTERN, F.explode("mistakes").alias("mistake")).select(
-        *_PATTERN, F.xxhash64(*EXAM, "mistake").alias("token")
-    )
+def _signed(patterns: DataFrame, min_mistakes: int, threshold: Fraction) -> DataFrame:
+    """Each pattern's ``signatures``, and one ``rare`` mistake more than a partner may lack."""
+    tokens = patterns.select(*_PATTERN, F.explode("mistakes").alias("token"))
     rarest_first = (
-        lookup(tokens, tokens.groupBy("token").count(), ["token"])
+        lookup(tokens, tokens.groupBy("token").count(), ["token"], "left")
         .groupBy(*_PATTERN)
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
     spare = 1 - threshold
     n_rare = F.floor(F.size("tokens") * spare.numerator / spare.denominator) + 1
-    signed = spread(materialise(rarest_first)).select(
+    return before_expanding(rarest_first, ["pattern"]).select(
         *_PATTERN,
         F.slice("tokens", 1, n_rare).alias("rare"),
-        F.explode(_signatures(min_mistakes, threshold)).alias("signature"),
+        _signatures(min_mistakes, threshold).alias("signatures"),
     )
-    shared = signed.groupBy("signature").count().where(F.col("count") > 1)
-    buckets = lookup(signed, shared, ["signature"], "left_semi").select(
-        *_PATTERN, "signature", F.explode("rare").alias("token")
+
+
+def _leads(signed: DataFrame) -> DataFrame:
+    """The pairs of different patterns that share a signature and one of their rare mistakes."""
+    bands = signed.withColumn("signature", F.explode("signatures"))
+    shared = bands.groupBy("signature").count().where(F.col("count") > 1)
+    buckets = materialise(
+        lookup(bands, shared, ["signature"], "left_semi").select(
+            *_PATTERN, "signature", F.explode("rare").alias("token")
+        )
     )
     return (
         buckets.join(buckets.withColumnRenamed("pattern", "other"), [*EXAM, "signature", "token"])

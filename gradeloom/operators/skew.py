@@ -27,10 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how="inner") -
 
     Spark broadcasts the table if it measures small enough. Otherwise adaptive execution splits the
     hot key over many tasks, but only if no step before or after the join shares its partitioning.
-    Joining on a hash of the key as well rules that out.
+    Joining on a hash of the key as well rules that out. Both sides hash it as the same type.
     """
-    route = F.hash(*key).alias("_route")
-    joined = rows.select("*", route).join(table.select("*", route), ["_route", *key], how)
+    types = dict(rows.dtypes)
+    route = "hash({}) AS _route".format(", ".join(f"try_cast(`{k}` AS {types[k]})" for k in key))
+    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *key], how)
     return joined.drop("_route")
 
 
@@ -96,14 +97,14 @@ def _position_across_tasks(rows, group, order):
     ``_tie`` lets a slice end in the midst of equal rows. It and the slices depend on how tasks
     happened to run, so both are written down before anything relies on them.
     """
-    distinguishable = materialise(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    sliced = materialise(
-        distinguishable.orderBy(*group, *order, "_tie").select(
-            *rows.columns,
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+    per_task = max_group_rows(rows.sparkSession)
+    told_apart = materialise(rows.withColumn("_tie", F.monotonically_increasing_id()), per_task)
+    in_order = told_apart.orderBy(*group, *order, "_tie").select(
+        *rows.columns,
+        F.spark_partition_id().alias("_slice"),
+        F.monotonically_increasing_id().alias("_serial"),
     )
+    sliced = materialise(in_order, per_task)
     rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
     shifts = (
         sliced.groupBy(*group, "_slice")

@@ -40,6 +40,11 @@ def pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(rates, "exam_id n_candidates n_passed pass_pct")
 
 
+def form_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the test forms of each exam, to see whether one of them was harder."""
+    return grading.form_results(Warehouse(spark, data_dir).grades)
+
+
 def grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each exam's candidates per whole grade."""
     data = Warehouse(spark, data_dir)
@@ -89,6 +94,13 @@ def regrade_without_hard_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def undecided_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the failing candidates whose unmarked answers could still make them pass."""
+    data = Warehouse(spark, data_dir)
+    undecided = scenarios.undecided_candidates(data.grades, data.items, data.responses)
+    return result(undecided, "exam_id candidate_id n_waiting open_points grade best_grade")
+
+
 def pass_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give pass rates over all exams by centre, subject and test, with subtotals."""
     return result(

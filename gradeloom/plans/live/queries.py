@@ -3,54 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.plans.result import result
-from gradeloom.sources.warehouse import Warehouse, typed
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
-from gradeloom.streaming.replay import replay
+from gradeloom.streaming.replay import Replay
 from gradeloom.workspace import new_folder
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exports as they arrive under their content hash, so that resending doubles nothing."""
-    ingest = UploadIngest(spark, new_folder(spark, "ingest"))
-    ingest.start(replay(Warehouse(spark, data_dir), "uploads")).awaitTermination()
     return result(
-        ingest.read(),
+        _caught_up(UploadIngest, spark, data_dir),
         "digest first_upload_id n_uploads n_candidates n_forms n_items n_responses n_marked",
     )
 
 
 def stream_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each question's difficulty up to date while responses arrive."""
-    data = Warehouse(spark, data_dir)
-    monitor = monitors.ItemScores(spark, new_folder(spark, "item-scores"))
-    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
-    monitor.start(responses, data.items).awaitTermination()
-    return monitor.read()
+    return _caught_up(monitors.ItemScores, spark, data_dir)
 
 
 def stream_choice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts of picked choices up to date, to spot a wrong key during the exam."""
-    data = Warehouse(spark, data_dir)
-    monitor = monitors.ChoiceCounts(spark, new_folder(spark, "choice-counts"))
-    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
-    monitor.start(responses, data.items).awaitTermination()
-    return monitor.read()
+    return _caught_up(monitors.ChoiceCounts, spark, data_dir)
 
 
 def stream_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep pass rates current while attempts and marks arrive and resits replace attempts."""
-    data = Warehouse(spark, data_dir)
-    monitor = monitors.PassRates(spark, new_folder(spark, "pass-rates"))
-    attempts = typed(replay(data, "attempts", monitor.ATTEMPT_COLUMNS))
-    responses = typed(replay(data, "responses", monitor.RESPONSE_COLUMNS))
-    monitor.start(attempts, responses, data.exams).awaitTermination()
-    return monitor.read()
+    return _caught_up(monitors.PassRates, spark, data_dir)
 
 
 def stream_marking_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per exam and day how many responses are marked and how many wait."""
-    monitor = monitors.MarkingProgress(spark, new_folder(spark, "marking-progress"))
-    responses = typed(replay(Warehouse(spark, data_dir), "responses", monitor.RESPONSE_COLUMNS))
-    monitor.start(responses).awaitTermination()
-    return monitor.read()
+    return _caught_up(monitors.MarkingProgress, spark, data_dir)
+
+
+def _caught_up(kind: type, spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(spark, new_folder(spark, "stream"))
+    job.follow(Replay(spark, data_dir)).awaitTermination()
+    return job.read()

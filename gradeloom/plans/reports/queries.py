@@ -1,5 +1,6 @@
 """Reports of the exams in the ``attempts``, ``questions`` and ``responses`` tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloom.jobs import reporting
 from gradeloom.operators import choices, grading, scores
 from gradeloom.plans.result import result
-from gradeloom.reports import tables
+from gradeloom.reports import layout, tables
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.workspace import new_folder
 
 
-def exam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every exam's complete report; that of a very large exam takes several pages."""
+def exam_reports(
+    spark: SparkSession, data_dir: str, sections: Sequence[str] = layout.SECTION_NAMES
+) -> DataFrame:
+    """Write every exam's report with the chosen sections; a very large exam takes several pages."""
     data = Warehouse(spark, data_dir)
     exams = data.exams_in("exams", "attempts", "questions", "responses")
     stored = replace(data.tables(), exams=exams)
-    pages = reporting.report_exams(stored, new_folder(spark, "reports"))
+    pages = reporting.report_exams(stored, new_folder(spark, "reports"), sections)
     return result(pages, "exam_id page_no n_pages printed markdown")
 
 

@@ -5,7 +5,7 @@ steps: they need no shuffle, no Python and no knowledge of the headers beforehan
 the column that tells the files apart, and is passed on to every row that comes from a file.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,8 @@ from gradeloom.operators.normalise import valid_attempts
 
 _SOUND = "sound"
 _ITEM_DECLARATION = rf"(?s)\A{ITEM_FIELDS['item_name']} \[(.+)\]\z"
-_REQUIRED_ITEM_FIELDS = [
-    field
-    for name, field in (ITEM_FIELDS | RESPONSE_FIELDS).items()
-    if name not in OPTIONAL_ITEM_FIELDS
-]
+_PER_ITEM = ITEM_FIELDS | RESPONSE_FIELDS
+_REQUIRED_PER_ITEM = [_PER_ITEM[name] for name in _PER_ITEM if name not in OPTIONAL_ITEM_FIELDS]
 _READERS = {
     "points": cells.number,
     "max_points": cells.number,
@@ -93,9 +90,10 @@ def text_records(files: DataFrame, key: str) -> DataFrame:
 def declared_items(files: DataFrame, key: str) -> DataFrame:
     """The items that each header declares, in order, and which optional columns they have."""
     flags = {"has_goal": "learning_goal", "has_unit": "unit", "has_keywords": "keywords"}
-    layout = _item_layouts({flag: ITEM_FIELDS[name] for flag, name in flags.items()})
-    items = _with_header(files).select(key, F.inline(layout))
-    return items.withColumns({flag: F.col(flag) >= 0 for flag in flags})
+    fields = [ITEM_FIELDS[name] for name in flags.values()]
+    items = _with_item_layouts(_with_header(files), fields).select(key, F.inline("item_layouts"))
+    present = {flag: F.col("layout")[place].isNotNull() for place, flag in enumerate(flags)}
+    return items.withColumns(present).drop("layout")
 
 
 def records(files: DataFrame, key: str, with_items: bool = True) -> DataFrame:
@@ -104,32 +102,34 @@ def records(files: DataFrame, key: str, with_items: bool = True) -> DataFrame:
     This is the input of ``attempts`` and, ``with_items``, of ``item_observations`` and
     ``responses``. Cache it to get all three from a single pass over the files.
     """
-    indexes = [_index_of(header).alias(name) for name, header in ATTEMPT_HEADERS.items()]
-    layouts = {"layout": F.struct(*indexes)}
+    layout = _for_each(
+        ATTEMPT_HEADERS.values(), lambda name: (F.array_position("header", name) - 1).cast("int")
+    )
+    files, layouts = _once(_with_header(files), layout=layout), ["layout"]
     if with_items:
-        layouts["item_layouts"] = _item_layouts(ITEM_FIELDS | RESPONSE_FIELDS)
-    lines = _lines(_once(_with_header(files), **layouts), key, *layouts)
-    return lines.where(F.col("row_no") > 0)
+        files = _with_item_layouts(files, _PER_ITEM.values())
+        layouts.append("item_layouts")
+    return _lines(files, key, *layouts).where(F.col("row_no") > 0)
 
 
 def attempts(export_records: DataFrame, key: str) -> DataFrame:
     """One row per record with its typed attempt fields; a field without a column is null."""
-    return export_records.select(key, "row_no", *_values("layout", ATTEMPT_HEADERS))
+    return export_records.select(key, "row_no", *map(_attempt_value, ATTEMPT_HEADERS))
 
 
 def item_observations(export_records: DataFrame, key: str) -> DataFrame:
     """What each valid record says about each declared item."""
-    valid = valid_attempts(export_records.select("*", *_values("layout", ["outcome"])))
+    valid = valid_attempts(export_records.select("*", _attempt_value("outcome")))
     return valid.withColumn("item", F.explode("item_layouts")).select(
-        key, "row_no", "item.item_id", "item.item_pos", *_values("item", ITEM_FIELDS)
+        key, "row_no", "item.item_id", "item.item_pos", *map(_item_value, ITEM_FIELDS)
     )
 
 
 def responses(export_records: DataFrame, key: str) -> DataFrame:
     """One row per record and declared item, whether it was shown, answered and valid or not."""
-    named = export_records.select("*", *_values("layout", ["candidate_id"]))
+    named = export_records.select("*", _attempt_value("candidate_id"))
     return named.withColumn("item", F.explode("item_layouts")).select(
-        key, "row_no", "item.item_id", "candidate_id", *_values("item", RESPONSE_FIELDS)
+        key, "row_no", "item.item_id", "candidate_id", *map(_item_value, RESPONSE_FIELDS)
     )
 
 
@@ -155,8 +155,12 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _item_header(field: str, item_id: Column) -> Column:
-    return F.concat(F.lit(f"{field} ["), item_id, F.lit("]"))
+def _for_each(names: Iterable[str], value: Callable[..., Column]) -> Column:
+    return F.transform(F.lit(list(names)), value)
+
+
+def _item_header(field: Column, item_id: Column) -> Column:
+    return F.concat(field, F.lit(" ["), item_id, F.lit("]"))
 
 
 def _required_headers(needed: Iterable[str] | None) -> Column:
@@ -164,24 +168,33 @@ def _required_headers(needed: Iterable[str] | None) -> Column:
         return F.lit([ATTEMPT_HEADERS[name] for name in ("candidate_id", *needed)])
     per_item = F.transform(
         "item_ids",
-        lambda item_id: F.array(*[_item_header(f, item_id) for f in _REQUIRED_ITEM_FIELDS]),
+        lambda item_id: _for_each(_REQUIRED_PER_ITEM, lambda field: _item_header(field, item_id)),
     )
     return F.concat(F.lit(list(ATTEMPT_HEADERS.values())), F.flatten(per_item))
 
 
-def _index_of(name: Column | str) -> Column:
-    """The place of a column in the header from 0, or -1 if it is absent."""
-    return (F.array_position("header", name) - 1).cast("int")
+def _with_item_layouts(files: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Add ``item_layouts``: per item its id, its position and each field's column index, if any.
 
+    The header is sorted out by field first, which saves searching all of it for every name.
+    """
 
-def _item_layouts(fields: Mapping[str, str]) -> Column:
-    """Per declared item its id, its position and the index of each field's column."""
+    def columns_of(field: Column) -> Column:
+        return F.map_from_entries(F.filter("numbered", lambda one: one["name"].startswith(field)))
 
-    def describe(item_id: Column, index: Column) -> Column:
-        indexes = [_index_of(_item_header(f, item_id)).alias(name) for name, f in fields.items()]
-        return F.struct(item_id.alias("item_id"), (index + 1).alias("item_pos"), *indexes)
+    def describe(item_id: Column, place: Column) -> Column:
+        def index_of(field: Column, field_no: Column) -> Column:
+            return F.try_element_at(F.get("by_field", field_no), _item_header(field, item_id))
 
-    return F.transform("item_ids", describe)
+        layout = _for_each(fields, index_of).alias("layout")
+        return F.struct(item_id.alias("item_id"), (place + 1).alias("item_pos"), layout)
+
+    return _once(
+        files,
+        numbered=F.transform("header", lambda name, index: F.struct(name.alias("name"), index)),
+        by_field=_for_each(fields, columns_of),
+        item_layouts=F.transform("item_ids", describe),
+    )
 
 
 def _lines(files: DataFrame, *carried: str) -> DataFrame:
@@ -191,8 +204,14 @@ def _lines(files: DataFrame, *carried: str) -> DataFrame:
     return lines.select(*carried, F.col("row_no").cast("long"), "cells")
 
 
-def _values(layout: str, names: Iterable[str]) -> Iterator[Column]:
-    """The typed cells at the indexes that the struct ``layout`` holds under ``names``."""
-    for name in names:
-        cell = csv_text.unescape(F.get("cells", f"{layout}.{name}"))
-        yield _READERS.get(name, cells.text)(cell).alias(name)
+def _attempt_value(name: str) -> Column:
+    return _value(name, F.col("layout")[list(ATTEMPT_HEADERS).index(name)])
+
+
+def _item_value(name: str) -> Column:
+    return _value(name, F.col("item.layout")[list(_PER_ITEM).index(name)])
+
+
+def _value(name: str, index: Column) -> Column:
+    """The typed value of the field ``name``, from the cell at ``index``."""
+    return _READERS.get(name, cells.text)(csv_text.unescape(F.get("cells", index))).alias(name)

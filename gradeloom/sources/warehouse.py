@@ -38,6 +38,8 @@ RAW_SCHEMAS = {
     "enemy_pairs": "item_id string, enemy_id string",
 }
 
+MAX_FILES_PER_BATCH = 4_096
+
 _IDS = ("candidate_id", "item_id")
 _READERS = {
     "points": cells.number,
@@ -75,6 +77,11 @@ class Warehouse:
         """A raw table as it is stored."""
         return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(self.path(table))
 
+    def stream(self, table: str, *columns: str) -> DataFrame:
+        """The ``columns`` of a raw table that is a folder, as a stream of the files added to it."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        return reader.schema(RAW_SCHEMAS[table]).parquet(self.path(table)).select(*columns)
+
     @cached_property
     def uploads(self) -> DataFrame:
         """The files sent in for analysis. Each row is much work, so all cores get some."""

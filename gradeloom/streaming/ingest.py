@@ -12,6 +12,7 @@ from gradeloom.session import run_together
 from gradeloom.sources.exports import is_sound
 from gradeloom.sources.journal import upsert_table
 from gradeloom.sources.store import ExamStore, inventory
+from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import runner
 
 _RECEIPT_COLUMNS = (
@@ -43,6 +44,10 @@ class UploadIngest:
         """Follow the stream ``uploads``."""
         return runner.start(uploads, self._folder, self._ingest, interval)
 
+    def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the tables of a warehouse."""
+        return self.start(data.stream("uploads", "*"), interval)
+
     def read(self) -> DataFrame:
         """Per ``digest`` its ``first_upload_id``, ``n_uploads`` and the store's ``inventory``."""
         stored = inventory(self.store.read()).withColumnRenamed("exam_id", "digest")

@@ -1,8 +1,8 @@
 """Figures that follow an exam while it is being sat and marked.
 
-Each monitor is bound to a folder. ``start`` takes typed streams (see ``warehouse.typed``) with at
-least the columns that the class lists, and returns the running query. ``read`` gives the stored
-table at any time, also from another session.
+Each monitor is bound to a folder. ``start`` takes typed streams from any source and returns the
+running query; see ``runner.start`` for its ``interval``. ``read`` gives the stored table at any
+time, also from another session.
 """
 
 from functools import partial
@@ -17,14 +17,13 @@ from gradeloom.model import ATTEMPT, CANDIDATE, ITEM, RESPONSE
 from gradeloom.operators import choices, grading, scores
 from gradeloom.operators.normalise import marked_responses
 from gradeloom.sources.journal import counter_table, upsert_table
+from gradeloom.sources.warehouse import Warehouse, typed
 from gradeloom.streaming import runner
 
 
 class ItemScores:
     """Each question's share of the points. The running sums are the stream's state."""
 
-    RESPONSE_COLUMNS = (*ITEM, "points", "marked")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "exam_id bigint, item_id string, n_marked bigint, pct double"
@@ -39,6 +38,11 @@ class ItemScores:
         store = partial(runner.apply_state_changes, self._table)
         return runner.start(changes, self._folder, store, interval)
 
+    def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the tables of a warehouse."""
+        responses = typed(data.stream("responses", *ITEM, "points", "marked"))
+        return self.start(responses, data.items, interval)
+
     def read(self) -> DataFrame:
         """``n_marked`` and ``pct`` per exam and answered item."""
         return self._table.read()
@@ -47,8 +51,6 @@ class ItemScores:
 class ChoiceCounts:
     """How often each choice was picked. Counts only ever add up, so the stream needs no state."""
 
-    RESPONSE_COLUMNS = (*ITEM, "response")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "exam_id bigint, item_id string, choice string, is_key boolean, n bigint"
@@ -63,7 +65,11 @@ class ChoiceCounts:
             counts = choices.with_keys(items, choices.choice_counts(items, batch))
             self._table.apply(str(batch_no), counts)
 
-        return runner.start(responses.select(*self.RESPONSE_COLUMNS), self._folder, store, interval)
+        return runner.start(responses, self._folder, store, interval)
+
+    def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the tables of a warehouse."""
+        return self.start(typed(data.stream("responses", *ITEM, "response")), data.items, interval)
 
     def read(self) -> DataFrame:
         """``n`` and ``is_key`` per exam, choice item and picked choice."""
@@ -77,9 +83,6 @@ class PassRates:
     anything has been marked. A join of the streams would have to keep all their rows instead.
     """
 
-    ATTEMPT_COLUMNS = (*CANDIDATE, "row_no", "points", "max_points")
-    RESPONSE_COLUMNS = (*CANDIDATE, "marked")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._totals = runner.RunningTotals(
@@ -98,8 +101,9 @@ class PassRates:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Follow the streams ``attempts`` and ``responses``, at the fixed cuts of ``exams``."""
-        marks = marked_responses(responses).select(*self.RESPONSE_COLUMNS)
-        news = attempts.select(*self.ATTEMPT_COLUMNS).unionByName(marks, allowMissingColumns=True)
+        marks = marked_responses(responses).select(*CANDIDATE, "marked")
+        totals = attempts.select(*CANDIDATE, "row_no", "points", "max_points")
+        news = totals.unionByName(marks, allowMissingColumns=True)
         candidates = news.groupBy(*CANDIDATE).agg(
             F.max_by("points", "row_no").alias("points"),
             F.max_by("max_points", "row_no").alias("max_points"),
@@ -117,6 +121,12 @@ class PassRates:
 
         return runner.start(candidates, self._folder, store, interval)
 
+    def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the tables of a warehouse."""
+        attempts = typed(data.stream("attempts", *CANDIDATE, "row_no", "points", "max_points"))
+        responses = typed(data.stream("responses", *CANDIDATE, "marked"))
+        return self.start(attempts, responses, data.exams, interval)
+
     def read(self) -> DataFrame:
         """``n_graded``, ``n_candidates``, ``n_passed`` and ``pass_pct`` per exam."""
         pass_pct = percentage(F.col("n_passed"), F.col("n_candidates"))
@@ -130,8 +140,6 @@ class MarkingProgress:
     one row per attempt and not per response, with copies merged before they are shuffled.
     """
 
-    RESPONSE_COLUMNS = (*RESPONSE, "response", "marked", "submitted_at")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._totals = runner.RunningTotals(
@@ -159,6 +167,11 @@ class MarkingProgress:
         )
         return runner.start(attempts, self._folder, self._totals.apply, interval)
 
+    def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the tables of a warehouse."""
+        responses = data.stream("responses", *RESPONSE, "response", "marked", "submitted_at")
+        return self.start(typed(responses), interval)
+
     def read(self) -> DataFrame:
         """``n_responses``, ``n_marked`` and ``n_waiting`` per exam and UTC day of submission."""
         return self._totals.read()

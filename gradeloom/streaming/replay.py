@@ -1,32 +1,32 @@
-"""Read a stored table as a stream, to bring a streaming job up to date with past data."""
+"""Read finished tables as streams, to run a streaming job over past data."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gradeloom.sources.warehouse import Warehouse
+from gradeloom.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
 from gradeloom.workspace import scratch_folder
 
-_MAX_FILES_PER_BATCH = 4_096
+_BATCHES = 3
+_MIN_FILES = 2 * _BATCHES
 _MAX_ROWS_PER_FILE = 300_000
 
 
-def replay(
-    warehouse: Warehouse, table: str, columns: Sequence[str] = ("*",), n_batches: int = 3
-) -> DataFrame:
-    """The ``columns`` of a raw table as a stream of ``n_batches`` batches, or more if it is huge.
-
-    A table of many files is read where it lies. A file cannot be split between batches, so a
-    table of very few files is first cut into more.
-    """
-    spark, folder = warehouse.spark, warehouse.path(table)
-    rows, min_files = warehouse.raw(table).select(*columns), 2 * n_batches
-    if len(rows.inputFiles()) < min_files:
-        folder = scratch_folder(spark)
-        per_file = min(math.ceil(rows.count() / min_files), _MAX_ROWS_PER_FILE)
-        rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    per_batch = min(math.ceil(len(rows.inputFiles()) / n_batches), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
+class Replay(Warehouse):
+    """A warehouse whose streams bring the rows that are there now, in several batches."""
+
+    def stream(self, table: str, *columns: str) -> DataFrame:
+        """A raw table as a stream of three batches, or more if it is huge.
+
+        A table of many files is read where it lies. A file cannot be split between batches, so a
+        table of very few files is first cut into more.
+        """
+        rows, folder = self.raw(table).select(*columns), self.path(table)
+        if len(rows.inputFiles()) < _MIN_FILES:
+            folder = scratch_folder(self.spark)
+            per_file = min(math.ceil(rows.count() / _MIN_FILES), _MAX_ROWS_PER_FILE)
+            rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
+            rows = self.spark.read.schema(rows.schema).parquet(folder)
+        per_batch = min(math.ceil(len(rows.inputFiles()) / _BATCHES), MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeloom.sources.journal import KeyedTable, counter_table, upsert_table
+from gradeloom.workspace import short_lived_scratch
 
 # State is never dropped, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -34,7 +35,7 @@ def start(
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(handle)
+            .foreachBatch(short_lived_scratch()(handle))
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()

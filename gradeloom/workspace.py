@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -36,18 +39,37 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_block.get([]).append((file_system, path))
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+
+    For applications that never end. No DataFrame made within the block may be used after it.
+    """
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage and survives the loss of executors. Later steps read only the columns
-    they need, and Spark chooses their joins by the table's real size.
+    they need, and Spark chooses their joins by the table's real size. Set ``rows_per_file`` for
+    rows that compress so well that one task would otherwise read too many of them.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file or 0).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

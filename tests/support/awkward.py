@@ -23,7 +23,7 @@ _PEOPLE = ["0", "42", "042", "", " ", "é", "Z", "a", "\U0001f600", "￮", *map(
 _ITEMS = ["", "I1", "i1", "I1.2", "I[3]", "\U0001f600", "￮", *(f"Q{n}" for n in range(9))]
 _TYPES = [*CHOICE_ITEM_TYPES, "Essay", "Numeriek", "essay", "", None]
 _CHOICES = [None, "", "A", "B", "B", "B", "B", "b ", "A| C", "C| A| A", "A|B", "| "]
-_CHOICES += ["waar", "a\nb", "É"]
+_CHOICES += ["B| " + "a very long choice " * 4, "waar", "a\nb", "É"]
 _KEYS = [None, "", "A", "A| C", "AB", "onwaar", "A| "]
 _LABELS = [None, "", " ", "U1", "U1", "u1", "G| one", "questions", "line\nbreak", "../up"]
 _OUTCOMES = ["Pass", "Pass", "Fail", "Fail", "Ongeldig", "ongeldig", "", None]

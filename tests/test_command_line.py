@@ -9,7 +9,7 @@ import pytest
 
 from gradeloom.cli import main
 from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
-from tests.support.tables import put_files, read_csv, write_warehouse
+from tests.support.tables import put_files, read_csv, write_table, write_warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -218,15 +218,35 @@ def test_the_same_bytes_are_converted_in_one_place(tmp_path):
     assert len(list(tmp_path.glob("out/*/export.csv"))) == 2
 
 
-def test_watch_takes_each_file_once(tmp_path, capsys):
+@pytest.fixture
+def only_row(capsys):
+    """Run a command and give the one row that it prints."""
+
+    def run(command: list[str]) -> dict[str, str]:
+        capsys.readouterr()
+        main(command)
+        lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        header, row = ([cell.strip() for cell in line.split("|")] for line in lines)
+        return dict(zip(header, row))
+
+    return run
+
+
+def test_monitor_and_upsert_take_in_files_that_are_added(tmp_path, only_row):
+    for row_no in (1, 2):
+        row = {"row_no": row_no, "candidate_id": "7", "item_id": "Q", "response": "text"}
+        for table in ("attempts", "responses"):
+            write_table(tmp_path / f"{table}.parquet" / f"{row_no}.parquet", table, [row])
+        progress = only_row(["monitor", "marking-progress", str(tmp_path), str(tmp_path / "m")])
+        candidate = only_row(["upsert", str(tmp_path), str(tmp_path / "u")])
+        assert progress["n_waiting"] == candidate["row_no"] == str(row_no)
+
+
+def test_watch_takes_each_file_once(tmp_path, only_row):
     command = ["watch", put_files(tmp_path / "in", {"b.csv": WHOLE_EXPORT}), str(tmp_path / "out")]
     main(command)
     put_files(tmp_path / "in", {"a.csv": WHOLE_EXPORT, "bad.csv": BROKEN_EXPORT})
-    capsys.readouterr()
-    main(command)
-    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-    header, row = ([cell.strip() for cell in line.split("|")] for line in lines)
-    stored = dict(zip(header, row))
+    stored = only_row(command)
     assert stored.items() >= {("first_upload_id", "a"), ("n_uploads", "2"), ("n_responses", "12")}
 
 

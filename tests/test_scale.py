@@ -11,6 +11,7 @@ from gradeloom.jobs import reporting
 from gradeloom.operators import scores
 from gradeloom.operators.packing import pack, unpack
 from gradeloom.operators.skew import lookup, with_position
+from gradeloom.session import MAX_GROUP_ROWS
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_reports as plain
 from tests.support.catalogue import QUERIES
@@ -52,9 +53,15 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(as_if_large, hot_rows,
     assert "skew=true" in plan_of(result)
 
 
+def test_lookup_matches_keys_of_different_integer_types(spark):
+    rows, table = spark.sql("SELECT 7L AS key"), spark.sql("SELECT 7 AS key, 'found' AS value")
+    assert lookup(rows, table, ["key"]).count() == lookup(table, rows, ["key"]).count() == 1
+
+
 def test_positions_in_a_hot_group_are_counted_by_many_tasks(
-    spark, as_if_large, small_tasks, hot_rows
+    spark, as_if_large, configure, hot_rows
 ):
+    configure(MAX_GROUP_ROWS, 10_000)
     order = F.desc_nulls_last("value")
     numbered = with_position(hot_rows, ["key"], [order])
     by_window = F.row_number().over(Window.partitionBy("key").orderBy(order))
@@ -147,3 +154,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors can reach"):
         workspace.shared_root(spark)
+
+
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    (kept,) = workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()
+    with workspace.short_lived_scratch():
+        (gone,) = workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()
+    assert workspace.exists(spark, kept)
+    assert not workspace.exists(spark, gone)

@@ -11,7 +11,7 @@ from gradeloom.sources import journal
 from gradeloom.sources.warehouse import RAW_SCHEMAS, Warehouse, typed
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
-from gradeloom.streaming.replay import replay
+from gradeloom.streaming.replay import Replay
 from tests.support.small_exam import ADA, WHOLE_EXPORT, export
 from tests.support.tables import assert_same_rows, read_table, run_sql, write_table
 
@@ -105,8 +105,8 @@ def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, stop
 
 
 def test_a_replay_has_several_batches_and_every_row(spark, sample_dir, tmp_path):
-    data, sizes = Warehouse(spark, sample_dir), []
-    stream = replay(data, "attempts").writeStream.option("checkpointLocation", str(tmp_path))
+    data, sizes = Replay(spark, sample_dir), []
+    stream = data.stream("attempts", "*").writeStream.option("checkpointLocation", str(tmp_path))
     stream = stream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     stream.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3
