@@ -9,11 +9,12 @@ from gradeloom.export_format import ESSAY_ITEM_TYPE
 from gradeloom.functions.arithmetic import clamp, or_zero, share
 from gradeloom.functions.cells import words
 from gradeloom.model import RESPONSE
-from gradeloom.models.holdout import TEST_EVERY, mean_share, role, training
+from gradeloom.models.fitting import TEST_EVERY, linear_score, mean_share, role, training
 from gradeloom.operators.scores import item_responses
 from gradeloom.workspace import materialise
 
 _ESSAY = [*RESPONSE, "role", "share"]
+_FEATURES = ["wording", "length"]
 _WORD_BUCKETS = 1 << 18
 # A word counts as having filled this many average essays besides those that it occurs in.
 _WORD_PRIOR = 2
@@ -30,11 +31,12 @@ def suggest_essay_marks(items: DataFrame, responses: DataFrame) -> DataFrame:
     mean, varies = mean_share(essays)
     if not varies:
         return essays.select(*_ESSAY, F.lit(mean).alias("predicted"))
-    assembler = VectorAssembler(inputCols=["wording", "length"], outputCol="features")
-    examples = assembler.transform(materialise(_measured(essays, mean)))
+    examples = materialise(_measured(essays, mean))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     regression = LinearRegression(labelCol="share", solver="normal", regParam=_RIDGE_PENALTY)
-    predicted = clamp(F.col("prediction"), 0.0, 1.0).alias("predicted")
-    return regression.fit(training(examples)).transform(examples).select(*_ESSAY, predicted)
+    model = regression.fit(assembler.transform(training(examples)))
+    predicted = clamp(linear_score(model, _FEATURES), 0.0, 1.0)
+    return examples.select(*_ESSAY, predicted.alias("predicted"))
 
 
 def _essays(items: DataFrame, responses: DataFrame) -> DataFrame:

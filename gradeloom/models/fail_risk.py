@@ -3,8 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,23 +11,23 @@ from gradeloom.export_format import FAIL_OUTCOME, PASS_OUTCOME
 from gradeloom.functions.arithmetic import or_zero, share
 from gradeloom.functions.dates import utc_date
 from gradeloom.model import ATTEMPT
-from gradeloom.models.holdout import role, training
+from gradeloom.models.fitting import linear_score, role, training
 from gradeloom.operators.skew import lookup
 from gradeloom.workspace import materialise
 
-_HISTORIES = ("candidate_id", "test_name")
-_CONTEXT = ("subject", "centre")
-_CONTEXT_BUCKETS = 1 << 10
+_HISTORIES = ("candidate_id", "test_name", "subject", "centre")
+_RESULTS = ("label", "share")
+_FEATURES = [f"{key}_{result}" for key in _HISTORIES for result in _RESULTS]
 # A history counts as having this many neutral attempts besides its own.
 _HISTORY_PRIOR = 1
-_RIDGE_PENALTY = 1.0
+_RIDGE_PENALTY = 1e-3
 
 
 def predict_fail_risk(attempts: DataFrame, test_from: date = date(2025, 1, 1)) -> DataFrame:
     """Every passed or failed attempt once, with the ``risk`` that it had of failing.
 
-    The model is a logistic regression on the earlier results of the person and of the test, and
-    on the subject and centre. It is fitted on the attempts from before ``test_from``.
+    The model is a logistic regression on the earlier results of the person, the test, the subject
+    and the centre. It is fitted on the attempts from before ``test_from``.
     """
     failed, day = F.col("outcome") == FAIL_OUTCOME, utc_date(F.col("submitted_at"))
     described = [*ATTEMPT, "candidate_id", "role", "failed"]
@@ -37,7 +36,6 @@ def predict_fail_risk(attempts: DataFrame, test_from: date = date(2025, 1, 1)) -
         .select(
             *ATTEMPT,
             *_HISTORIES,
-            *_CONTEXT,
             role(failed, day >= test_from),
             failed.alias("failed"),
             failed.cast("double").alias("label"),
@@ -46,26 +44,19 @@ def predict_fail_risk(attempts: DataFrame, test_from: date = date(2025, 1, 1)) -
         )
         .distinct()
     )
-    examples = materialise(_with_features(sittings).select(*described, "label", "features"))
-    n, n_failed = training(examples).agg(F.count("*"), F.count_if("failed")).first()
+    n, n_failed = training(sittings).agg(F.count("*"), F.count_if("failed")).first()
     if n_failed in (0, n):
-        return examples.select(*described, F.lit((n_failed + 1) / (n + 2)).alias("risk"))
-    regression = LogisticRegression(
-        regParam=_RIDGE_PENALTY / n, standardization=False, maxIter=30, tol=1e-3
-    )
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return regression.fit(training(examples)).transform(examples).select(*described, risk)
-
+        return sittings.select(*described, F.lit((n_failed + 1) / (n + 2)).alias("risk"))
 
-def _with_features(sittings: DataFrame) -> DataFrame:
-    examples, numeric = sittings, []
+    examples = sittings
     for key in _HISTORIES:
-        history = _earlier_results(sittings, key)
-        examples = lookup(examples, history, [key, "day"], "left")
-        numeric += history.drop(key, "day").columns
-    hasher = FeatureHasher(inputCols=_CONTEXT, outputCol="context", numFeatures=_CONTEXT_BUCKETS)
-    assembler = VectorAssembler(inputCols=[*numeric, "context"], outputCol="features")
-    return assembler.transform(hasher.transform(examples.fillna(0.0, numeric)))
+        examples = lookup(examples, _earlier_results(sittings, key), [key, "day"], "left")
+    examples = materialise(examples.select(*described, "label", *_FEATURES).fillna(0.0, _FEATURES))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    regression = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=30, tol=1e-3)
+    model = regression.fit(assembler.transform(training(examples)))
+    risk = 1 / (1 + F.exp(-linear_score(model, _FEATURES)))
+    return examples.select(*described, risk.alias("risk"))
 
 
 def _earlier_results(sittings: DataFrame, key: str) -> DataFrame:
@@ -79,6 +70,6 @@ def _earlier_results(sittings: DataFrame, key: str) -> DataFrame:
             F.sum(F.sum(F.col(result) - 0.5)).over(before)
             / (F.sum(F.count(result)).over(before) + _HISTORY_PRIOR)
         ).alias(f"{key}_{result}")
-        for result in ("label", "share")
+        for result in _RESULTS
     ]
     return sittings.groupBy(key, "day").agg(*tendencies)

@@ -1,4 +1,6 @@
-"""The split between rows to learn from, rows to measure on and rows to fill in."""
+"""What the predicting models share: the roles of their rows, and how a fit is applied."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +29,12 @@ def mean_share(rows: DataFrame) -> tuple[float, bool]:
     mean = (or_zero(F.sum("share")) + 1) / (F.count("*") + 2)
     mean, varies = training(rows).agg(mean, F.min("share") < F.max("share")).first()
     return mean, bool(varies)
+
+
+def linear_score(model, features: Sequence[str]) -> Column:
+    """A fitted linear model as plain arithmetic on its feature columns.
+
+    Unlike ``transform`` this needs no vectors, and does not send the model to the tasks.
+    """
+    terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)]
+    return sum(terms, F.lit(model.intercept))

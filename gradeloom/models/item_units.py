@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.cells import words
-from gradeloom.models.holdout import role, training
+from gradeloom.models.fitting import role, training
 from gradeloom.operators.skew import latest, lookup
 from gradeloom.workspace import materialise
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero, share
 from gradeloom.model import RESPONSE
-from gradeloom.models.holdout import TEST_EVERY, mean_share, role, training
+from gradeloom.models.fitting import TEST_EVERY, mean_share, role, training
 from gradeloom.operators.scores import item_responses
 from gradeloom.operators.skew import lookup
 from gradeloom.workspace import materialise

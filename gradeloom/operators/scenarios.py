@@ -19,12 +19,15 @@ def cut_score_sweep(graded: DataFrame, cuts: Sequence[int] = range(10, 100)) ->
 
     Candidates with equal points and maximum are counted first and graded once per cut.
     """
-    count = F.col("count")
-    result = [*EXAM, "points", "max_points"]
-    gradable = graded.where(F.col("points").isNotNull() & (F.col("max_points") > 0))
-    counted = gradable.withColumns({name: F.col(name).cast("double") for name in result[1:]})
-    counted = before_expanding(counted.groupBy(*result).count(), result[:2])
-    results = counted.withColumn("cut_pct", F.explode(F.lit(list(cuts))))
+    count, points, max_points = F.col("count"), F.col("points"), F.col("max_points")
+    counted = (
+        graded.where(points.isNotNull() & (max_points > 0))
+        .select(*EXAM, points.cast("double"), max_points.cast("double"))
+        .groupBy(*EXAM, "points", "max_points")
+        .count()
+    )
+    every_cut = F.explode(F.lit(list(cuts)))
+    results = before_expanding(counted, [*EXAM, "points"]).withColumn("cut_pct", every_cut)
     n_candidates, n_passed = F.sum(count), F.sum(count * F.col("passed").cast("int"))
     return (
         grading.at_cut(results)
@@ -80,7 +83,7 @@ def invalid_attempt_impact(
 def regrade_without_hard_items(
     grades: DataFrame, items: DataFrame, responses: DataFrame, below_pct: int = 20
 ) -> DataFrame:
-    """Add ``n_struck``, ``new_points``, ``new_max_points`` and ``new_grade`` to ``grades``.
+    """Each candidate's grade beside their points, maximum and grade without the hard questions.
 
     A question is struck if its marked responses, copies counted once, earn less than
     ``below_pct`` percent. It then leaves the total and the maximum of each attempt that had it.

@@ -91,7 +91,9 @@ def with_position(
     return numbered.select(*rows.columns, "position")
 
 
-def _position_across_tasks(rows, group, order):
+def _position_across_tasks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Sort into slices, then add to each row's place in its slice the sizes of earlier slices.
 
     ``_tie`` lets a slice end in the midst of equal rows. It and the slices depend on how tasks

@@ -25,6 +25,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files in and below ``folder`` as uploads, each file being an exam.
 
     The ids of an upload and its exam are the file's path within the folder, less the extension.
+    Spark passes over files of zero bytes, so these get no verdict.
     """
     return _as_uploads(_export_reader(spark.read).load(folder), folder)
 

@@ -96,11 +96,16 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+    """The sorted names directly inside ``folder``; none if it does not exist.
+
+    They come from the JVM as one string, because a call per name is too slow for a long history.
+    """
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def touch(spark: SparkSession, location: str) -> None:

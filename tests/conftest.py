@@ -2,6 +2,7 @@
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from gradeloom.session import MAX_GROUP_ROWS, build_session
 from gradeloom.sources import journal
 from gradeloom.workspace import CHECKPOINT_DIR, touch
 from tests.support import awkward
+from tests.support.catalogue import QUERIES
 from tests.support.tables import write_warehouse
 
 
@@ -52,6 +54,29 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run(spark, request):
+    """Give the rows of a named query over a folder, computing them only once.
+
+    Small jobs leave most cores idle. So the first call for a folder also runs, side by side, the
+    other queries that the selected tests are named after.
+    """
+    selected = {name for name in QUERIES if any(name in t.name for t in request.session.items)}
+    results = {}
+
+    def compute(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    def rows(name: str, folder: str) -> list[dict]:
+        with ThreadPoolExecutor(5) as pool:
+            for other in sorted(selected | {name}):
+                if (other, folder) not in results:
+                    results[other, folder] = pool.submit(compute, other, folder)
+        return results[name, folder].result().to_pylist()
+
+    return rows
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

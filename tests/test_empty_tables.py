@@ -12,5 +12,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(run, empty_dir, name):
+    assert run(name, empty_dir) == []

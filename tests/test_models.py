@@ -13,7 +13,6 @@ from gradeloom.export_format import CHOICE_ITEM_TYPES
 from gradeloom.models import essays, fail_risk, provisional
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_statistics as plain
-from tests.support.catalogue import QUERIES
 from tests.support.plain_exports import pick, stored_exams
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -37,19 +36,6 @@ def squared_error(test: pd.DataFrame, predicted) -> float:
     return ((test.share - predicted) ** 2).mean()
 
 
-@pytest.fixture(scope="module")
-def run(spark):
-    """Fit each model once per data folder."""
-    results = {}
-
-    def rows(name: str, folder: str) -> list[dict]:
-        if (name, folder) not in results:
-            results[name, folder] = rows_of(QUERIES[name](spark, folder))
-        return results[name, folder]
-
-    return rows
-
-
 def test_rasch_calibration_reaches_the_minimum(run, data_dir):
     expected = plain.rasch_minimum(data_dir)
     rows = run("rasch_calibration", data_dir)

@@ -114,6 +114,12 @@ def test_a_large_exam_continues_on_further_pages(spark, awkward_dir, small_tasks
         assert ("Voornaam | Achternaam" in page) == (stem != "feedback")
 
 
+def test_a_report_without_candidate_lists_has_one_page(spark, awkward_dir, tmp_path):
+    tables = Warehouse(spark, awkward_dir).tables()
+    reporting.report_exams(tables, str(tmp_path), ["test-title", "item-type"], page_size=10)
+    assert len(follow_pages(tmp_path / "exam_id=0" / "report.md")) == 1
+
+
 def test_a_lookup_of_one_candidate_reaches_the_scan(spark, awkward_dir, plan_of):
     sheets = QUERIES["answer_sheets"](spark, awkward_dir, candidate_id="0")
     everyone = QUERIES["answer_sheets"](spark, awkward_dir)

@@ -28,31 +28,31 @@ def assert_quantiles(rows: list[dict], key: str, groups: dict, error: float) ->
             assert sum(value <= estimate for value in values) >= (quantile - error) * len(values)
 
 
-def test_grade_quantiles(spark, data_dir):
+def test_grade_quantiles(run, data_dir):
     grades = defaultdict(list)
     for exam in stored_exams(data_dir).values():
         for person in exam.graded:
             if (result := grade(person, exam.cut_pct)) is not None:
                 grades[person["subject"]].append(float(result))
-    assert_quantiles(rows_of(QUERIES["grade_quantiles"](spark, data_dir)), "subject", grades, 0.01)
+    assert_quantiles(run("grade_quantiles", data_dir), "subject", grades, 0.01)
 
 
-def test_display_time_quantiles(spark, data_dir):
+def test_display_time_quantiles(run, data_dir):
     times = defaultdict(list)
     for row in read_table(data_dir, "responses"):
         if (row["display_time"] or 0) > 0:
             times[row["item_id"]].append(row["display_time"])
-    rows = rows_of(QUERIES["display_time_quantiles"](spark, data_dir))
+    rows = run("display_time_quantiles", data_dir)
     assert_quantiles(rows, "item_id", times, 0.005)
 
 
-def test_item_exposure(spark, data_dir):
+def test_item_exposure(run, data_dir):
     viewers = defaultdict(list)
     for row in read_table(data_dir, "responses"):
         if row["presented_order"] is not None:
             for period in (str(row["submitted_at"].year), "all"):
                 viewers[row["item_id"], period].append(row["candidate_id"])
-    rows = rows_of(QUERIES["item_exposure"](spark, data_dir))
+    rows = run("item_exposure", data_dir)
     assert len(rows) == len(viewers)
     for row in rows:
         people = viewers[row["item_id"], row["period"]]
@@ -60,10 +60,10 @@ def test_item_exposure(spark, data_dir):
         assert row["n_candidates"] == pytest.approx(len(set(people)), rel=0.03)
 
 
-def test_prune_weak_items(spark, data_dir):
+def test_prune_weak_items(run, data_dir):
     expected = plain.pruned_items(data_dir)
     assert max(row["dropped_in"] or 0 for row in expected) > 2
-    assert_same_rows(QUERIES["prune_weak_items"](spark, data_dir), expected)
+    assert_same_rows(run("prune_weak_items", data_dir), expected)
 
 
 def test_pruning_across_tasks_gives_the_same(spark, awkward_dir, small_tasks):
