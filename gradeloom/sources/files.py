@@ -7,6 +7,7 @@ export byte for byte, so each task writes its rows as files of their own.
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -48,26 +49,34 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> Non
     A file appears whole or not at all, and takes the place of an older one of that name. Tasks
     and whole runs can therefore be repeated safely.
     """
-    scheme, _, location = qualified(rows.sparkSession, folder).partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}"
+    uri = arrow_uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, data in zip(*batch.columns):
-                _put(file_system, f"{root}/{name}", data.as_py() or b"")
+                with whole_file(file_system, f"{root}/{name}") as stream:
+                    stream.write(data.as_py() or b"")
             yield batch.select(["path"])
 
     files = rows.select(path.alias("path"), F.col(content).cast("binary").alias("content"))
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _put(file_system: pyarrow.fs.FileSystem, target: str, data: bytes) -> None:
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The address under which PyArrow finds what Spark knows as ``location``."""
+    scheme, _, rest = qualified(spark, location).partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+@contextmanager
+def whole_file(file_system: pyarrow.fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at ``target`` only once all of them are written."""
     folder = posixpath.dirname(target)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft) as stream:
-        stream.write(data)
+        yield stream
     file_system.move(draft, target)
 
 
