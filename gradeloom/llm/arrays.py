@@ -7,6 +7,8 @@ import numpy as np
 
 # An odd 64-bit multiplier, from the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
+# So many 64-bit numbers stay in a core's cache from one operation to the next.
+CACHED_ITEMS = 1 << 14
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -19,7 +21,9 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The numbers of every ``range(start, start + length)``, end to end."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    numbers = np.repeat(starts - bounds[:-1], lengths)
+    numbers += np.arange(bounds[-1])
+    return numbers
 
 
 def owner_of(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -111,4 +115,6 @@ def hash_windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray | in
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+    small = np.cumprod(np.full(1024, base, np.uint64))
+    large = np.cumprod(np.append(np.uint64(1), np.full(count // 1024, small[-1])))
+    return np.multiply.outer(large, small).ravel()[:count]

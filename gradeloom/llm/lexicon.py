@@ -5,14 +5,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from gradeloom.llm.arrays import bounds_of, ranges
+from gradeloom.llm.arrays import GOLDEN, bounds_of, ranges
 from gradeloom.llm.texts import Texts
 
-_MOST_BYTES = 24 << 20
+_SLOT_BITS = 21
+_MOST_IDS = 1 << 23
 
 
 class Lexicon:
-    """The token ids of the words seen so far. It starts afresh when it has grown large.
+    """A cache of bounded size from words, known by their 64-bit hashes, to their token ids.
 
     Args:
         encode: gives the ids of some binary words end to end, and how many each word has.
@@ -27,28 +28,36 @@ class Lexicon:
 
         ``cuts`` marks the bytes before which a text can be parted without changing its ids.
         """
-        if self._words.nbytes > _MOST_BYTES:
+        if len(self._ids) > _MOST_IDS:
             self._forget()
         cuts = np.append(cuts, True)
         cuts[texts.bounds] = True
         edges = np.flatnonzero(cuts)
-        entries = self._look_up(Texts(texts.data, edges).to_arrow())
-        starts = self._bounds[entries]
-        counts = self._bounds[entries + 1] - starts
+        starts, counts = self._look_up(texts, edges[:-1], edges[1:])
         bounds = bounds_of(counts)[np.searchsorted(edges, texts.bounds)]
-        return self._ids[ranges(starts, counts)], bounds
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The entry of each word. A dictionary lists values as it meets them, so old ones stay."""
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = encoded.dictionary
-        if len(self._words) > known:
-            ids, counts = self._encode(self._words[known:])
+        return self._ids.take(ranges(starts, counts)), bounds
+
+    def _look_up(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where each word's ids start and how many they are. New words evict older ones."""
+        hashes = texts.hashes(starts, ends)
+        # The slot also depends on the word's first bytes, so it checks what the hash does not.
+        slots = (hashes ^ texts.first_bytes(starts, ends) * GOLDEN) >> (64 - _SLOT_BITS)
+        slots = slots.view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        missing = np.flatnonzero(entries[:, 0] != hashes)
+        if len(missing):
+            fresh, places = np.unique(hashes[missing], return_inverse=True)
+            samples = np.empty(len(fresh), np.int64)
+            samples[places] = missing
+            in_order = np.argsort(samples)
+            ids, counts = self._encode(texts.slices(*(at[samples[in_order]] for at in (starts, ends))))
+            spans = np.empty((len(fresh), 2), np.int32)
+            spans[in_order] = np.column_stack([len(self._ids) + bounds_of(counts)[:-1], counts])
+            entries[missing, 1] = spans.view(np.uint64)[places, 0]
+            self._table[slots[samples]] = np.column_stack([fresh, spans.view(np.uint64)])
             self._ids = np.concatenate([self._ids, ids])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
-        return encoded.indices[known:].to_numpy()
+        return entries.view(np.int32)[:, 2:].T.astype(np.int64, order="C")
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._table = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
+        self._ids = np.empty(0, np.int32)

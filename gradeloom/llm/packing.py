@@ -59,7 +59,7 @@ def pack_along_curve(
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("need a positive sequence length and 2 to 16 dimensions")
     source = Source(docs, list(dict.fromkeys([id_col, *carry])), list(_PIECE))
-    tokens, id_type = token_ids(docs.sparkSession, source[text_col], tokenizer_path, end_id)
+    tokens, id_type = token_ids(source[text_col], tokenizer_path, end_id)
     blocks = Blocks.of(source.select(id=source[id_col], tokens=tokens), "tokens")
     located = blocks.map(
         partial(_locate, id_type=id_type, dimensions=dimensions),

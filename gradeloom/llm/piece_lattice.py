@@ -2,7 +2,7 @@
 
 The words are concatenated and their suffixes sorted. A binary search per piece gives the range of
 its occurrences; each occurrence is an edge of the lattice. The edges are sorted by position and
-relaxed from left to right, keeping one edge into every position:
+relaxed from left to right, in all words at once, keeping one edge into every position:
 
 * for a unigram model, the one on the best-scoring path;
 * for a BPE model, the one that merging would leave apart from the piece before it. Exactly one
@@ -11,7 +11,7 @@ relaxed from left to right, keeping one edge into every position:
 """
 
 import math
-from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,17 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gradeloom.llm.arrays import bounds_of, cut_by_size, ranges
+from gradeloom.llm.arrays import bounds_of, cut_by_size, ranges, run_bounds
 from gradeloom.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 from gradeloom.llm.texts import Texts
 
 # On an edge over a character that is no piece, and before the first piece of a word.
 _NO_PIECE = -1
-_UNREACHED = -2
 _UNKNOWN_PENALTY = 10.0
 _CHARACTERS_AT_ONCE = 1 << 18
-_MOST_PAIRS = 1 << 19
-_END = 0xFFFFFFFF
+_HIGHEST_CODE = 0xFFFFFFFF
+# A prime, for the table that remembers verdicts on pairs of pieces.
+_PAIR_SLOTS = 1_048_573
+
+_Edges = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Segmenter:
@@ -37,100 +39,141 @@ class Segmenter:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._ids = np.array(sorted(model.ids_of(NORMAL), key=model.pieces.__getitem__))
+        self._ids = np.array(sorted(model.ids_of(NORMAL), key=model.pieces.__getitem__), np.int32)
         self._scores = {model.pieces[number]: model.scores[number] for number in self._ids.tolist()}
-        self._lengths = np.array([len(piece) for piece in self._scores])
+        self._lengths = np.array([len(piece) for piece in self._scores], np.int32)
+        self._length_of = np.ones(len(model.pieces) + 1, np.int64)
+        self._length_of[self._ids] = self._lengths
         self._depth = int(self._lengths.max())
         # A piece's occurrences lie between the piece padded with the lowest and the highest code.
         inside = np.arange(self._depth) < self._lengths[:, None]
         padded = np.zeros(inside.shape, np.uint32)
         padded[inside] = _codes("".join(self._scores))
-        self._lowest, self._highest = _as_keys(padded), _as_keys(np.where(inside, padded, _END))
-        self._byte_ids = {model.byte_of(number): number for number in model.ids_of(BYTE)}
+        self._lowest = _as_keys(padded)
+        self._highest = _as_keys(np.where(inside, padded, _HIGHEST_CODE))
+        self._byte_ids = np.array(sorted(model.ids_of(BYTE), key=model.byte_of), np.int32)
         self._unknown_id = model.ids_of(UNKNOWN)[0]
-        self._pairs: dict[int, bool] = {}
+        self._verdicts = np.full(_PAIR_SLOTS, -1)
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-empty words end to end, and how many each has."""
-        words = words.cast(pa.large_string())
-        lengths = pc.utf8_length(words).to_numpy()
-        ids, counts = array("i"), array("q")
-        for part in cut_by_size(lengths, _CHARACTERS_AT_ONCE):
-            text, bounds = Texts.of(words[part]).data.tobytes().decode(), bounds_of(lengths[part])
-            relax = self._relax_by_merges if self._model.kind == BPE else self._relax_by_score
-            last = relax(len(text), zip(*map(memoryview, self._edges(text, bounds))))
-            for start, end in pairwise(bounds.tolist()):
-                path = self._path(text, last, start, end)
-                ids.extend(path)
-                counts.append(len(path))
-        return np.frombuffer(ids, np.int32), np.frombuffer(counts, np.int64)
-
-    def _edges(self, text: str, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and piece of every match within a word, by end and then longest first.
-
-        An edge that opens a word starts at 0, the one position that no edge leads to.
-        """
-        codes = np.append(_codes(text), np.zeros(self._depth - 1, np.uint32))
-        room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(text))
-        prefixes = sliding_window_view(codes, self._depth) * (np.arange(self._depth) < room[:, None])
-        keys = _as_keys(prefixes)
-        suffixes = np.argsort(keys)
-        first = np.searchsorted(keys, self._lowest, "left", suffixes)
-        counts = np.searchsorted(keys, self._highest, "right", suffixes) - first
+        lengths = pc.utf8_length(words.cast(pa.large_string())).to_numpy()
+        parts = cut_by_size(lengths, _CHARACTERS_AT_ONCE)
+        ids, counts = zip(*(self._segment(words[part], lengths[part]) for part in parts))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _segment(self, words: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.insert(_codes(Texts.of(words).data.tobytes().decode()), np.cumsum(lengths), 0)
+        bounds = bounds_of(lengths + 1)
+        relax = self._relax_by_merges if self._model.kind == BPE else self._relax_by_score
+        last = relax(len(codes), self._edges(codes, places=ranges(0, lengths + 1)))
+
+        on_path, ends = np.zeros(len(codes), bool), bounds[1:] - 1
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self._length_of[last[ends]]
+            ends = ends[codes[ends - 1] != 0]
+        ends = np.flatnonzero(on_path)
+        ids, widths = self._spell_unknown(last[ends], codes[ends - 1])
+        return ids, np.diff(bounds_of(widths)[np.searchsorted(ends, bounds)])
+
+    def _edges(self, codes: np.ndarray, places: np.ndarray) -> _Edges:
+        """The starts, ends and pieces of the matches that end at each place of a word in turn."""
+        suffixes = suffix_array(codes, self._depth).astype(np.int32)
+        padded = np.append(codes, np.zeros(self._depth - 1, np.uint32)).astype(">u4")
+        keys = _as_keys(sliding_window_view(padded, self._depth)[suffixes])
+        first = np.searchsorted(keys, self._lowest, "left")
+        counts = np.searchsorted(keys, self._highest, "right") - first
 
         starts, lengths = suffixes[ranges(first, counts)], np.repeat(self._lengths, counts)
-        unknown = np.flatnonzero(np.bincount(starts[lengths == 1], minlength=len(text)) == 0)
-        pieces = np.append(np.repeat(self._ids, counts), np.full(len(unknown), _NO_PIECE))
+        is_unknown = codes != 0
+        is_unknown[starts[lengths == 1]] = False
+        unknown = np.flatnonzero(is_unknown).astype(np.int32)
+        pieces = np.append(np.repeat(self._ids, counts), np.full_like(unknown, _NO_PIECE))
         starts, ends = np.append(starts, unknown), np.append(starts + lengths, unknown + 1)
-        order = np.argsort(ends << 32 | starts)
-        return np.where(np.isin(starts, bounds), 0, starts)[order], ends[order], pieces[order]
-
-    def _relax_by_score(self, n_characters: int, edges) -> list[int]:
-        scores = [*self._model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY]
-        best, last = [0.0] + [-math.inf] * n_characters, [_NO_PIECE] * (n_characters + 1)
-        for start, end, piece in edges:
-            if (score := best[start] + scores[piece]) > best[end]:
-                best[end], last[end] = score, piece
+        places = places.astype(np.min_scalar_type(places.max())).take(ends)
+        order = np.argsort(places, kind="stable")
+        for low, high in pairwise(run_bounds(places.take(order))):
+            yield tuple(values.take(order[low:high]) for values in (starts, ends, pieces))
+
+    def _relax_by_score(self, n_positions: int, edges: _Edges) -> np.ndarray:
+        scores = np.append(self._model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY)
+        best, last = np.zeros(n_positions), np.full(n_positions, _NO_PIECE, np.int32)
+        for starts, ends, pieces in edges:
+            totals = best[starts] + scores[pieces]
+            best[ends] = -math.inf
+            np.maximum.at(best, ends, totals)
+            wins = totals == best[ends]
+            np.maximum.at(last, ends[wins], pieces[wins])
         return last
 
-    def _relax_by_merges(self, n_characters: int, edges) -> list[int]:
-        if len(self._pairs) > _MOST_PAIRS:
-            self._pairs.clear()
-        last, pairs = [_NO_PIECE] + [_UNREACHED] * n_characters, self._pairs
-        n_pieces = len(self._model.pieces) + 1
-        for start, end, piece in edges:
-            if last[end] == _UNREACHED:
-                pair = last[start] * n_pieces + piece
-                if pair not in pairs:
-                    pairs[pair] = piece == _NO_PIECE or self._stay_apart(last[start], piece)
-                if pairs[pair]:
-                    last[end] = piece
+    def _relax_by_merges(self, n_positions: int, edges: _Edges) -> np.ndarray:
+        last = np.full(n_positions, _NO_PIECE, np.int32)
+        for starts, ends, pieces in edges:
+            wins = np.flatnonzero(self._judge_pairs(last.take(starts), pieces))
+            last[ends.take(wins)] = pieces.take(wins)
         return last
 
+    def _judge_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for many pairs. A slot holds the last pair judged, and its verdict."""
+        base = len(self._length_of)
+        pairs = (left.astype(np.int64) + 1) * base + right + 1
+        entries = self._verdicts.take(pairs % _PAIR_SLOTS)
+        unknown = np.flatnonzero(entries >> 1 != pairs)
+        if len(unknown):
+            fresh, places = np.unique(pairs[unknown], return_inverse=True)
+            verdicts = [self._stay_apart(p // base - 1, p % base - 1) for p in fresh.tolist()]
+            self._verdicts[fresh % _PAIR_SLOTS] = judged = 2 * fresh + verdicts
+            entries[unknown] = judged[places]
+        return entries & 1 == 1
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in just these."""
+        if right == _NO_PIECE:
+            return True
         wanted = [self._model.pieces[piece] for piece in (left, right) if piece != _NO_PIECE]
-        symbols = list("".join(wanted))
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            at = scores.index(max(scores))
-            if scores[at] == -math.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        symbols, score_of = list("".join(wanted)), self._scores.get
+        scores = [score_of(a + b, -math.inf) for a, b in pairwise(symbols)]
+        while scores and (top := max(scores)) > -math.inf:
+            at = scores.index(top)
+            symbols[at] += symbols.pop(at + 1)
+            del scores[at]
+            if at > 0:
+                scores[at - 1] = score_of(symbols[at - 1] + symbols[at], -math.inf)
+            if at < len(scores):
+                scores[at] = score_of(symbols[at] + symbols[at + 1], -math.inf)
         return symbols == wanted
 
-    def _path(self, text: str, last: list[int], start: int, end: int) -> list[int]:
-        """The ids of a word, read backwards from the piece that was kept for its end."""
-        backwards, pieces = [], self._model.pieces
-        while end > start:
-            if (piece := last[end]) >= 0:
-                backwards.append(piece)
-                end -= len(pieces[piece])
-            else:
-                end -= 1
-                spelled = [self._byte_ids[byte] for byte in text[end].encode() if self._byte_ids]
-                backwards += spelled[::-1] or [self._unknown_id]
-        return backwards[::-1]
+    def _spell_unknown(self, pieces: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some edges, and how many each takes: an unknown character takes its bytes."""
+        unknown, widths = pieces == _NO_PIECE, np.ones(len(pieces), np.int64)
+        if not len(self._byte_ids):
+            return np.where(unknown, self._unknown_id, pieces), widths
+        points = codes[unknown] - 1
+        widths[unknown] += np.searchsorted([0x80, 0x800, 0x10000], points, "right")
+        spelled = points.astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(pieces, widths)
+        ids[ids == _NO_PIECE] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return ids, widths
+
+
+def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of ``codes``, sorted by at least their next ``depth`` codes.
+
+    This is prefix doubling, except that each round joins as many ranks as fit in one number.
+    """
+    ranks, seen = codes.astype(np.int64), 1
+    while True:
+        bits = int(ranks.max(initial=1)).bit_length()
+        keys = np.zeros(len(ranks), np.int64)
+        for step in range(63 // bits):
+            following = ranks[step * seen :]
+            keys <<= bits
+            keys[: len(following)] |= following
+        order, seen = np.argsort(keys), seen * (63 // bits)
+        if seen >= depth:
+            return order
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
 
 
 def _codes(text: str) -> np.ndarray:
@@ -140,4 +183,4 @@ def _codes(text: str) -> np.ndarray:
 
 def _as_keys(codes: np.ndarray) -> np.ndarray:
     """Each row of codes as one byte string that sorts like the row."""
-    return codes.astype(">u4").view(f"S{4 * codes.shape[1]}").ravel()
+    return codes.astype(">u4", copy=False).view(f"S{4 * codes.shape[1]}").ravel()

@@ -1,6 +1,5 @@
 """The vocabulary of a SentencePiece model file."""
 
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -57,11 +56,6 @@ class PieceModel:
         """The value of a byte piece, which is spelled like ``<0x0A>``."""
         return int(self.pieces[piece_id][3:5], 16)
 
-    def keeps_words_apart(self) -> bool:
-        """Whether no piece runs from a word into the space after it."""
-        crossing = re.compile(f"[^{SPACE}]{SPACE}")
-        return not any(crossing.search(piece) for piece in self.pieces)
-
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer."""

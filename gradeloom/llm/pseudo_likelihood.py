@@ -48,7 +48,7 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size follows from ``shape`` alone: about 2 MB by default.
+    """A trained model. Its size follows from ``shape`` alone: under 1 MB by default.
 
     Attributes:
         vocabulary: the hashes of the words that have ids, the most frequent first.
@@ -119,13 +119,17 @@ class _Examples:
         self.targets[self.rare] = _shapes(self.spellings)
 
         edges_before = np.repeat(np.arange(1, len(words.bounds)), np.diff(words.bounds))
-        self._places = np.arange(len(self.targets)) + radius * edges_before
-        self._padded = np.full(len(self.targets) + radius * len(words.bounds), model.shape.n_tokens)
-        self._padded[self._places] = self.targets
-        self._offsets = np.delete(np.arange(-radius, radius + 1), radius)
+        places = np.arange(len(self.targets)) + radius * edges_before
+        edge = model.shape.n_tokens
+        padded = np.full(len(ranks) + radius * len(words.bounds), edge, np.min_scalar_type(edge))
+        padded[places] = self.targets
+        offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
+        self._table = np.column_stack([padded.take(places + offset) for offset in offsets])
 
-    def at(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        return self._padded.take(self._places[chosen, None] + self._offsets), self.targets[chosen]
+    def at(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and the ids of some of the words."""
+        rows = self._table.take(chosen, axis=0).astype(np.int64)
+        return rows[:, :-1], rows[:, -1]
 
 
 def _shapes(words: Texts) -> np.ndarray:
@@ -138,7 +142,7 @@ def _scores(model: MaskedModel, texts: Texts) -> pa.Array:
     examples = _Examples(model, texts)
     scores = np.empty(len(examples.targets))
     for start in range(0, len(scores), _SCORED_AT_ONCE):
-        part = slice(start, start + _SCORED_AT_ONCE)
+        part = np.arange(start, min(start + _SCORED_AT_ONCE, len(scores)))
         scores[part] = Prediction(model.shape, model.weights, *examples.at(part)).log_probabilities
     per_byte = np.log((model.spelling_counts + 1) / (model.spelling_counts + 1).sum())
     spelled = sums_within(per_byte.take(examples.spellings.data), examples.spellings.bounds)

@@ -73,28 +73,32 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self._normalise = SentencePieceProcessor(model_proto=model.serialised).normalize
         self._lexicon = Lexicon(Segmenter(model))
-        self._by_word = model.keeps_words_apart()
+        self._partable = _partable_pairs(model)
         self._unknown_id = model.ids_of(UNKNOWN)[0]
 
     def __call__(self, column: pa.Array) -> pa.Array:
         normalised = [self._normalise(text) for text in Texts.of(column).to_arrow().to_pylist()]
         texts = Texts.of(pa.array(normalised, pa.large_binary()))
-        ids, bounds = self._lexicon.tokenise(texts, _word_starts(texts.data) & self._by_word)
+        ids, bounds = self._lexicon.tokenise(texts, self._partable[_byte_pairs(texts.data)])
         unknown = np.flatnonzero(ids == self._unknown_id)
         further = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
         bounds = bounds - np.searchsorted(further, bounds)
         return pa.ListArray.from_arrays(bounds, np.delete(ids, further), mask=column.is_null())
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the first byte of every run of space marks."""
-    mark = SPACE.encode()
-    padded = np.append(data, np.zeros(len(mark), np.uint8))
-    starts = np.ones(len(data), bool)
-    for offset, byte in enumerate(mark):
-        starts &= padded[offset : offset + len(data)] == byte
-    starts[len(mark) :] &= ~starts[: -len(mark)]
-    return starts
+def _partable_pairs(model: PieceModel) -> np.ndarray:
+    """For each two bytes, whether they lie in two characters that no piece has side by side."""
+    pieces = Texts.of(pa.array([model.pieces[number] for number in model.ids_of(NORMAL)]))
+    partable = np.arange(1 << 16) & 0xC0 != 0x80
+    partable[np.delete(_byte_pairs(pieces.data), pieces.bounds[:-1])] = False
+    return partable
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it, as one number."""
+    pairs = data.astype(np.uint16)
+    pairs[1:] |= pairs[:-1] << 8
+    return pairs
 
 
 class _Decoder:

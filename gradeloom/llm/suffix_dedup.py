@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import GOLDEN, cut_by_size, merge_spans, owner_of, ranges, run_bounds
+from gradeloom.llm.arrays import (
+    CACHED_ITEMS,
+    GOLDEN,
+    cut_by_size,
+    merge_spans,
+    owner_of,
+    ranges,
+    run_bounds,
+)
 from gradeloom.llm.blocks import Block, Blocks
 from gradeloom.llm.excerpts import EXCERPT, PLACE, SPAN, excerpts_of, spans_of, traced_home
 from gradeloom.llm.interval_tree import enhanced_suffix_array, maximal_repeats
@@ -31,7 +39,6 @@ _OCCURRENCE = "block long, start long, length long, piece binary"
 _CUT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _SCAN_BYTES = 1 << 19
 _OCCURRENCES_AT_ONCE = 1 << 19
-_CACHED_POSITIONS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -140,7 +147,8 @@ def _anchored_runs(texts: Texts, min_length: int):
     anchor_length = max(1, min_length // 3)
     changes, anchors = _minimizers(texts, anchor_length, min_length - anchor_length + 1)
     too_short_from = np.maximum(texts.bounds[1:] - min_length + 1, texts.bounds[:-1])
-    cuts = np.unique(np.concatenate([changes, texts.bounds, too_short_from]))
+    cuts = np.sort(np.concatenate([changes, texts.bounds, too_short_from]))
+    cuts = cuts[run_bounds(cuts)[:-1]]
     long_enough = cuts[:-1] < too_short_from[owner_of(cuts[:-1], texts.bounds)]
     first, beyond = cuts[:-1][long_enough], cuts[1:][long_enough]
     anchors = anchors[owner_of(first, changes)]
@@ -153,11 +161,11 @@ def _minimizers(texts: Texts, anchor_length: int, choices: int) -> tuple[np.ndar
 
     Positions compete by a hash of their anchor's first bytes, and the leftmost wins a tie.
     """
-    octets = texts.octets()
+    octets = texts.octets
     multiplier = (GOLDEN << 8 * max(0, 8 - anchor_length)) % (1 << 64)
-    places = np.arange(_CACHED_POSITIONS + choices - 1, dtype=np.uint64)
+    places = np.arange(CACHED_ITEMS + choices - 1, dtype=np.uint64)
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for start in range(0, len(texts.data) - choices + 1, _CACHED_POSITIONS):
+    for start in range(0, len(texts.data) - choices + 1, CACHED_ITEMS):
         best = octets[start : start + len(places)] * multiplier
         best &= 0xFFFFFFFF00000000
         best |= places[: len(best)]

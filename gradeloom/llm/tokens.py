@@ -1,26 +1,23 @@
 """Token ids by a ``tokenizers`` file, as a compact binary column."""
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from gradeloom.llm import byte_bpe
 from gradeloom.llm.arrays import bounds_of
 from gradeloom.llm.lexicon import Lexicon
 from gradeloom.llm.texts import Texts, by_bytes
 
-_WORDS_PER_CALL = 500
 
-
-def token_ids(
-    spark: SparkSession, text: Column, tokenizer_path: str, end_id: int
-) -> tuple[Column, np.dtype]:
+def token_ids(text: Column, tokenizer_path: str, end_id: int) -> tuple[Column, np.dtype]:
     """The ids of a text without added special tokens, then ``end_id``; null counts as empty.
 
     Returns:
@@ -29,11 +26,10 @@ def token_ids(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-    shared = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("binary")
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _encoder(Tokenizer.from_str(shared.value))
+        encode = _encoder(definition)
         for batch in batches:
             for part in by_bytes(batch):
                 ids, bounds = encode(Texts.of(batch[part]))
@@ -44,53 +40,17 @@ def token_ids(
     return tokenise(text.cast("string")), id_type
 
 
-def _encoder(tokenizer: Tokenizer):
+def _encoder(definition: str):
     """A function from texts to their ids and bounds. It goes word by word where that is exact."""
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _keeps_words_apart(tokenizer):
+    settings = json.loads(definition)
+    if not byte_bpe.applies_to(settings):
         return partial(_encode_texts, tokenizer)
-    lexicon = Lexicon(partial(_encode_words, tokenizer))
-    return lambda texts: lexicon.tokenise(texts, _safe_cuts(texts.data))
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pattern always splits, whatever lies further off.
-
-    These are a space or line feed after a visible ASCII character, a space before one, and a full
-    stop or comma after an ASCII letter.
-    """
-    visible, letter, space = data - 0x21 < 0x5E, (data | 0x20) - ord("a") < 26, data == 0x20
-    cuts = np.zeros(len(data), bool)
-    cuts[1:] = visible[:-1] & (space | (data == 0x0A))[1:]
-    cuts[1:] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    cuts[:-1] |= space[:-1] & visible[1:]
-    return cuts
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    ids, counts = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(counts)
+    words = byte_bpe.WordEncoder(tokenizer, settings)
+    lexicon = Lexicon(words)
+    return lambda texts: lexicon.tokenise(texts, words.safe_cuts(texts.data))
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -20,11 +20,11 @@ class NetworkShape:
     """``radius`` tokens on each side, of ``embedding`` numbers each, feed ``hidden`` units."""
 
     radius: int = 2
-    embedding: int = 12
-    hidden: int = 31
-    frequent: int = 48
-    clusters: int = 48
-    cluster_size: int = 128
+    embedding: int = 8
+    hidden: int = 23
+    frequent: int = 24
+    clusters: int = 40
+    cluster_size: int = 64
 
     @property
     def n_tokens(self) -> int:
@@ -84,14 +84,17 @@ class Prediction:
         for cluster, members in self._clusters():
             np.matmul(tail[cluster], self._rare_state[:, members], out=self._tail[:, members])
 
-        in_order = _softmax(self._head, self._choices)
-        in_order[self._first_rare :] += _softmax(self._tail, self._places)
+        in_order, self._head_totals = _log_shares(self._head, self._choices)
+        within_clusters, self._tail_totals = _log_shares(self._tail, self._places)
+        in_order[self._first_rare :] += within_clusters
         self.log_probabilities = np.empty(len(targets))
         self.log_probabilities[self._order] = in_order
 
     def gradient(self) -> np.ndarray:
         """The slope of the summed negative log-probabilities in every weight. Call it once."""
         gradient, (embeddings, hidden, head, tail) = self._shape.layers()
+        self._head *= 1 / self._head_totals
+        self._tail *= 1 / self._tail_totals
         self._head[self._choices, np.arange(len(self._choices))] -= 1
         self._tail[self._places, np.arange(len(self._places))] -= 1
         head[:] = self._head @ self._state.T
@@ -115,10 +118,9 @@ class Prediction:
             yield clusters[start], slice(start, end)
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column of scores into probabilities, and give the logarithms of the chosen ones."""
+def _log_shares(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentiate scores in place. Per column, gives the chosen one's log share and the total."""
     scores -= scores.max(axis=0)
     picked = scores[chosen, np.arange(len(chosen))]
     totals = np.exp(scores, out=scores).sum(axis=0)
-    scores *= 1 / totals
-    return picked - np.log(totals)
+    return picked - np.log(totals), totals
