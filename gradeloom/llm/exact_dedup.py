@@ -6,7 +6,7 @@ shuffled by digest, and none of their groups has more than ``1 / (counters + 1)`
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -39,7 +39,15 @@ def mark_copies(
         the binary SHA-256 of the normalised text in UTF-8.
     """
     source = Source(docs, carry, _FINDINGS)
-    return source.result(_judged(source, counters, id_col, text_col))
+    serial, digest = F.monotonically_increasing_id(), _digest(source[text_col])
+    rows = stage(source.select(id=source[id_col], serial=serial, digest=digest))
+    totals = {"winner": F.max(F.struct("id", "serial")), "group_size": F.count("*")}
+    winners = _verified_winners(rows, counters, totals)
+    others = rows.join(winners, "digest", "left_anti").withColumns(
+        {name: total.over(Window.partitionBy("digest")) for name, total in totals.items()}
+    )
+    verdicts = {"keep_id": F.col("winner.id"), "kept": F.col("winner.serial") == F.col("serial")}
+    return source.result(rows.join(winners, "digest").unionByName(others).withColumns(verdicts))
 
 
 def drop_copies(
@@ -47,7 +55,16 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that ``mark_copies`` keeps, with exactly the columns of ``docs``."""
     source = Source(docs, None, ())
-    return source.result(_judged(source, counters, id_col, text_col).where("kept"))
+    rows = source.select(id=source[id_col], digest=_digest(source[text_col]))
+    totals = {"winner": F.max("id"), "group_size": F.count("*")}
+    winners = _verified_winners(stage(rows.select("digest", "id")), counters, totals)
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("id")))
+    return source.result(
+        rows.join(winners, "digest", "left")
+        .where(F.col("winner").isNull() | (F.col("id") == F.col("winner")))
+        .withColumn("place", place)
+        .where(F.col("place") == 1)
+    )
 
 
 def frequent_digests(rows: DataFrame, counters: int) -> DataFrame:
@@ -69,28 +86,16 @@ def frequent_digests(rows: DataFrame, counters: int) -> DataFrame:
     )
 
 
-def _judged(source: Source, counters: int, id_col: str, text_col: str) -> DataFrame:
-    rows = stage(
-        source.select(
-            id=source[id_col],
-            serial=F.monotonically_increasing_id(),
-            digest=_digest(source[text_col]),
+def _verified_winners(rows: DataFrame, counters: int, totals: Mapping[str, Column]) -> DataFrame:
+    """The exact ``totals`` of the frequent digests that have copies; at most ``counters`` rows."""
+    return F.broadcast(
+        stage(
+            rows.join(F.broadcast(frequent_digests(rows, counters)), "digest", "left_semi")
+            .groupBy("digest")
+            .agg(*(total.alias(name) for name, total in totals.items()))
+            .where(F.col("group_size") > 1)
         )
     )
-    totals = {"winner": F.max(F.struct("id", "serial")), "group_size": F.count("*")}
-    winners = stage(
-        rows.join(F.broadcast(frequent_digests(rows, counters)), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .where(F.col("group_size") > 1)
-    )
-    frequent = rows.join(F.broadcast(winners), "digest")
-    others = rows.join(F.broadcast(winners), "digest", "left_anti").withColumns(
-        {name: total.over(Window.partitionBy("digest")) for name, total in totals.items()}
-    )
-    return frequent.unionByName(others).withColumns(
-        {"keep_id": F.col("winner.id"), "kept": F.col("winner.serial") == F.col("serial")}
-    )
 
 
 def _digest(text: Column) -> Column:

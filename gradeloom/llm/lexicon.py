@@ -8,6 +8,9 @@ import pyarrow as pa
 from gradeloom.llm.arrays import GOLDEN, bounds_of, ranges
 from gradeloom.llm.texts import Texts
 
+# How much text to tokenise at once; it takes some fifty times as much memory.
+TOKENISED_BYTES = 1 << 20
+
 _SLOT_BITS = 21
 _MOST_IDS = 1 << 23
 

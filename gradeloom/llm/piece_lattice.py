@@ -26,7 +26,7 @@ from gradeloom.llm.texts import Texts
 # On an edge over a character that is no piece, and before the first piece of a word.
 _NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
-_CHARACTERS_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 200_000
 _HIGHEST_CODE = 0xFFFFFFFF
 # A prime, for the table that remembers verdicts on pairs of pieces.
 _PAIR_SLOTS = 1_048_573

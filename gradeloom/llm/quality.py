@@ -8,6 +8,7 @@ built from Spark's own functions; no Python runs on the executors.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,13 +87,16 @@ def build_ledger(
         earlier one, and ``n_repeat_words`` lie in a run of three words that the text has twice.
     """
     source = Source(docs, carry, [*MEASUREMENTS, "failed_bits"])
-    return source.result(_ledger(source, text_col))
+    return source.result(stage(_entries(source, text_col)))
 
 
 def drop_rejected(docs: DataFrame, policy: Policy = STANDARD, text_col: str = "text") -> DataFrame:
     """The rows that ``policy`` keeps, with exactly the columns of ``docs``."""
     source = Source(docs, None, ())
-    return source.result(_ledger(source, text_col).where(policy.keeps()))
+    # A generator keeps the optimiser from copying all the measuring into the filter.
+    bits = F.explode(F.array("failed_bits")).alias("failed_bits")
+    judged = _entries(source, text_col).select(*source.carried, bits)
+    return source.result(judged.where(policy.keeps()))
 
 
 def failed_rules() -> Column:
@@ -142,7 +146,7 @@ def _sum_if(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
 
-def _ledger(source: Source, text_col: str) -> DataFrame:
+def _entries(source: Source, text_col: str) -> DataFrame:
     bits = [F.when(F.expr(RULES[name]), bit).otherwise(0) for name, bit in _BITS.items()]
     measured = (
         source.select(text=F.coalesce(source[text_col].cast("string"), F.lit("")))
@@ -151,7 +155,7 @@ def _ledger(source: Source, text_col: str) -> DataFrame:
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_BLANK)))
         .select(*source.carried, *(v.cast("long").alias(n) for n, v in _measurements().items()))
     )
-    return stage(measured.withColumn("failed_bits", reduce(lambda a, b: a + b, bits).cast("long")))
+    return measured.withColumn("failed_bits", sum(bits).cast("long"))
 
 
 def _measurements() -> Mapping[str, Column]:
@@ -185,7 +189,7 @@ def _sorted_triples(words: Column) -> Column:
 
 def _words_in_repeats(triples: Column) -> Column:
     def covered(one: Column, following: Column) -> Column:
-        same = reduce(lambda a, b: a & b, (one[word] == following[word] for word in "210"))
+        same = reduce(and_, (one[word] == following[word] for word in "210"))
         return F.when(same, F.array(*(run["3"] + n for run in (one, following) for n in range(3))))
 
     places = F.zip_with(triples, F.slice(triples, 2, F.size(triples)), covered)

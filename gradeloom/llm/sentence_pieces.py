@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gradeloom.llm.arrays import bounds_of, cut_by_size
-from gradeloom.llm.lexicon import Lexicon
+from gradeloom.llm.lexicon import TOKENISED_BYTES, Lexicon
 from gradeloom.llm.piece_lattice import Segmenter
 from gradeloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 from gradeloom.llm.tables import column_named
@@ -42,7 +42,7 @@ def encode_pieces(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(model)
         for batch in batches:
-            for part in by_bytes(batch):
+            for part in by_bytes(batch, TOKENISED_BYTES):
                 yield encoder(batch[part])
 
     return docs.withColumn(ids_col, encode(column_named(text_col).cast("string")))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from gradeloom.llm import byte_bpe
 from gradeloom.llm.arrays import bounds_of
-from gradeloom.llm.lexicon import Lexicon
+from gradeloom.llm.lexicon import TOKENISED_BYTES, Lexicon
 from gradeloom.llm.texts import Texts, by_bytes
 
 
@@ -31,7 +31,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> tuple[Column, n
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _encoder(definition)
         for batch in batches:
-            for part in by_bytes(batch):
+            for part in by_bytes(batch, TOKENISED_BYTES):
                 ids, bounds = encode(Texts.of(batch[part]))
                 ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
                 bounds = (bounds + np.arange(len(bounds))) * id_type.itemsize
