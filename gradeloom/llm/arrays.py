@@ -107,7 +107,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A polynomial hash of each window of hashed ``items``, whatever its length costing the same."""
+    """A polynomial hash of each window of hashed ``items``. Long ones cost no more than short."""
     sums = np.zeros(len(items) + 1, np.uint64)
     np.cumsum(items * _powers(GOLDEN, len(items)), out=sums[1:])
     undo = _powers(pow(GOLDEN, -1, 1 << 64), len(items))

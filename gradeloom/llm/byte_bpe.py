@@ -38,7 +38,9 @@ def applies_to(settings: dict) -> bool:
         and not any(map(model.get, options))
         and model["vocab"].keys() >= set(_byte_symbols())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {" ", "\n"} & {*token["content"]}
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or not all(" " < char <= "~" for char in token["content"])
+            or token["content"].isalpha()
             for token in settings["added_tokens"]
         )
     )

@@ -95,18 +95,16 @@ def similar_pairs(
     index = _Index.of(blocks, threshold, width, n_orders)
     members = stage(index.members())
     classes = stage(members.groupBy("node").agg(F.min("id").alias("class_id")))
-    links = index.verified(index.pairs_across(index.postings.withColumn("component", F.col("node"))))
+    each_alone = index.postings.withColumn("component", F.col("node"))
+    links = index.verified(index.pairs_across(each_alone))
     for end in ("a", "b"):
         links = lookup(links, classes.toDF(end, f"id_{end}"), [end])
     loners = index.profiles.where(F.col("set_key").isNull()).select("id", "id")
-    return (
-        links.select(
-            F.least("id_a", "id_b").alias("class_a"),
-            F.greatest("id_a", "id_b").alias("class_b"),
-            "similarity",
-        ),
-        lookup(members, classes, ["node"]).select(F.col("id").alias(id_col), "class_id").union(loners),
+    pairs = links.selectExpr(
+        "least(id_a, id_b) AS class_a", "greatest(id_a, id_b) AS class_b", "similarity"
     )
+    membership = lookup(members, classes, ["node"]).select("id", "class_id").union(loners)
+    return pairs, membership.toDF(id_col, "class_id")
 
 
 def _grouped(
@@ -163,9 +161,9 @@ class _Index:
         if not 0 < threshold <= 1 or width < 1 or n_orders < 2:
             raise ValueError("need a threshold in (0, 1], a positive width and two orders or more")
         exact = Fraction(threshold).limit_denominator(1_000_000)
-        schema = (
-            "block long, n_shingles long, set_key binary, shared array<long>, prefix_0 array<long>, "
-        ) + ", ".join(f"prefix_{order} array<int>" for order in range(1, n_orders))
+        schema = "block long, n_shingles long, set_key binary, shared array<long>" + "".join(
+            f", prefix_{order} array<{'int' if order else 'long'}>" for order in range(n_orders)
+        )
         profiles = stage(
             blocks.with_counts(
                 partial(_shingle_sets, width=width),
@@ -339,12 +337,16 @@ def _profiles(
         bands = (rarity * 2 / (1 + order) ** 2).astype(np.uint64)
         tokens = (bands << 57) | (mix(shingles + order) >> 7)
         sort_within(tokens, bounds)
-        prefixes = tokens[ranges(bounds[:-1], prefix_lengths)].astype(np.int32 if order else np.int64)
+        # The later orders only filter, so half of each token will do.
+        width = np.int32 if order else np.int64
+        prefixes = tokens[ranges(bounds[:-1], prefix_lengths)].astype(width)
         profiles[f"prefix_{order}"] = pa.ListArray.from_arrays(bounds_of(prefix_lengths), prefixes)
     return profiles
 
 
-def _set_keys(shingles: np.ndarray, bounds: np.ndarray, whole: np.ndarray, row_ids: list) -> pa.Array:
+def _set_keys(
+    shingles: np.ndarray, bounds: np.ndarray, whole: np.ndarray, row_ids: list[int]
+) -> pa.Array:
     """A digest that equal sets share. A set with a shingle of its own is equal to no other."""
     keys = [None] * len(row_ids)
     for row in np.flatnonzero(np.diff(bounds)).tolist():

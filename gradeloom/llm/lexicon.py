@@ -53,7 +53,8 @@ class Lexicon:
             samples = np.empty(len(fresh), np.int64)
             samples[places] = missing
             in_order = np.argsort(samples)
-            ids, counts = self._encode(texts.slices(*(at[samples[in_order]] for at in (starts, ends))))
+            firsts = samples[in_order]
+            ids, counts = self._encode(texts.slices(starts[firsts], ends[firsts]))
             spans = np.empty((len(fresh), 2), np.int32)
             spans[in_order] = np.column_stack([len(self._ids) + bounds_of(counts)[:-1], counts])
             entries[missing, 1] = spans.view(np.uint64)[places, 0]

@@ -75,7 +75,9 @@ def pack_along_curve(
     return source.result(pieces)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Per ``sequence_id``: its padded ``token_ids``, and ``piece_lengths`` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda left, right: F.concat(left, right))

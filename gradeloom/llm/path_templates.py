@@ -21,7 +21,7 @@ ANY = "*"
 
 # Variable parts of a path, and the wildcards that replace them.
 _WILDCARDS = {
-    "(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){4}[0-9A-Fa-f]{8}|[0-9A-Fa-f]{16,})": "{id}",
+    r"(?<!\p{Alnum})(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){4}\p{XDigit}{8}|\p{XDigit}{16,})": "{id}",
     "[0-9]+": "{n}",
 }
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
@@ -83,10 +83,10 @@ class TemplateTree:
         return cls(levels, stage(_with_purity(shapes, overall, settings)), settings)
 
     def match(self, urls: DataFrame) -> DataFrame:
-        """Add ``template`` and ``bad_purity`` to rows of ``host`` and ``path``; null if none fits."""
+        """Add ``template`` and ``bad_purity`` to rows of ``host`` and ``path``, if one fits."""
         urls = urls.withColumn("segments", _segments(F.col("path"), self.settings))
-        shapes = urls.select("host", "segments").distinct()
-        shapes = shapes.where(F.size("segments") <= len(self.levels)).withColumn("template", F.lit(""))
+        shapes = urls.select("host", "segments").distinct().withColumn("template", F.lit(""))
+        shapes = shapes.where(F.size("segments") <= len(self.levels))
         for level, edges in enumerate(self.levels):
             shapes = _descend(shapes, level, edges)
         purities = self.templates.select("host", "template", "bad_purity")
@@ -159,5 +159,5 @@ def _with_purity(shapes: DataFrame, overall: float, settings: TreeSettings) -> D
 
 
 def _smoothed(prefix: str, prior: Column, settings: TreeSettings) -> Column:
-    weight = settings.prior_weight
-    return F.try_divide(F.col(f"{prefix}n_bad") + weight * prior, F.col(f"{prefix}n_labelled") + weight)
+    bad, labelled = F.col(f"{prefix}n_bad"), F.col(f"{prefix}n_labelled")
+    return F.try_divide(bad + settings.prior_weight * prior, labelled + settings.prior_weight)

@@ -144,7 +144,7 @@ class Segmenter:
                 scores[at] = score_of(symbols[at] + symbols[at + 1], -math.inf)
         return symbols == wanted
 
-    def _spell_unknown(self, pieces: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spell_unknown(self, pieces: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids of some edges, and how many each takes: an unknown character takes its bytes."""
         unknown, widths = pieces == _NO_PIECE, np.ones(len(pieces), np.int64)
         if not len(self._byte_ids):

@@ -153,9 +153,8 @@ def _scores(model: MaskedModel, texts: Texts) -> pa.Array:
 
 def _untrained(texts: DataFrame, shape: NetworkShape, seed: int) -> MaskedModel:
     """A model that knows the exact frequencies of the commonest words, and nothing of context."""
-    counts = stage(
-        texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    )
+    per_batch = texts.mapInArrow(_word_counts, "word long, n long")
+    counts = stage(per_batch.groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(shape.n_tokens - _N_SHAPES).toArrow()
     frequencies = np.zeros(shape.n_tokens)
     frequencies[_N_SHAPES : _N_SHAPES + len(top)] = top["n"].to_numpy()

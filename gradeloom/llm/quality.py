@@ -181,7 +181,7 @@ def _measurements() -> Mapping[str, Column]:
 
 
 def _sorted_triples(words: Column) -> Column:
-    """Every run of three words with its place, as fields 0 to 3, so that equal runs are adjacent."""
+    """Every run of three words and its place, as fields 0 to 3, with equal runs adjacent."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
     places = F.slice(F.sequence(F.lit(0), count), 1, count)
     return F.sort_array(F.arrays_zip(*(F.slice(words, at, count) for at in (1, 2, 3)), places))

@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents`` and ``pages``. These queries report on every row,
-with digests in place of rewritten texts; call the operators themselves for the texts.
+``data_dir`` holds the Parquet tables ``documents`` and ``pages``. These queries report on every
+row, with digests in place of rewritten texts; call the operators themselves for the texts.
 """
 
 import os
@@ -55,7 +55,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*leading, F.crc32("token_ids").alias("ids_crc32"), *others)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_along_curve(read_documents(spark, data_dir), tokenizer, 1024, end_id=0)
@@ -75,7 +77,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     encoded = encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model)

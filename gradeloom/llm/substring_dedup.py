@@ -3,8 +3,8 @@
 A difference cover modulo ``v`` is a set of residues in which every number is the difference of two
 members. So wherever two equal windows start, within ``v`` words both reach a cover position at the
 same time, and the short anchors that begin there are equal. Only anchors are hashed and counted
-over the corpus, about ``1 / sqrt(v)`` of all positions. Each repeated anchor is then extended to the
-whole windows around it, and those are compared by their 128-bit hashes: by counting, never in
+over the corpus, about ``1 / sqrt(v)`` of all positions. Each repeated anchor is then extended to
+the whole windows around it, and those are compared by their 128-bit hashes: by counting, never in
 pairs, so a passage in a third of all documents costs no more per word than any other.
 """
 
@@ -55,7 +55,7 @@ def remove_repeated_passages(
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:
-    """``docs`` with the texts that ``remove_repeated_passages`` leaves, less the rows it empties."""
+    """``docs`` with the texts that ``remove_repeated_passages`` leaves, less those it empties."""
     source = Source(docs, None, ())
     text = source.hidden(text_col)
     cut = _without_repeats(source, window, text_col, [c for c in source.carried if c != text])

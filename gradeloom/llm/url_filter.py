@@ -42,10 +42,8 @@ def learn_templates(
     pages: DataFrame, bad: Column, settings: TreeSettings = TreeSettings(), url_col: str = "url"
 ) -> TemplateTree:
     """Grow the tree from all ``pages``. ``bad`` is their label, null where there is none."""
-    return TemplateTree.fit(
-        pages.select(*(v.alias(n) for n, v in _parts(column_named(url_col)).items()), bad.alias("bad")),
-        settings,
-    )
+    parts = [part.alias(name) for name, part in _parts(column_named(url_col)).items()]
+    return TemplateTree.fit(pages.select(*parts, bad.alias("bad")), settings)
 
 
 def judge_urls(
@@ -70,17 +68,16 @@ def judge_urls(
     """
     source = Source(pages, carry, ["host", "path", "rule", "verdict", "template", "bad_purity"])
     learned = F.when(F.col("bad_purity") > max_bad_purity, BLOCK).otherwise(ALLOW)
-    judged = tree.match(source.select(**_parts(source[url_col]))).withColumn("fit", _best_fit(rules))
-    return source.result(
-        judged.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", learned)})
-    )
+    fit = _best_fit(rules)
+    verdicts = {"rule": fit["rule"], "verdict": F.coalesce(fit["verdict"], learned)}
+    return source.result(tree.match(source.select(**_parts(source[url_col]))).withColumns(verdicts))
 
 
 def looks_like_spam(html: Column, spam_words: Sequence[str] = SPAM_WORDS) -> Column:
     """A label for pages that have no better one; null for a null page.
 
-    It is true if the visible text has one of ``spam_words``, or if over a tenth of it is symbols and
-    exclamation marks.
+    It is true if the visible text has one of ``spam_words``, or if over a tenth of it is symbols
+    and exclamation marks.
     """
     visible = F.regexp_replace(html, _MARKUP, " ")
     spam = r"(?i)\b(?:{})\b".format("|".join(rf"\Q{word}\E" for word in spam_words) or "(?!)")

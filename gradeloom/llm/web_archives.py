@@ -22,7 +22,13 @@ from pyspark.sql.types import StructType
 
 from gradeloom.llm.tables import Source, shuffle_partitions, stage
 from gradeloom.llm.texts import BATCH_BYTES, by_bytes
-from gradeloom.llm.warc_format import IDENTICAL_PAYLOAD, PAGE_ID, Record, read_records, write_records
+from gradeloom.llm.warc_format import (
+    IDENTICAL_PAYLOAD,
+    PAGE_ID,
+    Record,
+    read_records,
+    write_records,
+)
 from gradeloom.operators.skew import lookup
 from gradeloom.sources.files import arrow_uri, whole_file
 from gradeloom.workspace import children
@@ -162,7 +168,8 @@ def deduplicate_archives(
         # Archives from different folders may have the same name.
         stem = posixpath.basename(archive).partition(".warc")[0]
         target = f"{root}/{stem}-{hashlib.sha256(archive.encode()).hexdigest()[:16]}.warc.gz"
-        return pa.table(_write_archive(target, _with_revisits(archive, target, changes), date, level))
+        records = _with_revisits(archive, target, changes)
+        return pa.table(_write_archive(target, records, date, level))
 
     files, changes = (
         rows.repartition(shuffle_partitions(spark), "archive").groupBy("archive")
@@ -174,8 +181,8 @@ def deduplicate_archives(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit of ``read_archives`` the payload columns of the response it refers to.
 
-    Adds ``refers_to``, the page id of that response. It is null for a response, and with the payload
-    columns for a revisit whose response is not among ``records``.
+    Adds ``refers_to``, the page id of that response; it is null for a response itself. A revisit
+    whose response is not among ``records`` has null there and in the payload columns.
     """
     records = stage(records)
     borrowed = [name for name in records.columns if name.startswith("payload")]
@@ -204,7 +211,7 @@ def _responses(batches: Iterable[pa.RecordBatch], stem: str, date: str) -> Itera
     numbers = count()
     for batch in batches:
         for part in by_bytes(batch["payload"]):
-            for page_id, url, payload in zip(*(column.to_pylist() for column in batch[part].columns)):
+            for page_id, url, payload in zip(*batch[part].to_pydict().values()):
                 payload = payload or b""
                 fields = {
                     "WARC-Date": date,
@@ -226,7 +233,9 @@ def _up_to(n_bytes: int, records: Iterator[Record]) -> Iterator[Record]:
             return
 
 
-def _write_archive(archive: str, records: Iterable[Record], date: str, level: int) -> pa.RecordBatch:
+def _write_archive(
+    archive: str, records: Iterable[Record], date: str, level: int
+) -> pa.RecordBatch:
     """Write a file that opens with its own description. A repeated attempt replaces it whole."""
     file_system, path = pyarrow.fs.FileSystem.from_uri(archive)
     fields = {
@@ -267,7 +276,8 @@ def _headers(archive: str, payloads: bool) -> Iterator[dict]:
         }
         if row["record_type"] == "response":
             payload = record.http_parts()[1]
-            row.update(payload_digest=hashlib.sha256(payload).hexdigest(), payload_bytes=len(payload))
+            row["payload_digest"] = hashlib.sha256(payload).hexdigest()
+            row["payload_bytes"] = len(payload)
             if payloads:
                 row["payload"] = payload
         yield row

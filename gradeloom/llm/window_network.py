@@ -41,7 +41,7 @@ class NetworkShape:
         ]
         bounds = bounds_of([np.prod(shape) for shape in shapes])
         weights = np.zeros(bounds[-1], np.float32) if weights is None else weights
-        return weights, [w.reshape(shape) for w, shape in zip(np.split(weights, bounds[1:]), shapes)]
+        return weights, list(map(np.reshape, np.split(weights, bounds[1:-1]), shapes))
 
 
 def initial_weights(shape: NetworkShape, counts: np.ndarray, seed: int) -> np.ndarray:
@@ -106,7 +106,8 @@ class Prediction:
 
         sums = state[:-1] * (1 - self._state[:-1] ** 2)
         hidden[:, :-1], hidden[:, -1] = sums @ self._inputs, sums.sum(axis=1)
-        inputs = (self._layers[1][:, :-1].T @ sums).reshape(-1, self._shape.embedding, sums.shape[1])
+        inputs = self._layers[1][:, :-1].T @ sums
+        inputs = inputs.reshape(2 * self._shape.radius, self._shape.embedding, -1)
         tokens = self._windows.T.astype(np.int64, order="C").ravel()
         for axis in range(self._shape.embedding):
             embeddings[:, axis] = np.bincount(tokens, inputs[:, axis].ravel(), len(embeddings))

@@ -60,7 +60,8 @@ def mixed_corpus(seed: int = 0) -> list[tuple[int | None, str | None]]:
     rng = random.Random(seed)
     texts = odd_texts() + [prose(rng, rng.randint(1, 200)) for _ in range(30)]
     for original in texts[-12:]:
-        texts += [edited(rng, f"{original} end", rng.randint(0, 6)) for _ in range(rng.randint(1, 4))]
+        for _ in range(rng.randint(1, 4)):
+            texts.append(edited(rng, f"{original} end", rng.randint(0, 6)))
     for length in (20, 25, 34, 35, 36, 60):
         passage = prose(rng, length)
         texts += [

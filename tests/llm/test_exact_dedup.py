@@ -3,13 +3,14 @@ from collections import Counter
 
 import pytest
 
-from gradeloom.llm.exact_dedup import frequent_digests, mark_copies
+from gradeloom.llm.exact_dedup import drop_copies, frequent_digests, mark_copies
 from tests.llm.corpora import in_place_order, lower, mixed_corpus, table
 
 
 @pytest.mark.parametrize("counters", [2, 4096])
 def test_the_largest_id_of_each_text_stays(spark, counters):
-    rows = mixed_corpus() + [(1000 + n % 90, "Hot TEXT" if n % 2 else "hot text") for n in range(200)]
+    hot = [(1000 + n % 90, "Hot TEXT" if n % 2 else "hot text") for n in range(200)]
+    rows = mixed_corpus() + hot
     result = in_place_order(mark_copies(table(spark, rows), counters), len(rows))
     texts = [lower(text) for _, text in rows]
     for row, text in zip(result, texts):
@@ -20,6 +21,11 @@ def test_the_largest_id_of_each_text_stays(spark, counters):
         assert not row["kept"] or row["doc_id"] == row["keep_id"]
     assert Counter(text for row, text in zip(result, texts) if row["kept"]) == Counter(set(texts))
 
+    left = drop_copies(table(spark, rows), counters).collect()
+    assert Counter((row.doc_id, lower(row.text)) for row in left) == Counter(
+        (row["doc_id"], text) for row, text in zip(result, texts) if row["kept"]
+    )
+
 
 def test_summaries_miss_no_frequent_digest(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
@@ -31,7 +37,7 @@ def test_summaries_miss_no_frequent_digest(spark, configure):
 
 def test_a_result_column_replaces_its_namesake(spark):
     docs = spark.createDataFrame([(1, "a", "old")], "doc_id long, text string, KEPT string")
-    assert mark_copies(docs).columns == ["doc_id", "text", "keep_id", "group_size", "kept", "digest"]
+    assert mark_copies(docs).columns == "doc_id text keep_id group_size kept digest".split()
 
 
 def test_an_empty_table_gives_no_rows(no_documents):

@@ -18,7 +18,9 @@ def measure(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + n for i, r in enumerate(runs) if counts[r] > 1 for n in range(3)}),
+        "n_repeat_words": len(
+            {i + n for i, run in enumerate(runs) if counts[run] > 1 for n in range(3)}
+        ),
         "n_letters": sum(character.isalpha() for character in text or ""),
         "n_capitals": sum(character.isupper() for character in text or ""),
         "n_lines": len(lines),
@@ -41,7 +43,8 @@ def ledger(spark):
 
 
 def test_measurements_are_those_of_plain_python(spark):
-    rows = mixed_corpus() + [(1, "a b\n\n \n \na b\na b\r\nx a b a\n"), (2, "a a a a"), (3, "a a a")]
+    repeating = ["a b\n\n \n \na b\na b\r\nx a b a\n", "a a a a", "a a a"]
+    rows = [*mixed_corpus(), *enumerate(repeating)]
     for row in in_place_order(quality.build_ledger(table(spark, rows)), len(rows)):
         assert row.items() >= measure(row["text"]).items()
 

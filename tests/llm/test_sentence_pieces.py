@@ -1,7 +1,6 @@
 import random
 from pathlib import Path
 
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 from gradeloom.llm.queries import PIECE_MODEL, tokenizer_file
@@ -50,7 +49,8 @@ def test_any_ids_decode_as_in_the_library(spark):
     library = SentencePieceProcessor(model_file=path)
     choices = [0, 1, 2, 35, 198, 172, 230, 133, 259, 264, 28705, 28708]
     lists = [rng.choices(choices, k=rng.randint(0, 6)) for _ in range(1000)]
-    rows = spark.createDataFrame(enumerate([*lists, [None, -5, 10**6]]), "n int, piece_ids array<int>")
+    numbered = enumerate([*lists, [None, -5, 10**6]])
+    rows = spark.createDataFrame(numbered, "n int, piece_ids array<int>")
     texts = [row.text for row in sorted(decode_pieces(rows, path).collect())]
     assert texts == [library.decode(ids) for ids in [*lists, [0, 0, 0]]]
 

@@ -31,7 +31,7 @@ def brute_maximal_repeats(texts, min_length):
                 places[text[start:end]].append((doc, start))
 
     def diverse(found, offset):
-        beside = {texts[d][s + offset] if 0 <= s + offset < len(texts[d]) else None for d, s in found}
+        beside = {dict(enumerate(texts[doc])).get(start + offset) for doc, start in found}
         return None in beside or len(beside) > 1
 
     return {

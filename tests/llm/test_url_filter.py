@@ -73,7 +73,7 @@ def test_pages_are_labelled_by_their_visible_text(spark):
     pages = {
         "<p>The best CASINO in town</p>": True,
         "<p>buy$$$ now!!!</p>": True,
-        '<script>var a = "</p> casino";</script><!-- casino --><a href="casino">alphabets</a>': False,
+        '<script>a = "</p> casino"</script><!-- casino --><a href="casino">alphabets</a>': False,
         "": False,
         None: None,
     }

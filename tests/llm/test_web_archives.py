@@ -84,16 +84,17 @@ def test_each_record_is_a_gzip_member_with_true_headers(deduplicated):
 
 def test_old_revisits_follow_a_new_original(spark, deduplicated, tmp_path):
     page = spark.createDataFrame([(1, "http://b.example/", COPIED, 0)], SCHEMA)
-    both = write_archives(page, str(tmp_path / "new")).union(list_archives(spark, str(deduplicated)))
+    new = write_archives(page, str(tmp_path / "new"))
+    both = new.union(list_archives(spark, str(deduplicated)))
     _, revisits = resolved(deduplicate_archives(both, str(tmp_path / "twice")))
     assert revisits == [(3, 1), (3, 1), (7, 1), (13, 12), (None, 1)]
 
 
 def test_plain_and_gzipped_archives_are_read_and_cut_off_ones_refused():
-    plain = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+    plain = b"WARC/1.0\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
     for data in (plain * 2, gzip.compress(plain * 2)):
         records = list(read_records(io.BytesIO(data)))
-        assert [(record.named()["note"], record.block) for record in records] == [("a b", b"hi")] * 2
+        assert [(each.named()["note"], each.block) for each in records] == [("a b", b"hi")] * 2
     with pytest.raises(ValueError, match="cut off"):
         list(read_records(io.BytesIO(plain[:-5])))
 
