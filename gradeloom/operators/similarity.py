@@ -5,12 +5,16 @@
    order. Patterns with much in common are all but certain to agree in some band.
 3. Each signature's bucket is split again by the patterns' rarest mistakes. Two similar patterns
    always share one of those, so nothing is lost, and mistakes that everybody made (a wrong key,
-   say) cannot bring strangers together.
-4. The patterns that still meet are compared exactly, and expanded to their candidates.
+   say) cannot bring strangers together. Crowded buckets are split again by the next shared mistake,
+   and what stays crowded is cut into tiles for many tasks.
+4. Patterns that still meet are screened by their sizes and a bitmap of their mistakes, which rules
+   out nearly all strangers and no true pair.
+5. The rest are compared exactly, and expanded to their candidates.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,9 @@ _PATTERN = [*EXAM, "pattern"]
 _SIGNATURE_LENGTH = 6
 _MISS_CHANCE = 0.002
 _TILE_SIZE = 256
+_CROWDED = 32
+_FURTHER_SPLITS = 3
+_BITMAP_WORDS = 2
 
 
 def similar_answer_sheets(
@@ -41,7 +48,9 @@ def similar_answer_sheets(
     patterns = materialise(
         sheets.groupBy(*_PATTERN, "mistakes").agg(F.count("*").alias("n_members"))
     )
-    leads = _leads(materialise(_signed(patterns, min_mistakes, threshold)))
+    n_splits = min(_FURTHER_SPLITS, math.ceil(min_mistakes * threshold) - 1)
+    buckets = _buckets(materialise(_signed(patterns, min_mistakes, threshold)), n_splits)
+    leads = _leads(buckets, threshold)
     return _candidate_pairs(_similar_patterns(leads, patterns, threshold), patterns, sheets)
 
 
@@ -60,34 +69,82 @@ def _mistake_sheets(items: DataFrame, responses: DataFrame, min_mistakes: int) -
 
 
 def _signed(patterns: DataFrame, min_mistakes: int, threshold: Fraction) -> DataFrame:
-    """Each pattern's ``signatures``, and one ``rare`` mistake more than a partner may lack."""
+    """Each pattern's ``signatures``, ``size`` and ``bitmap``, and its ``rare`` mistakes in order.
+
+    ``spare`` is how many of its mistakes a partner may lack.
+    """
     tokens = patterns.select(*_PATTERN, F.explode("mistakes").alias("token"))
     rarest_first = (
         lookup(tokens, tokens.groupBy("token").count(), ["token"], "left")
         .groupBy(*_PATTERN)
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
-    spare = 1 - threshold
-    n_rare = F.floor(F.size("tokens") * spare.numerator / spare.denominator) + 1
+    slack = 1 - threshold
+    spare = F.floor(F.size("tokens") * slack.numerator / slack.denominator).cast("int")
     return before_expanding(rarest_first, ["pattern"]).select(
         *_PATTERN,
-        F.slice("tokens", 1, n_rare).alias("rare"),
+        F.size("tokens").alias("size"),
+        F.array(*map(_bitmap_word, range(_BITMAP_WORDS))).alias("bitmap"),
+        spare.alias("spare"),
+        F.slice("tokens", 1, spare + 1 + _FURTHER_SPLITS).alias("rare"),
         _signatures(min_mistakes, threshold).alias("signatures"),
     )
 
 
-def _leads(signed: DataFrame) -> DataFrame:
-    """The pairs of different patterns that share a signature and one of their rare mistakes."""
-    bands = signed.withColumn("signature", F.explode("signatures"))
-    shared = bands.groupBy("signature").count().where(F.col("count") > 1)
-    buckets = materialise(
-        lookup(bands, shared, ["signature"], "left_semi").select(
-            *_PATTERN, "signature", F.explode("rare").alias("token")
-        )
-    )
+def _bitmap_word(number: int) -> Column:
+    """One of the words in which every mistake flips a bit of its own choosing."""
+    own = f"filter(tokens, token -> pmod(shiftright(token, 6), {_BITMAP_WORDS}) = {number})"
+    return F.expr(f"aggregate({own}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))")
+
+
+def _buckets(signed: DataFrame, n_splits: int) -> DataFrame:
+    """The patterns in every ``bucket`` of two or more, with that ``count``."""
+    bands = signed.withColumn("bucket", F.explode("signatures")).drop("signatures")
+    crowded, done = _in_company(bands), []
+    for _ in range(1 + n_splits):
+        rows = materialise(_in_company(materialise(_split_by_next_mistake(crowded))))
+        done.append(rows.where(F.col("count") <= _CROWDED))
+        crowded = rows.where(F.col("count") > _CROWDED)
+        if crowded.isEmpty():
+            break
+    return reduce(DataFrame.union, done, crowded)
+
+
+def _in_company(rows: DataFrame) -> DataFrame:
+    return lookup(rows, rows.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+
+
+def _split_by_next_mistake(rows: DataFrame) -> DataFrame:
+    """A row for each mistake that can be the next one shared. Those skipped use up ``spare``."""
+    choices = F.posexplode(F.slice("rare", 1, F.col("spare") + 1)).alias("skipped", "token")
+    skipped = F.col("skipped")
+    narrowed = {
+        "bucket": F.xxhash64("bucket", "token"),
+        "spare": F.col("spare") - skipped,
+        "rare": F.slice("rare", skipped + 2, F.size("rare")),
+    }
+    return rows.select("*", choices).withColumns(narrowed).drop("count", "skipped", "token")
+
+
+def _leads(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different patterns that share a bucket and may differ little enough."""
+    n_tiles = F.ceil(F.col("count") / _TILE_SIZE)
+    own = F.pmod(F.xxhash64("pattern"), n_tiles)
+    every = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    tile, described = [*EXAM, "bucket", "row", "column"], ["pattern", "size", "bitmap"]
+    left = buckets.select(*EXAM, "bucket", own, every, *described).toDF(*tile, *described)
+    right = buckets.select(*EXAM, "bucket", every, own, *described)
+    right = right.toDF(*tile, "other", "other_size", "other_bitmap")
+    words = range(_BITMAP_WORDS)
+    flipped = sum(F.expr(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])") for n in words)
+    sizes = F.col("size") + F.col("other_size")
+    unshared = F.greatest(flipped, F.abs(F.col("size") - F.col("other_size")))
+    most = (1 - threshold) / (1 + threshold)
     return (
-        buckets.join(buckets.withColumnRenamed("pattern", "other"), [*EXAM, "signature", "token"])
+        before_expanding(left, tile)
+        .join(before_expanding(right, tile), tile)
         .where(F.col("pattern") < F.col("other"))
+        .where(unshared * most.denominator <= sizes * most.numerator)
         .select(*_PATTERN, "other")
         .distinct()
     )

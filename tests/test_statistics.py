@@ -110,6 +110,13 @@ def test_similar_answer_sheets(spark, request, folder):
     assert_nearly_all_pairs(found, plain.similar_pairs(folder))
 
 
+def test_splitting_and_tiling_crowded_buckets_loses_no_pair(spark, copying_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWDED", 1)
+    monkeypatch.setattr(similarity, "_TILE_SIZE", 1)
+    found = rows_of(QUERIES["similar_answer_sheets"](spark, copying_dir))
+    assert_nearly_all_pairs(found, plain.similar_pairs(copying_dir))
+
+
 def test_similar_answer_sheets_with_other_limits(spark, awkward_dir):
     data = Warehouse(spark, awkward_dir)
     found = rows_of(similarity.similar_answer_sheets(data.items, data.responses, 2, 0.2))
