@@ -4,9 +4,9 @@ A candidate of ability ``t`` is expected to earn the share ``1 / (1 + exp(b - t)
 difficulty ``b``. The fit minimises the cross-entropy plus half the sum of all squared parameters,
 which keeps perfect and zero scores finite.
 
-The responses are read once, into one row per attempt. A step brings each of those rows its ability
-and its exam's difficulties, so it never shuffles single responses. The parameters stay in tables
-throughout.
+The responses are read once, into one row per attempt that also holds its ability and its exam's
+difficulties. A step replaces one of the two, so a sweep has two joins and never shuffles single
+responses. The parameters stay in tables throughout, and each sweep frees those of the one before.
 """
 
 import math
@@ -18,7 +18,7 @@ from gradeloom.functions.arithmetic import clamp, or_zero, share
 from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM
 from gradeloom.operators.scores import marked_answers
 from gradeloom.operators.skew import before_expanding, lookup, position_within
-from gradeloom.workspace import materialise
+from gradeloom.workspace import cached, materialise, release
 
 # How a parameter of each kind enters the log-odds.
 _SIGNS = {"candidate": 1, "item": -1}
@@ -43,15 +43,17 @@ def calibrate(
     """
     slot = position_within(EXAM, ["item_id"]).cast("int").alias("slot")
     slots = materialise(items.where(F.col("max_points") > 0).select(*ITEM, "max_points", slot))
-    sheets = materialise(_sheets(slots, responses))
-    attempts = sheets.withColumn("candidate", F.lit(0.0))
-    exams = _by_exam(slots.withColumn("item", F.lit(0.0)))
-    move, relaxation, centre = _odds_move(), 1.0, 0.0
+    sheets = _sheets(slots, responses).withColumn("candidate", F.lit(0.0))
+    stored = attempts = _with_difficulties(sheets, slots.withColumn("item", F.lit(0.0)))
+    move, relaxation, centre, superseded = _odds_move(), 1.0, 0.0, [stored]
     for sweep in range(1, max_sweeps + 1):
-        difficulties = _step(attempts, exams, "item", move, centre)
-        exams = materialise(_by_exam(_with_values(slots, difficulties, "item")))
-        abilities = _step(attempts, exams, "candidate", move, centre)
-        attempts = _with_values(sheets, abilities, "candidate")
+        with cached(attempts):
+            difficulties = _step(attempts, "item", move, centre)
+            stored = _with_difficulties(attempts, _with_values(slots, difficulties, "item"))
+        release(*superseded)
+        abilities = _step(stored, "candidate", move, centre)
+        attempts = _with_values(stored.drop("candidate"), abilities, "candidate")
+        superseded = [stored, difficulties, abilities]
 
         estimates = abilities.union(difficulties)
         summary = estimates.selectExpr("avg(value)", "avg(curvature)", "max(abs(newton))")
@@ -84,21 +86,19 @@ def _with_values(rows: DataFrame, estimates: DataFrame, kind: str) -> DataFrame:
     return lookup(rows, values, [f"{kind}_id"], "left")
 
 
-def _by_exam(slots: DataFrame) -> DataFrame:
-    """Each exam's ``item_ids`` and their ``difficulties``, in the order of the slots."""
+def _with_difficulties(attempts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Store attempts with their exam's ``item_ids`` and ``difficulties``, in the order of slots."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "item_id", "item")))
-    return slots.groupBy(*EXAM).agg(
+    exams = slots.groupBy(*EXAM).agg(
         in_order["item_id"].alias("item_ids"), in_order["item"].alias("difficulties")
     )
+    return materialise(lookup(attempts.drop("item_ids", "difficulties"), exams, EXAM, "left"))
 
 
-def _step(
-    attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float
-) -> DataFrame:
+def _step(attempts: DataFrame, kind: str, move: Column, centre: float) -> DataFrame:
     """Change every parameter of one kind by ``move``. The scale's zero lies at ``centre``."""
     responses = (
-        lookup(attempts, exams, EXAM, "left")
-        .selectExpr("*", "inline(scores)")
+        attempts.selectExpr("*", "inline(scores)")
         .selectExpr("*", "item_ids[slot - 1] AS item_id", "difficulties[slot - 1] AS item")
         .selectExpr("*", "1 / (1 + exp(item - candidate)) AS p")
     )

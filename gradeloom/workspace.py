@@ -3,14 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_block: ContextVar[list] = ContextVar("made_in_block")
+_folder_behind: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,7 +72,17 @@ def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").option("maxRecordsPerFile", rows_per_file or 0).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_behind[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialise`` returned and that nothing will read again."""
+    for table in tables:
+        file_system, path = _locate(table.sparkSession, _folder_behind.pop(table))
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
@@ -98,7 +110,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist.
 
-    They come from the JVM as one string, because a call per name is too slow for a long history.
+    They come from the JVM as one string, because a call per name is too slow for a large folder.
     """
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
@@ -108,10 +120,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is an error if one is there already."""
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, whole or not at all. It is an error if one is there already."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
 
 
 def _locate(spark: SparkSession, location: str):
