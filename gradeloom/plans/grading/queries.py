@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators import cohorts, grading, normalise, scenarios
+from gradeloom.operators import cohorts, equating, grading, normalise, scenarios
 from gradeloom.plans.result import result
 from gradeloom.sources.warehouse import Warehouse
 
@@ -45,6 +45,15 @@ def form_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.form_results(Warehouse(spark, data_dir).grades)
 
 
+def equate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all forms of an exam on one scale, so that a harder form costs nobody their grade."""
+    data = Warehouse(spark, data_dir)
+    return result(
+        equating.equate_forms(data.graded, data.exams),
+        "exam_id candidate_id form base_form points percentile equated_points equated_grade",
+    )
+
+
 def grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each exam's candidates per whole grade."""
     data = Warehouse(spark, data_dir)

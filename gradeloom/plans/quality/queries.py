@@ -34,6 +34,18 @@ def item_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return psychometrics.item_discrimination(data.items, data.responses)
 
 
+def choice_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare those who picked each choice with the rest, to tell a wrong key from a hard item."""
+    data = Warehouse(spark, data_dir)
+    return psychometrics.choice_discrimination(data.items, data.responses)
+
+
+def item_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the item bank for questions on which equally able women and men do differently."""
+    data = Warehouse(spark, data_dir)
+    return psychometrics.item_bias(data.attempts, data.items, data.responses)
+
+
 def exam_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the internal consistency of each test form."""
     data = Warehouse(spark, data_dir)

@@ -74,7 +74,9 @@ def _moment(rng: random.Random) -> datetime:
 
 def _attempt(rng: random.Random, people: list[str]) -> dict:
     return {
-        **{name: rng.choice(_TEXTS) for name in ("first_name", "last_name", "gender", "keycode")},
+        **{name: rng.choice(_TEXTS) for name in ("first_name", "last_name")},
+        "gender": rng.choice((*"VMVMVMv", *_TEXTS[:-7])),
+        "keycode": rng.choice(_TEXTS),
         **{name: rng.choice(_LABELS[:7]) for name in ("test_name", "centre", "subject")},
         "form": rng.choice((None, "", "A", "B| \U0001f600\r\n")),
         "candidate_id": rng.choice(people),
