@@ -2,21 +2,24 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradeloom.functions.encodings import as_utf8
 from gradeloom.jobs import intake, lists, loading, reporting
 from gradeloom.plans.catalogue import named_queries
 from gradeloom.reports import layout
 from gradeloom.session import build_session
-from gradeloom.sources.files import read_export_folder, stream_export_folder
+from gradeloom.sources.files import read_export_folder
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
-from gradeloom.workspace import exists
+from gradeloom.workspace import exists, new_folder
 
 _MONITORS = {
     "item-scores": monitors.ItemScores,
@@ -26,14 +29,21 @@ _MONITORS = {
 }
 
 
-def validate(spark: SparkSession, source: str, output: str) -> DataFrame:
+def validate(spark: SparkSession, source: str, output: str, encoding: str | None) -> DataFrame:
     """Check exports against the format, and set aside those that cannot be loaded."""
-    return intake.screen(_uploads(spark, source), output).groupBy("verdict").count()
+    return intake.screen(_uploads(spark, source, encoding), output).groupBy("verdict").count()
 
 
-def load(spark: SparkSession, source: str, store: str, cut: float | None) -> DataFrame:
+def load(
+    spark: SparkSession, source: str, store: str, cut: float | None, encoding: str | None
+) -> DataFrame:
     """Load exports into a store. Exams that are already there are replaced whole."""
-    return loading.load_exports(_uploads(spark, source), store, cut)
+    return loading.load_exports(_uploads(spark, source, encoding), store, cut)
+
+
+def recover(spark: SparkSession, source: str, store: str, encoding: str | None) -> DataFrame:
+    """Load the rejected exports that are sound in another encoding, and tell why others are not."""
+    return loading.recover_exports(_uploads(spark, source, None), store, encoding)
 
 
 def report(
@@ -41,37 +51,47 @@ def report(
     source: str,
     output: str,
     cut: float | None,
-    sections: list[str],
+    sections: list[str] | None,
     plot: bool,
+    encoding: str | None,
 ) -> DataFrame:
     """Write a Markdown analysis of every export."""
-    wanted = _options(sections, plot)
-    return reporting.report_exports(_uploads(spark, source), output, cut, wanted).drop("markdown")
+    uploads, wanted = _uploads(spark, source, encoding), _options(sections, plot)
+    return reporting.report_exports(uploads, output, cut, wanted).drop("markdown")
 
 
 def report_store(
-    spark: SparkSession, store: str, output: str, cut: float | None, sections: list[str], plot: bool
+    spark: SparkSession,
+    store: str,
+    output: str,
+    cut: float | None,
+    sections: list[str] | None,
+    plot: bool,
 ) -> DataFrame:
     """Write a Markdown analysis of every exam in a store."""
     tables = ExamStore(spark, store).read()
     tables = replace(tables, exams=intake.with_cut(tables.exams, cut))
-    return reporting.report_exams(tables, output, _options(sections, plot)).drop("markdown")
+    return reporting.report_exams(tables, output, _options(sections, plot))
 
 
-def convert(spark: SparkSession, source: str, output: str) -> DataFrame:
+def convert(spark: SparkSession, source: str, output: str, encoding: str | None) -> DataFrame:
     """File each upload under its content hash, with the report that was ticked for it."""
-    converted = reporting.convert_uploads(_uploads(spark, source), output)
+    converted = reporting.convert_uploads(_uploads(spark, source, encoding), output)
     return converted.select("digest", "upload_id", "n_uploads", "printed")
 
 
-def grades(spark: SparkSession, source: str, output: str, cut: float | None) -> DataFrame:
+def grades(
+    spark: SparkSession, source: str, output: str, cut: float | None, encoding: str | None
+) -> DataFrame:
     """Write a ranked grade list for every exam."""
-    return lists.write_grade_lists(_uploads(spark, source), output, cut)
+    return lists.write_grade_lists(_uploads(spark, source, encoding), output, cut)
 
 
-def roster(spark: SparkSession, source: str, output: str, mail_domain: str) -> DataFrame:
+def roster(
+    spark: SparkSession, source: str, output: str, mail_domain: str, encoding: str | None
+) -> DataFrame:
     """Write the roster for every exam's review session."""
-    return lists.write_rosters(_uploads(spark, source), output, mail_domain)
+    return lists.write_rosters(_uploads(spark, source, encoding), output, mail_domain)
 
 
 def watch(
@@ -79,7 +99,11 @@ def watch(
 ) -> DataFrame:
     """Load the exports that arrive in a folder into the store OUTPUT/store, each file once."""
     ingest = UploadIngest(spark, output, id_type="string")
-    ingest.start(stream_export_folder(spark, inbox, files_per_batch), every).awaitTermination()
+    pause = every and spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0]
+    ingest.collect_from(inbox, files_per_batch)
+    while pause:
+        time.sleep(pause.total_seconds())
+        ingest.collect_from(inbox, files_per_batch)
     return ingest.read()
 
 
@@ -105,9 +129,35 @@ def compact(spark: SparkSession, store: str) -> DataFrame:
     return inventory(exams.read())
 
 
-def query(spark: SparkSession, name: str, data: str, save: str | None) -> DataFrame:
-    """Run a named query over a folder of tables."""
-    rows = named_queries()[name](spark, data)
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    save: str | None,
+    output_dir: str | None,
+    sections: list[str] | None,
+    plot: bool,
+    candidate_id: str | None,
+    item_id: str | None,
+    unit: str | None,
+) -> DataFrame:
+    """Run a named query over a folder of tables. Each takes only the options that apply to it."""
+    function = named_queries()[name]
+    known = inspect.signature(function).parameters
+    if "output" in known and output_dir is None:
+        output_dir = new_folder(spark, name)
+        print(f"Writing to {output_dir}")
+    options = {
+        "output": output_dir,
+        "sections": _options(sections, plot) if sections or plot else None,
+        "candidate_id": candidate_id,
+        "item_id": item_id,
+        "unit": unit,
+    }
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - known.keys():
+        raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}")
+    rows = function(spark, data, **given)
     if save is None:
         return rows
     rows.write.parquet(save)
@@ -117,6 +167,7 @@ def query(spark: SparkSession, name: str, data: str, save: str | None) -> DataFr
 _COMMANDS = (
     validate,
     load,
+    recover,
     report,
     report_store,
     convert,
@@ -139,12 +190,16 @@ _ARGUMENTS = {
     "figures": dict(help="one of: %(choices)s", choices=_MONITORS, metavar="figures"),
     "data": dict(help="the folder with the Parquet tables"),
     "--save": dict(help="a new folder to save the whole result in, as Parquet"),
+    "--output-dir": dict(help="the folder for the files that the query writes"),
+    "--candidate-id": dict(help="look up only this person"),
+    "--item-id": dict(help="look up only this item"),
+    "--unit": dict(help="look up only this teaching unit"),
+    "--encoding": dict(help="how to read files that are not UTF-8, such as windows-1252"),
     "--cut": dict(help="the percentage of the maximum that just passes", type=float),
     "--sections": dict(
         help="the sections to print, all by default: %(choices)s",
         nargs="+",
         choices=layout.SECTION_NAMES,
-        default=layout.SECTION_NAMES,
         metavar="SECTION",
     ),
     "--plot": dict(help="add charts", action="store_true"),
@@ -174,12 +229,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _uploads(spark: SparkSession, source: str) -> DataFrame:
+def _uploads(spark: SparkSession, source: str, encoding: str | None) -> DataFrame:
     tables = Warehouse(spark, source)
-    if exists(spark, tables.path("uploads")):
-        return tables.uploads
-    return read_export_folder(spark, source)
+    is_table = exists(spark, tables.path("uploads"))
+    uploads = tables.uploads if is_table else read_export_folder(spark, source)
+    if encoding is None:
+        return uploads
+    return uploads.withColumn("csv_bytes", as_utf8(F.col("csv_bytes"), encoding))
 
 
-def _options(sections: Sequence[str], plot: bool) -> list[str]:
-    return [*sections, layout.CHARTS] if plot else list(sections)
+def _options(sections: Sequence[str] | None, plot: bool) -> list[str]:
+    return [*(sections or layout.SECTION_NAMES), *[layout.CHARTS] * plot]

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.cells import typed_cut
-from gradeloom.model import EXAM, ExamTables
+from gradeloom.model import ExamTables
 from gradeloom.operators import normalise
 from gradeloom.operators.uploads import with_digest
 from gradeloom.sources import exports
-from gradeloom.sources.files import file_in, write_files
+from gradeloom.sources.files import check_reachable, file_in, write_files
 from gradeloom.workspace import cached, materialise
 
 EXPORT_FILE = "export.csv"
@@ -39,6 +39,7 @@ def quarantine(examined: DataFrame, output_dir: str) -> None:
 
 def screen(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None) -> DataFrame:
     """``examine`` and ``quarantine`` in one pass over the files. The result lacks their bytes."""
+    check_reachable(uploads.sparkSession, output_dir)
     rejected_bytes = F.when(~exports.is_sound(), F.col("csv_bytes"))
     examined = materialise(examine(uploads, needed).withColumn("csv_bytes", rejected_bytes))
     quarantine(examined, output_dir)
@@ -50,6 +51,17 @@ def accepted(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None =
     return screen(uploads, output_dir, needed).where(exports.is_sound())
 
 
+@contextmanager
+def sound_files(
+    uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None
+) -> Iterator[DataFrame]:
+    """Like ``accepted``, but with their bytes, to be parsed where they were read and checked."""
+    check_reachable(uploads.sparkSession, output_dir)
+    with cached(examine(uploads, needed)) as examined:
+        quarantine(examined, output_dir)
+        yield examined.where(exports.is_sound())
+
+
 def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
     """Put all ``exams`` at the given cut; without one, each keeps its own."""
     if cut_pct is None:
@@ -60,21 +72,20 @@ def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
 
 
 def files_of(exams: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per ``exam_id`` the ``csv_bytes`` of the upload that ``exams`` names for it."""
-    chosen = exams.select(*EXAM, "upload_id")
-    return uploads.select("upload_id", "csv_bytes").join(chosen, "upload_id")
+    """Add the ``csv_bytes`` of each exam's upload. For many exams, that shuffles the files."""
+    return uploads.select("upload_id", "csv_bytes").join(exams, "upload_id")
 
 
 @contextmanager
-def read_exams(exams: DataFrame, uploads: DataFrame) -> Iterator[ExamTables]:
-    """Normalise the sound upload that ``exams`` names for each ``exam_id``.
+def read_exams(files: DataFrame, exams: DataFrame | None = None) -> Iterator[ExamTables]:
+    """Normalise sound files, one per ``exam_id``. Within the block, the tables share one pass.
 
-    Within the block the tables share one pass over the files.
+    ``exams`` may give the same rows without their bytes, if that is cheaper to read.
     """
-    with cached(exports.records(files_of(exams, uploads), "exam_id")) as records:
+    with cached(exports.records(files, "exam_id")) as records:
         attempts = exports.attempts(records, "exam_id")
         yield ExamTables(
-            exams=exams,
+            exams=files.drop("csv_bytes") if exams is None else exams,
             candidates=normalise.candidates(attempts),
             forms=normalise.forms(attempts),
             items=normalise.items(exports.item_observations(records, "exam_id")).drop("row_no"),

@@ -9,23 +9,21 @@ from gradeloom.export_format import ATTEMPT_HEADERS
 from gradeloom.functions import markdown as md
 from gradeloom.functions.csv_text import join_cells
 from gradeloom.jobs import intake
-from gradeloom.model import ATTEMPT, EXAM
+from gradeloom.model import ATTEMPT, CANDIDATE, EXAM
 from gradeloom.operators import grading
 from gradeloom.operators.normalise import valid_attempts
 from gradeloom.operators.skew import position_within
-from gradeloom.operators.uploads import last_uploads
+from gradeloom.operators.uploads import UPLOAD_ORDER, last_uploads
 from gradeloom.sources import exports
 from gradeloom.sources.files import file_in, write_files
 from gradeloom.workspace import materialise
 
 _ROSTER_FIELDS = ("first_name", "last_name", "keycode")
 _ROSTER_HEADERS = {name: ATTEMPT_HEADERS[name] for name in _ROSTER_FIELDS} | {"email": "Email"}
+_FROM_LAST_RECORD = ("first_name", "last_name", "points", "max_points")
 _GRADE_COLUMNS = (
     "candidate_id",
-    "first_name",
-    "last_name",
-    "points",
-    "max_points",
+    *_FROM_LAST_RECORD,
     "cut_pct",
     "grade",
     "whole_grade",
@@ -40,12 +38,12 @@ def write_rosters(uploads: DataFrame, output_dir: str, mail_domain: str) -> Data
     A roster lists every valid attempt of the exam's latest usable upload, in the file's order.
     The file needs only the five columns that the roster is made from.
     """
-    usable = intake.accepted(uploads, output_dir, [*_ROSTER_FIELDS, "outcome"])
-    exams = last_uploads(usable, EXAM)
-    records = exports.records(intake.files_of(exams, uploads), "exam_id", with_items=False)
-    attempts = valid_attempts(exports.attempts(records, "exam_id"))
     email = F.concat("candidate_id", F.lit(f"@{mail_domain}")).alias("email")
-    roster = materialise(attempts.select(*ATTEMPT, *_ROSTER_FIELDS, email))
+    with intake.sound_files(uploads, output_dir, [*_ROSTER_FIELDS, "outcome"]) as usable:
+        exams = _latest_uploads(usable)
+        records = exports.records(usable, "upload_id", with_items=False)
+        attempts = valid_attempts(exports.attempts(records, "upload_id")).join(exams, "upload_id")
+        roster = materialise(attempts.select(*ATTEMPT, *_ROSTER_FIELDS, email))
     _write_lists(exams, roster, _ROSTER_HEADERS, "row_no", output_dir, "roster.csv")
     return roster
 
@@ -57,16 +55,31 @@ def write_grade_lists(
 
     Each exam is graded from its latest sound upload, at ``cut_pct`` or else that upload's own cut.
     """
-    exams = last_uploads(intake.accepted(uploads, output_dir), EXAM)
     position = position_within(EXAM, grading.most_points_first())
-    with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
-        grades = grading.exam_grades(tables).withColumn("position", position)
+    with intake.sound_files(uploads, output_dir) as sound:
+        exams = _latest_uploads(intake.with_cut(sound, cut_pct))
+        records = exports.records(sound, "upload_id")
+        graded = (
+            exports.attempts(records, "upload_id", exports.has_marks().alias("has_marks"))
+            .join(exams, "upload_id")
+            .groupBy("upload_id", *CANDIDATE, "cut_pct")
+            .agg(
+                F.bool_or("has_marks").alias("is_graded"),
+                *(F.max_by(name, "row_no").alias(name) for name in _FROM_LAST_RECORD),
+            )
+            .where("is_graded")
+        )
+        grades = grading.at_cut(graded).withColumn("position", position)
         grades = materialise(grades.select(*EXAM, *_GRADE_COLUMNS))
     headers = {name: name for name in _GRADE_COLUMNS}
     _write_lists(exams, grades, headers, "position", output_dir, "grades.csv")
     return grades
 
 
+def _latest_uploads(files: DataFrame) -> DataFrame:
+    return materialise(last_uploads(files.select(*EXAM, *UPLOAD_ORDER, "cut_pct"), EXAM))
+
+
 def _write_lists(
     exams: DataFrame,
     rows: DataFrame,

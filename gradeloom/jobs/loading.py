@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import utc_quarter
+from gradeloom.functions.encodings import to_utf8
 from gradeloom.jobs import intake
 from gradeloom.model import CANDIDATE, COLUMNS, EXAM, FORM, ExamTables
 from gradeloom.operators import normalise
+from gradeloom.operators.skew import lookup
 from gradeloom.operators.uploads import last_uploads
 from gradeloom.session import run_together
+from gradeloom.sources import exports
 from gradeloom.sources.journal import KeyedTable, upsert_table
 from gradeloom.sources.store import ExamStore, inventory
+from gradeloom.workspace import materialise
 
 _INITIAL_LOAD = "initial"
 
@@ -25,12 +29,49 @@ def load_exports(uploads: DataFrame, store_dir: str, cut_pct: float | None = Non
     ``cut_pct``, or else with the cut that was typed with their upload.
     """
     store = ExamStore(uploads.sparkSession, store_dir)
-    exams = last_uploads(intake.accepted(uploads, store_dir), EXAM)
-    with intake.read_exams(intake.with_cut(exams, cut_pct), uploads) as tables:
+    exams = intake.with_cut(last_uploads(intake.accepted(uploads, store_dir), EXAM), cut_pct)
+    with intake.read_exams(intake.files_of(exams, uploads), exams) as tables:
         store.replace(tables)
     return inventory(store.read())
 
 
+def recover_exports(uploads: DataFrame, store_dir: str, encoding: str | None = None) -> DataFrame:
+    """Load the unsound uploads that are sound when read in ``encoding``, each as its own exam.
+
+    The others go to the store's ``quarantine`` unchanged. Without an encoding that is all of them.
+
+    Returns:
+        Per unsound upload its ``status``: ``other_fault`` (the encoding is not the trouble),
+        ``undecodable``, ``still_unsound`` or ``recovered``. A recovered one has the ``digest`` of
+        its conversion and its ``inventory``.
+    """
+    original = F.col("csv_bytes")
+    converted = F.lit(None).cast("binary") if encoding is None else to_utf8(original, encoding)
+    miscoded = F.col("first_verdict") == "not_utf8"
+    rejected = exports.check(uploads).where(~exports.is_sound())
+    retried = rejected.select(
+        *uploads.columns, original.alias("original"), F.col("verdict").alias("first_verdict")
+    ).withColumn("csv_bytes", F.coalesce(F.when(miscoded, converted), original))
+    status = (
+        F.when(~miscoded, "other_fault")
+        .when(F.col("verdict") == "not_utf8", "undecodable")
+        .when(exports.is_sound(), "recovered")
+        .otherwise("still_unsound")
+    )
+    added = {"status": status, "exam_id": F.col("upload_id").cast("string")}
+    files = materialise(intake.examine(retried).withColumns(added))
+    intake.quarantine(files.withColumn("csv_bytes", F.col("original")), store_dir)
+    store = ExamStore(uploads.sparkSession, store_dir)
+    with intake.read_exams(files.where(exports.is_sound())) as tables:
+        store.replace(tables)
+    outcomes = files.select(
+        "upload_id",
+        "status",
+        *(F.when(exports.is_sound(), F.col(name)).alias(name) for name in ("digest", "exam_id")),
+    )
+    return lookup(outcomes, inventory(store.read()).drop("upload_id"), EXAM, "left").drop(*EXAM)
+
+
 def start_store(tables: ExamTables, store_dir: str) -> None:
     """Begin a store with exams that were loaded by other means. A second call does nothing."""
     store = ExamStore(tables.exams.sparkSession, store_dir)
@@ -42,7 +83,7 @@ def start_store(tables: ExamTables, store_dir: str) -> None:
 def upsert_attempts(attempts: DataFrame, store_dir: str) -> tuple[KeyedTable, KeyedTable]:
     """Apply attempts to a stored candidate table and form table, a calendar quarter at a time.
 
-    The record with the highest ``row_no`` wins, whichever batch brings it. Quarters that were
+    The record with the highest ``row_no`` wins, whichever batch brings it. Batches that were
     applied before are skipped, so a run that was stopped goes on where it left off.
     """
     spark = attempts.sparkSession
@@ -67,16 +108,18 @@ def upsert_attempts(attempts: DataFrame, store_dir: str) -> tuple[KeyedTable, Ke
 def _quarters(attempts: DataFrame) -> list[tuple[str, DataFrame]]:
     """The attempts of each UTC quarter, oldest first, selected by a range that reaches the scan.
 
-    A batch's name holds its number of rows, so a quarter that got late rows is applied again.
+    A batch's name holds a checksum of its rows, so only a true replay is taken for finished. The
+    hashes are added up: their order does not matter, and copies do not cancel out.
     """
     moment = F.col("submitted_at")
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))
     spans = attempts.groupBy(utc_quarter(moment)).agg(
-        F.count("*"), F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))
+        checksum, F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))
     )
     return [
         (
-            f"{quarter}-{n_rows}",
+            f"{quarter}-{int(total) % 2**64:016x}",
             attempts.where(moment.between(*[F.timestamp_micros(F.lit(end)) for end in ends])),
         )
-        for quarter, n_rows, *ends in sorted(spans.collect())
+        for quarter, total, *ends in sorted(spans.collect())
     ]

@@ -102,8 +102,12 @@ def label_scores(items: DataFrame, responses: DataFrame, label: str) -> DataFram
     return _best_first(totals, EXAM, label)
 
 
-def candidate_label_scores(items: DataFrame, responses: DataFrame, label: str) -> DataFrame:
-    """``label_scores`` for every candidate. A filter on ``candidate_id`` reaches the scan."""
+def candidate_label_scores(
+    items: DataFrame, responses: DataFrame, label: str, candidate_id: str | None = None
+) -> DataFrame:
+    """``label_scores`` for every candidate; for one person if given."""
+    if candidate_id is not None:
+        responses = responses.where(F.col("candidate_id") == candidate_id)
     return _best_first(candidate_label_totals(items, responses, label), CANDIDATE, label)
 
 

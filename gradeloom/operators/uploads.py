@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.model import EXAM
+from gradeloom.model import CANDIDATE, EXAM
 from gradeloom.operators.skew import latest, lookup, with_position
 
 UPLOAD_ORDER = ["uploaded_at", "upload_id"]
@@ -79,3 +79,35 @@ def export_changes(uploads: DataFrame, candidates: DataFrame) -> DataFrame:
         old["outcome"].alias("old_outcome"),
         new["outcome"].alias("new_outcome"),
     )
+
+
+def mark_history(uploads: DataFrame, marks: DataFrame) -> DataFrame:
+    """One row per mark and run of an exam's consecutive uploads that give it the same points.
+
+    ``version`` numbers a mark's runs. A run begins with ``from_upload_id`` at ``marked_at``, and
+    ``until_upload_id`` is the upload that changed or withdrew it, if any.
+
+    Args:
+        uploads: ``upload_id``, ``exam_id`` and ``uploaded_at`` of all files of some exams.
+        marks: ``candidate_id``, ``item_id`` and ``points`` per ``upload_id``.
+    """
+    history = with_position(uploads.select(*EXAM, *UPLOAD_ORDER), EXAM, UPLOAD_ORDER)
+    position, points = F.col("position"), F.col("points")
+    later = history.select(*EXAM, position - 1, "upload_id").toDF(*EXAM, "position", "next_id")
+    mark = [*CANDIDATE, "item_id"]
+    in_order = Window.partitionBy(*mark).orderBy(position)
+    goes_on = F.lag(F.struct(position + 1, points)).over(in_order).eqNullSafe(
+        F.struct(position, points)
+    )
+    return (
+        marks.select("upload_id", "candidate_id", "item_id", points)
+        .join(history.join(later, [*EXAM, "position"], "left"), "upload_id")
+        .withColumn("opens", ~goes_on)
+        .withColumn("version", F.count_if("opens").over(in_order))
+        .groupBy(*mark, "version", points)
+        .agg(
+            F.min_by("upload_id", position).alias("from_upload_id"),
+            F.min_by("uploaded_at", position).alias("marked_at"),
+            F.max_by("next_id", position).alias("until_upload_id"),
+        )
+    )

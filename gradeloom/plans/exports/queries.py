@@ -1,4 +1,7 @@
-"""Check, read, load and analyse the files in the ``uploads`` table."""
+"""Check, read, load and analyse the files in the ``uploads`` table.
+
+A query that writes files puts them in ``output``, or else in a new folder under the shared one.
+"""
 
 from dataclasses import replace
 
@@ -21,9 +24,10 @@ _ITEM_COLUMNS = (
 )
 
 
-def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every upload a verdict, and quarantine those that cannot be loaded."""
-    verdicts = intake.screen(Warehouse(spark, data_dir).uploads, new_folder(spark, "quarantine"))
+    files = Warehouse(spark, data_dir).uploads
+    verdicts = intake.screen(files, output or new_folder(spark, "quarantine"))
     return result(verdicts, "upload_id verdict n_missing first_missing n_items n_records")
 
 
@@ -78,10 +82,13 @@ def export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whom each corrected export adds, removes or rescores against the one before it."""
-    files = Warehouse(spark, data_dir).uploads
-    sound = exports.sound(files).select("upload_id", "exam_id", "uploaded_at")
-    revised = uploads.of_revised_exams(materialise(sound))
-    attempts = _attempts(files.join(revised, "upload_id", "left_semi"))
+    upload = F.struct("upload_id", "exam_id", "uploaded_at")
+    files = _sound_files(spark, data_dir).withColumn("upload", upload)
+    lines = exports.records(files, "upload", with_items=False, with_header=True)
+    results = exports.attempts(lines, "upload")
+    results = materialise(results.select("upload.*", "row_no", "candidate_id", "points", "outcome"))
+    revised = uploads.of_revised_exams(results.where("row_no = 0"))
+    attempts = results.where("row_no > 0").join(revised, "upload_id", "left_semi")
     return result(
         uploads.export_changes(revised, normalise.candidates(attempts, "upload_id")),
         "upload_id candidate_id exam_id previous_upload_id change "
@@ -89,9 +96,10 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each exam's latest sound upload into a new store, and count what was stored."""
-    stored = loading.load_exports(Warehouse(spark, data_dir).uploads, new_folder(spark, "store"))
+    files = Warehouse(spark, data_dir).uploads
+    stored = loading.load_exports(files, output or new_folder(spark, "store"))
     return result(
         _with_numeric_ids(stored),
         "exam_id upload_id n_candidates n_forms n_items n_responses n_marked "
@@ -99,9 +107,20 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reload_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None, encoding: str = "windows-1252"
+) -> DataFrame:
+    """Load the unsound uploads that were only saved in another encoding, and tell the rest."""
+    files = Warehouse(spark, data_dir).uploads
+    return result(
+        loading.recover_exports(files, output or new_folder(spark, "store"), encoding),
+        "upload_id status digest n_candidates n_forms n_items n_responses",
+    )
+
+
+def reload_exams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the loaded exams, replace those that have a sound upload, and count the outcome."""
-    data, store_dir = Warehouse(spark, data_dir), new_folder(spark, "store")
+    data, store_dir = Warehouse(spark, data_dir), output or new_folder(spark, "store")
     loaded = data.exams_in("attempts", "questions", "responses")
     loading.start_store(replace(data.tables(), exams=loaded), store_dir)
     return result(
@@ -110,39 +129,40 @@ def reload_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build stored candidate and form tables quarter by quarter, and read the candidates back."""
     attempts = Warehouse(spark, data_dir).attempts
-    candidates, _ = loading.upsert_attempts(attempts, new_folder(spark, "candidates"))
+    candidates, _ = loading.upsert_attempts(attempts, output or new_folder(spark, "candidates"))
     return result(candidates.read(), f"exam_id {_CANDIDATE_COLUMNS}")
 
 
-def review_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_roster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each exam's roster for review sessions: name, keycode and mail of valid attempts."""
     files = Warehouse(spark, data_dir).uploads
-    return lists.write_rosters(files, new_folder(spark, "rosters"), _MAIL_DOMAIN)
+    return lists.write_rosters(files, output or new_folder(spark, "rosters"), _MAIL_DOMAIN)
 
 
-def grade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each exam's ranked grade list from its latest sound upload and typed cut."""
+    files = Warehouse(spark, data_dir).uploads
     return result(
-        lists.write_grade_lists(Warehouse(spark, data_dir).uploads, new_folder(spark, "grades")),
+        lists.write_grade_lists(files, output or new_folder(spark, "grades")),
         "exam_id candidate_id first_name last_name points max_points cut_pct "
         "grade whole_grade passed position",
     )
 
 
-def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full analysis report of every sound upload, and give its sections."""
     files = Warehouse(spark, data_dir).uploads
-    sections = reporting.report_exports(files, new_folder(spark, "reports"))
+    sections = reporting.report_exports(files, output or new_folder(spark, "reports"))
     return result(sections, "upload_id section_no heading n_entries markdown")
 
 
-def convert_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each distinct export under its hash, with the report that its sender asked for."""
     files = Warehouse(spark, data_dir).uploads
-    converted = reporting.convert_uploads(files, new_folder(spark, "conversions"))
+    converted = reporting.convert_uploads(files, output or new_folder(spark, "conversions"))
     return result(converted, "digest n_uploads upload_id cut_pct with_charts printed markdown")
 
 

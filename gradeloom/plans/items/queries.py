@@ -59,17 +59,21 @@ def goal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.label_scores(with_goal, data.responses, "learning_goal")
 
 
-def candidate_unit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the teaching units for every candidate of an exam."""
+def candidate_unit_scores(
+    spark: SparkSession, data_dir: str, candidate_id: str | None = None
+) -> DataFrame:
+    """Rank the teaching units for every candidate of an exam, or for one."""
     data = Warehouse(spark, data_dir)
-    return scores.candidate_label_scores(data.items, data.responses, "unit")
+    return scores.candidate_label_scores(data.items, data.responses, "unit", candidate_id)
 
 
-def candidate_goal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the learning goals for every candidate of an exam."""
+def candidate_goal_scores(
+    spark: SparkSession, data_dir: str, candidate_id: str | None = None
+) -> DataFrame:
+    """Rank the learning goals for every candidate of an exam, or for one."""
     data = Warehouse(spark, data_dir)
     with_goal = scores.labelled(data.items, "learning_goal")
-    return scores.candidate_label_scores(with_goal, data.responses, "learning_goal")
+    return scores.candidate_label_scores(with_goal, data.responses, "learning_goal", candidate_id)
 
 
 def weakest_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +88,14 @@ def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.distinct_units(Warehouse(spark, data_dir).items)
 
 
-def item_point_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many responses to each question earned each number of points."""
+def item_point_distribution(
+    spark: SparkSession, data_dir: str, item_id: str | None = None
+) -> DataFrame:
+    """Count how many responses to each question, or to one item, earned each number of points."""
     data = Warehouse(spark, data_dir)
     counts = distributions.point_distribution(data.items, data.responses)
+    if item_id is not None:
+        counts = counts.where(counts.item_id == item_id)
     return result(counts, "exam_id item_id points item_name n")
 
 

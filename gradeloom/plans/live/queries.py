@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloom.plans.result import result
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
+from gradeloom.streaming.mark_history import MarkHistory
 from gradeloom.streaming.replay import Replay
 from gradeloom.workspace import new_folder
 
@@ -37,6 +38,14 @@ def stream_marking_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitors.MarkingProgress, spark, data_dir)
 
 
+def stream_mark_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record when each mark was given, changed or withdrawn while corrected exports arrive."""
+    return result(
+        _caught_up(MarkHistory, spark, data_dir),
+        "exam_id candidate_id item_id version points from_upload_id marked_at until_upload_id",
+    )
+
+
 def _caught_up(kind: type, spark: SparkSession, data_dir: str) -> DataFrame:
     job = kind(spark, new_folder(spark, "stream"))
     job.follow(Replay(spark, data_dir)).awaitTermination()

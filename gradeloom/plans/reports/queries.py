@@ -1,4 +1,7 @@
-"""Reports of the exams in the ``attempts``, ``questions`` and ``responses`` tables."""
+"""Reports of the exams in the ``attempts``, ``questions`` and ``responses`` tables.
+
+A query that writes files puts them in ``output``, or else in a new folder under the shared one.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,20 +17,22 @@ from gradeloom.workspace import new_folder
 
 
 def exam_reports(
-    spark: SparkSession, data_dir: str, sections: Sequence[str] = layout.SECTION_NAMES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sections: Sequence[str] = layout.SECTION_NAMES,
 ) -> DataFrame:
-    """Write every exam's report with the chosen sections; a very large exam takes several pages."""
+    """Write every exam's report with the chosen sections, and tell where each one lies."""
     data = Warehouse(spark, data_dir)
     exams = data.exams_in("exams", "attempts", "questions", "responses")
     stored = replace(data.tables(), exams=exams)
-    pages = reporting.report_exams(stored, new_folder(spark, "reports"), sections)
-    return result(pages, "exam_id page_no n_pages printed markdown")
+    return reporting.report_exams(stored, output or new_folder(spark, "reports"), sections)
 
 
-def candidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each graded candidate's feedback: results per unit and goal, and the answer sheet."""
     stored = Warehouse(spark, data_dir).tables()
-    sheets = reporting.write_feedback(stored, new_folder(spark, "feedback"))
+    sheets = reporting.write_feedback(stored, output or new_folder(spark, "feedback"))
     return result(sheets, "exam_id candidate_id title unit_lines goal_lines answer_lines markdown")
 
 
@@ -39,10 +44,10 @@ def report_front_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(fronts, "exam_id title underline fact_lines conversion_lines")
 
 
-def report_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_score_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each exam's ranked score list, and give its lines."""
     stored = Warehouse(spark, data_dir).tables()
-    return reporting.write_score_tables(stored, new_folder(spark, "scores"))
+    return reporting.write_score_tables(stored, output or new_folder(spark, "scores"))
 
 
 def report_breakdown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +62,10 @@ def report_choice_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.choice_matrix(data.items, choices.choice_counts(data.items, data.responses))
 
 
-def report_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the data and the image of every chart that an exam's report gets."""
-    return reporting.write_charts(Warehouse(spark, data_dir).tables(), new_folder(spark, "charts"))
+    stored = Warehouse(spark, data_dir).tables()
+    return reporting.write_charts(stored, output or new_folder(spark, "charts"))
 
 
 def section_availability(spark: SparkSession, data_dir: str) -> DataFrame:

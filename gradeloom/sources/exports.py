@@ -96,11 +96,14 @@ def declared_items(files: DataFrame, key: str) -> DataFrame:
     return items.withColumns(present).drop("layout")
 
 
-def records(files: DataFrame, key: str, with_items: bool = True) -> DataFrame:
+def records(
+    files: DataFrame, key: str, with_items: bool = True, with_header: bool = False
+) -> DataFrame:
     """One row per record, with its ``cells`` and where each field lies among them.
 
     This is the input of ``attempts`` and, ``with_items``, of ``item_observations`` and
-    ``responses``. Cache it to get all three from a single pass over the files.
+    ``responses``. Cache it to get all three from a single pass over the files. ``with_header``
+    adds the header as ``row_no`` 0, so that a file without records still has a row.
     """
     layout = _for_each(
         ATTEMPT_HEADERS.values(), lambda name: (F.array_position("header", name) - 1).cast("int")
@@ -109,12 +112,25 @@ def records(files: DataFrame, key: str, with_items: bool = True) -> DataFrame:
     if with_items:
         files = _with_item_layouts(files, _PER_ITEM.values())
         layouts.append("item_layouts")
-    return _lines(files, key, *layouts).where(F.col("row_no") > 0)
+    return _lines(files, key, *layouts).where(F.col("row_no") >= (0 if with_header else 1))
 
 
-def attempts(export_records: DataFrame, key: str) -> DataFrame:
+def attempts(export_records: DataFrame, key: str, *more: Column) -> DataFrame:
     """One row per record with its typed attempt fields; a field without a column is null."""
-    return export_records.select(key, "row_no", *map(_attempt_value, ATTEMPT_HEADERS))
+    return export_records.select(key, "row_no", *map(_attempt_value, ATTEMPT_HEADERS), *more)
+
+
+def has_marks() -> Column:
+    """Whether any response of one of the ``records`` is marked."""
+    return F.exists("item_layouts", lambda item: _item_value("marked", item))
+
+
+def marks() -> Column:
+    """The ``item_id`` and ``points`` of the marked responses of one of the ``records``."""
+    marked = F.filter("item_layouts", lambda item: _item_value("marked", item))
+    return F.transform(
+        marked, lambda item: F.struct(item["item_id"].alias("item_id"), _item_value("points", item))
+    )
 
 
 def item_observations(export_records: DataFrame, key: str) -> DataFrame:
@@ -208,8 +224,9 @@ def _attempt_value(name: str) -> Column:
     return _value(name, F.col("layout")[list(ATTEMPT_HEADERS).index(name)])
 
 
-def _item_value(name: str) -> Column:
-    return _value(name, F.col("item.layout")[list(_PER_ITEM).index(name)])
+def _item_value(name: str, item: Column | None = None) -> Column:
+    layout = F.col("item.layout") if item is None else item["layout"]
+    return _value(name, layout[list(_PER_ITEM).index(name)])
 
 
 def _value(name: str, index: Column) -> Column:

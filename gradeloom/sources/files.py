@@ -1,46 +1,91 @@
 """Named files, such as exports and reports, read and written by the executors.
 
-Spark's own writers choose the file names and add line ends. People need ``report.md`` and their
-export byte for byte, so each task writes its rows as files of their own.
+Spark's own writers choose the file names and add line ends, and its readers pass over empty files
+and names that start with an underscore or a dot. People need ``report.md``, their export byte for
+byte and a verdict on every file, so tasks handle these files themselves, through PyArrow.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.workspace import qualified
+from gradeloom.operators.skew import before_expanding
+from gradeloom.workspace import materialise, qualified
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, is_folder boolean, modified bigint"
+_ARROW_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified": pa.int64()})
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files in and below ``folder`` as uploads, each file being an exam.
+def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
+    """The ``list_exports`` of ``source`` as uploads."""
+    return with_bytes(list_exports(spark, source), source)
 
-    The ids of an upload and its exam are the file's path within the folder, less the extension.
-    Spark passes over files of zero bytes, so these get no verdict.
+
+def list_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Every ``*.csv`` file in and below the folder ``source``, or that one file; each is an exam.
+
+    The ids of an upload and its exam are the file's whole path within the folder. Tasks list the
+    folders, one level at a time.
     """
-    return _as_uploads(_export_reader(spark.read).load(folder), folder)
+    uri = arrow_uri(spark, source)
+    top = _reach(uri)
+    if top.type == FileType.NotFound:
+        raise FileNotFoundError(source)
+    levels = [spark.createDataFrame(pa.table(_listing([top])), _LISTING)]
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        listed = before_expanding(folders, ["path"]).mapInArrow(partial(_list, uri), _LISTING)
+        levels.append(materialise(listed))
+    root = posixpath.dirname(top.path) if top.is_file else top.path
+    name = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select(
+        *(name.alias(column) for column in ("upload_id", "exam_id", "file_name")),
+        F.timestamp_micros("modified").alias("uploaded_at"),
+        F.lit(None).cast("string").alias("cut_text"),
+        F.lit(None).cast("array<string>").alias("sections"),
+        "path",
+    )
+
+
+def with_bytes(listed: DataFrame, source: str) -> DataFrame:
+    """Add ``csv_bytes`` to some of the ``list_exports`` of ``source``."""
+    uri = arrow_uri(listed.sparkSession, source)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with file_system.open_input_stream(path, compression=None) as stream:
+                    yield batch.slice(row, 1).append_column("csv_bytes", pa.array([stream.read()]))
 
+    schema = listed.withColumn("csv_bytes", F.lit(None).cast("binary")).schema
+    return before_expanding(listed, ["path"]).mapInArrow(read, schema).drop("path")
 
-def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_export_folder`` as a stream of the files that arrive."""
-    reader = _export_reader(spark.readStream).option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(reader.load(folder), folder)
+
+def folder_of(key: str, value: Column | None = None) -> Column:
+    """The folder name ``key=<value>``. No value can lead outside the target folder."""
+    value = F.col(key) if value is None else value
+    return F.concat(F.lit(f"{key}="), F.url_encode(value.cast("string")))
 
 
 def file_in(key: str, name: Column | str) -> Column:
-    """The relative path ``key=<value>/name``. No value can lead outside the target folder."""
-    value = F.url_encode(F.col(key).cast("string"))
-    return F.concat(F.lit(f"{key}="), value, F.lit("/"), F.lit(name))
+    """The relative path ``key=<value>/name``."""
+    return F.concat(folder_of(key), F.lit("/"), F.lit(name))
+
+
+def check_reachable(spark: SparkSession, folder: str) -> None:
+    """Fail now, and not after the work is done, if files cannot be written to ``folder``."""
+    _reach(arrow_uri(spark, folder))
 
 
 def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> None:
@@ -52,15 +97,51 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> Non
     uri = arrow_uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, data in zip(*batch.columns):
-                with whole_file(file_system, f"{root}/{name}") as stream:
-                    stream.write(data.as_py() or b"")
-            yield batch.select(["path"])
+        file_system, root = FileSystem.from_uri(uri)
+        for name, data in _rows(batches):
+            _put(file_system, f"{root}/{name}", [data])
+        yield from ()
 
     files = rows.select(path.alias("path"), F.col(content).cast("binary").alias("content"))
-    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    _run(files.mapInArrow(write, "path string"))
+
+
+def replace_files(files: DataFrame, owners: DataFrame, folder: str, purpose: str) -> None:
+    """Make ``files`` all that the ``owners`` hold for one ``purpose``, such as their report.
+
+    Each subfolder keeps a list of the files written for that purpose. Those that an earlier run
+    listed and this one does not write are written again with no content. So nothing outdated can be
+    read, while no file is ever removed and no unlisted file is touched.
+
+    Args:
+        files: ``subfolder``, ``file_name`` and ``content``. Rows that follow each other with the
+            same name are written to one file.
+        owners: every ``subfolder`` to bring up to date, also those that get no file this time.
+        folder: where the subfolders lie.
+        purpose: the name of the list.
+    """
+    uri = arrow_uri(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for (subfolder, name), rows in groupby(_rows(batches), lambda row: row[:2]):
+            _put(file_system, f"{root}/{subfolder}/{name}", (row[2] for row in rows))
+            yield pa.record_batch({"subfolder": [subfolder], "file_name": [name]})
+
+    def update_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for subfolder, names in _rows(batches):
+            _update_list(file_system, f"{root}/{subfolder}", f".{purpose}.files", set(names))
+        yield from ()
+
+    contents = files.select("subfolder", "file_name", F.col("content").cast("binary"))
+    _run(
+        contents.mapInArrow(write, "subfolder string, file_name string")
+        .unionByName(owners.select("subfolder"), allowMissingColumns=True)
+        .groupBy("subfolder")
+        .agg(F.collect_list("file_name").alias("names"))
+        .mapInArrow(update_lists, "subfolder string")
+    )
 
 
 def arrow_uri(spark: SparkSession, location: str) -> str:
@@ -70,34 +151,61 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
 
 
 @contextmanager
-def whole_file(file_system: pyarrow.fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+def whole_file(file_system: FileSystem, target: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at ``target`` only once all of them are written."""
     folder = posixpath.dirname(target)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as stream:
+    with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
         yield stream
     file_system.move(draft, target)
 
 
-def _export_reader(reader):
-    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options)
+def _reach(uri: str) -> FileInfo:
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        return file_system.get_file_info(path)
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(f"PyArrow, which has no Hadoop settings, cannot reach {uri}") from error
 
 
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    root = qualified(files.sparkSession, folder)
-    within = F.substr("path", F.lit(len(root) + 2))
-    file_name = F.when(F.col("path").startswith(f"{root}/"), within).otherwise(
-        F.substring_index("path", "/", -1)
-    )
-    stem = F.regexp_replace(file_name, r"\.[^.]*\z", "")
-    return files.select(
-        stem.alias("upload_id"),
-        stem.alias("exam_id"),
-        F.col("modificationTime").alias("uploaded_at"),
-        file_name.alias("file_name"),
-        F.col("content").alias("csv_bytes"),
-        F.lit(None).cast("string").alias("cut_text"),
-        F.lit(None).cast("array<string>").alias("sections"),
-    )
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = FileSystem.from_uri(uri)
+    for folder, *_ in _rows(batches):
+        found = file_system.get_file_info(FileSelector(folder))
+        yield _listing([i for i in found if not i.is_file or i.path.lower().endswith(".csv")])
+
+
+def _listing(found: list[FileInfo]) -> pa.RecordBatch:
+    rows = [
+        {"path": info.path, "is_folder": not info.is_file, "modified": (info.mtime_ns or 0) // 1000}
+        for info in found
+        if info.type in (FileType.File, FileType.Directory)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _ARROW_LISTING)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
+
+
+def _put(file_system: FileSystem, target: str, pieces: Iterable[bytes | None]) -> None:
+    with whole_file(file_system, target) as stream:
+        for piece in pieces:
+            stream.write(piece or b"")
+
+
+def _update_list(file_system: FileSystem, folder: str, list_name: str, names: set[str]) -> None:
+    listed = set()
+    if file_system.get_file_info(f"{folder}/{list_name}").is_file:
+        with file_system.open_input_stream(f"{folder}/{list_name}") as stream:
+            listed = set(map(posixpath.basename, stream.read().decode().splitlines()))
+    for outdated in file_system.get_file_info([f"{folder}/{name}" for name in listed - names]):
+        if outdated.is_file:
+            _put(file_system, outdated.path, [])
+    if listed != names:
+        _put(file_system, f"{folder}/{list_name}", [f"{name}\n".encode() for name in sorted(names)])
+
+
+def _run(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

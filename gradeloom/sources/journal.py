@@ -8,62 +8,81 @@ knows which batches are done. A table takes one writer at a time.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.operators.skew import latest
-from gradeloom.workspace import children, touch
+from gradeloom.workspace import exists, read_note, write_note
 
-_MARKERS = "_finished"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_BATCHES_PER_SNAPSHOT = 32
+# So many entries of one size are merged into one of the next.
+_MERGE_FACTOR = 16
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of entries named ``<number>-<changes or snapshot>-<batch>``."""
+    """A folder of entries named ``<number>-<first>-<batch>-<attempt>``.
+
+    An entry takes the place of those from number ``first`` on. ``_finished/<number>`` names each
+    finished entry and ``_begun/<batch>-<attempt>`` each attempt, so no folder is ever listed.
+    """
 
     spark: SparkSession
     folder: str
 
     def has(self, batch: str) -> bool:
         """Whether an entry for ``batch`` was finished."""
-        return any(_batch_of(entry) == batch for entry in self._finished())
-
-    def current(self, before: str | None = None) -> list[str]:
-        """The paths from the last snapshot on; as they were ``before`` a batch, if one is given."""
-        paths = []
-        for entry in takewhile(lambda name: _batch_of(name) != before, self._finished()):
-            if entry.split("-")[1] == _SNAPSHOT:
-                paths.clear()
-            paths.append(f"{self.folder}/{entry}")
-        return paths
+        return any(self._finished(int(name.split("-")[0])) == name for name in self._begun(batch))
+
+    def last_number(self) -> int:
+        """How many entries are finished. Their numbers have no gaps, so halving finds the last."""
+        last, step = 0, 1
+        while exists(self.spark, self._marker(step)):
+            last, step = step, 2 * step
+        while step := step // 2:
+            last += step * exists(self.spark, self._marker(last + step))
+        return last
+
+    def current(self, first: int = 1) -> list[str]:
+        """The paths of the entries from number ``first`` on that no later one has replaced."""
+        paths, number = [], self.last_number()
+        while number >= first:
+            name = self._finished(number)
+            paths.append(f"{self.folder}/{name}")
+            number = int(name.split("-")[1]) - 1
+        return paths[::-1]
 
     @contextmanager
-    def entry(self, batch: str, snapshot: bool = False) -> Iterator[tuple[int, str]]:
+    def entry(self, batch: str | None, first: int | None = None) -> Iterator[tuple[int, str]]:
         """The number and path of a new entry, which is finished if the block ends without error."""
-        taken = [name.split("-")[0] for name in children(self.spark, self.folder)]
-        number = 1 + max((int(digits) for digits in taken if digits.isdigit()), default=0)
-        name = f"{number:010d}-{_SNAPSHOT if snapshot else _CHANGES}-{batch}"
+        number = self.last_number() + 1
+        batch = batch or f"entry{number}"
+        attempt = f"{batch}-{len(list(self._begun(batch)))}"
+        name = f"{number:010d}-{first or number:010d}-{attempt}"
+        write_note(self.spark, f"{self.folder}/_begun/{attempt}", name)
         yield number, f"{self.folder}/{name}"
-        touch(self.spark, f"{self.folder}/{_MARKERS}/{name}")
+        write_note(self.spark, self._marker(number), name)
 
-    def _finished(self) -> list[str]:
-        return children(self.spark, f"{self.folder}/{_MARKERS}")
+    def _begun(self, batch: str) -> Iterator[str]:
+        notes = (read_note(self.spark, f"{self.folder}/_begun/{batch}-{n}") for n in count())
+        return takewhile(bool, notes)
 
+    def _finished(self, number: int) -> str | None:
+        return read_note(self.spark, self._marker(number))
 
-def _batch_of(entry: str) -> str:
-    return entry.split("-", 2)[2]
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_finished/{number:010d}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, to which each batch is applied exactly once.
 
-    A batch costs only its own size, because rows of one key are merged when they are read. Now
-    and then a batch is written as a snapshot instead, which keeps reading cheap.
+    A batch costs only its own size, because rows of one key are merged when they are read.
+    Every 16th batch takes in the 15 before it, every 256th the 255 before it, and so on. So the
+    folders to read, and the times that a row is rewritten, grow only with the logarithm of the
+    number of batches.
     """
 
     journal: Journal
@@ -81,27 +100,20 @@ class KeyedTable:
         """
         if self.has(batch):
             return
-        current = self.journal.current()
-        snapshot = len(current) >= _BATCHES_PER_SNAPSHOT
+        number, span = self.journal.last_number() + 1, 1
+        while number % (span * _MERGE_FACTOR) == 0:
+            span *= _MERGE_FACTOR
+        first = number - span + 1
         # The union also moves a stream's batch to our session, which has adaptive execution.
-        earlier = self._rows(current if snapshot else [])
+        earlier = self._rows(self.journal.current(first) if span > 1 else [])
         rows = earlier.union(rows.to(earlier.schema))
-        with self.journal.entry(batch, snapshot) as (_, path):
-            (self.merge(rows) if merge or snapshot else rows).write.parquet(path)
+        with self.journal.entry(batch, first) as (_, path):
+            (self.merge(rows) if merge or span > 1 else rows).write.parquet(path)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.merge(self._rows(self.journal.current()))
 
-    def read_before(self, batch: str, keys: DataFrame) -> DataFrame:
-        """The rows that ``keys`` had before ``batch`` was applied."""
-        rows = self._rows(self.journal.current(before=batch))
-        return self.merge(rows.join(keys, keys.columns, "left_semi"))
-
-    def last_written(self) -> DataFrame:
-        """The rows of the last batch, and all others too if it was written as a snapshot."""
-        return self._rows(self.journal.current()[-1:])
-
     def _rows(self, paths: list[str]) -> DataFrame:
         return self.journal.spark.read.schema(self.schema).parquet(*paths)
 

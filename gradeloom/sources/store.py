@@ -35,36 +35,33 @@ class ExamStore:
         """Whether a load of that name was finished."""
         return self._journal.has(load)
 
-    def replace(self, tables: ExamTables, load: str = "load") -> None:
+    def replace(self, tables: ExamTables, load: str | None = None) -> None:
         """Store the exams listed in ``tables.exams`` in the place of any earlier versions."""
-        self._write(tables, load, snapshot=False)
+        self._write(tables, load, first=None)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load. Older loads are then never read again."""
-        self._write(self.read(), "compaction", snapshot=True)
-
-    def exams(self) -> DataFrame:
-        """The stored exams, with the ``upload_id`` and ``cut_pct`` that they came with."""
-        return latest(self._all_versions("exams"), EXAM, "load_no")
+        self._write(self.read(), None, first=1)
 
     def read(self) -> ExamTables:
-        """The current version of every exam."""
-        exams = self.exams()
-        tables = {table: self._all_versions(table) for table in COLUMNS}
-        if len(self._journal.current()) > 1:
-            replaced = self._all_versions("exams").select(*_VERSION).join(exams, _VERSION, "anti")
+        """The current version of every exam, with its ``upload_id`` and ``cut_pct``."""
+        loads = self._journal.current()
+        tables = {
+            table: self.spark.read.schema(schema).parquet(*(f"{load}/{table}" for load in loads))
+            for table, schema in _SCHEMAS.items()
+        }
+        versions = tables.pop("exams")
+        exams = latest(versions, EXAM, "load_no")
+        if len(loads) > 1:
+            replaced = versions.select(*_VERSION).join(exams, _VERSION, "anti")
             tables = {
                 table: lookup(rows, replaced, _VERSION, "anti") for table, rows in tables.items()
             }
         tables["exams"] = exams
         return ExamTables(**{table: rows.drop("load_no") for table, rows in tables.items()})
 
-    def _all_versions(self, table: str) -> DataFrame:
-        paths = [f"{load}/{table}" for load in self._journal.current()]
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
-
-    def _write(self, tables: ExamTables, load: str, snapshot: bool) -> None:
-        with self._journal.entry(load, snapshot) as (number, path):
+    def _write(self, tables: ExamTables, load: str | None, first: int | None) -> None:
+        with self._journal.entry(load, first) as (number, path):
 
             def write(table: str) -> None:
                 rows = getattr(tables, table).withColumn("load_no", F.lit(number))

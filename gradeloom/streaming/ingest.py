@@ -1,5 +1,7 @@
 """Load exports as they arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,13 @@ from gradeloom.jobs import intake
 from gradeloom.model import EXAM
 from gradeloom.operators.skew import spread
 from gradeloom.operators.uploads import last_uploads
-from gradeloom.session import run_together
 from gradeloom.sources.exports import is_sound
+from gradeloom.sources.files import list_exports, with_bytes
 from gradeloom.sources.journal import upsert_table
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import runner
+from gradeloom.workspace import cached, materialise, short_lived_scratch
 
 _RECEIPT_COLUMNS = (
     "uploaded_at timestamp, file_name string, digest string, cut_pct double, verdict string, "
@@ -24,9 +27,9 @@ _RECEIPT_COLUMNS = (
 class UploadIngest:
     """Keeps ``store``, in which every distinct sound export is an exam named by its digest.
 
-    Every upload gets a receipt with its verdict, and unsound ones are quarantined. Bytes that are
-    already stored are not loaded again, so neither a resent file nor a replayed batch doubles
-    anything.
+    Every upload gets a receipt with its verdict, and unsound ones are quarantined. A resent file
+    takes the place of its earlier self, so neither that nor a replayed batch doubles anything, and
+    no batch has to read what came before it.
 
     Args:
         spark: the session to read the tables with.
@@ -42,7 +45,24 @@ class UploadIngest:
 
     def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``uploads``."""
-        return runner.start(uploads, self._folder, self._ingest, interval)
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            self._ingest(batch, batch_no, load=str(batch_no))
+
+        return runner.start(uploads, self._folder, handle, interval)
+
+    def collect_from(self, inbox: str, files_per_batch: int) -> None:
+        """Take in the exports of a folder that have no receipt yet, in place of ``start``.
+
+        Spark's file stream would pass over empty files and some names without a word.
+        """
+        with short_lived_scratch():
+            listed = list_exports(self.store.spark, inbox)
+            arrivals = materialise(listed.join(self.receipts.read(), "upload_id", "left_anti"))
+            n_batches = math.ceil(arrivals.count() / files_per_batch)
+            for share in range(n_batches):
+                batch = arrivals.where(F.pmod(F.hash("upload_id"), F.lit(n_batches)) == share)
+                self._ingest(with_bytes(batch, inbox), self.receipts.journal.last_number(), None)
 
     def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
         """``start`` on the tables of a warehouse."""
@@ -58,21 +78,13 @@ class UploadIngest:
             .join(stored, "digest")
         )
 
-    def _ingest(self, uploads: DataFrame, batch_no: int) -> None:
-        batch, files = str(batch_no), spread(uploads)
-        self.receipts.apply(batch, intake.examine(files).withColumn("batch_no", F.lit(batch_no)))
-        receipts = self.receipts.last_written().where(F.col("batch_no") == batch_no)
-        examined = uploads.select("upload_id", "csv_bytes").join(receipts, "upload_id")
-        run_together(
-            self.store.spark,
-            lambda: intake.quarantine(examined, self._folder),
-            lambda: self._load(receipts.where(is_sound()), files, batch),
-        )
-
-    def _load(self, sound: DataFrame, files: DataFrame, batch: str) -> None:
-        if self.store.has(batch):
-            return
-        distinct = last_uploads(sound.withColumn("exam_id", F.col("digest")), EXAM)
-        unseen = distinct.join(self.store.exams(), EXAM, "left_anti")
-        with intake.read_exams(unseen, files) as tables:
-            self.store.replace(tables, batch)
+    def _ingest(self, uploads: DataFrame, batch_no: int, load: str | None) -> None:
+        """Receipts come last, so that an upload which has one is sure to be dealt with."""
+        with cached(intake.examine(spread(uploads))) as examined:
+            intake.quarantine(examined, self._folder)
+            if load is None or not self.store.has(load):
+                sound = examined.where(is_sound()).withColumn("exam_id", F.col("digest"))
+                exams = materialise(last_uploads(sound.drop("csv_bytes"), EXAM))
+                with intake.read_exams(intake.files_of(exams, sound), exams) as tables:
+                    self.store.replace(tables, load)
+            self.receipts.apply(str(batch_no), examined.withColumn("batch_no", F.lit(batch_no)))

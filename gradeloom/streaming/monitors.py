@@ -5,15 +5,17 @@ running query; see ``runner.start`` for its ``interval``. ``read`` gives the sto
 time, also from another session.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.functions.arithmetic import or_zero, percentage
 from gradeloom.functions.dates import utc_date
-from gradeloom.model import ATTEMPT, CANDIDATE, ITEM, RESPONSE
+from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM, RESPONSE
 from gradeloom.operators import choices, grading, scores
 from gradeloom.operators.normalise import marked_responses
 from gradeloom.sources.journal import counter_table, upsert_table
@@ -79,19 +81,14 @@ class ChoiceCounts:
 class PassRates:
     """Each exam's pass rate, while attempts and marks arrive separately and in any order.
 
-    The two streams meet in one row of state per candidate: the last attempt so far, and whether
-    anything has been marked. A join of the streams would have to keep all their rows instead.
+    The two streams meet in one row of state per candidate: their attempts, and when the first mark
+    came. A batch emits how it changed each candidate's standing, and those changes are added up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._totals = runner.RunningTotals(
-            spark,
-            folder,
-            group="exam_id bigint",
-            member="candidate_id string",
-            measures=["n_graded", "n_candidates", "n_passed"],
-        )
+        schema = "exam_id bigint, n_graded bigint, n_candidates bigint, n_passed bigint"
+        self._totals = counter_table(spark, f"{folder}/totals", schema, EXAM)
 
     def start(
         self,
@@ -101,25 +98,32 @@ class PassRates:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Follow the streams ``attempts`` and ``responses``, at the fixed cuts of ``exams``."""
-        marks = marked_responses(responses).select(*CANDIDATE, "marked")
+        now = runner.batch_stamp()
         totals = attempts.select(*CANDIDATE, "row_no", "points", "max_points")
-        news = totals.unionByName(marks, allowMissingColumns=True)
-        candidates = news.groupBy(*CANDIDATE).agg(
-            F.max_by("points", "row_no").alias("points"),
-            F.max_by("max_points", "row_no").alias("max_points"),
-            (F.max("row_no").isNotNull() & F.bool_or("marked")).alias("is_graded"),
+        results = grading.with_grades(totals.mapInArrow(_last_attempts, totals.schema), exams)
+        attempt = F.struct("row_no", "passed", now.alias("stamp")).alias("attempt")
+        marks = marked_responses(responses).select(*CANDIDATE, now.alias("mark"))
+        candidates = (
+            results.select(*CANDIDATE, attempt)
+            .unionByName(marks, allowMissingColumns=True)
+            .groupBy(*CANDIDATE)
+            .agg(
+                F.collect_set("attempt").alias("attempts"),
+                F.array(F.min("mark"), F.max("mark")).alias("marks"),
+            )
         )
 
-        def store(changed: DataFrame, batch_no: int) -> None:
-            standings = grading.with_grades(changed.where("is_graded"), exams).select(
-                *CANDIDATE,
-                F.lit(1).alias("n_graded"),
-                F.col("grade").isNotNull().cast("int").alias("n_candidates"),
-                or_zero(F.col("passed").cast("int")).alias("n_passed"),
-            )
-            self._totals.apply(standings, batch_no)
+        def standing(counts: Callable[[Column], Column]) -> list[Column]:
+            last = F.array_max(F.filter("attempts", lambda each: counts(each["stamp"])))
+            graded = last.isNotNull() & F.exists("marks", counts)
+            flags = [graded, graded & last["passed"].isNotNull(), graded & last["passed"]]
+            return [or_zero(flag.cast("long")) for flag in flags]
 
-        return runner.start(candidates, self._folder, store, interval)
+        after, before = standing(lambda stamp: stamp.isNotNull()), standing(lambda s: s != now)
+        changes = candidates.select(*EXAM, *(new - old for new, old in zip(after, before)))
+        changes = changes.toDF(*EXAM, "n_graded", "n_candidates", "n_passed")
+        store = partial(runner.apply_state_changes, self._totals, merge=True)
+        return runner.start(changes, self._folder, store, interval)
 
     def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
         """``start`` on the tables of a warehouse."""
@@ -130,42 +134,44 @@ class PassRates:
     def read(self) -> DataFrame:
         """``n_graded``, ``n_candidates``, ``n_passed`` and ``pass_pct`` per exam."""
         pass_pct = percentage(F.col("n_passed"), F.col("n_candidates"))
-        return self._totals.read().withColumn("pass_pct", pass_pct)
+        return self._totals.read().where("n_graded > 0").withColumn("pass_pct", pass_pct)
 
 
 class MarkingProgress:
     """How many responses of each exam and day are marked, and how many still wait.
 
     Redelivered rows count once. The state remembers which items of each attempt have been seen:
-    one row per attempt and not per response, with copies merged before they are shuffled.
+    one row per attempt and not per response, with copies merged before they are shuffled. A batch
+    emits only what it saw for the first time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._totals = runner.RunningTotals(
-            spark,
-            folder,
-            group="exam_id bigint, submitted_on date",
-            member="row_no bigint",
-            measures=["n_responses", "n_marked", "n_waiting"],
+        schema = (
+            "exam_id bigint, submitted_on date, n_responses bigint, n_marked bigint, "
+            "n_waiting bigint"
         )
+        self._totals = counter_table(spark, f"{folder}/totals", schema, [*EXAM, "submitted_on"])
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``responses``."""
         marked, answered = F.col("marked"), F.col("response").isNotNull()
-
-        def n_items(condition: Column) -> Column:
-            return F.size(F.collect_set(F.when(condition, F.col("item_id"))))
-
-        n_marked, n_waiting = n_items(marked), n_items(~marked & answered)
-        attempts = responses.groupBy(
-            *ATTEMPT, utc_date(F.col("submitted_at")).alias("submitted_on")
-        ).agg(
-            (n_marked + n_waiting + n_items(~marked & ~answered)).alias("n_responses"),
-            n_marked.alias("n_marked"),
-            n_waiting.alias("n_waiting"),
+        kinds = {"marked": marked, "waiting": ~marked & answered, "blank": ~marked & ~answered}
+        now, sighting = runner.batch_stamp(), F.struct("item_id", "stamp")
+
+        def n_new(kind: str) -> Column:
+            earlier = F.filter(kind, lambda each: each["stamp"] != now)
+            return F.size(F.array_except(F.col(kind)["item_id"], earlier["item_id"]))
+
+        attempts = (
+            responses.withColumn("stamp", now)
+            .groupBy(*ATTEMPT, utc_date(F.col("submitted_at")).alias("submitted_on"))
+            .agg(*(F.collect_set(F.when(kinds[kind], sighting)).alias(kind) for kind in kinds))
+            .withColumn("n_responses", sum(map(n_new, kinds)))
+            .withColumns({"n_marked": n_new("marked"), "n_waiting": n_new("waiting")})
         )
-        return runner.start(attempts, self._folder, self._totals.apply, interval)
+        store = partial(runner.apply_state_changes, self._totals, merge=True)
+        return runner.start(attempts, self._folder, store, interval)
 
     def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
         """``start`` on the tables of a warehouse."""
@@ -175,3 +181,12 @@ class MarkingProgress:
     def read(self) -> DataFrame:
         """``n_responses``, ``n_marked`` and ``n_waiting`` per exam and UTC day of submission."""
         return self._totals.read()
+
+
+def _last_attempts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the attempts that a task reads together, only each candidate's last needs any state."""
+    for batch in batches:
+        in_order = pa.table(batch).sort_by("row_no")
+        places = in_order.append_column("place", pa.array(range(len(batch)), pa.int64()))
+        last = places.group_by(CANDIDATE, use_threads=False).aggregate([("place", "max")])
+        yield from in_order.take(last["place_max"]).to_batches()

@@ -1,14 +1,13 @@
 """Start a stream, and apply what it emits to stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from gradeloom.sources.journal import KeyedTable, counter_table, upsert_table
+from gradeloom.sources.journal import KeyedTable
 from gradeloom.workspace import short_lived_scratch
 
 # State is never dropped, so it belongs on disk and not on the heap.
@@ -42,7 +41,9 @@ def start(
         )
 
 
-def apply_state_changes(table: KeyedTable, changed: DataFrame, batch_no: int) -> None:
+def apply_state_changes(
+    table: KeyedTable, changed: DataFrame, batch_no: int, merge: bool = False
+) -> None:
     """Apply what a stateful stream emitted for one batch.
 
     The stream saves its state only if the batch is run. A replayed batch that the table already
@@ -51,56 +52,16 @@ def apply_state_changes(table: KeyedTable, changed: DataFrame, batch_no: int) ->
     if table.has(str(batch_no)):
         changed.write.format("noop").mode("append").save()
     else:
-        table.apply(str(batch_no), changed)
+        table.apply(str(batch_no), changed, merge)
 
 
-class RunningTotals:
-    """Totals per group over members that can still change, such as a candidate who sits again.
+def batch_stamp() -> Column:
+    """A value that tells a stream's batches apart, and is the same again when one is replayed.
 
-    A table of standings holds what each member last added to its group. When the member changes,
-    that is taken back and the new figures are added, so no group is ever counted from the start.
-
-    Args:
-        spark: the session to read the tables with.
-        folder: where the two tables are kept.
-        group: the columns that name a group, with their types.
-        member: the columns that name a member within its group, with their types.
-        measures: the whole numbers that add up.
+    State that keeps the stamp with each entry can tell what the current batch added to it. So a
+    stream can emit its new figures less its old ones, without looking anything up.
     """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, group: str, member: str, measures: Sequence[str]
-    ):
-        figures = ", ".join(f"{name} bigint" for name in measures)
-        group_key = StructType.fromDDL(group).names
-        self._measures = measures
-        self._key = group_key + StructType.fromDDL(member).names
-        self._totals = counter_table(spark, f"{folder}/totals", f"{group}, {figures}", group_key)
-        self._standings = upsert_table(
-            spark,
-            f"{folder}/standings",
-            f"{group}, {member}, {figures}, batch_no bigint",
-            self._key,
-            "batch_no",
-        )
-
-    def apply(self, current: DataFrame, batch_no: int) -> None:
-        """Take in the ``current`` figures of the members that changed in a batch.
-
-        The change to the totals is worked out from the stored standings, so a stop between the
-        two writes loses nothing.
-        """
-        batch = str(batch_no)
-        stamped = current.withColumn("batch_no", F.lit(batch_no))
-        apply_state_changes(self._standings, stamped, batch_no)
-        added = self._standings.last_written().where(F.col("batch_no") == batch_no)
-        previous = self._standings.read_before(batch, added.select(*self._key))
-        withdrawn = previous.withColumns({name: -F.col(name) for name in self._measures})
-        self._totals.apply(batch, added.unionByName(withdrawn), merge=True)
-
-    def read(self) -> DataFrame:
-        """The totals of every group."""
-        return self._totals.read()
+    return F.unix_millis(F.current_timestamp())
 
 
 @contextmanager

@@ -9,7 +9,7 @@ import pytest
 
 from gradeloom.session import MAX_GROUP_ROWS, build_session
 from gradeloom.sources import journal
-from gradeloom.workspace import CHECKPOINT_DIR, touch
+from gradeloom.workspace import CHECKPOINT_DIR, write_note
 from tests.support import awkward
 from tests.support.catalogue import QUERIES
 from tests.support.tables import write_warehouse
@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Jobs this small end before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "4",
             # Results are in UTC and hot joins are split whatever these two say.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -35,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -105,12 +111,12 @@ def stop_once(monkeypatch):
     """Make a job stop just before it finishes the first entry whose marker matches a pattern."""
 
     def arm(pattern: str) -> None:
-        def stop_or_touch(session, marker: str) -> None:
-            if re.search(pattern, marker):
-                monkeypatch.setattr(journal, "touch", touch)
+        def stop_or_write(session, note: str, entry: str) -> None:
+            if "/_finished/" in note and re.search(pattern, f"{note}/{entry}"):
+                monkeypatch.setattr(journal, "write_note", write_note)
                 raise InterruptedError("stopped by the test")
-            touch(session, marker)
+            write_note(session, note, entry)
 
-        monkeypatch.setattr(journal, "touch", stop_or_touch)
+        monkeypatch.setattr(journal, "write_note", stop_or_write)
 
     return arm

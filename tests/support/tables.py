@@ -103,3 +103,9 @@ def put_files(folder: Path, files: dict[str, bytes]) -> str:
 def read_csv(path: Path) -> list[list[str]]:
     with path.open(newline="", encoding="utf-8") as file:
         return list(csv.reader(file))
+
+
+def read_parts(folder: Path | str, stem: str) -> str:
+    """A document that was written in parts."""
+    paths = sorted(Path(str(folder).removeprefix("file:")).glob(f"{stem}.part-*.md"))
+    return b"".join(path.read_bytes() for path in paths).decode()

@@ -8,8 +8,9 @@ from xml.etree import ElementTree
 import pytest
 
 from gradeloom.cli import main
+from gradeloom.sources.store import ExamStore, inventory
 from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
-from tests.support.tables import put_files, read_csv, write_table, write_warehouse
+from tests.support.tables import put_files, read_csv, read_parts, write_table, write_warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -125,7 +126,7 @@ BROKEN_EXPORT = WHOLE_EXPORT + b'"105'
 def test_report_is_written_and_then_replaced(tmp_path):
     source = put_files(tmp_path / "in box", {"maths.csv": WHOLE_EXPORT, "bad.csv": BROKEN_EXPORT})
     output = tmp_path / "out 100%"
-    report = output / "upload_id=maths" / "report.md"
+    report = output / "upload_id=maths.csv" / "report.md"
 
     main(["report", source, str(output), "--cut", "55"])
     assert report.read_text().startswith(REPORT_START)
@@ -136,7 +137,7 @@ def test_report_is_written_and_then_replaced(tmp_path):
     main(["report", f"{source}/maths.csv", str(output), *sections])
     assert report.read_text().startswith("Student scores\n")
     assert report.read_text().endswith("\nCas | Claes | 2 | 20.0\n")
-    assert list(report.parent.iterdir()) == [report]
+    assert list(report.parent.glob("[!.]*")) == [report]
 
 
 def test_stored_exams_are_reported_with_charts(tmp_path):
@@ -145,8 +146,8 @@ def test_stored_exams_are_reported_with_charts(tmp_path):
     main(["compact", str(store)])
     main(["report-store", str(store), str(tmp_path), "--plot", "--sections", "test-title", "units"])
 
-    folder = tmp_path / "exam_id=2024%2Fmaths"
-    images = dict(re.findall(r"!\[(.*)]\((.*)\)", (folder / "report.md").read_text()))
+    folder = tmp_path / "exam_id=2024%2Fmaths.CSV"
+    images = dict(re.findall(r"!\[(.*)]\((.*)\)", read_parts(folder, "report")))
     assert list(images) == ["Student score", "Algebra"]
     drawing = ElementTree.parse(folder / images["Algebra"]).getroot()
     assert " ".join(filter(str.strip, drawing.itertext())) == "Algebra 0 First 3 1 0 Second 3 2 4"
@@ -164,7 +165,7 @@ def test_a_cut_without_a_scale_is_refused(tmp_path):
 def test_grade_list_is_in_position_order(tmp_path):
     source = put_files(tmp_path / "in", {"maths.csv": export(BO, ADA)})
     main(["grades", source, str(tmp_path), "--cut", "55"])
-    header, *rows = read_csv(tmp_path / "exam_id=maths" / "grades.csv")
+    header, *rows = read_csv(tmp_path / "exam_id=maths.csv" / "grades.csv")
     listed = [dict(zip(header, row)) for row in rows]
     assert [(row["first_name"], row["grade"], row["passed"]) for row in listed] == [
         ("Ada", "10.0", "true"),
@@ -176,7 +177,7 @@ def test_roster_reads_back_and_an_emptied_exam_keeps_only_its_header(tmp_path):
     names = [' A, "B" ', "two\r\nlines", "#hash", "back\\slash", "\rreturn", ""]
     attempts = [(f"00{number}", name, name, *ADA[3:]) for number, name in enumerate(names)]
     command = ["roster", str(tmp_path / "in"), str(tmp_path), "--mail-domain", "school.example"]
-    roster = tmp_path / "exam_id=maths" / "roster.csv"
+    roster = tmp_path / "exam_id=maths.csv" / "roster.csv"
     header = ["Voornaam", "Achternaam", "Sleutelcode", "Email"]
 
     put_files(tmp_path / "in", {"maths.csv": export(*attempts)})
@@ -195,10 +196,10 @@ def test_rejected_files_are_quarantined_unchanged(tmp_path):
     main(["validate", put_files(tmp_path / "in", files), str(tmp_path)])
     kept = {"/".join(path.parts[-2:]): path for path in tmp_path.glob("quarantine/*/*")}
     assert {name: (folder / "export.csv").read_bytes() for name, folder in kept.items()} == {
-        "verdict=bad_record/upload_id=cut": BROKEN_EXPORT,
-        "verdict=not_utf8/upload_id=latin": latin,
+        "verdict=bad_record/upload_id=cut.csv": BROKEN_EXPORT,
+        "verdict=not_utf8/upload_id=latin.csv": latin,
     }
-    reason = json.loads((kept["verdict=not_utf8/upload_id=latin"] / "reason.json").read_text())
+    reason = json.loads((kept["verdict=not_utf8/upload_id=latin.csv"] / "reason.json").read_text())
     assert (reason["file_name"], reason["verdict"]) == ("latin.csv", "not_utf8")
 
 
@@ -212,10 +213,43 @@ def test_the_same_bytes_are_converted_in_one_place(tmp_path):
     assert (folder / "export.csv").read_bytes() == WHOLE_EXPORT
     assert (folder / "report.md").read_text().startswith("Units")
     assert list(tmp_path.glob("out/*/charts.csv")) == [folder / "charts.csv"]
+    charts = list(folder.glob("chart*"))
+    assert len(charts) == 2 and all(path.read_bytes() for path in charts)
+    (folder / "chart-mine.svg").write_text("my own")
 
     main(["convert", write_warehouse(tmp_path / "b", uploads=[first, second]), str(folder.parent)])
     assert (folder / "report.md").read_text().startswith("Item types")
     assert len(list(tmp_path.glob("out/*/export.csv"))) == 2
+    assert not any(path.read_bytes() for path in charts)
+    assert (folder / "chart-mine.svg").read_text() == "my own"
+
+
+@pytest.mark.parametrize("command, store", [("load", "."), ("watch", "store")])
+def test_no_file_of_a_folder_is_passed_over_or_merged(spark, tmp_path, command, store):
+    names = ["_resit.csv", "_old/x.csv", ".hidden.csv", "m.csv", "m.CSV"]
+    files = {name: export(*[ADA] * number) for number, name in enumerate(names, 1)}
+    main([command, put_files(tmp_path / "in", files | {"zero.csv": b""}), str(tmp_path / "out")])
+    stored = inventory(ExamStore(spark, str(tmp_path / "out" / store)).read())
+    assert dict(stored.select("upload_id", "n_responses").collect()) == dict(
+        zip(names, (3, 6, 9, 12, 15))
+    )
+    (rejected,) = tmp_path.glob("out/quarantine/*/*")
+    assert rejected.parts[-2:] == ("verdict=empty", "upload_id=zero.csv")
+
+
+def test_another_encoding_is_read_only_on_request(spark, tmp_path):
+    # Exports with a made-up name in Windows-1252, and with a byte that it leaves undefined.
+    old = WHOLE_EXPORT.replace(b"Ada", "Žoë €".encode("windows-1252"))
+    files = {"old.csv": old, "odd.csv": old.replace(b"Bo", b"\x81"), "cut.csv": old + b'"105'}
+    source = put_files(tmp_path / "in", files)
+    main(["recover", source, str(tmp_path / "strict")])
+    assert len(list(tmp_path.glob("strict/quarantine/verdict=not_utf8/*"))) == 3
+    for command in ("load", "recover"):
+        main([command, source, str(tmp_path / "store"), "--encoding", "windows-1252"])
+        stored = ExamStore(spark, str(tmp_path / "store")).read().candidates
+        assert sorted(row.first_name for row in stored.collect()) == ["Bo", "Cas", "Dee", "Žoë €"]
+    kept = {path.read_bytes() for path in tmp_path.glob("store/quarantine/*/*/export.csv")}
+    assert kept == {files["odd.csv"], files["cut.csv"]}
 
 
 @pytest.fixture
@@ -247,9 +281,23 @@ def test_watch_takes_each_file_once(tmp_path, only_row):
     main(command)
     put_files(tmp_path / "in", {"a.csv": WHOLE_EXPORT, "bad.csv": BROKEN_EXPORT})
     stored = only_row(command)
-    assert stored.items() >= {("first_upload_id", "a"), ("n_uploads", "2"), ("n_responses", "12")}
+    expected = {"first_upload_id": "a.csv", "n_uploads": "2", "n_responses": "12"}
+    assert stored.items() >= expected.items()
 
 
 def test_a_named_query_is_saved(spark, tmp_path, awkward_dir):
     main(["query", "distinct_units", awkward_dir, "--save", str(tmp_path / "units")])
     assert spark.read.parquet(str(tmp_path / "units")).columns == ["exam_id", "unit", "n_items"]
+
+
+def test_a_named_query_takes_its_folder_sections_and_key(spark, tmp_path, awkward_dir):
+    options = ["--output-dir", str(tmp_path), "--sections", "item-type"]
+    main(["query", "exam_reports", awkward_dir, *options])
+    report = read_parts(tmp_path / "exam_id=0", "report")
+    assert report.startswith("Item types\n") and report.count("\n===") == 1
+
+    options = ["--candidate-id", "0", "--save", str(tmp_path / "units")]
+    main(["query", "candidate_unit_scores", awkward_dir, *options])
+    assert {row.candidate_id for row in spark.read.parquet(options[-1]).collect()} == {"0"}
+    with pytest.raises(SystemExit, match="takes no unit"):
+        main(["query", "pass_rate", awkward_dir, "--unit", "U1"])

@@ -1,6 +1,7 @@
-"""Large groups are split over tasks and pages, and the plans stay lean."""
+"""Large groups are split over tasks and parts, and the plans stay lean."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -16,7 +17,7 @@ from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_reports as plain
 from tests.support.catalogue import QUERIES
 from tests.support.plain_exports import stored_exams
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, read_parts, rows_of
 
 
 @pytest.fixture
@@ -88,36 +89,65 @@ def test_distinct_items_are_counted_beyond_one_word_of_bits(spark):
     assert (row.n_items, row.pct) == (150, 50.0)
 
 
-def follow_pages(first_page) -> list[str]:
-    pages = [first_page.read_text()]
-    while link := re.search(r"\[Vervolg]\((.*)\)\n\Z", pages[-1]):
-        pages.append((first_page.parent / link[1]).read_text())
-    return pages
-
-
 @pytest.mark.parametrize("stem", ["scores", "feedback", "report"])
-def test_a_large_exam_continues_on_further_pages(spark, awkward_dir, small_tasks, tmp_path, stem):
+def test_a_document_is_the_same_in_parts_of_any_size(spark, awkward_dir, configure, tmp_path, stem):
     exam = stored_exams(awkward_dir)[0]
     lines = plain.score_lines(exam)
     sheets = [sheet["answer_lines"] or sheet["title"] for sheet in plain.feedback(exam)]
     job, lists = {
-        "scores": (reporting.write_score_tables, [lines]),
-        "feedback": (reporting.write_feedback, [sheets]),
-        "report": (reporting.report_exams, [lines, sheets]),
+        "scores": (reporting.write_score_tables, {"Student scores": lines}),
+        "feedback": (reporting.write_feedback, {"Gemaakte toetsen": sheets}),
+        "report": (reporting.report_exams, {"Student scores": lines, "Gemaakte toetsen": sheets}),
     }[stem]
-    job(Warehouse(spark, awkward_dir).tables(), str(tmp_path), page_size=10)
-
-    pages = follow_pages(tmp_path / "exam_id=0" / f"{stem}.md")
-    assert len(pages) == len(lines[::10]) > 1
-    for page, start in zip(pages, range(0, len(lines), 10)):
-        plain.assert_in_order(page, [text for texts in lists for text in texts[start : start + 10]])
-        assert ("Voornaam | Achternaam" in page) == (stem != "feedback")
-
-
-def test_a_report_without_candidate_lists_has_one_page(spark, awkward_dir, tmp_path):
     tables = Warehouse(spark, awkward_dir).tables()
-    reporting.report_exams(tables, str(tmp_path), ["test-title", "item-type"], page_size=10)
-    assert len(follow_pages(tmp_path / "exam_id=0" / "report.md")) == 1
+    job(tables, str(tmp_path / "whole"))
+    configure(MAX_GROUP_ROWS, 4)
+    job(tables, str(tmp_path / "cut"), part_size=10)
+
+    for folder in (tmp_path / "whole").iterdir():
+        assert read_parts(folder, stem) == read_parts(tmp_path / "cut" / folder.name, stem)
+    n_parts = len(list(tmp_path.glob(f"cut/exam_id=0/{stem}.part-*")))
+    assert n_parts == 1 + len(lists) * len(lines[10::10]) > 1
+    document = read_parts(tmp_path / "cut" / "exam_id=0", stem)
+    plain.assert_in_order(document, [text for top in lists for text in (top, *lists[top])])
+    assert all(document.count(heading) == 1 for heading in lists)
+
+
+def test_nothing_of_removed_candidates_outlives_a_rerun(spark, awkward_dir, tmp_path):
+    data = Warehouse(spark, awkward_dir)
+    tables = replace(data.tables(), exams=data.exams_in("attempts"))
+    reporting.write_score_tables(tables, str(tmp_path), part_size=10)
+    (tmp_path / "exam_id=0" / "notes.md").write_text("my own")
+    few = replace(tables, candidates=tables.candidates.where("exam_id = 0 AND row_no % 9 = 0"))
+    reporting.write_score_tables(few, str(tmp_path), part_size=10)
+    left = {path for path in tmp_path.glob("*/*.md") if path.read_bytes()}
+    assert sorted(path.name for path in left) == ["notes.md", "scores.part-0000001.md"]
+
+
+@pytest.mark.parametrize(
+    "name", ["report_exports", "grade_exports", "review_roster", "export_changes"]
+)
+def test_export_files_are_never_shuffled(spark, awkward_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(Warehouse, "uploads", property(lambda data: data.raw("uploads")))
+    plans, write = [], type(spark.range(0)).write.fget
+
+    def noting_the_plan(rows):
+        execution = rows._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        return write(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting_the_plan))
+    noting_the_plan(QUERIES[name](spark, awkward_dir))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("csv_bytes" in columns for columns in shuffled)
+
+
+def test_choices_are_counted_without_a_job_before_the_action(spark, awkward_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    QUERIES["choice_distribution"](spark, awkward_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
 
 
 def test_a_lookup_of_one_candidate_reaches_the_scan(spark, awkward_dir, plan_of):
@@ -168,3 +198,12 @@ def test_short_lived_scratch_removes_only_what_its_block_made(spark):
         (gone,) = workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()
     assert workspace.exists(spark, kept)
     assert not workspace.exists(spark, gone)
+
+
+def test_only_a_scratch_table_can_be_released(spark, awkward_dir):
+    table = workspace.materialise(spark.range(1, numPartitions=1))
+    (path,) = table.inputFiles()
+    workspace.release(table)
+    assert not workspace.exists(spark, path)
+    with pytest.raises(KeyError):
+        workspace.release(Warehouse(spark, awkward_dir).exams)

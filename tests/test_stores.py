@@ -10,12 +10,13 @@ from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_exports as plain
 from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
-from tests.support.tables import assert_same_rows, put_files, rows_of
+from tests.support.tables import assert_same_rows, put_files, rows_of, write_warehouse
 
 
 def counts(stored) -> dict[str, tuple]:
     columns = ("n_candidates", "n_forms", "n_items", "n_responses")
-    return {row["exam_id"]: tuple(row[name] for name in columns) for row in stored.collect()}
+    rows = stored.select("exam_id", *columns).collect()
+    return {exam_id.removesuffix(".csv"): tuple(figures) for exam_id, *figures in rows}
 
 
 @pytest.fixture
@@ -61,23 +62,25 @@ def test_a_reload_replaces_whole_exams_and_touches_no_others(spark, load, tmp_pa
     store = ExamStore(spark, str(tmp_path))
     store.compact()
     assert counts(inventory(store.read())) == expected
-    assert all("snapshot" in name for name in store.read().responses.inputFiles())
+    assert all("/0000000003-0000000001-" in name for name in store.read().responses.inputFiles())
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
 def test_a_load_that_stops_halfway_is_invisible(spark, load, stop_once, tmp_path):
     before = load(maths=WHOLE_EXPORT)
-    stop_once("load")
+    stop_once("entry2")
     with pytest.raises(InterruptedError):
         load(maths=export(ADA))
     assert counts(inventory(ExamStore(spark, str(tmp_path)).read())) == before
     assert load(maths=export(ADA)) == {"maths": (1, 1, 3, 3)}
 
 
-def test_starting_the_store_again_undoes_no_reload(spark, awkward_dir, load, tmp_path):
+def test_starting_the_store_again_undoes_no_reload(spark, awkward_dir, tmp_path):
     tables = Warehouse(spark, awkward_dir).tables()
     loading.start_store(tables, str(tmp_path))
-    reloaded = load(**{"0": export()})
+    emptied = [{"upload_id": 1, "exam_id": 0, "csv_bytes": export()}]
+    uploads = Warehouse(spark, write_warehouse(tmp_path / "in", uploads=emptied)).uploads
+    reloaded = counts(loading.load_exports(uploads, str(tmp_path)))
     loading.start_store(tables, str(tmp_path))
     assert reloaded["0"] == (0, 0, 0, 0)
     assert counts(inventory(ExamStore(spark, str(tmp_path)).read())) == reloaded
@@ -107,13 +110,21 @@ def test_late_attempts_of_a_finished_quarter_are_applied(spark, awkward_dir, tmp
     assert_same_rows(forms.read(), rows_of(normalise.forms(attempts)))
 
 
-def test_counters_survive_replays_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "_BATCHES_PER_SNAPSHOT", 2)
+def test_two_deliveries_of_one_size_both_count_and_a_replay_does_not(spark, tmp_path):
+    for person in "787":
+        delivery = [{"row_no": 1, "candidate_id": person}]
+        folder = write_warehouse(tmp_path / person, attempts=delivery)
+        stored, _ = loading.upsert_attempts(Warehouse(spark, folder).attempts, str(tmp_path))
+    assert sorted(row.candidate_id for row in stored.read().collect()) == ["7", "8"]
+    assert stored.journal.last_number() == 2
+
+
+def test_counters_survive_replays_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
     table = journal.counter_table(spark, str(tmp_path), "key string, n bigint", ["key"])
     assert table.read().isEmpty()
     rows = spark.sql("VALUES ('a', 1), (NULL, 10) AS batch(key, n)")
-    for batch in "1123324":
+    for batch in "11233245":
         table.apply(batch, rows)
-    assert dict(table.read().collect()) == {"a": 4, None: 40}
-    assert dict(table.read_before("3", rows.select("key")).collect()) == {"a": 2}
+    assert dict(table.read().collect()) == {"a": 5, None: 50}
     assert len(table.journal.current()) == 2

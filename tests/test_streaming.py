@@ -11,8 +11,9 @@ from gradeloom.sources import journal
 from gradeloom.sources.warehouse import RAW_SCHEMAS, Warehouse, typed
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
+from gradeloom.streaming.mark_history import MarkHistory
 from gradeloom.streaming.replay import Replay
-from tests.support.small_exam import ADA, WHOLE_EXPORT, export
+from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
 from tests.support.tables import assert_same_rows, read_table, run_sql, write_table
 
 
@@ -40,13 +41,13 @@ def stop_and_resume(start) -> None:
         (monitors.ItemScores, "responses items", "scores", "stream_item_scores"),
         (monitors.ChoiceCounts, "responses items", "counts", "stream_choice_counts"),
         (monitors.PassRates, "attempts responses exams", "totals", "stream_pass_rates"),
-        (monitors.MarkingProgress, "responses", "standings", "stream_marking_progress"),
+        (monitors.MarkingProgress, "responses", "totals", "stream_marking_progress"),
     ],
 )
 def test_monitor_resumes_after_a_stop(
     spark, awkward_dir, tmp_path, inbox, stop_once, monkeypatch, kind, inputs, stop_at, statement
 ):
-    monkeypatch.setattr(journal, "_BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
     data, folder = Warehouse(spark, awkward_dir), str(tmp_path / "monitor")
     frames = {"items": data.items, "exams": data.exams}
 
@@ -104,6 +105,59 @@ def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, stop
     assert sum(progress.numInputRows for progress in idle.recentProgress) == 0
 
 
+@pytest.mark.parametrize("kind", [UploadIngest, monitors.PassRates, monitors.MarkingProgress])
+def test_a_late_batch_reads_no_earlier_table(spark, tmp_path, inbox, kind):
+    job = kind(spark, str(tmp_path / "job"))
+
+    def deliver(number: int) -> None:
+        row = {"upload_id": number, "csv_bytes": export(*[ADA] * number), "row_no": number}
+        row |= {"candidate_id": str(number), "item_id": "Q", "marked": "Ja"}
+        attempts, responses = (typed(inbox(table, [row])) for table in ("attempts", "responses"))
+        inputs = {
+            UploadIngest: [inbox("uploads", [row])],
+            monitors.PassRates: [attempts, responses, spark.sql("SELECT 1L exam_id, 5D cut_pct")],
+            monitors.MarkingProgress: [responses],
+        }
+        job.start(*inputs[kind]).awaitTermination()
+
+    deliver(1)
+    earlier = {path: path.read_bytes() for path in tmp_path.glob("job/**/*.parquet")}
+    for path in earlier:
+        path.write_bytes(b"damage that is made up for the test: reading this file fails")
+    deliver(2)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    counted = {"n_uploads", "n_graded"} & set(job.read().columns) or {"n_marked"}
+    assert earlier and job.read().groupBy().sum(*counted).first()[0] == 2
+
+
+def test_a_long_journal_is_searched_in_few_steps(spark, tmp_path, monkeypatch):
+    (tmp_path / "_finished").mkdir()
+    for number in range(1, 3001):
+        (tmp_path / "_finished" / f"{number:010d}").write_text(f"{number}-{number}-old-0")
+    looked_at, exists = [], journal.exists
+    monkeypatch.setattr(journal, "exists", lambda *args: looked_at.append(args) or exists(*args))
+    with journal.Journal(spark, str(tmp_path)).entry("late") as (number, _):
+        assert number == 3001 and len(looked_at) < 30
+
+
+def test_a_late_upload_splits_a_run_of_marks(spark, tmp_path, inbox, stop_once):
+    history = MarkHistory(spark, str(tmp_path / "marks"))
+    first = [{"upload_id": number, "csv_bytes": export(ADA)} for number in (1, 3)]
+    history.start(inbox("uploads", [*first, {"upload_id": 4, "csv_bytes": b""}])).awaitTermination()
+    uploads = inbox("uploads", [{"upload_id": 2, "csv_bytes": export((ADA[0], *BO[1:]))}])
+    stop_once("history/_finished")
+    stop_and_resume(lambda: history.start(uploads))
+    runs = history.read().select("item_id version points from_upload_id until_upload_id".split())
+    assert sorted(map(tuple, runs.where("item_id != 'I3'").collect())) == [
+        ("I1", 1, 1, 1, None),
+        ("I2", 1, 4, 1, 2),
+        ("I2", 2, 2, 2, 3),
+        ("I2", 3, 4, 3, None),
+    ]
+    assert (tmp_path / "marks/quarantine/verdict=empty/upload_id=4/reason.json").exists()
+
+
 def test_a_replay_has_several_batches_and_every_row(spark, sample_dir, tmp_path):
     data, sizes = Replay(spark, sample_dir), []
     stream = data.stream("attempts", "*").writeStream.option("checkpointLocation", str(tmp_path))
