@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from gradeloom.llm.arrays import GOLDEN, bounds_of, ranges
-from gradeloom.llm.texts import Texts
+from gradeloom.llm.texts import Texts, first_bytes
 
 # How much text to tokenise at once; it takes some fifty times as much memory.
 TOKENISED_BYTES = 1 << 20
@@ -44,7 +44,7 @@ class Lexicon:
         """Where each word's ids start and how many they are. New words evict older ones."""
         hashes = texts.hashes(starts, ends)
         # The slot also depends on the word's first bytes, so it checks what the hash does not.
-        slots = (hashes ^ texts.first_bytes(starts, ends) * GOLDEN) >> (64 - _SLOT_BITS)
+        slots = (hashes ^ first_bytes(texts.octets(), starts, ends) * GOLDEN) >> (64 - _SLOT_BITS)
         slots = slots.view(np.int64)
         entries = self._table.take(slots, axis=0)
         missing = np.flatnonzero(entries[:, 0] != hashes)

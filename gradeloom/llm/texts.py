@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -79,26 +78,21 @@ class Texts:
         gone_before = bounds_of(ends - starts)[np.searchsorted(starts, self.bounds)]
         return Texts(self.data[stays], self.bounds - gone_before)
 
-    @cached_property
     def octets(self) -> np.ndarray:
         """The eight bytes from each position as a little-endian number, padded with zeros."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
-    def first_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Up to eight bytes of each span, as a number."""
-        return self.octets[starts] & _FIRST_BYTES.take(ends - starts, mode="clip")
-
     def hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of the bytes of each span. Different seeds give independent hashes."""
-        lengths = ends - starts
+        octets, lengths = self.octets(), ends - starts
         hashes = (lengths + (seed << 40)).view(np.uint64) * GOLDEN
         for first in range(0, len(starts), CACHED_ITEMS):
             part = slice(first, first + CACHED_ITEMS)
-            hashes[part] = mix(hashes[part] ^ self.first_bytes(starts[part], ends[part]))
+            hashes[part] = mix(hashes[part] ^ first_bytes(octets, starts[part], ends[part]))
             at, offset = first + np.flatnonzero(lengths[part] > 8), 8
             while len(at) and offset < _LONGEST_VECTOR_HASHED:
-                more = self.first_bytes(starts.take(at) + offset, ends.take(at))
+                more = first_bytes(octets, starts.take(at) + offset, ends.take(at))
                 hashes[at], offset = mix(hashes.take(at) ^ more), offset + 8
                 at = at.compress(lengths.take(at) > offset)
         for at in np.flatnonzero(lengths > _LONGEST_VECTOR_HASHED):
@@ -108,13 +102,18 @@ class Texts:
     def sliding_hashes(self, length: int, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of the ``length`` bytes from each position, built up by doubling."""
         seen = min(length, 8)
-        hashes = mix((self.octets & _FIRST_BYTES[seen]) + (seed * GOLDEN) % (1 << 64))
+        hashes = mix((self.octets() & _FIRST_BYTES[seen]) + (seed * GOLDEN) % (1 << 64))
         while seen < length:
             step = min(seen, length - seen)
             hashes, seen = mix(hashes[:-step] * GOLDEN + hashes[step:]), seen + step
         return hashes
 
 
+def first_bytes(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each span as a number, from the ``octets`` of its texts."""
+    return octets[starts] & _FIRST_BYTES.take(ends - starts, mode="clip")
+
+
 def by_bytes(column: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of a string or binary column with about ``limit`` bytes each."""
     lengths = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
