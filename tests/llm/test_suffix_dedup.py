@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradeloom.llm.interval_tree import enhanced_suffix_array, maximal_repeats
-from gradeloom.llm.suffix_dedup import remove_repeated_bytes, repeat_groups
+from gradeloom.llm.repeat_groups import repeat_groups
+from gradeloom.llm.suffix_dedup import remove_repeated_bytes
 from gradeloom.llm.texts import Texts
 from tests.llm.corpora import in_place_order, mixed_corpus, prose, table
 
@@ -68,17 +69,20 @@ def test_removes_what_brute_force_removes(spark, small_blocks, configure, length
         assert [span["end"] for span in row["spans"]] == sorted({i + 1 for i in gone} - gone)
 
 
-def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark, small_blocks):
+def test_nested_repeats_are_listed_whole_with_all_their_occurrences(spark, small_blocks):
     rng = random.Random(1)
-    common, pair = prose(rng, 200), prose(rng, 500)
+    common = prose(rng, 80)
+    pair = f"<{common}({prose(rng, 300)}){common}>"
     texts = [f"{'.' * n}{chr(65 + n)}{common}{chr(65 + n)}" for n in range(9)] + [pair, pair, None]
     groups = defaultdict(set)
     for row in repeat_groups(table(spark, enumerate(texts)), bucket_rows=4).collect():
         groups[row.group_id, row.length, row.n_occurrences].add((row.doc_id, row.start))
-    assert {key[1:]: found for key, found in groups.items()} == {
-        (len(common.encode()), 9): {(n, n + 1) for n in range(9)},
-        (len(pair.encode()), 2): {(9, 0), (10, 0)},
-    }
+    n_common, n_pair = len(common.encode()), len(pair.encode())
+    inside_pair = {(doc, start) for doc in (9, 10) for start in (1, n_pair - n_common - 1)}
+    assert sorted((*key[1:], found) for key, found in groups.items()) == [
+        (n_common, 13, {(n, n + 1) for n in range(9)} | inside_pair),
+        (n_pair, 2, {(9, 0), (10, 0)}),
+    ]
 
 
 def test_an_empty_table_gives_no_rows(no_documents):
