@@ -1,4 +1,5 @@
 import random
+import struct
 from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
@@ -32,15 +33,13 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark):
 
 def test_unigram_paths_score_as_well_as_the_librarys(spark, tmp_path):
     path = tmp_path / "unigram.model"
-    path.write_bytes(Path(tokenizer_file(PIECE_MODEL)).read_bytes() + AS_UNIGRAM)
+    model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
+    # Runs of spaces score -1e9, which would swamp the library's single-precision sums.
+    path.write_bytes(model.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM)
     library = SentencePieceProcessor(model_file=str(path))
-    texts = [" ".join(text.split()) for text in hard_texts()]
-    for row in encode_pieces(table(spark, enumerate(texts)), str(path)).collect():
-        theirs = library.encode(row.text)
-        found, expected = (sum(map(library.get_score, ids)) for ids in (row.piece_ids, theirs))
-        # The library adds in single precision, so after a score of -1e9 it can miss the best path.
-        rounded = expected < -1e8 or any(map(library.is_byte, theirs))
-        assert found >= expected if rounded else found == expected
+    for row in encode_pieces(table(spark, enumerate(hard_texts())), str(path)).collect():
+        best = sum(map(library.get_score, library.encode(row.text)))
+        assert sum(map(library.get_score, row.piece_ids)) == best
         assert library.decode(row.piece_ids) == row.text
 
 
