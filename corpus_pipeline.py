@@ -14,6 +14,7 @@ from gradeloom.llm.quality import STANDARD, drop_rejected
 from gradeloom.llm.queries import PACKING_TOKENIZER, read_documents, tokenizer_file, with_checksums
 from gradeloom.llm.substring_dedup import cut_repeated_passages
 from gradeloom.llm.tables import stage
+from gradeloom.workspace import scratch_folder, short_lived_scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``, with a Parquet table between any two."""
     docs = read_documents(spark, sf_dir)
     for _, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with short_lived_scratch():
+            docs = stage(step(spark, docs, sf_dir), folder)
     return STAGES[-1][1](spark, docs, sf_dir)

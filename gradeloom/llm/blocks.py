@@ -118,17 +118,15 @@ class Blocks:
             select: gives a block's keys, as a matrix with one or two 64-bit hashes per row, and
                 anything else that ``then`` needs. It runs twice and must give the same each time.
             then: as ``work`` in ``map``, but also gets that extra value and each key's count.
-            bytes_per_key: about how much content yields one key; this sizes the counting tasks.
+            bytes_per_key: about how much content yields one key; this sizes the ranges of keys.
         """
         n_bytes = self.rows.agg(F.sum("row_bytes")).first()[0] or 0
-        n_shards = max(
-            shuffle_partitions(self.rows.sparkSession),
-            int(n_bytes / bytes_per_key / _KEYS_PER_SHARD),
-        )
+        n_tasks = shuffle_partitions(self.rows.sparkSession)
+        n_shards = n_tasks * (1 + int(n_bytes / bytes_per_key / _KEYS_PER_SHARD / n_tasks))
         requests = self.map(partial(_requests, select=select, n_shards=n_shards), _REQUEST)
         as_replies = table_maker(_REPLY)
         replies = (
-            requests.repartitionById(n_shards, "shard")
+            requests.repartitionById(n_tasks, "shard")
             .groupBy("shard")
             .applyInArrow(lambda shard: as_replies(_replies(shard)), _REPLY)
         )

@@ -69,9 +69,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and free the shuffle files behind them."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, and free the shuffle files behind them."""
+    spark, folder = rows.sparkSession, folder or scratch_folder(rows.sparkSession)
     with _shuffle_files_freed(spark):
         rows.write.mode("append").options(**_PARQUET).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
