@@ -2,20 +2,28 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``. An empty table passes through every stage as an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT`` to write the sequences as Parquet.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.llm.exact_dedup import drop_copies
 from gradeloom.llm.jaccard_join import drop_near_duplicates
-from gradeloom.llm.packing import pack_along_curve
+from gradeloom.llm.packing import assemble_sequences, pack_along_curve
 from gradeloom.llm.quality import STANDARD, drop_rejected
 from gradeloom.llm.queries import PACKING_TOKENIZER, read_documents, tokenizer_file, with_checksums
 from gradeloom.llm.substring_dedup import cut_repeated_passages
 from gradeloom.llm.tables import stage
+from gradeloom.session import build_session
 from gradeloom.workspace import scratch_folder, short_lived_scratch
 
+SEQUENCE_LENGTH = 1024
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard quality policy rejects, null and empty texts among it."""
@@ -45,7 +53,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of sequences of 1,024 tokens. A null text counts as empty."""
-    return with_checksums(pack_along_curve(docs, tokenizer_file(PACKING_TOKENIZER), 1024, end_id=0))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return with_checksums(pack_along_curve(docs, tokenizer, SEQUENCE_LENGTH, end_id=0))
 
 
 STAGES = [
@@ -65,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_scratch():
             docs = stage(step(spark, docs, sf_dir), folder)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline in the active Spark session or a new one, and write its sequences."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session(), options.data)
+    assemble_sequences(pieces, SEQUENCE_LENGTH).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -91,6 +91,13 @@ def test_the_standard_policy_agrees_with_the_labels(spark, sample_dir):
     assert outcomes[0, True] <= 0.25 * outcomes[0, False]
 
 
+def test_filtering_measures_once_without_python_or_a_shuffle(no_documents, capsys):
+    quality.drop_rejected(no_documents).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("sort_array") == 1
+    assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Exchange"))
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     ledger = quality.build_ledger(no_documents)
     assert ledger.collect() == quality.ablations(ledger).collect() == []
