@@ -20,6 +20,11 @@ def graded_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     return candidates.join(with_marks, CANDIDATE, "left_semi")
 
 
+def with_mark_counts(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``graded_candidates``, with the ``count`` of their marked responses."""
+    return candidates.join(marked_responses(responses).groupBy(*CANDIDATE).count(), CANDIDATE)
+
+
 def with_pct(candidates: DataFrame) -> DataFrame:
     """Add ``pct``, the candidate's points as a percentage of their own maximum."""
     pct = percentage(ticks(F.col("points")), ticks(F.col("max_points")))
