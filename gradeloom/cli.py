@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gradeloom.functions.encodings import as_utf8
 from gradeloom.jobs import intake, lists, loading, reporting
 from gradeloom.plans.catalogue import named_queries
 from gradeloom.reports import layout
@@ -19,6 +17,7 @@ from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
+from gradeloom.streaming.mark_history import MarkHistory
 from gradeloom.workspace import exists, new_folder
 
 _MONITORS = {
@@ -26,6 +25,7 @@ _MONITORS = {
     "choice-counts": monitors.ChoiceCounts,
     "pass-rates": monitors.PassRates,
     "marking-progress": monitors.MarkingProgress,
+    "mark-history": MarkHistory,
 }
 
 
@@ -95,15 +95,20 @@ def roster(
 
 
 def watch(
-    spark: SparkSession, inbox: str, output: str, every: str | None, files_per_batch: int
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: str | None,
+    files_per_batch: int,
+    encoding: str | None,
 ) -> DataFrame:
     """Load the exports that arrive in a folder into the store OUTPUT/store, each file once."""
     ingest = UploadIngest(spark, output, id_type="string")
-    pause = every and spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0]
-    ingest.collect_from(inbox, files_per_batch)
+    pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0]
+    ingest.collect_from(inbox, files_per_batch, encoding)
     while pause:
         time.sleep(pause.total_seconds())
-        ingest.collect_from(inbox, files_per_batch)
+        ingest.collect_from(inbox, files_per_batch, encoding)
     return ingest.read()
 
 
@@ -233,9 +238,7 @@ def _uploads(spark: SparkSession, source: str, encoding: str | None) -> DataFram
     tables = Warehouse(spark, source)
     is_table = exists(spark, tables.path("uploads"))
     uploads = tables.uploads if is_table else read_export_folder(spark, source)
-    if encoding is None:
-        return uploads
-    return uploads.withColumn("csv_bytes", as_utf8(F.col("csv_bytes"), encoding))
+    return intake.in_utf8(uploads, encoding)
 
 
 def _options(sections: Sequence[str] | None, plot: bool) -> list[str]:

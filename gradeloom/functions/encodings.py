@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 _UNDEFINED = "\ufffd"
 
 
-def to_utf8(content: Column, encoding: str) -> Column:
-    """Bytes in ``encoding``, such as ``windows-1252``, as UTF-8; null if one is undefined there."""
+def as_utf8(content: Column, encoding: str) -> Column:
+    """Bytes in ``encoding``, such as ``windows-1252``, as UTF-8.
+
+    They stay as they are if they are UTF-8 already, or if one of them is undefined in ``encoding``.
+    """
     decoder = codecs.getincrementaldecoder(encoding)
     meanings = {chr(byte): decoder("replace").decode(bytes([byte])) for byte in range(256)}
     if any(len(meaning) != 1 for meaning in meanings.values()):
         raise ValueError(f"{encoding} is not a single-byte encoding")
     changed = {byte: meaning for byte, meaning in meanings.items() if byte != meaning}
     text = F.translate(F.decode(content, "ISO-8859-1"), "".join(changed), "".join(changed.values()))
-    return F.when(~text.contains(_UNDEFINED), text.cast("binary"))
-
-
-def as_utf8(content: Column, encoding: str) -> Column:
-    """``to_utf8`` for bytes that are not UTF-8 already. Those that fit neither stay as they are."""
-    miscoded = ~F.is_valid_utf8(content.cast("string"))
-    return F.coalesce(F.when(miscoded, to_utf8(content, encoding)), content)
+    stays = F.is_valid_utf8(content.cast("string")) | text.contains(_UNDEFINED)
+    return F.when(stays, content).otherwise(text.cast("binary"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.cells import typed_cut
+from gradeloom.functions.encodings import as_utf8
 from gradeloom.model import ExamTables
 from gradeloom.operators import normalise
 from gradeloom.operators.uploads import with_digest
@@ -19,6 +20,13 @@ EXPORT_FILE = "export.csv"
 _REASON = ("upload_id", "file_name", "verdict", "n_missing", "first_missing")
 
 
+def in_utf8(uploads: DataFrame, encoding: str | None) -> DataFrame:
+    """Convert the files that are not UTF-8 from ``encoding``, if one is given and fits."""
+    if encoding is None:
+        return uploads
+    return uploads.withColumn("csv_bytes", as_utf8(F.col("csv_bytes"), encoding))
+
+
 def examine(uploads: DataFrame, needed: Iterable[str] | None = None) -> DataFrame:
     """``exports.check``, plus each file's ``digest`` and the ``cut_pct`` that was typed with it."""
     checked = with_digest(exports.check(uploads, needed))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import utc_quarter
-from gradeloom.functions.encodings import to_utf8
 from gradeloom.jobs import intake
 from gradeloom.model import CANDIDATE, COLUMNS, EXAM, FORM, ExamTables
 from gradeloom.operators import normalise
@@ -45,15 +44,11 @@ def recover_exports(uploads: DataFrame, store_dir: str, encoding: str | None = N
         ``undecodable``, ``still_unsound`` or ``recovered``. A recovered one has the ``digest`` of
         its conversion and its ``inventory``.
     """
-    original = F.col("csv_bytes")
-    converted = F.lit(None).cast("binary") if encoding is None else to_utf8(original, encoding)
-    miscoded = F.col("first_verdict") == "not_utf8"
     rejected = exports.check(uploads).where(~exports.is_sound())
-    retried = rejected.select(
-        *uploads.columns, original.alias("original"), F.col("verdict").alias("first_verdict")
-    ).withColumn("csv_bytes", F.coalesce(F.when(miscoded, converted), original))
+    as_sent = [F.col("csv_bytes").alias("original"), F.col("verdict").alias("first_verdict")]
+    retried = intake.in_utf8(rejected.select(*uploads.columns, *as_sent), encoding)
     status = (
-        F.when(~miscoded, "other_fault")
+        F.when(F.col("first_verdict") != "not_utf8", "other_fault")
         .when(F.col("verdict") == "not_utf8", "undecodable")
         .when(exports.is_sound(), "recovered")
         .otherwise("still_unsound")

@@ -51,7 +51,7 @@ class UploadIngest:
 
         return runner.start(uploads, self._folder, handle, interval)
 
-    def collect_from(self, inbox: str, files_per_batch: int) -> None:
+    def collect_from(self, inbox: str, files_per_batch: int, encoding: str | None = None) -> None:
         """Take in the exports of a folder that have no receipt yet, in place of ``start``.
 
         Spark's file stream would pass over empty files and some names without a word.
@@ -62,7 +62,8 @@ class UploadIngest:
             n_batches = math.ceil(arrivals.count() / files_per_batch)
             for share in range(n_batches):
                 batch = arrivals.where(F.pmod(F.hash("upload_id"), F.lit(n_batches)) == share)
-                self._ingest(with_bytes(batch, inbox), self.receipts.journal.last_number(), None)
+                uploads = intake.in_utf8(with_bytes(batch, inbox), encoding)
+                self._ingest(uploads, self.receipts.journal.last_number(), load=None)
 
     def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
         """``start`` on the tables of a warehouse."""
