@@ -142,12 +142,15 @@ def test_export_files_are_never_shuffled(spark, awkward_dir, as_if_large, monkey
     assert shuffled and not any("csv_bytes" in columns for columns in shuffled)
 
 
-def test_choices_are_counted_without_a_job_before_the_action(spark, awkward_dir):
+def test_choices_are_counted_in_one_lazy_pass(spark, awkward_dir, plan_of):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "planning")
-    QUERIES["choice_distribution"](spark, awkward_dir)
+    counts = QUERIES["choice_distribution"](spark, awkward_dir)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert context.statusTracker().getJobIdsForGroup("planning") == []
+    counts.collect()
+    as_run = plan_of(counts).partition("Initial Plan")[0]
+    assert as_run.count("LeftSemi") == 1 and "ReusedExchange" in as_run
 
 
 def test_a_lookup_of_one_candidate_reaches_the_scan(spark, awkward_dir, plan_of):
