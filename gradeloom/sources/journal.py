@@ -53,6 +53,19 @@ class Journal:
             number = int(name.split("-")[1]) - 1
         return paths[::-1]
 
+    def due_for_merging(self) -> tuple[int, list[str]]:
+        """The first number and the paths of the entries that the next one should take in.
+
+        Every 16th entry takes in the 15 before it, every 256th the 255 before it, and so on. So the
+        folders to read, and the times that a row is rewritten, grow only with the logarithm of the
+        number of entries.
+        """
+        number, span = self.last_number() + 1, 1
+        while number % (span * _MERGE_FACTOR) == 0:
+            span *= _MERGE_FACTOR
+        first = number - span + 1
+        return first, self.current(first) if span > 1 else []
+
     @contextmanager
     def entry(self, batch: str | None, first: int | None = None) -> Iterator[tuple[int, str]]:
         """The number and path of a new entry, which is finished if the block ends without error."""
@@ -80,9 +93,6 @@ class KeyedTable:
     """A stored table with one row per key, to which each batch is applied exactly once.
 
     A batch costs only its own size, because rows of one key are merged when they are read.
-    Every 16th batch takes in the 15 before it, every 256th the 255 before it, and so on. So the
-    folders to read, and the times that a row is rewritten, grow only with the logarithm of the
-    number of batches.
     """
 
     journal: Journal
@@ -100,15 +110,12 @@ class KeyedTable:
         """
         if self.has(batch):
             return
-        number, span = self.journal.last_number() + 1, 1
-        while number % (span * _MERGE_FACTOR) == 0:
-            span *= _MERGE_FACTOR
-        first = number - span + 1
+        first, absorbed = self.journal.due_for_merging()
         # The union also moves a stream's batch to our session, which has adaptive execution.
-        earlier = self._rows(self.journal.current(first) if span > 1 else [])
+        earlier = self._rows(absorbed)
         rows = earlier.union(rows.to(earlier.schema))
         with self.journal.entry(batch, first) as (_, path):
-            (self.merge(rows) if merge or span > 1 else rows).write.parquet(path)
+            (self.merge(rows) if merge or absorbed else rows).write.parquet(path)
 
     def read(self) -> DataFrame:
         """The current rows."""

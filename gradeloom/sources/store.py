@@ -35,24 +35,25 @@ class ExamStore:
         """Whether a load of that name was finished."""
         return self._journal.has(load)
 
-    def replace(self, tables: ExamTables, load: str | None = None) -> None:
-        """Store the exams listed in ``tables.exams`` in the place of any earlier versions."""
-        self._write(tables, load, first=None)
+    def replace(self, tables: ExamTables, load: str | None = None, frequent: bool = False) -> None:
+        """Store the exams listed in ``tables.exams`` in the place of any earlier versions.
+
+        ``frequent`` loads, such as a stream's, are now and then merged into one folder.
+        """
+        first, absorbed = self._journal.due_for_merging() if frequent else (None, [])
+        self._write(tables, load, first, absorbed)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load. Older loads are then never read again."""
-        self._write(self.read(), None, first=1)
+        self._write(self.read(), None, first=1, absorbed=[])
 
     def read(self) -> ExamTables:
         """The current version of every exam, with its ``upload_id`` and ``cut_pct``."""
         loads = self._journal.current()
-        tables = {
-            table: self.spark.read.schema(schema).parquet(*(f"{load}/{table}" for load in loads))
-            for table, schema in _SCHEMAS.items()
-        }
-        versions = tables.pop("exams")
+        tables = {table: self._rows(table, loads) for table in COLUMNS}
+        versions = self._rows("exams", loads)
         exams = latest(versions, EXAM, "load_no")
-        if len(loads) > 1:
+        if self._journal.last_number() > 1:
             replaced = versions.select(*_VERSION).join(exams, _VERSION, "anti")
             tables = {
                 table: lookup(rows, replaced, _VERSION, "anti") for table, rows in tables.items()
@@ -60,12 +61,21 @@ class ExamStore:
         tables["exams"] = exams
         return ExamTables(**{table: rows.drop("load_no") for table, rows in tables.items()})
 
-    def _write(self, tables: ExamTables, load: str | None, first: int | None) -> None:
+    def _rows(self, table: str, loads: list[str]) -> DataFrame:
+        paths = [f"{load}/{table}" for load in loads]
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
+
+    def _write(
+        self, tables: ExamTables, load: str | None, first: int | None, absorbed: list[str]
+    ) -> None:
         with self._journal.entry(load, first) as (number, path):
 
             def write(table: str) -> None:
                 rows = getattr(tables, table).withColumn("load_no", F.lit(number))
-                rows.to(StructType.fromDDL(_SCHEMAS[table])).write.parquet(f"{path}/{table}")
+                rows = rows.to(StructType.fromDDL(_SCHEMAS[table]))
+                if absorbed:
+                    rows = self._rows(table, absorbed).union(rows)
+                rows.write.parquet(f"{path}/{table}")
 
             run_together(self.spark, *[partial(write, table) for table in _SCHEMAS])
 

@@ -29,7 +29,7 @@ class UploadIngest:
 
     Every upload gets a receipt with its verdict, and unsound ones are quarantined. A resent file
     takes the place of its earlier self, so neither that nor a replayed batch doubles anything, and
-    no batch has to read what came before it.
+    no batch has to look up what came before it.
 
     Args:
         spark: the session to read the tables with.
@@ -87,5 +87,5 @@ class UploadIngest:
                 sound = examined.where(is_sound()).withColumn("exam_id", F.col("digest"))
                 exams = materialise(last_uploads(sound.drop("csv_bytes"), EXAM))
                 with intake.read_exams(intake.files_of(exams, sound), exams) as tables:
-                    self.store.replace(tables, load)
+                    self.store.replace(tables, load, frequent=True)
             self.receipts.apply(str(batch_no), examined.withColumn("batch_no", F.lit(batch_no)))

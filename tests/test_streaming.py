@@ -84,7 +84,8 @@ def test_a_resit_withdraws_an_earlier_pass(spark, tmp_path, inbox):
 
 
 @pytest.mark.parametrize("stop_at", ["store", "receipts"])
-def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, stop_at):
+def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, monkeypatch, stop_at):
+    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
     ingest = UploadIngest(spark, str(tmp_path / "ingest"))
     ingest.start(inbox("uploads", [{"upload_id": 7, "csv_bytes": WHOLE_EXPORT}])).awaitTermination()
     files = {3: WHOLE_EXPORT, 8: export(ADA), 9: b"no export"}
@@ -97,6 +98,7 @@ def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, stop
         (md5(files[3]).hexdigest(), 3, 2, 12),
         (md5(files[8]).hexdigest(), 8, 1, 3),
     }
+    assert all("/0000000002-" in path for path in ingest.store.read().responses.inputFiles())
     (reason,) = tmp_path.glob("ingest/quarantine/*/*/reason.json")
     assert json.loads(reason.read_text())["upload_id"] == 9
 
