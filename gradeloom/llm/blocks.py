@@ -114,6 +114,9 @@ class Blocks:
         the totals back in the same order. No position is shuffled, and the commonest key costs one
         entry per block. Counts stop at 2^32 - 1.
 
+        Keys of two hashes are counted exactly. Of a single hash only the range and half are sent,
+        which serves a filter: about one count in 2,000 is too high, alike for all occurrences.
+
         Args:
             select: gives a block's keys, as a matrix with one or two 64-bit hashes per row, and
                 anything else that ``then`` needs. It runs twice and must give the same each time.
@@ -164,7 +167,7 @@ def _requests(block: Block, select: Callable, n_shards: int) -> Mapping:
         "shard": shards[bounds[:-1]],
         "block": np.full(len(bounds) - 1, block.id),
         "first": bounds[:-1],
-        "keys": _packed(keys, bounds),
+        "keys": _packed(keys.astype(np.uint32) if keys.shape[1] == 1 else keys, bounds),
         "counts": _packed(np.bincount(places).astype(_COUNT), bounds),
     }
 
@@ -173,8 +176,8 @@ def _replies(requests: pa.Table) -> Mapping:
     """Add up the counts of one range of keys. A request whose keys are all unique gets no reply."""
     packed = Texts.of(requests["counts"])
     counts, bounds = packed.data.view(_COUNT), packed.bounds // _COUNT.itemsize
-    keys = Texts.of(requests["keys"]).data.view(np.uint64).reshape(len(counts), -1)
-    places = distinct_rows(keys)[1]
+    keys = Texts.of(requests["keys"]).data.reshape(len(counts), -1)
+    places = distinct_rows(keys.view(f"u{min(8, keys.shape[1])}"))[1]
     totals = np.bincount(places, counts).clip(max=np.iinfo(_COUNT).max).astype(_COUNT)[places]
     news = np.maximum.reduceat(totals, bounds[:-1]) > 1
     return {
