@@ -6,7 +6,9 @@ chain needs only logarithmically many passes (Bögeholz, Brand and Todor, "In-da
 component analysis", 2020).
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.skew import lookup
-from gradeloom.workspace import materialise
+from gradeloom.session import max_group_rows
+from gradeloom.workspace import materialise, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,25 +25,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node without neighbours can be given as a link to itself.
     """
-    links = links.toDF("a", "b").distinct()
-    passes = []
-    while not passes or not links.isEmpty():
+    per_task = max_group_rows(links.sparkSession)
+    links, passes = materialise(links.toDF("a", "b").distinct()), []
+    while (n_links := links.count()) or not passes:
         # For a fixed seed this hash permutes the 64-bit integers, so labels never collide.
         shuffled = {end: F.xxhash64(F.lit(len(passes)), end) for end in ("a", "b")}
         labels = materialise(
             links.select("a", "b", shuffled["a"].alias("a_label"), shuffled["b"].alias("b_label"))
-            .mapInArrow(_lowest_reachable, "node bigint, label bigint")
+            .coalesce(max(1, math.ceil(n_links / per_task)))
+            .mapInArrow(partial(_lowest_reachable, at_once=per_task), "node bigint, label bigint")
             .groupBy("node")
             .agg(F.min("label").alias("label"))
         )
         passes.append(labels)
-        links = materialise(_between_labels(links, labels))
+        links, contracted = materialise(_between_labels(links, labels)), links
+        release(contracted)
     return _trace_back(passes)
 
 
-def _lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``n_rows`` rows. The more links a task sees together, the fewer passes."""
+    for first in batches:
+        some = [first]
+        while sum(map(len, some)) < n_rows and (batch := next(batches, None)) is not None:
+            some.append(batch)
+        yield pa.Table.from_batches(some)
+
+
+def _lowest_reachable(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     """For each node in a batch of links, the lowest label that it reaches within that batch."""
-    for batch in batches:
+    for batch in _gathered(batches, at_once):
         a, b, a_label, b_label = (column.to_numpy() for column in batch.columns)
         labels, first, ends = np.unique(
             np.concatenate([a_label, b_label]), return_index=True, return_inverse=True

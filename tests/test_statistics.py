@@ -7,6 +7,7 @@ import pytest
 
 from gradeloom.operators import similarity
 from gradeloom.operators.components import connected_components
+from gradeloom.session import MAX_GROUP_ROWS
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_statistics as plain
 from tests.support.catalogue import QUERIES
@@ -117,6 +118,29 @@ def test_splitting_and_tiling_crowded_buckets_loses_no_pair(spark, copying_dir,
     assert_nearly_all_pairs(found, plain.similar_pairs(copying_dir))
 
 
+def test_strangers_with_the_same_popular_mistakes_are_hardly_ever_compared(spark, monkeypatch):
+    items = spark.range(12).selectExpr(
+        "1 AS exam_id", "string(id) AS item_id", "'Eender/of' AS item_type", "1 AS max_points"
+    )
+    responses = spark.range(12 * 1500).selectExpr(
+        "1 AS exam_id",
+        "string(id % 12) AS item_id",
+        "string(id div 12) AS candidate_id",
+        "substr('AABBBBBCCD', 1 + pmod(xxhash64(id), 10), 1) AS response",
+        "int(response = 'A') AS points",
+        "true AS marked",
+    )
+    leads, compare = [], similarity._similar_patterns
+
+    def noting_the_leads(found, *others):
+        leads.extend(found.collect())
+        return compare(found, *others)
+
+    monkeypatch.setattr(similarity, "_similar_patterns", noting_the_leads)
+    n_pairs = similarity.similar_answer_sheets(items, responses).count()
+    assert 0 < len(leads) < 2 * n_pairs
+
+
 def test_similar_answer_sheets_with_other_limits(spark, awkward_dir):
     data = Warehouse(spark, awkward_dir)
     found = rows_of(similarity.similar_answer_sheets(data.items, data.responses, 2, 0.2))
@@ -125,6 +149,7 @@ def test_similar_answer_sheets_with_other_limits(spark, awkward_dir):
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    configure(MAX_GROUP_ROWS, 40)
     chain = random.Random(2).sample(range(-500, 500), 1000)
     star = range(1000, 1300)
     links = [*zip(chain, chain[1:]), *((1150, node) for node in star), (2000, 2000)]
