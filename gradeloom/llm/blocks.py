@@ -53,10 +53,19 @@ class Blocks:
     content: str
 
     @classmethod
-    def of(cls, rows: DataFrame, content: str, shrink: int = 1) -> "Blocks":
+    def of(
+        cls,
+        rows: DataFrame,
+        content: str,
+        shrink: int = 1,
+        converter: Callable[[], Callable[[pa.Array], pa.Array]] | None = None,
+    ) -> "Blocks":
         """Write ``rows`` in blocks that are sized by the string or binary column ``content``.
 
-        ``shrink`` divides the usual size, for work that needs much memory per byte.
+        Args:
+            shrink: divides the usual size, for work that needs much memory per byte.
+            converter: makes, once per task, a function that turns the content into the binary
+                values to store instead. Doing that here saves a second Python worker per core.
         """
         limit = -(-int(rows.sparkSession.conf.get(BLOCK_BYTES, str(BATCH_BYTES))) // shrink)
         numbered = rows.withColumns(
@@ -64,12 +73,15 @@ class Blocks:
         )
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            convert = converter() if converter else lambda values: values
             for batch in batches:
+                place = batch.column_names.index(content)
                 for part in by_bytes(batch[content], limit):
-                    block = batch[part]
+                    block = batch[part].set_column(place, content, convert(batch[content][part]))
                     yield block.append_column("block", pa.repeat(block["row_id"][0], len(block)))
 
-        schema = StructType([*numbered.schema, *StructType.fromDDL("block long")])
+        stored = F.col(content).cast("binary") if converter else F.col(content)
+        schema = numbered.withColumns({content: stored, "block": F.col("row_id")}).schema
         return cls(stage_bucketed(numbered.mapInArrow(assign, schema), "block"), content)
 
     def map(

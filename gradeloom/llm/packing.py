@@ -19,7 +19,7 @@ from gradeloom.llm.blocks import Block, Blocks
 from gradeloom.llm.hilbert import hilbert_keys
 from gradeloom.llm.tables import Source, stage
 from gradeloom.llm.texts import Texts
-from gradeloom.llm.tokens import token_ids
+from gradeloom.llm.tokens import token_packer
 
 _PIECE = {
     "start": "long",
@@ -59,8 +59,9 @@ def pack_along_curve(
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("need a positive sequence length and 2 to 16 dimensions")
     source = Source(docs, list(dict.fromkeys([id_col, *carry])), list(_PIECE))
-    tokens, id_type = token_ids(source[text_col], tokenizer_path, end_id)
-    blocks = Blocks.of(source.select(id=source[id_col], tokens=tokens), "tokens")
+    to_tokens, id_type = token_packer(tokenizer_path, end_id)
+    rows = source.select(id=source[id_col], content=source[text_col].cast("string"))
+    blocks = Blocks.of(rows, "content", converter=to_tokens)
     located = blocks.map(
         partial(_locate, id_type=id_type, dimensions=dimensions),
         "curve_key long, n_tokens long",

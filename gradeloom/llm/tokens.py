@@ -1,14 +1,12 @@
-"""Token ids by a ``tokenizers`` file, as a compact binary column."""
+"""Token ids by a ``tokenizers`` file, as compact bytes."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gradeloom.llm import byte_bpe
@@ -17,27 +15,27 @@ from gradeloom.llm.lexicon import TOKENISED_BYTES, Lexicon
 from gradeloom.llm.texts import Texts, by_bytes
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> tuple[Column, np.dtype]:
-    """The ids of a text without added special tokens, then ``end_id``; null counts as empty.
+def token_packer(tokenizer_path: str, end_id: int) -> tuple[Callable, np.dtype]:
+    """Prepare to turn texts into their ids, without added special tokens, followed by ``end_id``.
 
     Returns:
-        A binary column, and the narrowest unsigned type in which it holds the ids.
+        A function for each task to call once, and the narrowest unsigned type that holds the ids.
+        That call gives a function from texts, null counting as empty, to their ids as bytes.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    return lambda: partial(_packed_ids, _encoder(definition), end_id, id_type), id_type
 
-    @F.arrow_udf("binary")
-    def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _encoder(definition)
-        for batch in batches:
-            for part in by_bytes(batch, TOKENISED_BYTES):
-                ids, bounds = encode(Texts.of(batch[part]))
-                ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
-                bounds = (bounds + np.arange(len(bounds))) * id_type.itemsize
-                yield Texts(ended.view(np.uint8), bounds).to_arrow().cast(pa.binary())
-
-    return tokenise(text.cast("string")), id_type
+
+def _packed_ids(encode: Callable, end_id: int, id_type: np.dtype, texts: pa.Array) -> pa.Array:
+    packed = []
+    for part in by_bytes(texts, TOKENISED_BYTES):
+        ids, bounds = encode(Texts.of(texts[part]))
+        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        bounds = (bounds + np.arange(len(bounds))) * id_type.itemsize
+        packed.append(Texts(ended.view(np.uint8), bounds).to_arrow())
+    return pa.concat_arrays(packed).cast(pa.binary())
 
 
 def _encoder(definition: str):
