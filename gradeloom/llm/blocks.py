@@ -47,7 +47,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` has a unique ``row_id``, and as ``block`` the row id that its block starts with."""
+    """Stored ``rows`` with a unique ``row_id``, their ``block`` and a column of ``content``."""
 
     rows: DataFrame
     content: str
@@ -84,6 +84,16 @@ class Blocks:
         schema = numbered.withColumns({content: stored, "block": F.col("row_id")}).schema
         return cls(stage_bucketed(numbered.mapInArrow(assign, schema), "block"), content)
 
+    @classmethod
+    def parted_by(cls, rows: DataFrame, content: str, block: str) -> "Blocks":
+        """Write rows whose column ``block`` already parts them into blocks of a bounded size."""
+        added = {
+            "block": F.col(block),
+            "row_id": F.monotonically_increasing_id(),
+            "row_bytes": F.octet_length(content),
+        }
+        return cls(stage_bucketed(rows.withColumns(added), "block"), content)
+
     def map(
         self,
         work: Callable[[Block], Mapping],

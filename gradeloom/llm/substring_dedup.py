@@ -76,7 +76,7 @@ def _without_repeats(source: Source, window: int, text_col: str, carry: Sequence
         EXCERPT,
         bytes_per_key=_BYTES_PER_WORD * period / len(DIFFERENCE_COVERS[period]),
     )
-    spans = Blocks.of(excerpts, "excerpt").with_counts(
+    spans = Blocks.parted_by(excerpts, "excerpt", "home").with_counts(
         partial(_windows, window=window), _repeated_spans, SPAN, _BYTES_PER_WORD / 2, PLACE
     )
     return blocks.map(_cut, "kept_text string, n_words long, n_removed long", spans, carry=carry)
