@@ -14,7 +14,7 @@ from gradeloom.llm.exact_dedup import mark_copies
 from gradeloom.llm.jaccard_join import near_duplicate_groups
 from gradeloom.llm.packing import pack_along_curve
 from gradeloom.llm.pseudo_likelihood import score_documents, train_masked_model
-from gradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from gradeloom.llm.sentence_pieces import encode_and_verify
 from gradeloom.llm.substring_dedup import remove_repeated_passages
 from gradeloom.llm.suffix_dedup import remove_repeated_bytes
 from gradeloom.llm.texts import BLANK
@@ -82,12 +82,11 @@ def sentence_pieces(
 ) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return decode_pieces(encoded, model, text_col="decoded").select(
+    return encode_and_verify(read_documents(spark, data_dir), model).select(
         "doc_id",
         "piece_ids",
         F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )
 
 

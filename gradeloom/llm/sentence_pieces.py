@@ -69,6 +69,26 @@ def decode_pieces(
     return rows.withColumn(text_col, decode(column_named(ids_col)))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """Add or replace ``piece_ids``, and ``round_trip``: whether they decode to the very text.
+
+    Both steps run in one worker. A null text has null ids, which decode to null.
+    """
+    model = PieceModel.load(model_path)
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for batch in batches:
+            for part in by_bytes(batch, TOKENISED_BYTES):
+                ids = encoder(batch[part])
+                same = pc.equal(decoder(ids), batch[part]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
+
+    both = docs.withColumn("piece_ids", there_and_back(column_named(text_col).cast("string")))
+    return both.withColumns({name: both.piece_ids[name] for name in ("piece_ids", "round_trip")})
+
+
 class _Encoder:
     def __init__(self, model: PieceModel):
         self._normalise = SentencePieceProcessor(model_proto=model.serialised).normalize

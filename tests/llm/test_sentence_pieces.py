@@ -5,7 +5,7 @@ from pathlib import Path
 from sentencepiece import SentencePieceProcessor
 
 from gradeloom.llm.queries import PIECE_MODEL, tokenizer_file
-from gradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from gradeloom.llm.sentence_pieces import decode_pieces, encode_and_verify, encode_pieces
 from tests.llm.corpora import in_place_order, mixed_corpus, table
 
 # Appended to a model file, this trainer setting makes it a unigram model with the same pieces.
@@ -54,6 +54,13 @@ def test_any_ids_decode_as_in_the_library(spark):
     assert texts == [library.decode(ids) for ids in [*lists, [0, 0, 0]]]
 
 
+def test_a_text_that_does_not_come_back_is_flagged(spark):
+    docs = table(spark, enumerate(["a b", "a▁b", "", None]))
+    rows = in_place_order(encode_and_verify(docs, tokenizer_file(PIECE_MODEL)), 4)
+    assert [row["round_trip"] for row in rows] == [True, False, True, True]
+    assert [row["piece_ids"] for row in rows[1:]] == [rows[0]["piece_ids"], [], None]
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     path = tokenizer_file(PIECE_MODEL)
     assert decode_pieces(encode_pieces(no_documents, path), path).collect() == []
