@@ -4,9 +4,10 @@ A candidate of ability ``t`` is expected to earn the share ``1 / (1 + exp(b - t)
 difficulty ``b``. The fit minimises the cross-entropy plus half the sum of all squared parameters,
 which keeps perfect and zero scores finite.
 
-The responses are read once, into one row per attempt that also holds its ability and its exam's
-difficulties. A step replaces one of the two, so a sweep has two joins and never shuffles single
-responses. The parameters stay in tables throughout, and each sweep frees those of the one before.
+The responses are read once, into one row per attempt. A step brings each of those rows its ability
+and its exam's difficulties, so it never shuffles single responses. The rows are partitioned by
+candidate once, so only the join with the exams moves them. The parameters stay in tables
+throughout, and each sweep frees those of the one before.
 """
 
 import math
@@ -18,6 +19,7 @@ from gradeloom.functions.arithmetic import clamp, or_zero, share
 from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM
 from gradeloom.operators.scores import marked_answers
 from gradeloom.operators.skew import before_expanding, lookup, position_within
+from gradeloom.session import max_group_rows
 from gradeloom.workspace import cached, materialise, release
 
 # How a parameter of each kind enters the log-odds.
@@ -43,17 +45,21 @@ def calibrate(
     """
     slot = position_within(EXAM, ["item_id"]).cast("int").alias("slot")
     slots = materialise(items.where(F.col("max_points") > 0).select(*ITEM, "max_points", slot))
-    sheets = _sheets(slots, responses).withColumn("candidate", F.lit(0.0))
-    stored = attempts = _with_difficulties(sheets, slots.withColumn("item", F.lit(0.0)))
-    move, relaxation, centre, superseded = _odds_move(), 1.0, 0.0, [stored]
+    with cached(_by_candidate(materialise(_sheets(slots, responses)))) as sheets:
+        return _fit(slots, sheets, tolerance, max_sweeps)
+
+
+def _fit(slots: DataFrame, sheets: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
+    attempts = sheets.withColumn("candidate", F.lit(0.0))
+    exams = _by_exam(slots.withColumn("item", F.lit(0.0)))
+    move, relaxation, centre, superseded = _odds_move(), 1.0, 0.0, []
     for sweep in range(1, max_sweeps + 1):
-        with cached(attempts):
-            difficulties = _step(attempts, "item", move, centre)
-            stored = _with_difficulties(attempts, _with_values(slots, difficulties, "item"))
+        difficulties = _step(attempts, exams, "item", move, centre)
+        exams = materialise(_by_exam(_with_difficulties(slots, difficulties)))
+        abilities = _step(attempts, exams, "candidate", move, centre)
+        attempts = _with_abilities(sheets, abilities)
         release(*superseded)
-        abilities = _step(stored, "candidate", move, centre)
-        attempts = _with_values(stored.drop("candidate"), abilities, "candidate")
-        superseded = [stored, difficulties, abilities]
+        superseded = [difficulties, exams, abilities]
 
         estimates = abilities.union(difficulties)
         summary = estimates.selectExpr("avg(value)", "avg(curvature)", "max(abs(newton))")
@@ -77,28 +83,47 @@ def _sheets(slots: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy(*ATTEMPT, "candidate_id")
         .agg(F.collect_set("score").alias("scores"))
     )
-    return before_expanding(sheets, ATTEMPT).select(*CANDIDATE, "scores")
+    return sheets
+
+
+def _by_candidate(sheets: DataFrame) -> DataFrame:
+    """Partition sheets by candidate. One with very many responses is split into several lots."""
+    sizes = sheets.groupBy("candidate_id").agg(F.sum(F.size("scores")).alias("n_responses"))
+    lot = F.pmod(F.xxhash64(*ATTEMPT), _n_lots(sheets)).alias("lot")
+    placed = lookup(sheets, sizes, ["candidate_id"]).select(*CANDIDATE, "scores", lot)
+    return before_expanding(materialise(placed), ["candidate_id", "lot"])
+
 
+def _n_lots(rows: DataFrame) -> Column:
+    return F.ceil(F.col("n_responses") / max_group_rows(rows.sparkSession))
 
-def _with_values(rows: DataFrame, estimates: DataFrame, kind: str) -> DataFrame:
-    """Add the current parameter of each row's candidate or item, in a column of that name."""
-    values = estimates.select("id", "value").toDF(f"{kind}_id", kind)
-    return lookup(rows, values, [f"{kind}_id"], "left")
 
+def _with_abilities(sheets: DataFrame, abilities: DataFrame) -> DataFrame:
+    lots = F.explode(F.sequence(F.lit(0), _n_lots(abilities) - 1))
+    values = abilities.select("id", lots, "value").toDF("candidate_id", "lot", "candidate")
+    return sheets.join(values, ["candidate_id", "lot"], "left")
 
-def _with_difficulties(attempts: DataFrame, slots: DataFrame) -> DataFrame:
-    """Store attempts with their exam's ``item_ids`` and ``difficulties``, in the order of slots."""
+
+def _with_difficulties(slots: DataFrame, difficulties: DataFrame) -> DataFrame:
+    values = difficulties.select("id", "value").toDF("item_id", "item")
+    return lookup(slots, values, ["item_id"], "left")
+
+
+def _by_exam(slots: DataFrame) -> DataFrame:
+    """Each exam's ``item_ids`` and their ``difficulties``, in the order of the slots."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "item_id", "item")))
-    exams = slots.groupBy(*EXAM).agg(
+    return slots.groupBy(*EXAM).agg(
         in_order["item_id"].alias("item_ids"), in_order["item"].alias("difficulties")
     )
-    return materialise(lookup(attempts.drop("item_ids", "difficulties"), exams, EXAM, "left"))
 
 
-def _step(attempts: DataFrame, kind: str, move: Column, centre: float) -> DataFrame:
+def _step(
+    attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float
+) -> DataFrame:
     """Change every parameter of one kind by ``move``. The scale's zero lies at ``centre``."""
     responses = (
-        attempts.selectExpr("*", "inline(scores)")
+        lookup(attempts, exams, EXAM, "left")
+        .selectExpr("*", "inline(scores)")
         .selectExpr("*", "item_ids[slot - 1] AS item_id", "difficulties[slot - 1] AS item")
         .selectExpr("*", "1 / (1 + exp(item - candidate)) AS p")
     )
