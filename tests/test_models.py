@@ -13,6 +13,7 @@ from gradeloom.export_format import CHOICE_ITEM_TYPES
 from gradeloom.models import essays, fail_risk, provisional
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_statistics as plain
+from tests.support.catalogue import QUERIES
 from tests.support.plain_exports import pick, stored_exams
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -36,6 +37,14 @@ def squared_error(test: pd.DataFrame, predicted) -> float:
     return ((test.share - predicted) ** 2).mean()
 
 
+def test_splitting_busy_candidates_leaves_the_calibration_as_it_is(spark, awkward_dir, small_tasks):
+    expected = plain.rasch_minimum(awkward_dir)
+    rows = QUERIES["rasch_calibration"](spark, awkward_dir).collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        assert (row.n_responses, pytest.approx(row.strength, rel=0.02)) == expected[row[:2]]
+
+
 def test_rasch_calibration_reaches_the_minimum(run, data_dir):
     expected = plain.rasch_minimum(data_dir)
     rows = run("rasch_calibration", data_dir)
