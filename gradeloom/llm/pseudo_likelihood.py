@@ -2,33 +2,37 @@
 
 Each word is hidden in turn and predicted from its neighbours on both sides; a document's score is
 the sum of these log-probabilities (Salazar et al., "Masked language model scoring", 2020). The most
-frequent words of the corpus have ids of their own. Any other word is predicted as its shape and
-then spelled byte by byte, so unknown words are never cheap.
+frequent words of the corpus have ids of their own. Any other word is predicted as its shape, and
+then among that shape's words by its count in the whole corpus and its spelling (``vocabulary``).
 
 Training reads every word of the corpus. In each round all tasks improve a copy of the network on
 their own documents, and the copies are averaged. Only word counts and weights are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.arrays import sums_within
+from gradeloom.llm.blocks import Block, Blocks
 from gradeloom.llm.tables import Source, column_named, shuffle_partitions, stage
 from gradeloom.llm.texts import Texts, by_bytes
+from gradeloom.llm.vocabulary import (
+    BYTES_PER_WORD,
+    N_SHAPES,
+    KeyedWords,
+    Vocabulary,
+    count_bytes,
+    spelling_scores,
+)
 from gradeloom.llm.window_network import NetworkShape, Prediction, initial_weights
+from gradeloom.workspace import scratch_folder, short_lived_scratch
 
-# A rare word's id: whether it starts with A to Z, and whether it ends a sentence or a clause.
-_N_SHAPES = 6
-_SENTENCE_ENDS, _CLAUSE_ENDS = list(b".!?"), list(b",;:")
-# No word holds a space, so in spellings that byte stands for the end of the word.
-_END_OF_WORD = 0x20
 _SCORED_AT_ONCE = 4096
 _SUMS = "slice int, sums binary"
 _SLICES = 64
@@ -47,22 +51,29 @@ class Training:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained model. Its size follows from ``shape`` alone: under 1 MB by default.
+class Network:
+    """What every task holds of a model. Its size follows from ``shape``: under 1 MB by default.
 
     Attributes:
-        vocabulary: the hashes of the words that have ids, the most frequent first.
         squares: the summed squared slopes of the weights, by which Adagrad scales its steps.
-        spelling_counts: how often each byte occurred in the other words.
+        spelling_counts: how often each byte occurred in the words without an id.
     """
 
     shape: NetworkShape
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     weights: np.ndarray
     squares: np.ndarray
     spelling_counts: np.ndarray
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained ``network``, and the ``key`` and count ``n`` of all words seen twice or more."""
+
+    network: Network
+    word_counts: DataFrame
+
+
 def train_masked_model(
     docs: DataFrame,
     shape: NetworkShape = NetworkShape(),
@@ -74,14 +85,19 @@ def train_masked_model(
     The weights depend a little on how the rows are partitioned, since each task trains on its own.
     """
     texts = docs.select(column_named(text_col).cast("string").alias("text"))
-    model = _untrained(texts, shape, training.seed)
+    counts = _word_counts(texts)
+    vocabulary = Vocabulary.of(counts, shape.n_tokens)
+    # Every shape stays possible, also if the corpus has no rare word of it.
+    prior = vocabulary.frequencies + (np.arange(shape.n_tokens) < N_SHAPES)
+    weights = initial_weights(shape, prior, training.seed)
+    network = Network(shape, vocabulary, weights, np.ones_like(weights), np.zeros(256))
     lots = 4 ** (training.rounds - 1)
     for epoch in range(training.epochs):
         lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), F.lit(lots))
         for number in range(training.rounds):
             share = texts.where((lot >= 4**number // 4) & (lot < 4**number))
-            model = _after_round(model, share, training)
-    return model
+            network = _after_round(network, share, training)
+    return MaskedModel(network, counts.where(F.col("n") > 1))
 
 
 def score_documents(
@@ -93,35 +109,32 @@ def score_documents(
         Per input row: the carried columns, ``n_words``, ``log_likelihood`` (summed natural
         logarithms; 0 for a null or blank text) and ``perplexity`` per word (null for such a text).
     """
-
-    @F.arrow_udf("n_words long, log_likelihood double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in by_bytes(batch):
-                yield _scores(model, Texts.of(batch[part]))
-
     source = Source(docs, carry, ["n_words", "log_likelihood", "perplexity"])
-    scored = source.select(score=score(source[text_col].cast("string"))).select("*", "score.*")
+    blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
+    scored = blocks.with_counts_from(
+        model.word_counts,
+        _word_keys,
+        partial(_scores, network=model.network),
+        "n_words long, log_likelihood double",
+        BYTES_PER_WORD,
+        carry=source.carried,
+    )
     per_word = F.try_divide("log_likelihood", "n_words")
     return source.result(scored.withColumn("perplexity", F.exp(-per_word)))
 
 
 class _Examples:
-    """The words of some texts as ids, each with the window around it."""
-
-    def __init__(self, model: MaskedModel, texts: Texts):
-        words, radius = texts.words(), model.shape.radius
-        ranks = pc.index_in(texts.hashes(words.starts, words.ends), pa.array(model.vocabulary))
-        self.bounds = words.bounds
-        self.targets = ranks.fill_null(-1).to_numpy() + _N_SHAPES
-        self.rare = np.flatnonzero(self.targets < _N_SHAPES)
-        self.spellings = Texts.of(texts.slices(words.starts[self.rare], words.ends[self.rare]))
-        self.targets[self.rare] = _shapes(self.spellings)
-
-        edges_before = np.repeat(np.arange(1, len(words.bounds)), np.diff(words.bounds))
+    """Some words as ids, each with the window around it."""
+
+    def __init__(self, network: Network, words: KeyedWords):
+        bounds, radius = words.spans.bounds, network.shape.radius
+        self.targets = network.vocabulary.ids_of(words.keys)
+        self.rare = np.flatnonzero(self.targets < N_SHAPES)
+
+        edges_before = np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
         places = np.arange(len(self.targets)) + radius * edges_before
-        edge = model.shape.n_tokens
-        padded = np.full(len(ranks) + radius * len(words.bounds), edge, np.min_scalar_type(edge))
+        edge = network.shape.n_tokens
+        padded = np.full(len(places) + radius * len(bounds), edge, np.min_scalar_type(edge))
         padded[places] = self.targets
         offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
         self._table = np.column_stack([padded.take(places + offset) for offset in offsets])
@@ -132,54 +145,34 @@ class _Examples:
         return rows[:, :-1], rows[:, -1]
 
 
-def _shapes(words: Texts) -> np.ndarray:
-    first, last = words.data[words.bounds[:-1]], words.data[words.bounds[1:] - 1]
-    ending = np.isin(last, _SENTENCE_ENDS) + 2 * np.isin(last, _CLAUSE_ENDS)
-    return 2 * ending + (first - ord("A") < 26)
+def _word_keys(texts: Texts) -> tuple[np.ndarray, KeyedWords]:
+    words = KeyedWords.of(texts)
+    return words.keys[:, None], words
+
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    folder = scratch_folder(texts.sparkSession)
+    with short_lived_scratch():
+        return stage(Blocks.of(texts, "text").count_keys(_word_keys, BYTES_PER_WORD), folder)
 
-def _scores(model: MaskedModel, texts: Texts) -> pa.Array:
-    examples = _Examples(model, texts)
+
+def _scores(block: Block, words: KeyedWords, counts: np.ndarray, network: Network) -> Mapping:
+    examples = _Examples(network, words)
     scores = np.empty(len(examples.targets))
     for start in range(0, len(scores), _SCORED_AT_ONCE):
         part = np.arange(start, min(start + _SCORED_AT_ONCE, len(scores)))
-        scores[part] = Prediction(model.shape, model.weights, *examples.at(part)).log_probabilities
-    per_byte = np.log((model.spelling_counts + 1) / (model.spelling_counts + 1).sum())
-    spelled = sums_within(per_byte.take(examples.spellings.data), examples.spellings.bounds)
-    scores[examples.rare] += spelled + per_byte[_END_OF_WORD]
-    totals = [np.diff(examples.bounds), sums_within(scores, examples.bounds)]
-    return pa.StructArray.from_arrays(totals, ["n_words", "log_likelihood"])
-
-
-def _untrained(texts: DataFrame, shape: NetworkShape, seed: int) -> MaskedModel:
-    """A model that knows the exact frequencies of the commonest words, and nothing of context."""
-    per_batch = texts.mapInArrow(_word_counts, "word long, n long")
-    counts = stage(per_batch.groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(shape.n_tokens - _N_SHAPES).toArrow()
-    frequencies = np.zeros(shape.n_tokens)
-    frequencies[_N_SHAPES : _N_SHAPES + len(top)] = top["n"].to_numpy()
-    n_rare = (counts.agg(F.sum("n")).first()[0] or 0) - frequencies.sum()
-    frequencies[:_N_SHAPES] = 1 + n_rare / _N_SHAPES
-    weights = initial_weights(shape, frequencies, seed)
-    vocabulary = top["word"].to_numpy().astype(np.uint64)
-    return MaskedModel(shape, vocabulary, weights, np.ones_like(weights), np.zeros(256))
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = [np.empty(0, np.uint64)]
-        for part in by_bytes(batch["text"]):
-            texts = Texts.of(batch["text"][part])
-            words = texts.words()
-            hashes.append(texts.hashes(words.starts, words.ends))
-        counted = pc.value_counts(pa.chunked_array([each.view(np.int64) for each in hashes]))
-        yield pa.record_batch(counted.flatten(), ["word", "n"])
+        prediction = Prediction(network.shape, network.weights, *examples.at(part))
+        scores[part] = prediction.log_probabilities
+    rare, bounds = examples.rare, words.spans.bounds
+    spelled = spelling_scores(words.spellings(rare), network.spelling_counts)
+    scores[rare] += network.vocabulary.within_shape(examples.targets[rare], counts[rare], spelled)
+    return {"n_words": np.diff(bounds), "log_likelihood": sums_within(scores, bounds)}
 
 
-def _after_round(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
-    """Average the tasks' models by the words that each saw. They are added up in two steps."""
+def _after_round(network: Network, texts: DataFrame, training: Training) -> Network:
+    """Average the tasks' networks by the words that each saw. They are added up in two steps."""
     slices = (
-        texts.mapInArrow(partial(_train_copy, model=model, training=training), _SUMS)
+        texts.mapInArrow(partial(_train_copy, network=network, training=training), _SUMS)
         .withColumn("lane", F.spark_partition_id() % _LANES)
         .repartition(shuffle_partitions(texts.sparkSession), "slice", "lane")
         .mapInArrow(_add_up, _SUMS)
@@ -188,30 +181,30 @@ def _after_round(model: MaskedModel, texts: DataFrame, training: Training) -> Ma
         .toArrow()
     )
     if not len(slices):
-        return model
+        return network
     sums = np.frombuffer(b"".join(slices.sort_by("slice")["sums"].to_pylist()))
     (n_words,), spelling_counts, averaged = np.split(sums, [1, 1 + 256])
     weights, squares = np.split((averaged / n_words).astype(np.float32), 2)
-    spelling_counts = model.spelling_counts + spelling_counts
-    return replace(model, weights=weights, squares=squares, spelling_counts=spelling_counts)
+    spelling_counts = network.spelling_counts + spelling_counts
+    return replace(network, weights=weights, squares=squares, spelling_counts=spelling_counts)
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], model: MaskedModel, training: Training
+    batches: Iterator[pa.RecordBatch], network: Network, training: Training
 ) -> Iterator[pa.RecordBatch]:
-    """Run Adagrad over a task's words. Gives their number, their bytes and the weighted model."""
-    weights, squares = model.weights.copy(), model.squares.copy()
+    """Run Adagrad over a task's words. Gives their number, their bytes and the weighted network."""
+    weights, squares = network.weights.copy(), network.squares.copy()
     random, n_words, spelling_counts = np.random.default_rng(training.seed), 0, np.zeros(256)
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            examples = _Examples(model, Texts.of(batch["text"][part]))
+            words = KeyedWords.of(Texts.of(batch["text"][part]))
+            examples = _Examples(network, words)
             n_words += len(examples.targets)
-            spelling_counts += np.bincount(examples.spellings.data, minlength=256)
-            spelling_counts[_END_OF_WORD] += len(examples.rare)
+            spelling_counts += count_bytes(words.spellings(examples.rare))
             order = random.permutation(len(examples.targets))
             for start in range(0, len(order), training.batch_size):
                 some = examples.at(order[start : start + training.batch_size])
-                slopes = Prediction(model.shape, weights, *some).gradient()
+                slopes = Prediction(network.shape, weights, *some).gradient()
                 squares += slopes * slopes
                 weights -= training.learning_rate * slopes / np.sqrt(squares)
     if n_words:

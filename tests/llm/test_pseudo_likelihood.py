@@ -1,10 +1,12 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from gradeloom.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from gradeloom.llm.vocabulary import Vocabulary
 from gradeloom.llm.window_network import NetworkShape, Prediction
 from tests.llm.corpora import in_place_order, mixed_corpus, table, words_of
 
@@ -71,6 +73,32 @@ def test_every_odd_text_gets_the_score_that_it_has_alone(spark, model, configure
             assert (row["log_likelihood"], row["perplexity"]) == (0, None)
 
 
+def test_words_beyond_the_network_are_scored_by_their_corpus_counts(spark, small_blocks):
+    words = [f"common{n}" for n in range(SHAPE.n_tokens)] * 60 + [f"rare{n}" for n in range(900)]
+    words += ["abcdef"] * 41 + ["bcdefa"] * 5 + ["cdefab"]
+    random.Random(2).shuffle(words)
+    docs = table(spark, [(n, " ".join(words[n::40])) for n in range(40)])
+    model = train_masked_model(docs, SHAPE, Training(rounds=1))
+    repeated = sorted(n for n in Counter(words).values() if n > 1)
+    assert sorted(row.n for row in model.word_counts.collect()) == repeated
+
+    # The four have one shape and the same letters, so only their counts set them apart.
+    probes = table(spark, enumerate(["abcdef", "bcdefa", "cdefab", "defabc"]))
+    rows = in_place_order(score_documents(probes, model), 4)
+    often, seldom, once, never = (row["log_likelihood"] for row in rows)
+    assert often - seldom == pytest.approx(math.log(40 / 4), abs=1e-3)
+    assert seldom > once == pytest.approx(never, abs=1e-3)
+
+
+def test_the_rare_words_of_a_shape_share_all_of_its_probability():
+    # Four words seen 7, 2, 1 and 1 times, and the only other word that can be spelled.
+    vocabulary = Vocabulary(np.empty(0, np.uint64), np.array([11.0]), rare_words=np.array([4.0]))
+    counts, spelled = np.array([7, 2, 1, 1, 1]), np.log([0.1, 0.2, 0.3, 0.15, 0.25])
+    shares = np.exp(vocabulary.within_shape(np.zeros(5, int), counts, spelled))
+    assert shares == pytest.approx(np.array([6.5, 2, 1.5, 0.75, 1.25]) / 12)
+    assert shares.sum() == pytest.approx(1)
+
+
 def test_an_empty_table_gives_a_usable_model_and_no_rows(spark, no_documents):
     model = train_masked_model(no_documents, SHAPE, Training(rounds=1))
     assert score_documents(no_documents, model).collect() == []
