@@ -1,5 +1,6 @@
 """WARC 1.1 records (ISO 28500), read from and written to streams one at a time."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -14,6 +15,8 @@ PAGE_ID = "WARC-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+# The digests that crawlers write, and their sizes in bytes.
+_DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha512": 64}
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,21 @@ class Record:
         return self.block[: stream.tell()], stream.read()
 
 
+def plain_digest(labelled: str | None) -> str | None:
+    """A labelled digest in Base32 or hex, as ``algorithm:hex``; None if it cannot be read."""
+    label, _, value = (labelled or "").rstrip("=").partition(":")
+    algorithm = label.lower().replace("-", "")
+    if algorithm not in _DIGEST_BYTES:
+        return None
+    size, padding = _DIGEST_BYTES[algorithm], "=" * (-len(value) % 8)
+    try:
+        in_hex = len(value) == 2 * size
+        raw = bytes.fromhex(value) if in_hex else base64.b32decode(value + padding, casefold=True)
+    except ValueError:
+        return None
+    return f"{algorithm}:{raw.hex()}" if len(raw) == size else None
+
+
 def write_records(stream: BinaryIO, records: Iterable[Record], level: int) -> None:
     """Write each record as a gzip member of its own, so that readers can seek to any of them."""
     for record in records:

@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,7 @@ from gradeloom.llm.warc_format import (
     IDENTICAL_PAYLOAD,
     PAGE_ID,
     Record,
+    plain_digest,
     read_records,
     write_records,
 )
@@ -35,7 +36,8 @@ from gradeloom.workspace import children
 
 _HEADER = (
     "archive string, ordinal long, record_id string, record_type string, page_id long, url string, "
-    "date string, payload_digest string, payload_bytes long, refers_to_record string"
+    "date string, payload_digest string, payload_bytes long, refers_to_record string, "
+    "stated_digest string"
 )
 _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -107,9 +109,9 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
 
     Returns:
         Per record: its ``archive`` and ``ordinal`` there, ``record_id``, ``record_type``,
-        ``page_id``, ``url``, ``date`` and ``refers_to_record``. A response also has
-        ``payload_digest`` (SHA-256 in hex, of the bytes read), ``payload_bytes`` and, if asked for,
-        ``payload``.
+        ``page_id``, ``url``, ``date``, ``refers_to_record`` and ``stated_digest``, the payload
+        digest in its header as ``algorithm:hex``. A response also has ``payload_digest`` (SHA-256
+        in hex, of the bytes read), ``payload_bytes`` and, if asked for, ``payload``.
     """
     schema = _HEADER + ", payload binary" * payloads
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -146,13 +148,10 @@ def deduplicate_archives(
     root = _empty_folder(spark, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     headers = resolve_revisits(read_archives(archives)).where(F.col("payload_bytes") >= min_bytes)
-    precedence = F.struct(
-        F.col("page_id").isNull(), "page_id", "date", "archive", "ordinal", "record_id", "url"
-    )
     originals = (
         headers.groupBy("payload_digest")
         .agg(
-            F.min(F.when(F.col("record_type") == "response", precedence)).alias("original"),
+            F.min(F.when(F.col("record_type") == "response", _precedence())).alias("original"),
             F.count("*").alias("n_records"),
         )
         .where(F.col("n_records") > 1)
@@ -181,26 +180,40 @@ def deduplicate_archives(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit of ``read_archives`` the payload columns of the response it refers to.
 
+    That is the response that it names. If it names none, or none among ``records``, it is the first
+    with the payload digest that it states, in the order of ``deduplicate_archives``.
+
     Adds ``refers_to``, the page id of that response; it is null for a response itself. A revisit
-    whose response is not among ``records`` has null there and in the payload columns.
+    whose response is found in neither way has null there and in the payload columns.
     """
     records = stage(records)
     borrowed = [name for name in records.columns if name.startswith("payload")]
     responses = records.where(F.col("record_type") == "response")
     revisits = records.where(F.col("record_type") == "revisit").drop(*borrowed)
-    originals = (
-        responses.select(
-            F.col("record_id").alias("refers_to_record"),
-            F.col("page_id").alias("refers_to"),
-            *borrowed,
-        )
-        .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-        .dropDuplicates(["refers_to_record"])
-    )
-    resolved = lookup(revisits, originals, ["refers_to_record"], "left")
+    lent = F.struct(F.col("page_id").alias("refers_to"), *borrowed)
+
+    def originals(seekers: DataFrame, key: str, known_as: Column) -> DataFrame:
+        offered = responses.withColumn(key, known_as)
+        sought = lookup(offered, seekers.select(key).distinct(), [key], "left_semi")
+        firsts = sought.groupBy(key).agg(F.min_by(lent, _precedence()).alias("lent"))
+        return firsts.select(key, "lent.*")
+
+    named = stage(originals(revisits, "refers_to_record", F.col("record_id")))
+    resolved = lookup(revisits, named, ["refers_to_record"])
+    orphans = lookup(revisits, named, ["refers_to_record"], "left_anti")
+    if not orphans.isEmpty():
+        digests = F.array("stated_digest", F.concat(F.lit("sha256:"), "payload_digest"))
+        alike = originals(orphans, "stated_digest", F.explode(F.array_distinct(digests)))
+        resolved = resolved.unionByName(lookup(orphans, alike, ["stated_digest"], "left"))
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _precedence() -> Column:
+    """Sorts first the response that stands for all with the same payload."""
+    unnumbered = F.col("page_id").isNull()
+    return F.struct(unnumbered, "page_id", "date", "archive", "ordinal", "record_id", "url")
+
+
 def _empty_folder(spark: SparkSession, folder: str) -> str:
     if children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -273,6 +286,7 @@ def _headers(archive: str, payloads: bool) -> Iterator[dict]:
             "url": fields.get("warc-target-uri"),
             "date": fields.get("warc-date"),
             "refers_to_record": fields.get("warc-refers-to"),
+            "stated_digest": plain_digest(fields.get("warc-payload-digest")),
         }
         if row["record_type"] == "response":
             payload = record.http_parts()[1]

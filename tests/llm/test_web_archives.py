@@ -1,5 +1,6 @@
 """All pages and addresses here are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -7,7 +8,14 @@ import zlib
 
 import pytest
 
-from gradeloom.llm.warc_format import IDENTICAL_PAYLOAD, read_records
+from gradeloom.llm.warc_format import (
+    IDENTICAL_PAYLOAD,
+    PAGE_ID,
+    Record,
+    plain_digest,
+    read_records,
+    write_records,
+)
 from gradeloom.llm.web_archives import (
     deduplicate_archives,
     list_archives,
@@ -90,6 +98,41 @@ def test_old_revisits_follow_a_new_original(spark, deduplicated, tmp_path):
     assert revisits == [(3, 1), (3, 1), (7, 1), (13, 12), (None, 1)]
 
 
+def test_revisits_that_name_no_known_record_are_resolved_by_digest(spark, tmp_path):
+    payload = COPIED.encode()
+    sha1 = hashlib.sha1(payload).digest()
+    in_base32 = f"sha1:{base64.b32encode(sha1).decode()}"
+
+    def record(page_id, kind, digest, original=None):
+        fields = {PAGE_ID: str(page_id), "WARC-Payload-Digest": digest, "WARC-Refers-To": original}
+        return Record.new(kind, str(page_id), fields, payload if kind == "response" else b"")
+
+    second = record(2, "response", in_base32)
+    records = [
+        second,
+        record(1, "response", in_base32),
+        record(3, "revisit", in_base32),
+        record(4, "revisit", f"SHA-1:{sha1.hex().upper()}", "<urn:uuid:elsewhere>"),
+        record(5, "revisit", f"sha256:{hashlib.sha256(payload).hexdigest()}"),
+        record(6, "revisit", in_base32, second.named()["warc-record-id"]),
+        record(7, "revisit", f"sha1:{'A' * 32}"),
+        record(8, "revisit", None),
+    ]
+    with open(tmp_path / "crawl.warc.gz", "wb") as stream:
+        write_records(stream, records, level=1)
+    crawl, lost = list_archives(spark, str(tmp_path)), [(7, None), (8, None)]
+    rows, revisits = resolved(crawl)
+    assert revisits == [(3, 1), (4, 1), (5, 1), (6, 2), *lost]
+    assert all(row.payload == (payload if row.page_id < 7 else None) for row in rows)
+    _, revisits = resolved(deduplicate_archives(crawl, str(tmp_path / "once")))
+    assert revisits == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1), *lost]
+
+
+@pytest.mark.parametrize("stated", [None, "", "sha1:", "sha1:AAAA", f"sha1:{'é' * 40}", "crc:00"])
+def test_an_unreadable_digest_counts_as_none(stated):
+    assert plain_digest(stated) is None
+
+
 def test_plain_and_gzipped_archives_are_read_and_cut_off_ones_refused():
     plain = b"WARC/1.0\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
     for data in (plain * 2, gzip.compress(plain * 2)):
