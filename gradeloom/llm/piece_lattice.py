@@ -8,6 +8,9 @@ relaxed from left to right, in all words at once, keeping one edge into every po
 * for a BPE model, the one that merging would leave apart from the piece before it. Exactly one
   does, because a sequence is a BPE encoding just when each adjacent pair is (Berglund and van der
   Merwe, "Formalizing BPE tokenization", 2023).
+
+User-defined pieces, such as chat markers, outscore all others in a unigram model. In a BPE model
+they are taken first, leftmost and longest, and merge with nothing.
 """
 
 import math
@@ -20,12 +23,14 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from gradeloom.llm.arrays import bounds_of, cut_by_size, ranges, run_bounds
-from gradeloom.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
+from gradeloom.llm.piece_model import BPE, BYTE, LITERAL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from gradeloom.llm.texts import Texts
 
 # On an edge over a character that is no piece, and before the first piece of a word.
 _NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
+# What a user-defined piece scores in a unigram model, for each byte after its first.
+_DEFINED_BONUS = 0.1
 _CHARACTERS_AT_ONCE = 200_000
 _HIGHEST_CODE = 0xFFFFFFFF
 # A prime, for the table that remembers verdicts on pairs of pieces.
@@ -39,7 +44,7 @@ class Segmenter:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._ids = np.array(sorted(model.ids_of(NORMAL), key=model.pieces.__getitem__), np.int32)
+        self._ids = np.array(sorted(model.ids_of(*LITERAL), key=model.pieces.__getitem__), np.int32)
         self._scores = {model.pieces[number]: model.scores[number] for number in self._ids.tolist()}
         self._lengths = np.array([len(piece) for piece in self._scores], np.int32)
         self._length_of = np.ones(len(model.pieces) + 1, np.int64)
@@ -53,6 +58,8 @@ class Segmenter:
         self._highest = _as_keys(np.where(inside, padded, _HIGHEST_CODE))
         self._byte_ids = np.array(sorted(model.ids_of(BYTE), key=model.byte_of), np.int32)
         self._unknown_id = model.ids_of(UNKNOWN)[0]
+        self._is_defined = np.append(np.equal(model.types, USER_DEFINED), False)
+        self._edge_scores = _unigram_scores(model)
         self._verdicts = np.full(_PAIR_SLOTS, -1)
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +98,18 @@ class Segmenter:
         unknown = np.flatnonzero(is_unknown).astype(np.int32)
         pieces = np.append(np.repeat(self._ids, counts), np.full_like(unknown, _NO_PIECE))
         starts, ends = np.append(starts, unknown), np.append(starts + lengths, unknown + 1)
+        if self._model.kind == BPE and self._is_defined.any():
+            stays = _clear_of_defined(starts, ends, self._is_defined.take(pieces), len(codes))
+            starts, ends, pieces = starts[stays], ends[stays], pieces[stays]
         places = places.astype(np.min_scalar_type(places.max())).take(ends)
         order = np.argsort(places, kind="stable")
         for low, high in pairwise(run_bounds(places.take(order))):
             yield tuple(values.take(order[low:high]) for values in (starts, ends, pieces))
 
     def _relax_by_score(self, n_positions: int, edges: _Edges) -> np.ndarray:
-        scores = np.append(self._model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY)
         best, last = np.zeros(n_positions), np.full(n_positions, _NO_PIECE, np.int32)
         for starts, ends, pieces in edges:
-            totals = best[starts] + scores[pieces]
+            totals = best[starts] + self._edge_scores[pieces]
             best[ends] = -math.inf
             np.maximum.at(best, ends, totals)
             wins = totals == best[ends]
@@ -129,9 +138,10 @@ class Segmenter:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in just these."""
-        if right == _NO_PIECE:
+        learned = [p for p in (left, right) if p != _NO_PIECE and not self._is_defined[p]]
+        if right not in learned:
             return True
-        wanted = [self._model.pieces[piece] for piece in (left, right) if piece != _NO_PIECE]
+        wanted = [self._model.pieces[piece] for piece in learned]
         symbols, score_of = list("".join(wanted)), self._scores.get
         scores = [score_of(a + b, -math.inf) for a, b in pairwise(symbols)]
         while scores and (top := max(scores)) > -math.inf:
@@ -157,6 +167,30 @@ class Segmenter:
         return ids, widths
 
 
+def _unigram_scores(model: PieceModel) -> np.ndarray:
+    """The score of each piece, and last that of an unknown character."""
+    scores = np.array(model.scores)
+    for number in model.ids_of(USER_DEFINED):
+        scores[number] = _DEFINED_BONUS * (len(model.pieces[number].encode()) - 1)
+    return np.append(scores, scores[model.ids_of(NORMAL)].min() - _UNKNOWN_PENALTY)
+
+
+def _clear_of_defined(
+    starts: np.ndarray, ends: np.ndarray, defined: np.ndarray, n_positions: int
+) -> np.ndarray:
+    """Which edges stay: the leftmost longest ``defined`` ones, and all that do not overlap them."""
+    matches = np.flatnonzero(defined)
+    taken, covered = [], np.zeros(n_positions, bool)
+    for edge in matches[np.lexsort((-ends[matches], starts[matches]))].tolist():
+        if not covered[starts[edge]]:
+            covered[starts[edge] : ends[edge]] = True
+            taken.append(edge)
+    covered_before = bounds_of(covered)
+    stays = covered_before[starts] == covered_before[ends]
+    stays[taken] = True
+    return stays
+
+
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """The positions of ``codes``, sorted by at least their next ``depth`` codes.
 

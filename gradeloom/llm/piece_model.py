@@ -10,6 +10,8 @@ SPACE = "▁"
 # Piece types and model types, as numbered in SentencePiece's model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# The types of the pieces that stand for their own text.
+LITERAL = (NORMAL, USER_DEFINED)
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a ``.model`` file. One with user-defined or unused pieces is refused."""
+        """Read a ``.model`` file. One with pieces that are marked as unused is refused."""
         serialised = Path(path).read_bytes()
         sections = list(_fields(serialised))
         entries = [dict(_fields(value)) for number, value in sections if number == 1]
@@ -45,12 +47,12 @@ class PieceModel:
             adds_space=bool(normaliser.get(3, True)),
             trims_spaces=bool(normaliser.get(4, True)),
         )
-        if model.kind not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & set(model.types):
-            raise ValueError(f"{path}: need a unigram or BPE model of only learned pieces")
+        if model.kind not in (UNIGRAM, BPE) or UNUSED in model.types:
+            raise ValueError(f"{path}: need a unigram or BPE model without unused pieces")
         return model
 
-    def ids_of(self, piece_type: int) -> list[int]:
-        return [number for number, each in enumerate(self.types) if each == piece_type]
+    def ids_of(self, *piece_types: int) -> list[int]:
+        return [number for number, each in enumerate(self.types) if each in piece_types]
 
     def byte_of(self, piece_id: int) -> int:
         """The value of a byte piece, which is spelled like ``<0x0A>``."""

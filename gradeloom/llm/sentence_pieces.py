@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from gradeloom.llm.arrays import bounds_of, cut_by_size
 from gradeloom.llm.lexicon import TOKENISED_BYTES, Lexicon
 from gradeloom.llm.piece_lattice import Segmenter
-from gradeloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
+from gradeloom.llm.piece_model import BYTE, CONTROL, LITERAL, SPACE, UNKNOWN, PieceModel
 from gradeloom.llm.tables import column_named
 from gradeloom.llm.texts import Texts, by_bytes
 
@@ -108,7 +108,7 @@ class _Encoder:
 
 def _partable_pairs(model: PieceModel) -> np.ndarray:
     """For each two bytes, whether they lie in two characters that no piece has side by side."""
-    pieces = Texts.of(pa.array([model.pieces[number] for number in model.ids_of(NORMAL)]))
+    pieces = Texts.of(pa.array([model.pieces[number] for number in model.ids_of(*LITERAL)]))
     partable = np.arange(1 << 16) & 0xC0 != 0x80
     partable[np.delete(_byte_pairs(pieces.data), pieces.bounds[:-1])] = False
     return partable
@@ -124,7 +124,7 @@ def _byte_pairs(data: np.ndarray) -> np.ndarray:
 class _Decoder:
     def __init__(self, model: PieceModel):
         spell = {
-            NORMAL: lambda number: model.pieces[number].replace(SPACE, " ").encode(),
+            **dict.fromkeys(LITERAL, lambda n: model.pieces[n].replace(SPACE, " ").encode()),
             BYTE: lambda number: bytes([model.byte_of(number)]),
             UNKNOWN: lambda _: model.unknown_surface.encode(),
             CONTROL: lambda _: b"",
@@ -152,7 +152,7 @@ class _Decoder:
         """How many spaces at the start of a text stem from normalising it."""
         model, count = self._model, 0
         for number in ids if model.adds_space or model.trims_spaces else ():
-            opens = model.types[number] == NORMAL and model.pieces[number].startswith(SPACE)
+            opens = model.types[number] in LITERAL and model.pieces[number].startswith(SPACE)
             count += opens
             if len(self._spellings[number]) > opens or (opens and not model.trims_spaces):
                 break

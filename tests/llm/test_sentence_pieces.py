@@ -2,6 +2,7 @@ import random
 import struct
 from pathlib import Path
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from gradeloom.llm.queries import PIECE_MODEL, tokenizer_file
@@ -12,9 +13,16 @@ from tests.llm.corpora import in_place_order, mixed_corpus, table
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 
-def hard_texts():
+def defined_piece(text):
+    """The bytes that add a user-defined piece when they are appended to a model file."""
+    entry = b"\x0a%c%s\x18\x04" % (len(text.encode()), text.encode())
+    return b"\x0a%c%s" % (len(entry), entry)
+
+
+def hard_texts(extra_parts=()):
     rng = random.Random(0)
     parts = [*"    \n\taabeeinst.=-0é語𠜎\x00", " " * 17, "the", "ing", "<s>", "<0x41>", "===="]
+    parts += extra_parts
     return ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(2000)]
 
 
@@ -43,6 +51,27 @@ def test_unigram_paths_score_as_well_as_the_librarys(spark, tmp_path):
         assert library.decode(row.piece_ids) == row.text
 
 
+@pytest.mark.parametrize("kind", [b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_user_defined_pieces_are_matched_as_in_the_library(spark, tmp_path, kind):
+    # Made-up markers, some of which overlap each other, themselves or learned pieces.
+    markers = ["<turn>", "<turn>>", "n>>t", "ingthe", "=0=", "▁<sep>", "𠜎"]
+    model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
+    model = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
+    path = str(tmp_path / "marked.model")
+    Path(path).write_bytes(model + b"".join(map(defined_piece, markers)) + kind)
+    library = SentencePieceProcessor(model_file=path)
+    docs = table(spark, enumerate(hard_texts(["<turn>", ">", ">t", "<sep>", "=0=0="])))
+    seen = set()
+    for row in decode_pieces(encode_pieces(docs, path), path, text_col="decoded").collect():
+        expected = library.encode(row.text)
+        # Unigram paths can tie, so there only the score is fixed.
+        assert row.piece_ids == expected or kind == AS_UNIGRAM
+        assert sum(map(library.get_score, row.piece_ids)) == sum(map(library.get_score, expected))
+        assert row.decoded == row.text
+        seen.update(row.piece_ids)
+    assert seen >= set(map(library.piece_to_id, markers))
+
+
 def test_any_ids_decode_as_in_the_library(spark):
     path, rng = tokenizer_file(PIECE_MODEL), random.Random(1)
     library = SentencePieceProcessor(model_file=path)
