@@ -42,6 +42,7 @@ def near_duplicate_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
     carry: Sequence[str] | None = None,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are joined by chains of links of similarity ``threshold`` or more.
 
@@ -51,14 +52,19 @@ def near_duplicate_groups(
 
     Large groups cost no more per member than small ones: each set is first tried against one
     central set per prefix shingle, and after that only against sets that it is not yet joined to.
+    With ``count_links`` every link between different sets is verified instead, and that work grows
+    with the square of a group's different sets.
 
     Returns:
         Per input row: the carried columns, ``n_shingles``, ``component_id`` (the smallest id in its
         group; null only if all are null), ``component_size`` and ``kept``, which is true for
-        exactly one row of each group, one with that id.
+        exactly one row of each group, one with that id. With ``count_links`` also ``n_links``, the
+        number of other rows that it is linked to directly, its copies included.
     """
-    source = Source(docs, carry, ["n_shingles", "component_id", "component_size", "kept"])
-    return source.result(_grouped(source, threshold, width, n_orders, id_col, text_col))
+    produced = ["n_shingles", "component_id", "component_size", "kept"]
+    source = Source(docs, carry, [*produced, "n_links"] if count_links else produced)
+    grouped = _grouped(source, threshold, width, n_orders, id_col, text_col, count_links)
+    return source.result(grouped)
 
 
 def drop_near_duplicates(
@@ -95,8 +101,7 @@ def similar_pairs(
     index = _Index.of(blocks, threshold, width, n_orders)
     members = stage(index.members())
     classes = stage(members.groupBy("node").agg(F.min("id").alias("class_id")))
-    each_alone = index.postings.withColumn("component", F.col("node"))
-    links = index.verified(index.pairs_across(each_alone))
+    links = index.all_links()
     for end in ("a", "b"):
         links = lookup(links, classes.toDF(end, f"id_{end}"), [end])
     loners = index.profiles.where(F.col("set_key").isNull()).select("id", "id")
@@ -108,19 +113,25 @@ def similar_pairs(
 
 
 def _grouped(
-    source: Source, threshold: float, width: int, n_orders: int, id_col: str, text_col: str
+    source: Source,
+    threshold: float,
+    width: int,
+    n_orders: int,
+    id_col: str,
+    text_col: str,
+    count_links: bool = False,
 ) -> DataFrame:
     blocks = Blocks.of(source.select(text_col, id=source[id_col]), source.hidden(text_col))
     index = _Index.of(blocks, threshold, width, n_orders)
-
-    links = stage(index.verified(index.pairs_with_centres()))
-    components = stage(connected_components(links.select("a", "b")))
-    postings = _in_components(index.postings, components)
-    further = stage(index.verified(index.pairs_across(postings)))
-    if not further.isEmpty():
-        components = stage(connected_components(links.union(further).select("a", "b")))
-
-    members = stage(_in_components(index.members(), components))
+    if count_links:
+        links = stage(index.all_links().select("a", "b"))
+        components = stage(connected_components(links))
+        members = _with_link_counts(stage(index.members()), links)
+    else:
+        components = index.components()
+        members = index.members().withColumn("n_links", F.lit(None).cast("long"))
+
+    members = stage(_in_components(members, components))
     groups = members.groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "row_id")).alias("head"),
         F.count("*").alias("component_size"),
@@ -132,9 +143,10 @@ def _grouped(
         F.col("head.id").alias("component_id"),
         "component_size",
         (F.col("head.row_id") == F.col("row_id")).alias("kept"),
+        "n_links",
     )
     loners = index.profiles.where(F.col("set_key").isNull()).select(
-        "block", "row_id", "n_shingles", "id", F.lit(1), F.lit(True)
+        "block", "row_id", "n_shingles", "id", F.lit(1), F.lit(True), F.lit(0)
     )
     return blocks.attach(findings.union(loners), source.carried)
 
@@ -183,6 +195,20 @@ class _Index:
         documents = self.profiles.select("block", "row_id", "id", "n_shingles", "set_key")
         return lookup(documents, self.nodes, ["set_key"]).drop("set_key")
 
+    def components(self) -> DataFrame:
+        """The ``component`` of each linked ``node``, from only as many links as it takes."""
+        links = stage(self.verified(self.pairs_with_centres()))
+        components = stage(connected_components(links.select("a", "b")))
+        further = stage(self.verified(self.pairs_across(_in_components(self.postings, components))))
+        if further.isEmpty():
+            return components
+        return stage(connected_components(links.union(further).select("a", "b")))
+
+    def all_links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        each_alone = self.postings.withColumn("component", F.col("node"))
+        return self.verified(self.pairs_across(each_alone))
+
     def pairs_with_centres(self) -> DataFrame:
         """At most one candidate per posting: its set and the token's most central set."""
         return self.postings.where(
@@ -296,6 +322,15 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", alone))
 
 
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``. A link counts for all rows of its other node, so no copies are paired."""
+    sizes = members.groupBy("node").agg(F.count("*").alias("n_rows"))
+    both_ways = links.union(links.select("b", "a")).toDF("node", "other")
+    partners = lookup(both_ways, sizes.withColumnRenamed("node", "other"), ["other"]).drop("other")
+    reach = partners.unionByName(sizes).groupBy("node").agg((F.sum("n_rows") - 1).alias("n_links"))
+    return lookup(members, reach, ["node"])
+
+
 def _shingle_sets(texts: Texts, width: int):
     texts = texts.lower()
     words = texts.words()

@@ -2,6 +2,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from gradeloom.llm import jaccard_join
 from gradeloom.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from tests.llm.corpora import edited, in_place_order, lower, mixed_corpus, prose, table, words_of
@@ -28,7 +30,8 @@ def family(rng, n_words, size):
     return texts
 
 
-def test_groups_are_those_of_brute_force(spark, small_blocks):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_are_those_of_brute_force(spark, small_blocks, count_links):
     rng = random.Random(3)
     counted = [f"w{n}" for n in range(44)]
     # 30 of 40 shingles is exactly on the threshold; 29 of 40 falls short.
@@ -41,7 +44,11 @@ def test_groups_are_those_of_brute_force(spark, small_blocks):
         group = [group[i] if label == group[j] else label for label in group]
     assert group[-3] == group[-2] != group[-1]
 
-    result = in_place_order(near_duplicate_groups(table(spark, rows)), len(rows))
+    grouped = near_duplicate_groups(table(spark, rows), count_links=count_links)
+    result = in_place_order(grouped, len(rows))
+    n_links = Counter(end for link in links(sets, 75) for end in link)
+    expected = [n_links[place] if count_links else None for place in range(len(rows))]
+    assert [row.get("n_links") for row in result] == expected
     for row, own, label in zip(result, sets, group):
         ids = [doc_id for (doc_id, _), other in zip(rows, group) if other == label]
         smallest = min((doc_id for doc_id in ids if doc_id is not None), default=None)
@@ -65,5 +72,6 @@ def test_no_link_is_lost_between_tiles(spark, monkeypatch):
     ]
 
 
-def test_an_empty_table_gives_no_rows(no_documents):
-    assert near_duplicate_groups(no_documents).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_gives_no_rows(no_documents, count_links):
+    assert near_duplicate_groups(no_documents, count_links=count_links).collect() == []
