@@ -10,12 +10,12 @@ their own documents, and the copies are averaged. Only word counts and weights a
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.llm.arrays import sums_within
@@ -73,6 +73,29 @@ class MaskedModel:
     network: Network
     word_counts: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Until then, its counts last only for the application."""
+        self.word_counts.write.parquet(f"{folder}/word_counts")
+        fields = asdict(self.network)
+        fields["vocabulary"]["keys"] = self.network.vocabulary.keys.view(np.int64)
+        row = self.word_counts.sparkSession.createDataFrame(pa.Table.from_pylist([fields]))
+        row.write.parquet(f"{folder}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MaskedModel":
+        """Read a model that ``save`` wrote."""
+        row = spark.read.parquet(f"{folder}/network").first()
+        words = row.vocabulary
+        keys = np.array(words["keys"], np.int64).view(np.uint64)
+        network = Network(
+            NetworkShape(**row.shape.asDict()),
+            Vocabulary(keys, np.array(words.frequencies), np.array(words.rare_words)),
+            np.array(row.weights, np.float32),
+            np.array(row.squares, np.float32),
+            np.array(row.spelling_counts),
+        )
+        return cls(network, spark.read.parquet(f"{folder}/word_counts"))
+
 
 def train_masked_model(
     docs: DataFrame,

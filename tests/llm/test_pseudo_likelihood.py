@@ -5,7 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gradeloom.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from gradeloom.llm.pseudo_likelihood import (
+    MaskedModel,
+    Training,
+    score_documents,
+    train_masked_model,
+)
 from gradeloom.llm.vocabulary import Vocabulary
 from gradeloom.llm.window_network import NetworkShape, Prediction
 from tests.llm.corpora import in_place_order, mixed_corpus, table, words_of
@@ -73,6 +78,15 @@ def test_every_odd_text_gets_the_score_that_it_has_alone(spark, model, configure
             assert (row["log_likelihood"], row["perplexity"]) == (0, None)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    loaded = MaskedModel.load(spark, str(tmp_path))
+    docs = table(spark, enumerate([phrases(random.Random(3), 20), "An unheard-of wording.", None]))
+    assert sorted(loaded.word_counts.collect()) == sorted(model.word_counts.collect())
+    before, after = (in_place_order(score_documents(docs, each), 3) for each in (model, loaded))
+    assert before == after
+
+
 def test_words_beyond_the_network_are_scored_by_their_corpus_counts(spark, small_blocks):
     words = [f"common{n}" for n in range(SHAPE.n_tokens)] * 60 + [f"rare{n}" for n in range(900)]
     words += ["abcdef"] * 41 + ["bcdefa"] * 5 + ["cdefab"]
