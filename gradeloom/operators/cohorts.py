@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import quantiles
 from gradeloom.operators.grading import pass_figures
 from gradeloom.operators.normalise import valid_attempts
-from gradeloom.operators.skew import with_position
+from gradeloom.operators.skew import lookup
 
 _ROLLUP_LEVELS = ("centre", "subject", "test_name")
 
@@ -33,23 +33,29 @@ def grade_quantiles(grades: DataFrame) -> DataFrame:
     )
 
 
-def transcripts(grades: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Each person's record per test over their valid sittings, in order of submission."""
+def transcripts(grades: DataFrame) -> DataFrame:
+    """Each person's record per test over their valid sittings, in order of submission.
+
+    Sittings are counted up to the first pass and never sorted, so a record may be of any size.
+    """
     record = ["candidate_id", "test_name"]
     sittings = (
         valid_attempts(_having_a_grade(grades))
         .where(F.col("test_name").isNotNull())
         .select(*record, "submitted_at", "exam_id", "grade", "passed")
     )
+    moment = F.struct("submitted_at", "exam_id")
+    first_pass = F.min(F.when(F.col("passed"), moment)).alias("first_pass")
+    up_to_first_pass = F.when(moment <= F.col("first_pass"), 1)
     return (
-        with_position(sittings, record, ["submitted_at", "exam_id"], sized_by)
+        lookup(sittings, sittings.groupBy(*record).agg(first_pass), record)
         .groupBy(*record)
         .agg(
             F.count("*").alias("n_sittings"),
-            F.min_by("grade", "position").alias("first_grade"),
-            F.max_by("grade", "position").alias("last_grade"),
+            F.min_by("grade", moment).alias("first_grade"),
+            F.max_by("grade", moment).alias("last_grade"),
             F.max("grade").alias("best_grade"),
-            F.min(F.when(F.col("passed"), F.col("position"))).alias("sittings_to_pass"),
+            F.sum(up_to_first_pass).alias("sittings_to_pass"),
         )
     )
 

@@ -125,5 +125,4 @@ def grade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each person's first, last and best grade per test, and the sittings needed to pass."""
-    data = Warehouse(spark, data_dir)
-    return cohorts.transcripts(data.grades, sized_by=data.attempts)
+    return cohorts.transcripts(Warehouse(spark, data_dir).grades)

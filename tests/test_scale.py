@@ -153,6 +153,17 @@ def test_choices_are_counted_in_one_lazy_pass(spark, awkward_dir, plan_of):
     assert as_run.count("LeftSemi") == 1 and "ReusedExchange" in as_run
 
 
+def test_transcripts_are_lazy_and_rank_nobody(spark, awkward_dir, as_if_large, plan_of):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "transcripts")
+    records = QUERIES["candidate_transcripts"](spark, awkward_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("transcripts") == []
+    records.collect()
+    as_run = plan_of(records).partition("Initial Plan")[0]
+    assert "Window" not in as_run and as_run.count("Scan parquet") == 3
+
+
 def test_a_lookup_of_one_candidate_reaches_the_scan(spark, awkward_dir, plan_of):
     sheets = QUERIES["answer_sheets"](spark, awkward_dir, candidate_id="0")
     everyone = QUERIES["answer_sheets"](spark, awkward_dir)
