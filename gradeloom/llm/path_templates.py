@@ -9,9 +9,9 @@ All of this works on counts per distinct host and path shape, so a huge host is
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.llm.tables import stage
@@ -82,6 +82,21 @@ class TemplateTree:
         overall = n_bad / n_labelled if n_labelled else 0.0
         return cls(levels, stage(_with_purity(shapes, overall, settings)), settings)
 
+    def save(self, folder: str) -> None:
+        """Write the trees to a new folder. Until then, they last only for the application."""
+        self.templates.write.parquet(f"{folder}/templates")
+        for level, edges in enumerate(self.levels):
+            edges.write.parquet(f"{folder}/level-{level}")
+        outline = [{**asdict(self.settings), "depth": len(self.levels)}]
+        self.templates.sparkSession.createDataFrame(outline).write.parquet(f"{folder}/outline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TemplateTree":
+        """Read the trees that ``save`` wrote, to judge a later crawl."""
+        outline = spark.read.parquet(f"{folder}/outline").first().asDict()
+        levels = [spark.read.parquet(f"{folder}/level-{n}") for n in range(outline.pop("depth"))]
+        return cls(levels, spark.read.parquet(f"{folder}/templates"), TreeSettings(**outline))
+
     def match(self, urls: DataFrame) -> DataFrame:
         """Add ``template`` and ``bad_purity`` to rows of ``host`` and ``path``, if one fits."""
         urls = urls.withColumn("segments", _segments(F.col("path"), self.settings))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gradeloom.llm.path_templates import TemplateTree
 from gradeloom.llm.queries import URL_RULES
 from gradeloom.llm.url_filter import judge_urls, learn_templates, looks_like_spam
 
@@ -45,6 +46,14 @@ def test_held_out_urls_are_judged_by_their_templates(spark, tree):
     assert sum((row.verdict == "block") == row.bad for row in rows) >= 0.94 * len(rows)
 
 
+def test_a_saved_tree_judges_a_later_crawl_alike(spark, tree, tmp_path):
+    tree.save(str(tmp_path))
+    loaded = TemplateTree.load(spark, str(tmp_path))
+    pages = spark.createDataFrame(site(random.Random(2), 50), "url string, bad boolean")
+    assert loaded.settings == tree.settings
+    assert sorted(judge_urls(pages, loaded).collect()) == sorted(judge_urls(pages, tree).collect())
+
+
 def test_the_longest_rule_wins_and_odd_urls_get_a_verdict(spark, tree):
     long_path = "/a" * 100_000
     expected = [
