@@ -26,7 +26,6 @@ BLOCK_BYTES = "spark.gradeloom.llm.blockBytes"
 _KEYS_PER_SHARD = 2_000_000
 _REQUEST = "shard int, block long, first long, keys binary, counts binary"
 _REPLY = "block long, first long, counts binary"
-_TOTAL = "key long, n long"
 _COUNT = np.dtype(np.uint32)
 
 _Selector = Callable[[Texts], tuple[np.ndarray, Any]]
@@ -154,38 +153,6 @@ class Blocks:
         replies = _by_shard(requests).applyInArrow(lambda rows: as_replies(_replies(rows)), _REPLY)
         return self.map(partial(_counted, select=select, then=then), schema, replies, reads, carry)
 
-    def count_keys(self, select: _Selector, bytes_per_key: float) -> DataFrame:
-        """Every ``key`` and its exact count ``n``. ``select`` gives one hash per key."""
-        requests = self._whole_keys(select, self._shards_for(self._n_bytes() / bytes_per_key))
-        as_totals = table_maker(_TOTAL)
-        return _by_shard(requests).applyInArrow(lambda rows: as_totals(_totals(rows)), _TOTAL)
-
-    def with_counts_from(
-        self,
-        known: DataFrame,
-        select: _Selector,
-        then: Callable[[Block, Any, np.ndarray], Mapping],
-        schema: str,
-        bytes_per_key: float,
-        carry: Sequence[str] = (),
-    ) -> DataFrame:
-        """Like ``with_counts``, but by the ``known`` result of ``count_keys`` on any corpus.
-
-        That table may be of any size: it is shuffled by the same ranges as the blocks' keys. A key
-        that it lacks counts once, so it need not hold the keys that occur once.
-        """
-        n_shards = self._shards_for(self._n_bytes() / bytes_per_key + known.count())
-        shard = F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32).cast("int")
-        asked = _by_shard(self._whole_keys(select, n_shards).drop("counts"))
-        as_replies = table_maker(_REPLY)
-        replies = asked.cogroup(_by_shard(known.withColumn("shard", shard))).applyInArrow(
-            lambda requests, totals: as_replies(_replies_from(requests, totals)), _REPLY
-        )
-        return self.map(partial(_counted, select=select, then=then), schema, replies, carry=carry)
-
-    def _whole_keys(self, select: _Selector, n_shards: int) -> DataFrame:
-        return self.map(partial(_requests, select=select, n_shards=n_shards, whole=True), _REQUEST)
-
     def _n_bytes(self) -> int:
         return self.rows.agg(F.sum("row_bytes")).first()[0] or 0
 
@@ -222,7 +189,7 @@ def _by_shard(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
 
-def _requests(block: Block, select: _Selector, n_shards: int, whole: bool = False) -> Mapping:
+def _requests(block: Block, select: _Selector, n_shards: int) -> Mapping:
     keys, places = distinct_rows(select(block.texts())[0])
     shards = (keys[:, 0] >> 32) * n_shards >> 32
     bounds = run_bounds(shards)
@@ -230,7 +197,7 @@ def _requests(block: Block, select: _Selector, n_shards: int, whole: bool = Fals
         "shard": shards[bounds[:-1]],
         "block": np.full(len(bounds) - 1, block.id),
         "first": bounds[:-1],
-        "keys": _packed(keys if whole or keys.shape[1] > 1 else keys.astype(np.uint32), bounds),
+        "keys": _packed(keys if keys.shape[1] > 1 else keys.astype(np.uint32), bounds),
         "counts": _packed(np.bincount(places).astype(_COUNT), bounds),
     }
 
@@ -244,18 +211,6 @@ def _replies(requests: pa.Table) -> Mapping:
     return _answers(requests, np.bincount(places, counts)[places], bounds)
 
 
-def _totals(requests: pa.Table) -> Mapping:
-    keys, places = np.unique(Texts.of(requests["keys"]).data.view(np.int64), return_inverse=True)
-    return {"key": keys, "n": np.bincount(places, Texts.of(requests["counts"]).data.view(_COUNT))}
-
-
-def _replies_from(requests: pa.Table, totals: pa.Table) -> Mapping:
-    packed = Texts.of(requests["keys"])
-    keys = packed.data.view(np.int64)
-    counts = totals["n"].take(pc.index_in(keys, totals["key"].combine_chunks()))
-    return _answers(requests, counts.fill_null(1).to_numpy(), packed.bounds // keys.itemsize)
-
-
 def _answers(requests: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> Mapping:
     """Each request's run of ``totals``. A request whose keys are all unique gets no reply."""
     totals = totals.clip(max=np.iinfo(_COUNT).max).astype(_COUNT)

@@ -2,14 +2,16 @@
 
 Each word is hidden in turn and predicted from its neighbours on both sides; a document's score is
 the sum of these log-probabilities (Salazar et al., "Masked language model scoring", 2020). The most
-frequent words of the corpus have ids of their own. Any other word is predicted as its shape, and
-then among that shape's words by its count in the whole corpus and its spelling (``vocabulary``).
+frequent words of the corpus are one token each, and any other is spelled in pieces
+(``vocabulary``). The network reads and predicts all of them. A word is hidden whole, so its later
+pieces never give away its earlier ones (Kauf and Ivanova, "A better way to do masked language model
+scoring", 2023).
 
 Training reads every word of the corpus. In each round all tasks improve a copy of the network on
 their own documents, and the copies are averaged. Only word counts and weights are shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,23 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeloom.llm.arrays import sums_within
-from gradeloom.llm.blocks import Block, Blocks
 from gradeloom.llm.tables import Source, column_named, shuffle_partitions, stage
 from gradeloom.llm.texts import Texts, by_bytes
-from gradeloom.llm.vocabulary import (
-    BYTES_PER_WORD,
-    N_SHAPES,
-    KeyedWords,
-    Vocabulary,
-    count_bytes,
-    spelling_scores,
-)
-from gradeloom.llm.window_network import NetworkShape, Prediction, initial_weights
-from gradeloom.workspace import scratch_folder, short_lived_scratch
+from gradeloom.llm.vocabulary import Vocabulary, count_words
+from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings, initial_weights
+from gradeloom.operators.skew import spread
 
 _SCORED_AT_ONCE = 4096
+_SCORES = "n_words long, log_likelihood double"
 _SUMS = "slice int, sums binary"
 _SLICES = 64
 _LANES = 32
@@ -52,18 +48,16 @@ class Training:
 
 @dataclass(frozen=True)
 class Network:
-    """What every task holds of a model. Its size follows from ``shape``: under 1 MB by default.
+    """What every task holds of a model. Its size follows from ``shape``: about 4 MB by default.
 
     Attributes:
         squares: the summed squared slopes of the weights, by which Adagrad scales its steps.
-        spelling_counts: how often each byte occurred in the words without an id.
     """
 
     shape: NetworkShape
     vocabulary: Vocabulary
     weights: np.ndarray
     squares: np.ndarray
-    spelling_counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -77,7 +71,6 @@ class MaskedModel:
         """Write the model to a new folder. Until then, its counts last only for the application."""
         self.word_counts.write.parquet(f"{folder}/word_counts")
         fields = asdict(self.network)
-        fields["vocabulary"]["keys"] = self.network.vocabulary.keys.view(np.int64)
         row = self.word_counts.sparkSession.createDataFrame(pa.Table.from_pylist([fields]))
         row.write.parquet(f"{folder}/network")
 
@@ -86,13 +79,12 @@ class MaskedModel:
         """Read a model that ``save`` wrote."""
         row = spark.read.parquet(f"{folder}/network").first()
         words = row.vocabulary
-        keys = np.array(words["keys"], np.int64).view(np.uint64)
+        tokens = (np.array(words[name], np.int64) for name in ("keys", "pieces", "ids"))
         network = Network(
             NetworkShape(**row.shape.asDict()),
-            Vocabulary(keys, np.array(words.frequencies), np.array(words.rare_words)),
+            Vocabulary(*tokens, np.array(words.frequencies)),
             np.array(row.weights, np.float32),
             np.array(row.squares, np.float32),
-            np.array(row.spelling_counts),
         )
         return cls(network, spark.read.parquet(f"{folder}/word_counts"))
 
@@ -102,25 +94,30 @@ def train_masked_model(
     shape: NetworkShape = NetworkShape(),
     training: Training = Training(),
     text_col: str = "text",
+    n_pieces: int = 3840,
 ) -> MaskedModel:
-    """Train on every word of every row. Without any, the model finds all words equally likely.
+    """Train on every word of every row. Without any, the model finds all bytes equally likely.
+
+    The ``shape.n_tokens`` commonest words stay whole. The network gets further clusters for what
+    spells the others: all single bytes, and ``n_pieces`` longer pieces.
 
     The weights depend a little on how the rows are partitioned, since each task trains on its own.
     """
     texts = docs.select(column_named(text_col).cast("string").alias("text"))
-    counts = _word_counts(texts)
-    vocabulary = Vocabulary.of(counts, shape.n_tokens)
-    # Every shape stays possible, also if the corpus has no rare word of it.
-    prior = vocabulary.frequencies + (np.arange(shape.n_tokens) < N_SHAPES)
+    counts = stage(count_words(texts))
+    vocabulary = Vocabulary.of(counts, shape.n_tokens, n_pieces)
+    shape = shape.with_room_for(len(vocabulary.ids))
+    # Every piece stays possible, also if no word of the corpus needs it.
+    prior = np.pad(vocabulary.frequencies.clip(min=1), (0, shape.n_tokens - len(vocabulary.ids)))
     weights = initial_weights(shape, prior, training.seed)
-    network = Network(shape, vocabulary, weights, np.ones_like(weights), np.zeros(256))
+    network = Network(shape, vocabulary, weights, np.ones_like(weights))
     lots = 4 ** (training.rounds - 1)
     for epoch in range(training.epochs):
         lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), F.lit(lots))
         for number in range(training.rounds):
             share = texts.where((lot >= 4**number // 4) & (lot < 4**number))
             network = _after_round(network, share, training)
-    return MaskedModel(network, counts.where(F.col("n") > 1))
+    return MaskedModel(network, counts.where(F.col("n") > 1).select("key", "n"))
 
 
 def score_documents(
@@ -133,63 +130,56 @@ def score_documents(
         logarithms; 0 for a null or blank text) and ``perplexity`` per word (null for such a text).
     """
     source = Source(docs, carry, ["n_words", "log_likelihood", "perplexity"])
-    blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
-    scored = blocks.with_counts_from(
-        model.word_counts,
-        _word_keys,
-        partial(_scores, network=model.network),
-        "n_words long, log_likelihood double",
-        BYTES_PER_WORD,
-        carry=source.carried,
-    )
+    rows = spread(source.select(text=source[text_col].cast("string")))
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SCORES)])
+    scored = rows.mapInArrow(partial(_scores, network=model.network), schema)
     per_word = F.try_divide("log_likelihood", "n_words")
     return source.result(scored.withColumn("perplexity", F.exp(-per_word)))
 
 
 class _Examples:
-    """Some words as ids, each with the window around it."""
-
-    def __init__(self, network: Network, words: KeyedWords):
-        bounds, radius = words.spans.bounds, network.shape.radius
-        self.targets = network.vocabulary.ids_of(words.keys)
-        self.rare = np.flatnonzero(self.targets < N_SHAPES)
-
-        edges_before = np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
-        places = np.arange(len(self.targets)) + radius * edges_before
-        edge = network.shape.n_tokens
-        padded = np.full(len(places) + radius * len(bounds), edge, np.min_scalar_type(edge))
-        padded[places] = self.targets
+    """The words of some texts, each with the window around it. ``bounds`` parts them by text."""
+
+    def __init__(self, network: Network, texts: Texts):
+        spans, radius = texts.words(), network.shape.radius
+        words = texts.slices(spans.starts, spans.ends).dictionary_encode()
+        spelled = network.vocabulary.spell(Texts.of(words.dictionary))
+        self._spellings = Spellings.of(network.shape, *spelled)
+        self.bounds, self.n_words = spans.bounds, len(words)
+
+        edges_before = np.repeat(np.arange(1, len(self.bounds)), np.diff(self.bounds))
+        places = np.arange(len(words)) + radius * edges_before
+        padded = np.full(len(words) + radius * len(self.bounds), len(words.dictionary), np.int32)
+        padded[places] = words.indices.to_numpy()
         offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
         self._table = np.column_stack([padded.take(places + offset) for offset in offsets])
 
-    def at(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and the ids of some of the words."""
-        rows = self._table.take(chosen, axis=0).astype(np.int64)
-        return rows[:, :-1], rows[:, -1]
-
-
-def _word_keys(texts: Texts) -> tuple[np.ndarray, KeyedWords]:
-    words = KeyedWords.of(texts)
-    return words.keys[:, None], words
+    def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, tuple]]:
+        """All tokens of the words in ``order``, ``size`` at a time, however long a word is.
 
+        Gives each token's word, and what ``Prediction`` needs to know of the tokens.
+        """
+        targets, owners = self._spellings.positions(self._table[:, -1].take(order))
+        for start in range(0, len(targets), size):
+            words = order.take(owners[start : start + size])
+            windows = self._table.take(words, axis=0)[:, :-1]
+            yield words, (windows, targets[start : start + size], self._spellings)
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    folder = scratch_folder(texts.sparkSession)
-    with short_lived_scratch():
-        return stage(Blocks.of(texts, "text").count_keys(_word_keys, BYTES_PER_WORD), folder)
 
-
-def _scores(block: Block, words: KeyedWords, counts: np.ndarray, network: Network) -> Mapping:
-    examples = _Examples(network, words)
-    scores = np.empty(len(examples.targets))
-    for start in range(0, len(scores), _SCORED_AT_ONCE):
-        part = np.arange(start, min(start + _SCORED_AT_ONCE, len(scores)))
-        prediction = Prediction(network.shape, network.weights, *examples.at(part))
-        scores[part] = prediction.log_probabilities
-    rare, bounds = examples.rare, words.spans.bounds
-    spelled = spelling_scores(words.spellings(rare), network.spelling_counts)
-    scores[rare] += network.vocabulary.within_shape(examples.targets[rare], counts[rare], spelled)
-    return {"n_words": np.diff(bounds), "log_likelihood": sums_within(scores, bounds)}
+def _scores(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in by_bytes(batch["text"]):
+            examples = _Examples(network, Texts.of(batch["text"][part]))
+            scores = np.zeros(examples.n_words)
+            for words, some in examples.batches(np.arange(len(scores)), _SCORED_AT_ONCE):
+                prediction = Prediction(network.shape, network.weights, *some)
+                np.add.at(scores, words, prediction.log_probabilities)
+            yield (
+                batch[part]
+                .append_column("n_words", pa.array(np.diff(examples.bounds)))
+                .append_column("log_likelihood", pa.array(sums_within(scores, examples.bounds)))
+                .drop_columns("text")
+            )
 
 
 def _after_round(network: Network, texts: DataFrame, training: Training) -> Network:
@@ -206,33 +196,28 @@ def _after_round(network: Network, texts: DataFrame, training: Training) -> Netw
     if not len(slices):
         return network
     sums = np.frombuffer(b"".join(slices.sort_by("slice")["sums"].to_pylist()))
-    (n_words,), spelling_counts, averaged = np.split(sums, [1, 1 + 256])
-    weights, squares = np.split((averaged / n_words).astype(np.float32), 2)
-    spelling_counts = network.spelling_counts + spelling_counts
-    return replace(network, weights=weights, squares=squares, spelling_counts=spelling_counts)
+    weights, squares = np.split((sums[1:] / sums[0]).astype(np.float32), 2)
+    return replace(network, weights=weights, squares=squares)
 
 
 def _train_copy(
     batches: Iterator[pa.RecordBatch], network: Network, training: Training
 ) -> Iterator[pa.RecordBatch]:
-    """Run Adagrad over a task's words. Gives their number, their bytes and the weighted network."""
+    """Run Adagrad over a task's words. Gives their number and the weighted network."""
     weights, squares = network.weights.copy(), network.squares.copy()
-    random, n_words, spelling_counts = np.random.default_rng(training.seed), 0, np.zeros(256)
+    random, n_words = np.random.default_rng(training.seed), 0
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            words = KeyedWords.of(Texts.of(batch["text"][part]))
-            examples = _Examples(network, words)
-            n_words += len(examples.targets)
-            spelling_counts += count_bytes(words.spellings(examples.rare))
-            order = random.permutation(len(examples.targets))
-            for start in range(0, len(order), training.batch_size):
-                some = examples.at(order[start : start + training.batch_size])
+            examples = _Examples(network, Texts.of(batch["text"][part]))
+            n_words += examples.n_words
+            order = random.permutation(examples.n_words)
+            for _, some in examples.batches(order, training.batch_size):
                 slopes = Prediction(network.shape, weights, *some).gradient()
                 squares += slopes * slopes
                 weights -= training.learning_rate * slopes / np.sqrt(squares)
     if n_words:
         weighted = np.concatenate([weights, squares], dtype=np.float64) * n_words
-        sums = np.concatenate([[n_words], spelling_counts, weighted])
+        sums = np.concatenate([[n_words], weighted])
         yield _as_rows(dict(enumerate(np.array_split(sums, _SLICES))))
 
 

@@ -1,14 +1,15 @@
-"""The words of a corpus with their exact counts, as a language model needs them.
+"""The tokens of a language model, with which any word can be spelled and no two are spelled alike.
 
-The commonest words get ids of their own. Every other word has the id of its *shape*, and a
-probability among the rare words of that shape, by absolute discounting (Ney, Essen and Kneser,
-1994): one is taken off each count, and what that frees is shared out by spelling, byte by byte. So
-a word that occurs once gains nothing from its own occurrence, and unknown words are never cheap.
+The commonest words are one token each. Every other word, followed by a space, is cut from the left
+into the longest *pieces* that fit. Those are the byte strings that such words hold most often, and
+all single bytes, so no word is unknown.
 
-The counts grow with the corpus. They stay a table, which is neither collected nor broadcast.
+The word counts grow with the corpus. They stay a table, which is neither collected nor broadcast.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,96 +17,132 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import sums_within
-from gradeloom.llm.texts import Texts, Words
+from gradeloom.llm.arrays import ranges
+from gradeloom.llm.texts import Texts, by_bytes
 
-# A shape says whether a word starts with A to Z, and whether it ends a sentence or a clause.
-N_SHAPES = 6
-BYTES_PER_WORD = 6
-
-_SENTENCE_ENDS, _CLAUSE_ENDS = list(b".!?"), list(b",;:")
-_BYTES = np.arange(256, dtype=np.uint8)
-_ENDINGS = (2 * np.isin(_BYTES, _SENTENCE_ENDS) + 4 * np.isin(_BYTES, _CLAUSE_ENDS)).astype("u1")
-_SHAPE_BITS = 3
+_LONGEST_PIECE = 4
+# A piece's key is its bytes as a little-endian number, with its length above them.
+_LENGTH_SHIFT = 8 * _LONGEST_PIECE
+_SINGLE_BYTES = np.arange(256) | 1 << _LENGTH_SHIFT
 # No word holds a space, so in spellings that byte stands for the end of the word.
 _END_OF_WORD = 0x20
 
 
-@dataclass(frozen=True)
-class KeyedWords:
-    """The words of some texts. A word's key is its hash, with its shape in the lowest bits."""
-
-    texts: Texts
-    spans: Words
-    keys: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Texts) -> "KeyedWords":
-        spans = texts.words()
-        first, last = texts.data.take(spans.starts), texts.data.take(spans.ends - 1)
-        shapes = _ENDINGS.take(last) + (first - ord("A") < 26)
-        return cls(texts, spans, texts.hashes(spans.starts, spans.ends) << _SHAPE_BITS | shapes)
-
-    def spellings(self, chosen: np.ndarray) -> Texts:
-        return Texts.of(self.texts.slices(self.spans.starts[chosen], self.spans.ends[chosen]))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The part of the word counts that every task holds.
+    """The tokens, as every task holds them.
 
     Attributes:
-        keys: the words that have ids, from ``N_SHAPES`` on, the most frequent first.
+        keys: the hashes of the words that are one token.
+        pieces: the keys of the pieces, beginning with all single bytes in order.
+        ids: the token id of each piece and then of each of those words. Commoner ones are lower.
         frequencies: how often each id occurs in the corpus.
-        rare_words: per shape, the number of different words that have no id of their own.
     """
 
     keys: np.ndarray
+    pieces: np.ndarray
+    ids: np.ndarray
     frequencies: np.ndarray
-    rare_words: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, n_ids: int) -> "Vocabulary":
-        """Summarise a table of every word's ``key`` and count ``n``. Ties go by key."""
-        top = counts.orderBy(F.desc("n"), "key").limit(n_ids - N_SHAPES).toArrow()
-        keys, top_counts = top["key"].to_numpy(), top["n"].to_numpy()
-        frequencies, n_words = np.zeros(n_ids), np.zeros(N_SHAPES)
-        per_shape = counts.groupBy(F.pmod("key", F.lit(1 << _SHAPE_BITS)))
-        for shape, total, different in per_shape.agg(F.sum("n"), F.count("*")).collect():
-            frequencies[shape], n_words[shape] = total, different
-        top_shapes = keys % (1 << _SHAPE_BITS)
-        frequencies[:N_SHAPES] -= np.bincount(top_shapes, top_counts, N_SHAPES)
-        frequencies[N_SHAPES : N_SHAPES + len(keys)] = top_counts
-        rare_words = n_words - np.bincount(top_shapes, minlength=N_SHAPES)
-        return cls(keys.astype(np.uint64), frequencies, rare_words)
-
-    def ids_of(self, keys: np.ndarray) -> np.ndarray:
-        ranks = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
-        return np.where(ranks < 0, keys.astype(np.uint8) % (1 << _SHAPE_BITS), ranks + N_SHAPES)
-
-    def within_shape(
-        self, shapes: np.ndarray, counts: np.ndarray, spelled: np.ndarray
-    ) -> np.ndarray:
-        """The log-probabilities of rare words given their shapes.
-
-        Args:
-            counts: how often the corpus has each word; 1 also stands for never.
-            spelled: their log-probabilities by ``spelling_scores``.
-        """
-        by_spelling = np.log1p(self.rare_words).take(shapes) + spelled
-        with np.errstate(divide="ignore"):
-            by_count = np.log(counts - 1.0)
-        return np.logaddexp(by_count, by_spelling) - np.log1p(self.frequencies).take(shapes)
-
-
-def count_bytes(spellings: Texts) -> np.ndarray:
-    """How often each byte, and the end of a word, occurs in some words."""
-    counts = np.bincount(spellings.data, minlength=len(_BYTES))
-    counts[_END_OF_WORD] = len(spellings.bounds) - 1
-    return counts
-
-
-def spelling_scores(spellings: Texts, byte_counts: np.ndarray) -> np.ndarray:
-    """The log-probability of each word, were its bytes and its end drawn one by one."""
-    per_byte = np.log((byte_counts + 1) / (byte_counts + 1).sum())
-    return sums_within(per_byte.take(spellings.data), spellings.bounds) + per_byte[_END_OF_WORD]
+    def of(cls, counts: DataFrame, n_words: int, n_pieces: int) -> "Vocabulary":
+        """Choose whole words, and pieces of several bytes, by ``count_words``. Ties go by key."""
+        keys = _commonest(counts, n_words)
+        longer = _commonest(_totals(counts, partial(_piece_counts, whole=keys)), n_pieces)
+        pieces = np.append(_SINGLE_BYTES, longer)
+        frequencies = np.zeros(len(pieces) + len(keys))
+        unranked = cls(keys, pieces, np.arange(len(frequencies)), frequencies)
+        used = _totals(counts, partial(_token_counts, vocabulary=unranked)).toArrow()
+        frequencies[used["key"].to_numpy()] = used["n"].to_numpy()
+        order = np.argsort(-frequencies, kind="stable")
+        return cls(keys, pieces, np.argsort(order), frequencies[order])
+
+    def spell(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of some words end to end, and their bounds."""
+        ended = _ended(words)
+        tokens, steps = ended.data.astype(np.int32), np.ones(len(ended.data), np.int8)
+        for length, keys in _pieces_from_each_byte(ended):
+            found = _places_among(keys, self.pieces)
+            np.copyto(tokens, found, where=found >= 0)
+            np.copyto(steps, length, where=found >= 0)
+
+        starts, ranks = ended.bounds[:-1], _places_among(_keys_of(words), self.keys)
+        whole = ranks >= 0
+        tokens[starts[whole]] = len(self.pieces) + ranks[whole]
+        begins = np.zeros(len(tokens) + 1, bool)
+        begins[ended.bounds] = True
+        at = starts[~whole]
+        while len(at):
+            at = at + steps[at]
+            at = at[~begins[at]]
+            begins[at] = True
+        chosen = np.flatnonzero(begins[:-1])
+        return self.ids.take(tokens.take(chosen)), np.searchsorted(chosen, ended.bounds)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every ``word`` of the column ``text``, with its hash ``key`` and its exact count ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch["text"]):
+                some = Texts.of(batch["text"][part])
+                spans = some.words()
+                words, n = pc.value_counts(some.slices(spans.starts, spans.ends)).flatten()
+                keys = _keys_of(Texts.of(words))
+                yield pa.record_batch({"key": keys, "word": words.cast(pa.binary()), "n": n})
+
+    counted = texts.mapInArrow(count, "key long, word binary, n long")
+    return counted.groupBy("key", "word").agg(F.sum("n").alias("n"))
+
+
+def _commonest(counts: DataFrame, limit: int) -> np.ndarray:
+    top = counts.select("key", "n").orderBy(F.desc("n"), "key").limit(limit)
+    return top.toArrow()["key"].to_numpy()
+
+
+def _totals(counts: DataFrame, count: Callable[[Texts, np.ndarray], Iterator[tuple]]) -> DataFrame:
+    """Add up by ``key`` the keys and numbers ``n`` that ``count`` finds in the counted words."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch["word"]):
+                for keys, n in count(Texts.of(batch["word"][part]), batch["n"][part].to_numpy()):
+                    found = pa.table({"key": keys, "n": n}).group_by("key", use_threads=False)
+                    yield from found.aggregate([("n", "sum")]).to_batches()
+
+    sums = counts.select("word", "n").mapInArrow(add_up, "key long, n_sum long")
+    return sums.groupBy("key").agg(F.sum("n_sum").alias("n"))
+
+
+def _piece_counts(words: Texts, n: np.ndarray, whole: np.ndarray) -> Iterator[tuple]:
+    ended = _ended(words)
+    lengths = np.diff(ended.bounds)
+    in_pieces = _places_among(_keys_of(words), whole) < 0
+    room, n = np.repeat(lengths * in_pieces, lengths) - ranges(0, lengths), np.repeat(n, lengths)
+    for length, keys in _pieces_from_each_byte(ended):
+        yield keys[room >= length], n[room >= length]
+
+
+def _token_counts(words: Texts, n: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple]:
+    tokens, bounds = vocabulary.spell(words)
+    yield tokens, np.repeat(n, np.diff(bounds))
+
+
+def _pieces_from_each_byte(ended: Texts) -> Iterator[tuple[int, np.ndarray]]:
+    octets = ended.octets()[:-1].astype(np.int64)
+    for length in range(2, _LONGEST_PIECE + 1):
+        yield length, octets & ((1 << 8 * length) - 1) | length << _LENGTH_SHIFT
+
+
+def _ended(words: Texts) -> Texts:
+    data = np.insert(words.data, words.bounds[1:], _END_OF_WORD)
+    return Texts(data, words.bounds + np.arange(len(words.bounds)))
+
+
+def _keys_of(words: Texts) -> np.ndarray:
+    return words.hashes(words.bounds[:-1], words.bounds[1:]).view(np.int64)
+
+
+def _places_among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()

@@ -1,41 +1,49 @@
-"""A small neural network that predicts a masked token from the tokens on both sides of it.
+"""A small neural network that predicts a masked word from the words on both sides of it.
 
-The embeddings of the window are concatenated and pass through one hidden layer. The output is a
-two-level softmax over ids in order of frequency (Grave et al., "Efficient softmax approximation for
-GPUs", 2017): the first level picks a frequent token or a cluster of rarer ones, and the second a
-token within that cluster. Every layer's input ends in a constant one, which provides its bias.
+A word is one or more tokens. It is read as the sum of their embeddings, weighted by their places,
+and predicted token by token, each from the window and from the word's own tokens just before it.
+
+These inputs are concatenated and pass through one hidden layer. The output is a two-level softmax
+over ids in order of frequency (Grave et al., "Efficient softmax approximation for GPUs", 2017): the
+first level picks a frequent token or a cluster of rarer ones, and the second a token within that
+cluster. Every layer's input ends in a constant one, which provides its bias.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 
-from gradeloom.llm.arrays import bounds_of, run_bounds
+from gradeloom.llm.arrays import bounds_of, ranges, run_bounds
 
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """``radius`` tokens on each side, of ``embedding`` numbers each, feed ``hidden`` units."""
+    """``radius`` words on each side, of ``embedding`` numbers each, feed ``hidden`` units."""
 
     radius: int = 2
-    embedding: int = 8
-    hidden: int = 23
-    frequent: int = 24
-    clusters: int = 40
-    cluster_size: int = 64
+    embedding: int = 12
+    hidden: int = 31
+    frequent: int = 48
+    clusters: int = 48
+    cluster_size: int = 128
 
     @property
     def n_tokens(self) -> int:
         """The ids that are predicted. One more id, this number, stands for the edge of a text."""
         return self.frequent + self.clusters * self.cluster_size
 
+    def with_room_for(self, n_tokens: int) -> "NetworkShape":
+        """This shape, with as many more clusters as it takes to predict so many ids."""
+        needed = -(-(n_tokens - self.frequent) // self.cluster_size)
+        return replace(self, clusters=max(self.clusters, needed))
+
     def layers(self, weights: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """A flat array of weights, zero by default, and its four layers as views of it."""
         shapes = [
             (self.n_tokens + 1, self.embedding),
-            (self.hidden, 2 * self.radius * self.embedding + 1),
+            (self.hidden, 3 * self.radius * self.embedding + 1),
             (self.frequent + self.clusters, self.hidden + 1),
             (self.clusters, self.cluster_size, self.hidden + 1),
         ]
@@ -44,6 +52,33 @@ class NetworkShape:
         return weights, list(map(np.reshape, np.split(weights, bounds[1:-1]), shapes))
 
 
+@dataclass(frozen=True)
+class Spellings:
+    """Word ``i`` is ``tokens[bounds[i]:bounds[i + 1]]``; ``places`` numbers each word's tokens."""
+
+    tokens: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, shape: NetworkShape, tokens: np.ndarray, bounds: np.ndarray) -> "Spellings":
+        """These words, followed by one that stands for the edge of a text."""
+        bounds = np.append(bounds, bounds[-1] + 1)
+        return cls(np.append(tokens, shape.n_tokens), bounds, ranges(0, np.diff(bounds)))
+
+    def positions(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where all tokens of some words lie, and to which of those words each belongs."""
+        starts = self.bounds.take(words)
+        lengths = self.bounds.take(words + 1) - starts
+        return ranges(starts, lengths), np.repeat(np.arange(len(words)), lengths)
+
+    def before(self, positions: np.ndarray, count: int) -> np.ndarray:
+        """A row of tokens for each of ``count`` steps back. Outside its word, that is the edge."""
+        steps = np.arange(1, count + 1)[:, None]
+        within = self.places.take(positions) >= steps
+        return self.tokens.take(np.where(within, positions - steps, -1))
+
+
 def initial_weights(shape: NetworkShape, counts: np.ndarray, seed: int) -> np.ndarray:
     """Weights that predict every token by its share of ``counts``, whatever the window."""
     weights, (embeddings, hidden, head, tail) = shape.layers()
@@ -60,24 +95,41 @@ def initial_weights(shape: NetworkShape, counts: np.ndarray, seed: int) -> np.nd
 class Prediction:
     """One forward pass over a batch of ``windows`` and their masked ``targets``.
 
+    Windows hold the numbers of words in ``spellings``, and targets are positions among its tokens.
+    By default every token is a word by itself, so that both are token ids.
+
     Activations have a column per example, so that every softmax runs along whole rows.
     """
 
     def __init__(
-        self, shape: NetworkShape, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray
+        self,
+        shape: NetworkShape,
+        weights: np.ndarray,
+        windows: np.ndarray,
+        targets: np.ndarray,
+        spellings: Spellings | None = None,
     ):
         self._shape, self._layers = shape, shape.layers(weights)[1]
         embeddings, hidden, head, tail = self._layers
-        clusters, places = np.divmod(targets - shape.frequent, shape.cluster_size)
-        choices = np.where(clusters < 0, targets, shape.frequent + clusters).astype(np.int16)
+        if spellings is None:
+            bounds = np.arange(shape.n_tokens + 1)
+            spellings = Spellings.of(shape, bounds[:-1], bounds)
+        ids = spellings.tokens.take(targets)
+        clusters, places = np.divmod(ids - shape.frequent, shape.cluster_size)
+        choices = np.where(clusters < 0, ids, shape.frequent + clusters).astype(np.int16)
         self._order = np.argsort(choices, kind="stable")
-        self._windows, self._choices = windows.take(self._order, axis=0), choices[self._order]
+        self._choices = choices[self._order]
         self._first_rare = int(np.searchsorted(self._choices, shape.frequent))
         self._places = places[self._order[self._first_rare :]]
 
-        self._inputs = embeddings.take(self._windows, axis=0).reshape(len(targets), -1)
+        self._read_windows(windows, spellings)
+        self._earlier = spellings.before(targets.take(self._order), shape.radius)
+        self._spelled = embeddings.take(self._earlier.T, axis=0).reshape(len(targets), -1)
+        width = len(self._around)
+        sums = (hidden[:, :width] @ self._around + hidden[:, -1:]).take(self._window_of, axis=1)
+        sums += hidden[:, width:-1] @ self._spelled.T
         self._state = np.ones((shape.hidden + 1, len(targets)), weights.dtype)
-        np.tanh(hidden[:, :-1] @ self._inputs.T + hidden[:, -1:], out=self._state[:-1])
+        np.tanh(sums, out=self._state[:-1])
         self._rare_state = self._state[:, self._first_rare :]
         self._head = head @ self._state
         self._tail = np.empty((shape.cluster_size, len(self._places)), weights.dtype)
@@ -105,14 +157,36 @@ class Prediction:
             rare_state[:, members] += self._layers[3][cluster].T @ self._tail[:, members]
 
         sums = state[:-1] * (1 - self._state[:-1] ** 2)
-        hidden[:, :-1], hidden[:, -1] = sums @ self._inputs, sums.sum(axis=1)
-        inputs = self._layers[1][:, :-1].T @ sums
-        inputs = inputs.reshape(2 * self._shape.radius, self._shape.embedding, -1)
-        tokens = self._windows.T.astype(np.int64, order="C").ravel()
-        for axis in range(self._shape.embedding):
-            embeddings[:, axis] = np.bincount(tokens, inputs[:, axis].ravel(), len(embeddings))
+        width, n_windows = self._around.shape
+        per_window = np.empty((len(sums), n_windows), sums.dtype)
+        for unit, row in enumerate(sums):
+            per_window[unit] = np.bincount(self._window_of, row, n_windows)
+        hidden[:, :width], hidden[:, -1] = per_window @ self._around.T, per_window.sum(axis=1)
+        hidden[:, width:-1] = sums @ self._spelled
+        radius, size = self._shape.radius, self._shape.embedding
+        around = (self._layers[1][:, :width].T @ per_window).reshape(2 * radius, size, -1)
+        spelled = (self._layers[1][:, width:-1].T @ sums).reshape(radius, size, -1)
+        tokens = np.append(self._read, self._earlier)
+        for axis in range(size):
+            slopes = np.append(around[:, axis].take(self._slots) * self._shares, spelled[:, axis])
+            embeddings[:, axis] = np.bincount(tokens, slopes, len(embeddings))
         return gradient
 
+    def _read_windows(self, windows: np.ndarray, spellings: Spellings) -> None:
+        """Embed each run of equal windows once, since the tokens of a word all have the same."""
+        fresh = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))
+        self._window_of = (np.cumsum(fresh) - 1).take(self._order)
+        words = windows[fresh].T
+        positions, self._slots = spellings.positions(words.ravel())
+        self._read = spellings.tokens.take(positions)
+        self._shares = 1 / np.sqrt(1 + spellings.places.take(positions))
+        embeddings = self._layers[0]
+        around = np.empty((len(words), self._shape.embedding, words.shape[1]), embeddings.dtype)
+        for axis, values in enumerate(embeddings.T):
+            sums = np.bincount(self._slots, values.take(self._read) * self._shares)
+            around[:, axis] = sums.reshape(words.shape)
+        self._around = around.reshape(-1, words.shape[1])
+
     def _clusters(self) -> Iterator[tuple[int, slice]]:
         clusters = self._choices[self._first_rare :] - self._shape.frequent
         for start, end in pairwise(run_bounds(clusters).tolist()):

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradeloom.llm.pseudo_likelihood import (
@@ -11,8 +12,9 @@ from gradeloom.llm.pseudo_likelihood import (
     score_documents,
     train_masked_model,
 )
-from gradeloom.llm.vocabulary import Vocabulary
-from gradeloom.llm.window_network import NetworkShape, Prediction
+from gradeloom.llm.texts import Texts
+from gradeloom.llm.vocabulary import Vocabulary, count_words
+from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings
 from tests.llm.corpora import in_place_order, mixed_corpus, table, words_of
 
 SHAPE = NetworkShape(radius=2, embedding=8, hidden=15, frequent=10, clusters=4, cluster_size=6)
@@ -54,6 +56,59 @@ def test_the_gradient_matches_finite_differences():
     assert Prediction(SHAPE, weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
 
 
+def test_the_gradient_matches_finite_differences_for_words_in_pieces():
+    rng, weights = np.random.default_rng(2), random_weights()
+    bounds = np.cumsum([0, 1, 4, 2, 1, 3, 5])
+    spellings = Spellings.of(SHAPE, rng.integers(SHAPE.n_tokens, size=bounds[-1]), bounds)
+    targets, owners = spellings.positions(rng.integers(6, size=12))
+    batch = rng.integers(7, size=(12, 4))[owners], targets, spellings
+
+    def loss(at):
+        return -Prediction(SHAPE, at, *batch).log_probabilities.sum()
+
+    steps = 1e-5 * np.eye(len(weights))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in steps]
+    assert Prediction(SHAPE, weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
+
+
+def test_scrambling_rare_words_lowers_the_score(spark):
+    # Made-up text, in which filler is so common that no noun or verb gets a token of its own.
+    rng = random.Random(4)
+    filler = " ".join(f"common{n}" for n in range(SHAPE.n_tokens))
+    docs = table(spark, enumerate(f"{filler} {phrases(rng, 6)}" for _ in range(1500)))
+    model = train_masked_model(docs, SHAPE, Training(rounds=2, batch_size=32))
+    rare = {row.key for row in model.word_counts.where("n < 1500").collect()}
+    assert len(rare) == 16 and rare.isdisjoint(model.network.vocabulary.keys.view(np.int64))
+
+    words = phrases(rng, 100).split()
+    mixed = list(words)
+    mixed[2::4] = rng.sample(words[2::4], 100)
+    probes = table(spark, enumerate([" ".join(words), " ".join(mixed)]))
+    intact, scrambled = in_place_order(score_documents(probes, model), 2)
+    n_moved = sum(word != other for word, other in zip(words, mixed))
+    assert intact["log_likelihood"] - scrambled["log_likelihood"] > n_moved
+
+
+def test_every_word_can_be_read_back_from_its_tokens(spark):
+    docs = table(spark, enumerate(["the the the banana bandana cabana na\u00efve", None]))
+    vocabulary = Vocabulary.of(count_words(docs.select("text")), n_words=1, n_pieces=12)
+    pieces = [key.to_bytes(8, "little")[: key >> 32] for key in vocabulary.pieces.tolist()]
+    by_id = dict(zip(vocabulary.ids.tolist(), [*pieces, b"the "], strict=True))
+    words = ["the", "banana", "then", "na\u00efve", "\u4e2d\u6587", "a\0", "a", "an" * 5000]
+    tokens, bounds = vocabulary.spell(Texts.of(pa.array(words)))
+    spelled = [[by_id[token] for token in word] for word in np.split(tokens, bounds[1:-1])]
+    assert [b"".join(word).decode() for word in spelled] == [f"{word} " for word in words]
+    assert len(spelled[0]) == 1 < len(spelled[1]) < len("banana")
+
+
+def test_a_word_longer_than_a_batch_is_scored_to_its_end(spark, model):
+    probes = table(spark, enumerate("x" * length for length in (5000, 10000, 15000)))
+    rows = in_place_order(score_documents(probes, model), 3)
+    short, longer, longest = (row["log_likelihood"] for row in rows)
+    assert short - longer == pytest.approx(longer - longest, rel=1e-4)
+    assert short - longer > 5000
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     rng = random.Random(1)
     texts = [phrases(rng, 200), phrases(rng, 200, truthful=False), "unheard-of wording " * 50]
@@ -87,7 +142,7 @@ def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     assert before == after
 
 
-def test_words_beyond_the_network_are_scored_by_their_corpus_counts(spark, small_blocks):
+def test_rare_words_are_counted_exactly_and_the_commoner_score_higher(spark, small_blocks):
     words = [f"common{n}" for n in range(SHAPE.n_tokens)] * 60 + [f"rare{n}" for n in range(900)]
     words += ["abcdef"] * 41 + ["bcdefa"] * 5 + ["cdefab"]
     random.Random(2).shuffle(words)
@@ -96,21 +151,23 @@ def test_words_beyond_the_network_are_scored_by_their_corpus_counts(spark, small
     repeated = sorted(n for n in Counter(words).values() if n > 1)
     assert sorted(row.n for row in model.word_counts.collect()) == repeated
 
-    # The four have one shape and the same letters, so only their counts set them apart.
+    # The four have the same letters, so only what the corpus taught sets them apart.
     probes = table(spark, enumerate(["abcdef", "bcdefa", "cdefab", "defabc"]))
     rows = in_place_order(score_documents(probes, model), 4)
     often, seldom, once, never = (row["log_likelihood"] for row in rows)
-    assert often - seldom == pytest.approx(math.log(40 / 4), abs=1e-3)
-    assert seldom > once == pytest.approx(never, abs=1e-3)
-
-
-def test_the_rare_words_of_a_shape_share_all_of_its_probability():
-    # Four words seen 7, 2, 1 and 1 times, and the only other word that can be spelled.
-    vocabulary = Vocabulary(np.empty(0, np.uint64), np.array([11.0]), rare_words=np.array([4.0]))
-    counts, spelled = np.array([7, 2, 1, 1, 1]), np.log([0.1, 0.2, 0.3, 0.15, 0.25])
-    shares = np.exp(vocabulary.within_shape(np.zeros(5, int), counts, spelled))
-    assert shares == pytest.approx(np.array([6.5, 2, 1.5, 0.75, 1.25]) / 12)
-    assert shares.sum() == pytest.approx(1)
+    assert often - seldom > math.log(40 / 4)
+    assert seldom > max(once, never)
+
+
+def test_the_words_that_begin_alike_share_all_of_that_probability():
+    pairs = np.column_stack([np.full(SHAPE.n_tokens, 17), np.arange(SHAPE.n_tokens)])
+    spellings = Spellings.of(SHAPE, pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+    windows = np.tile([3, SHAPE.n_tokens, 20, 0], (pairs.size, 1))
+    prediction = Prediction(SHAPE, random_weights(), windows, np.arange(pairs.size), spellings)
+    first, second = prediction.log_probabilities.reshape(pairs.shape).T
+    # The first token is predicted without a look at the second.
+    assert first == pytest.approx(first[0])
+    assert np.exp(first + second).sum() == pytest.approx(np.exp(first[0]))
 
 
 def test_an_empty_table_gives_a_usable_model_and_no_rows(spark, no_documents):
