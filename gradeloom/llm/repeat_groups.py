@@ -1,21 +1,20 @@
 """List the maximal repeats of a corpus with all their occurrences, to see what is repeated where.
 
-A bucket's suffix array sees a long repeat only as far as the bucket's excerpts reach. Such *pieces*
-are chained where they overlap in every occurrence, and each chain is then extended for as long as
-all its occurrences agree.
+A bucket's suffix array sees a long repeat only as far as the bucket's excerpts reach, in *pieces*.
+But a maximal repeat begins with a piece whose occurrences differ in the byte before them, and ends
+with one whose occurrences differ in the byte after. So within each repeated passage, every string
+from such a beginning to such an end is counted, and kept if its occurrences differ on both sides.
 """
 
-import os.path
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import owner_of
+from gradeloom.llm.arrays import merge_spans, owner_of
 from gradeloom.llm.blocks import Block, Blocks
 from gradeloom.llm.excerpts import traced_home
 from gradeloom.llm.repeats import Repeats, find_repeats
@@ -24,10 +23,8 @@ from gradeloom.llm.texts import Texts
 from gradeloom.operators.skew import lookup
 
 _OCCURRENCE = "block long, position long, length long, piece binary"
-# Pieces that agree in these occur in the same documents, at the same distances from their ``lead``.
-_ALIKE = ("first_row", "n_occurrences", "layout")
-_FIRST_REACH = 64
-_REACH_FACTOR = 8
+# ``offset`` is the passage's place in its document; ``starts`` and ``ends`` count from there.
+_PASSAGE = "passage binary, offset long, starts array<long>, ends array<long>"
 
 
 def repeat_groups(
@@ -37,11 +34,14 @@ def repeat_groups(
     text_col: str = "text",
     carry: Sequence[str] | None = ("doc_id",),
 ) -> DataFrame:
-    """Maximal repeats that together cover exactly what ``remove_repeated_bytes`` cuts.
+    """Every maximal repeat of ``min_length`` bytes or more: what ``remove_repeated_bytes`` cuts.
 
     A group has all occurrences of its string, and no byte to either side is common to them. Null
-    counts as empty, and repeated rows are occurrences of each other. A maximal repeat that is only
-    a sequence of commoner ones may be left out; there can be quadratically many of those.
+    counts as empty, and repeated rows are occurrences of each other.
+
+    The work is quadratic in the places where repeats begin and end within one passage, and so can
+    the result be, as for a long run of one byte or for many near copies. To see only which bytes
+    are repeated, take the ``spans`` of ``remove_repeated_bytes``.
 
     Returns:
         Per occurrence: the carried columns, ``group_id``, ``n_occurrences``, and the ``start`` and
@@ -50,16 +50,22 @@ def repeat_groups(
     source = Source(docs, carry, ["group_id", "n_occurrences", "start", "length"])
     blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
     found = find_repeats(blocks, min_length, bucket_rows, _as_occurrences, _OCCURRENCE)
-    schema = f"{_OCCURRENCE}, row_id long, start long"
-    occurrences = stage(blocks.map(_in_documents, schema, found, carry=source.carried))
+    pieces = stage(blocks.map(_with_neighbours, f"{_OCCURRENCE}, before int, after int", found))
+    sides = _differs("before").alias("opens"), _differs("after").alias("closes")
+    marked = lookup(pieces, pieces.groupBy("piece").agg(*sides), ["piece"])
+    passages = blocks.map(
+        partial(_passages, min_length=min_length),
+        _PASSAGE,
+        stage(marked.select("block", "position", "length", "opens", "closes")),
+        carry=source.carried,
+    )
+    strings = stage(_strings(passages, min_length, source.carried))
     groups = (
-        _extended(_chains(occurrences), occurrences, blocks)
-        .groupBy(*_ALIKE, F.col("lead") - F.col("shift"), "length")
-        .agg(F.min("piece").alias("piece"), F.min_by("shift", "piece").alias("shift"))
-        .select("piece", "n_occurrences", "shift", "length")
+        strings.groupBy("group_id")
+        .agg(F.count("*").alias("n_occurrences"), *sides)
+        .where("n_occurrences > 1 AND opens AND closes")
     )
-    named = {"group_id": F.lower(F.hex("piece")), "start": F.col("start") - F.col("shift")}
-    return source.result(lookup(occurrences.drop("length"), groups, ["piece"]).withColumns(named))
+    return source.result(lookup(strings, groups, ["group_id"]))
 
 
 def _as_occurrences(repeats: Repeats) -> Mapping:
@@ -76,84 +82,60 @@ def _as_occurrences(repeats: Repeats) -> Mapping:
     }
 
 
-def _in_documents(block: Block) -> Mapping:
-    bounds, (positions,) = block.texts().bounds, block.received("position")
-    row = owner_of(positions, bounds)
+def _with_neighbours(block: Block) -> Mapping:
+    """Add the byte on each side of some occurrences; null at the edge of a document."""
+    texts, (starts, lengths) = block.texts(), block.received("position", "length")
+    doc, ends = owner_of(starts, texts.bounds), starts + lengths
     return {
         **dict(zip(block.inbox.column_names, block.inbox.columns)),
-        "row": row,
-        "row_id": block.rows["row_id"].take(row),
-        "start": positions - bounds[row],
+        "before": pa.array(texts.data.take(starts - 1), mask=starts == texts.bounds[doc]),
+        "after": pa.array(texts.data.take(ends, mode="clip"), mask=ends == texts.bounds[doc + 1]),
     }
 
 
-def _chains(occurrences: DataFrame) -> DataFrame:
-    """Join pieces that overlap in every occurrence. Gives each chain under its first ``piece``."""
-    leads = occurrences.groupBy("piece").agg(F.min("start").alias("lead"))
-    pieces = (
-        lookup(occurrences, leads, ["piece"])
-        .groupBy("piece", "lead", "length")
-        .agg(
-            F.count("*").alias("n_occurrences"),
-            F.min("row_id").alias("first_row"),
-            F.bit_xor(F.xxhash64("row_id", F.col("start") - F.col("lead"))).alias("layout"),
-        )
-    )
-    # Pieces that are alike all occur in one document, which bounds these windows.
-    in_order = Window.partitionBy(*_ALIKE).orderBy("lead", "length")
-    end = F.col("lead") + F.col("length")
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", F.coalesce(F.col("lead") > reach, F.lit(True)))
-        .withColumn("chain", F.count_if("opens").over(in_order))
-        .groupBy(*_ALIKE, "chain")
-        .agg(
-            F.min_by("piece", F.struct("lead", "length")).alias("piece"),
-            F.min("lead").alias("lead"),
-            (F.max(end) - F.min("lead")).alias("length"),
-        )
-    )
+def _differs(side: str) -> Column:
+    """Aggregate: whether the bytes on one side differ. Null differs from everything."""
+    return (F.count(side) < F.count("*")) | (F.min(side) != F.max(side))
 
 
-def _extended(chains: DataFrame, occurrences: DataFrame, blocks: Blocks) -> DataFrame:
-    """Grow each chain, ``shift`` bytes of it to the left. Those still growing look ever further."""
-    chains = stage(chains.withColumns({"shift": F.lit(0).cast("long"), "growing": F.lit(True)}))
-    reach, before, after = _FIRST_REACH, F.col("before"), F.col("after")
-    while not (growing := chains.where("growing")).isEmpty():
-        asked = lookup(occurrences.select("block", "position", "piece"), growing, ["piece"])
-        schema = "piece binary, before binary, after binary"
-        gains = (
-            blocks.map(partial(_surroundings, reach=reach), schema, asked)
-            .groupBy("piece")
-            .agg(*(_common_length(side).alias(side) for side in ("before", "after")))
-        )
-        grown = {
-            "shift": F.col("shift") + before,
-            "length": F.col("length") + before + after,
-            "growing": F.greatest(before, after) == reach,
-        }
-        chains = chains.join(gains, "piece", "left").fillna(0).withColumns(grown)
-        chains, reach = stage(chains.drop("before", "after")), reach * _REACH_FACTOR
-    return chains
-
-
-def _surroundings(block: Block, reach: int) -> Mapping:
-    """Up to ``reach`` bytes on each side of some occurrences, both read outwards."""
+def _passages(block: Block, min_length: int) -> Mapping:
+    """The longest stretches in which every string of ``min_length`` bytes is repeated."""
     texts = block.texts()
-    positions, shifts, lengths = block.received("position", "shift", "length")
-    doc, starts = owner_of(positions, texts.bounds), positions - shifts
-    ends = starts + lengths
-    before = texts.slices(np.maximum(starts - reach, texts.bounds[doc]), starts)
-    after = texts.slices(ends, np.minimum(ends + reach, texts.bounds[doc + 1]))
-    return {"piece": block.inbox["piece"], "before": pc.binary_reverse(before), "after": after}
+    firsts, lengths, opens, closes = block.received("position", "length", "opens", "closes")
+    lasts = firsts + lengths - min_length
+    row, starts, beyond = merge_spans(owner_of(firsts, texts.bounds), firsts, lasts + 1)
 
+    def per_passage(positions: np.ndarray, shift: int) -> pa.Array:
+        positions = np.unique(positions)
+        bounds = np.append(np.searchsorted(positions, starts), len(positions))
+        within = positions - np.repeat(starts, np.diff(bounds))
+        return pa.ListArray.from_arrays(bounds, within + shift)
+
+    return {
+        "row": row,
+        "passage": texts.slices(starts, beyond + min_length - 1),
+        "offset": starts - texts.bounds[row],
+        "starts": per_passage(firsts[opens], 0),
+        "ends": per_passage(lasts[closes], min_length),
+    }
 
-def _common_length(name: str) -> Column:
-    """Aggregate: how many first bytes all values share. The smallest and the largest tell."""
 
-    @F.arrow_udf("long")
-    def common_length(lowest: pa.Array, highest: pa.Array) -> pa.Array:
-        pairs = zip(lowest.to_pylist(), highest.to_pylist())
-        return pa.array([len(os.path.commonprefix(pair)) for pair in pairs], pa.int64())
+def _strings(passages: DataFrame, min_length: int, carried: Sequence[str]) -> DataFrame:
+    """Each string from a start to an end of a passage, with the bytes beside it.
 
-    return common_length(F.min(name), F.max(name))
+    No repeat goes on beyond a passage, so those bytes are null at its edges.
+    """
+    passage, start, end = F.col("passage"), F.col("start"), F.col("end")
+    return (
+        passages.withColumn("start", F.explode("starts"))
+        .withColumn("end", F.explode("ends"))
+        .where(end - start >= min_length)
+        .select(
+            *carried,
+            F.sha2(passage.substr(start + 1, end - start), 256).substr(1, 32).alias("group_id"),
+            F.when(start > 0, F.substring(passage, start, 1)).alias("before"),
+            F.when(end < F.length(passage), F.substring(passage, end + 1, 1)).alias("after"),
+            (end - start).alias("length"),
+            (start + F.col("offset")).alias("start"),
+        )
+    )

@@ -85,5 +85,22 @@ def test_nested_repeats_are_listed_whole_with_all_their_occurrences(spark, small
     ]
 
 
+@pytest.mark.parametrize("bucket_rows", [1024, 2])
+def test_every_maximal_repeat_gets_a_group(spark, bucket_rows):
+    # Made-up texts. The first two share a run of passages that all occur in further places too.
+    rng, run = random.Random(2), "cdefghijklmnopqrstuvwxyz0123456789"
+    texts = [f"<{run}>", f"[{run}]", *(run[at : at + 14] for at in range(0, 21, 2))]
+    texts += ["".join(rng.choices("ab", k=60)) for _ in range(5)]
+    texts += [texts[-1], "=" * 30, "\u00e9\u00e8" * 8, "", None]
+    groups = defaultdict(list)
+    for row in repeat_groups(table(spark, enumerate(texts)), 6, bucket_rows).collect():
+        groups[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+    listed = [(length, frozenset(found)) for (_, length, _), found in groups.items()]
+    assert (len(run), {(0, 1), (1, 1)}) in listed
+    expected = brute_maximal_repeats([(text or "").encode() for text in texts], 6)
+    assert Counter(listed) == Counter(expected)
+    assert all(size == len(found) for (*_, size), found in groups.items())
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert remove_repeated_bytes(no_documents).collect() == []
