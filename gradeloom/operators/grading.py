@@ -11,7 +11,8 @@ from gradeloom.functions import grades as scale
 from gradeloom.functions.arithmetic import nearest_whole, or_zero, percentage, ticks
 from gradeloom.model import CANDIDATE, EXAM, FORM, ExamTables
 from gradeloom.operators.normalise import marked_responses, primary_forms
-from gradeloom.operators.skew import lookup, with_position
+from gradeloom.operators.ranking import with_position
+from gradeloom.operators.skew import lookup
 
 
 def graded_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def by_points(candidates: DataFrame, sized_by: DataFrame | None = None) -> DataF
 
 
 def most_points_first() -> list[Column]:
-    """The order of a score list: by points and not by percentage, then by id."""
-    return [F.desc_nulls_last("points"), F.asc("candidate_id")]
+    """The order of a score list: by points and not by percentage, nulls last, then by id."""
+    return [F.col("points").isNull(), -F.col("points"), F.col("candidate_id")]
 
 
 def pass_figures() -> list[Column]:

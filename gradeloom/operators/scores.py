@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import or_zero, percentage, settled, ticks
 from gradeloom.model import CANDIDATE, EXAM, ITEM
 from gradeloom.operators.normalise import marked_responses
-from gradeloom.operators.skew import lookup, position_within, with_position
+from gradeloom.operators.ranking import with_position
+from gradeloom.operators.skew import lookup, position_within
+from gradeloom.session import max_group_rows
 
 SHEET_ORDER = ["item_pos", "item_id", "row_no"]
 
@@ -30,13 +32,19 @@ def marked_answers(items: DataFrame, responses: DataFrame) -> DataFrame:
 def answer_sheets(
     items: DataFrame, responses: DataFrame, candidate_id: str | None = None
 ) -> DataFrame:
-    """Marked answers with their ``position`` on the candidate's sheet; of one person if given."""
+    """Marked answers with their ``position`` on the candidate's sheet; of one person if given.
+
+    A sheet that is too long for a task is numbered per item and run of attempts, from the offset
+    that the counts of its earlier items and runs give.
+    """
     if candidate_id is not None:
         responses = responses.where(F.col("candidate_id") == candidate_id)
     sheets = marked_answers(items, responses).select(
         *CANDIDATE, *SHEET_ORDER, "item_name", "response", "answer_key", "points", "max_points"
     )
-    return with_position(sheets, CANDIDATE, SHEET_ORDER, sized_by=responses)
+    run = F.expr(f"row_no div {max_group_rows(responses.sparkSession)}")
+    ranges = F.struct("item_pos", "item_id", run)
+    return with_position(sheets, CANDIDATE, SHEET_ORDER, sized_by=responses, ranges=ranges)
 
 
 def response_totals(responses: DataFrame) -> DataFrame:

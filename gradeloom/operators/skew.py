@@ -1,4 +1,4 @@
-"""Joins, row numbers and "last row wins" that stay distributed when one key is very common.
+"""Joins and "last row wins" that stay distributed when one key is very common.
 
 A single exam, person or repeated row may hold a large part of a table, so no operator may send
 all rows of such a key to one task.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.session import max_group_rows
+from gradeloom.session import max_group_rows, shuffle_partitions
 from gradeloom.workspace import materialise
 
 
@@ -46,7 +46,7 @@ def before_expanding(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Adaptive execution would go by their small size and hand them to only a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def split_by_size(
@@ -69,50 +69,3 @@ def split_by_size(
 def position_within(group: Sequence[str], order: Sequence[Column | str]) -> Column:
     """Row numbers from 1, for groups that are small by nature, such as the items of an exam."""
     return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-
-
-def with_position(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``position``, the row number from 1 within groups of any size.
-
-    Groups are measured first. Those that fit one task get a plain window; the others are sorted
-    across the cluster. ``sized_by`` may name a table that is cheaper to count than ``rows`` and
-    has at least as many rows per group.
-    """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    small, large = split_by_size(rows, group, sizes)
-    numbered = small.withColumn("position", position_within(group, order))
-    if large is not None:
-        numbered = numbered.unionByName(_position_across_tasks(large, group, order))
-    return numbered.select(*rows.columns, "position")
-
-
-def _position_across_tasks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Sort into slices, then add to each row's place in its slice the sizes of earlier slices.
-
-    ``_tie`` lets a slice end in the midst of equal rows. It and the slices depend on how tasks
-    happened to run, so both are written down before anything relies on them.
-    """
-    per_task = max_group_rows(rows.sparkSession)
-    told_apart = materialise(rows.withColumn("_tie", F.monotonically_increasing_id()), per_task)
-    in_order = told_apart.orderBy(*group, *order, "_tie").select(
-        *rows.columns,
-        F.spark_partition_id().alias("_slice"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    sliced = materialise(in_order, per_task)
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
-    shifts = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        .select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    return sliced.join(materialise(shifts), [*group, "_slice"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
-    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.model import CANDIDATE, EXAM
-from gradeloom.operators.skew import latest, lookup, with_position
+from gradeloom.operators.ranking import with_position
+from gradeloom.operators.skew import latest, lookup
 
 UPLOAD_ORDER = ["uploaded_at", "upload_id"]
 

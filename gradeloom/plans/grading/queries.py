@@ -23,9 +23,9 @@ def graded_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each exam's graded candidates by their points."""
     data = Warehouse(spark, data_dir)
-    graded = grading.with_pct(data.graded)
-    scored = result(graded, "exam_id candidate_id first_name last_name points max_points pct")
-    return grading.by_points(scored, sized_by=data.attempts)
+    columns = "exam_id candidate_id first_name last_name points max_points"
+    ranked = grading.by_points(data.graded.select(*columns.split()), sized_by=data.attempts)
+    return result(grading.with_pct(ranked), f"{columns} pct position")
 
 
 def candidate_grades(spark: SparkSession, data_dir: str) -> DataFrame:

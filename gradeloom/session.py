@@ -31,6 +31,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is dealt over, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from gradeloom import workspace
 from gradeloom.jobs import reporting
-from gradeloom.operators import scores
+from gradeloom.operators import ranking, scores
 from gradeloom.operators.packing import pack, unpack
-from gradeloom.operators.skew import lookup, with_position
+from gradeloom.operators.ranking import with_position
+from gradeloom.operators.skew import lookup
+from gradeloom.plans.statements import statements
 from gradeloom.session import MAX_GROUP_ROWS
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_reports as plain
 from tests.support.catalogue import QUERIES
 from tests.support.plain_exports import stored_exams
-from tests.support.tables import assert_same_rows, read_parts, rows_of
+from tests.support.tables import assert_same_rows, read_parts, rows_of, run_sql
 
 
 @pytest.fixture
@@ -59,15 +61,60 @@ def test_lookup_matches_keys_of_different_integer_types(spark):
     assert lookup(rows, table, ["key"]).count() == lookup(table, rows, ["key"]).count() == 1
 
 
-def test_positions_in_a_hot_group_are_counted_by_many_tasks(
-    spark, as_if_large, configure, hot_rows
-):
-    configure(MAX_GROUP_ROWS, 10_000)
-    order = F.desc_nulls_last("value")
-    numbered = with_position(hot_rows, ["key"], [order])
-    by_window = F.row_number().over(Window.partitionBy("key").orderBy(order))
+def rows_per(rows, *key) -> list[int]:
+    return [row["count"] for row in rows.groupBy(*key).count().collect()]
+
+
+@pytest.fixture
+def ranged_rows(monkeypatch):
+    """The distinct rows of large groups with their ``_range``, as each ranking numbers them."""
+    seen, number = [], ranking._with_last_position
+    monkeypatch.setattr(ranking, "_with_last_position", lambda *a: seen.append(a[0]) or number(*a))
+    return seen
+
+
+def test_positions_in_a_hot_group_are_counted_by_many_tasks(as_if_large, configure, hot_rows):
+    configure(MAX_GROUP_ROWS, 500)
+    numbered = with_position(hot_rows, ["key"], [F.col("value").isNull(), -F.col("value")])
+    by_window = F.row_number().over(Window.partitionBy("key").orderBy(F.desc_nulls_last("value")))
     assert_same_rows(numbered, rows_of(hot_rows.withColumn("position", by_window)))
-    assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) < 8_000
+    assert max(rows_per(numbered, F.spark_partition_id())) < 8_000
+
+
+@pytest.mark.parametrize("n_groups", [3, 150])
+def test_ranges_are_small_and_positions_need_no_shared_shuffle(
+    spark, as_if_large, configure, ranged_rows, n_groups
+):
+    configure(MAX_GROUP_ROWS, 100)
+    configure("spark.sql.exchange.reuse", False)
+    rows = spark.range(18_000, numPartitions=7).selectExpr(
+        f"nullif(id % {n_groups}, 0) AS key", "if(id % 11 = 0, NULL, 'same start') AS name", "id"
+    )
+    by_window = F.row_number().over(Window.partitionBy("key").orderBy("name", "id"))
+    numbered = with_position(rows, ["key"], ["name", "id"])
+    assert_same_rows(numbered, rows_of(rows.withColumn("position", by_window)))
+    assert max(rows_per(*ranged_rows, "key", "_range")) < 2_000
+
+
+@pytest.mark.parametrize("name", ["candidate_scores", "graded_candidates", "answer_sheets"])
+def test_a_ranking_is_lazy_and_cuts_large_groups_into_ranges(
+    spark, sample_dir, configure, ranged_rows, name
+):
+    configure(MAX_GROUP_ROWS, 32)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    ranked = QUERIES[name](spark, sample_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(name) == []
+    assert_same_rows(ranked, run_sql(sample_dir, statements()[name]))
+    group = ["exam_id", "candidate_id"] if name == "answer_sheets" else ["exam_id"]
+    assert max(rows_per(ranged_rows[0].select(*group, "_range").distinct(), *group)) > 3
+
+
+def test_without_a_large_group_a_ranking_is_one_window(spark, sample_dir, plan_of):
+    ranked = QUERIES["candidate_scores"](spark, sample_dir)
+    ranked.collect()
+    assert plan_of(ranked).partition("Initial Plan")[0].count("Window") == 1
 
 
 def test_packing_keeps_each_distinct_row_once(spark):
