@@ -12,10 +12,13 @@ REPORTS = (
     queries.quality_verdicts,
     queries.url_verdicts,
     queries.archived_pages,
+    queries.page_articles,
     queries.exact_copies,
     queries.near_duplicates,
     queries.repeated_passages,
     queries.repeated_bytes,
+    queries.spelling_variants,
+    queries.repaired_conversations,
     queries.pseudo_likelihoods,
     queries.sentence_pieces,
     queries.packed_pieces,
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="REPORT")
     for report in REPORTS:
         command = commands.add_parser(report.__name__, help=report.__doc__.splitlines()[0])
-        command.add_argument("data", help="the folder with documents.parquet or pages.parquet")
+        command.add_argument("data", help="the folder with the Parquet tables")
         command.add_argument("output", help="a new folder for the report")
         command.set_defaults(report=report)
     options = parser.parse_args(argv)

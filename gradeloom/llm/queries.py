@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents`` and ``pages``. These queries report on every
-row, with digests in place of rewritten texts; call the operators themselves for the texts.
+``data_dir`` holds the Parquet tables ``documents``, ``pages`` and ``conversations``. These queries
+report on every row, mostly with digests in place of rewritten texts; call the operators themselves
+for the texts.
 """
 
 import os
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.llm import quality, url_filter, web_archives
+from gradeloom.llm.conversations import repair_conversations, repair_report
 from gradeloom.llm.exact_dedup import mark_copies
+from gradeloom.llm.html_extraction import extract_main_text, label_by_markup, train_block_model
 from gradeloom.llm.jaccard_join import near_duplicate_groups
 from gradeloom.llm.packing import pack_along_curve
 from gradeloom.llm.pseudo_likelihood import score_documents, train_masked_model
 from gradeloom.llm.sentence_pieces import encode_and_verify
+from gradeloom.llm.spelling_variants import group_spellings, letter_runs
 from gradeloom.llm.substring_dedup import remove_repeated_passages
 from gradeloom.llm.suffix_dedup import remove_repeated_bytes
 from gradeloom.llm.texts import BLANK
@@ -40,6 +44,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -149,3 +157,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "failed_bits",
         F.lit(quality.STANDARD.version).alias("policy"),
     )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its turns alternate."""
+    return repair_report(repair_conversations(read_conversations(spark, data_dir)))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it varies, if there is one."""
+    return group_spellings(letter_runs(read_documents(spark, data_dir)))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, as learned from the pages that mark their own article."""
+    pages = read_pages(spark, data_dir)
+    model = train_block_model(label_by_markup(pages))
+    return extract_main_text(pages, model, carry=["page_id", "url"])
