@@ -9,15 +9,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.jobs import intake, lists, loading, reporting
+from gradeloom.jobs.matrices import write_score_matrices
 from gradeloom.plans.catalogue import named_queries
 from gradeloom.reports import layout
 from gradeloom.session import build_session
-from gradeloom.sources.files import read_export_folder
+from gradeloom.sources.folders import read_export_folder
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
 from gradeloom.streaming.mark_history import MarkHistory
+from gradeloom.streaming.watch import FILES_PER_BATCH, FolderWatch
 from gradeloom.workspace import exists, new_folder
 
 _MONITORS = {
@@ -26,7 +28,9 @@ _MONITORS = {
     "pass-rates": monitors.PassRates,
     "marking-progress": monitors.MarkingProgress,
     "mark-history": MarkHistory,
+    "uploads": UploadIngest,
 }
+_LASTING_JOBS = {**_MONITORS, "watch": FolderWatch}
 
 
 def validate(spark: SparkSession, source: str, output: str, encoding: str | None) -> DataFrame:
@@ -67,9 +71,10 @@ def report_store(
     cut: float | None,
     sections: list[str] | None,
     plot: bool,
+    exam_id: str | None,
 ) -> DataFrame:
-    """Write a Markdown analysis of every exam in a store."""
-    tables = ExamStore(spark, store).read()
+    """Write a Markdown analysis of every exam in a store, or of one."""
+    tables = ExamStore(spark, store).read(exam_id)
     tables = replace(tables, exams=intake.with_cut(tables.exams, cut))
     return reporting.report_exams(tables, output, _options(sections, plot))
 
@@ -94,6 +99,12 @@ def roster(
     return lists.write_rosters(_uploads(spark, source, encoding), output, mail_domain)
 
 
+def matrices(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Write each exam's points as a CSV table of attempts against questions."""
+    tables = Warehouse(spark, data)
+    return write_score_matrices(tables.attempts, tables.items, tables.responses, output)
+
+
 def watch(
     spark: SparkSession,
     inbox: str,
@@ -102,14 +113,14 @@ def watch(
     files_per_batch: int,
     encoding: str | None,
 ) -> DataFrame:
-    """Load the exports that arrive in a folder into the store OUTPUT/store, each file once."""
-    ingest = UploadIngest(spark, output, id_type="string")
+    """Keep OUTPUT/store in step with a folder of exports, and tell the state of each file."""
+    job = FolderWatch(spark, output)
     pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0]
-    ingest.collect_from(inbox, files_per_batch, encoding)
+    job.look(inbox, files_per_batch, encoding)
     while pause:
         time.sleep(pause.total_seconds())
-        ingest.collect_from(inbox, files_per_batch, encoding)
-    return ingest.read()
+        job.look(inbox, files_per_batch, encoding)
+    return job.read()
 
 
 def monitor(
@@ -127,11 +138,16 @@ def upsert(spark: SparkSession, data: str, output: str) -> DataFrame:
     return candidates.read()
 
 
-def compact(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite a store that has had many loads as a single one."""
-    exams = ExamStore(spark, store)
-    exams.compact()
-    return inventory(exams.read())
+def compact(spark: SparkSession, store: str, job: str | None) -> DataFrame:
+    """Rewrite the many batches of a store, or of a running job's tables, as a single one."""
+    if job is None:
+        exams = ExamStore(spark, store)
+        exams.compact()
+        return inventory(exams.read())
+    keeper = _LASTING_JOBS[job](spark, store)
+    for table in keeper.tables:
+        table.compact()
+    return keeper.read()
 
 
 def query(
@@ -178,6 +194,7 @@ _COMMANDS = (
     convert,
     grades,
     roster,
+    matrices,
     watch,
     monitor,
     upsert,
@@ -196,6 +213,7 @@ _ARGUMENTS = {
     "data": dict(help="the folder with the Parquet tables"),
     "--save": dict(help="a new folder to save the whole result in, as Parquet"),
     "--output-dir": dict(help="the folder for the files that the query writes"),
+    "--exam-id": dict(help="read only this exam"),
     "--candidate-id": dict(help="look up only this person"),
     "--item-id": dict(help="look up only this item"),
     "--unit": dict(help="look up only this teaching unit"),
@@ -210,7 +228,8 @@ _ARGUMENTS = {
     "--plot": dict(help="add charts", action="store_true"),
     "--mail-domain": dict(help="what follows the @ in the mail addresses", required=True),
     "--every": dict(help="keep running and look this often, such as '1 minute'"),
-    "--files-per-batch": dict(help="the most files to take at once", type=int, default=10_000),
+    "--files-per-batch": dict(help="the most to take at once", type=int, default=FILES_PER_BATCH),
+    "--job": dict(help="the job that keeps the folder, if it is no store", choices=_LASTING_JOBS),
 }
 
 

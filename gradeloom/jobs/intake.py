@@ -1,23 +1,30 @@
-"""The first steps of every job on uploads: set the bad files aside, and read the good ones."""
+"""The first steps of every job on uploads: set the bad files aside, and read the good ones.
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+A job scans the files once. That scan writes down each file's verdict with either its bytes,
+if it is rejected, or the fields that the job needs of it. The bytes of a sound file are never
+cached, stored or shuffled, and a file that changes meanwhile cannot be read in two versions.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.cells import typed_cut
 from gradeloom.functions.encodings import as_utf8
 from gradeloom.model import ExamTables
 from gradeloom.operators import normalise
+from gradeloom.operators.skew import lookup
 from gradeloom.operators.uploads import with_digest
 from gradeloom.sources import exports
-from gradeloom.sources.files import check_reachable, file_in, write_files
-from gradeloom.workspace import cached, materialise
+from gradeloom.sources.files import folder_of, replace_files
+from gradeloom.workspace import materialise
 
 EXPORT_FILE = "export.csv"
 
 _REASON = ("upload_id", "file_name", "verdict", "n_missing", "first_missing")
+# What is parsed in the place of an unsound file: a header without records.
+_NO_RECORDS = b"unsound"
 
 
 def in_utf8(uploads: DataFrame, encoding: str | None) -> DataFrame:
@@ -33,41 +40,86 @@ def examine(uploads: DataFrame, needed: Iterable[str] | None = None) -> DataFram
     return checked.withColumn("cut_pct", typed_cut(F.col("cut_text")))
 
 
-def quarantine(examined: DataFrame, output_dir: str) -> None:
-    """Copy the unsound files unchanged to ``quarantine/verdict=<verdict>/upload_id=<id>``.
+def by_content(uploads: DataFrame) -> DataFrame:
+    """``examine`` uploads as exams that are named by their digest."""
+    return examine(uploads).withColumn("exam_id", F.col("digest"))
+
+
+def evidence(examined: DataFrame, *subfolders: str) -> DataFrame:
+    """The files to keep of each unsound upload, in ``quarantine/verdict=<verdict>/upload_id=<id>``.
 
-    Each becomes an ``export.csv``, with the details in a ``reason.json`` beside it.
+    They are its unchanged ``export.csv`` and a ``reason.json``. Further columns can be given as
+    ``subfolders``.
     """
     reason = F.to_json(F.struct(*_REASON)).cast("binary")
-    evidence = F.create_map(F.lit(EXPORT_FILE), "csv_bytes", F.lit("reason.json"), reason)
-    files = examined.where(~exports.is_sound()).select("verdict", "upload_id", F.explode(evidence))
-    path = file_in("verdict", file_in("upload_id", F.col("key")))
-    write_files(files, f"{output_dir}/quarantine", path, "value")
+    both = F.create_map(F.lit(EXPORT_FILE), "csv_bytes", F.lit("reason.json"), reason)
+    folders = map(folder_of, ("verdict", "upload_id", *subfolders))
+    unsound = examined.where(~exports.is_sound())
+    files = unsound.select("*", F.explode(both).alias("name", "content"))
+    path = F.concat_ws("/", F.lit("quarantine"), *folders, "name")
+    return files.select(F.col("upload_id").alias("owner"), path.alias("path"), "content")
+
+
+def quarantine(examined: DataFrame, output_dir: str) -> None:
+    """Write the ``evidence``, and empty any earlier evidence against these uploads."""
+    owners = examined.select(F.col("upload_id").alias("owner"))
+    replace_files(evidence(examined), owners, output_dir, "quarantine")
 
 
-def screen(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None) -> DataFrame:
+def screen(uploads: DataFrame, output_dir: str) -> DataFrame:
     """``examine`` and ``quarantine`` in one pass over the files. The result lacks their bytes."""
-    check_reachable(uploads.sparkSession, output_dir)
-    rejected_bytes = F.when(~exports.is_sound(), F.col("csv_bytes"))
-    examined = materialise(examine(uploads, needed).withColumn("csv_bytes", rejected_bytes))
+    examined = materialise(examine(uploads).withColumn("csv_bytes", _rejected_bytes()))
     quarantine(examined, output_dir)
     return examined.drop("csv_bytes")
 
 
-def accepted(uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None) -> DataFrame:
-    """``screen`` the uploads and keep the sound ones."""
-    return screen(uploads, output_dir, needed).where(exports.is_sound())
+def scan_attempts(
+    examined: DataFrame, fields: Iterable[str], **from_items: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Scan ``examine``d files for a few values of each record.
 
+    Args:
+        examined: the files.
+        fields: the attempt fields to read.
+        from_items: further values by name, such as ``exports.marks``.
 
-@contextmanager
-def sound_files(
-    uploads: DataFrame, output_dir: str, needed: Iterable[str] | None = None
-) -> Iterator[DataFrame]:
-    """Like ``accepted``, but with their bytes, to be parsed where they were read and checked."""
-    check_reachable(uploads.sparkSession, output_dir)
-    with cached(examine(uploads, needed)) as examined:
-        quarantine(examined, output_dir)
-        yield examined.where(exports.is_sound())
+    Returns:
+        All uploads, of which only the unsound ones have their bytes, and the records of the others
+        with their ``upload_id``, ``exam_id`` and ``row_no``.
+    """
+    named = (value.alias(name) for name, value in from_items.items())
+    attempts = exports.attempts(_lines(examined, with_items=bool(from_items)), "upload", *named)
+    rows = materialise(attempts.select(*_whose(), "row_no", *fields, *from_items))
+    return _uploads_in(rows), rows.where("row_no > 0").drop("upload")
+
+
+class ScannedExams:
+    """All that some ``examine``d files hold.
+
+    Attributes:
+        uploads: every upload. Only the unsound ones have their bytes.
+        sound: the sound ones.
+    """
+
+    def __init__(self, examined: DataFrame):
+        self._rows = materialise(exports.unpivot(_lines(examined, with_items=True), *_whose()))
+        self.uploads = _uploads_in(self._rows)
+        self.sound = self.uploads.where(exports.is_sound()).drop("csv_bytes")
+
+    def tables(self, exams: DataFrame | None = None) -> ExamTables:
+        """The normalised tables of some sound uploads, one per ``exam_id``; by default of all."""
+        rows = self._rows
+        if exams is not None:
+            others = materialise(self.sound.select("upload_id").join(exams, "upload_id", "anti"))
+            rows = lookup(rows, others, ["upload_id"], "anti")
+        attempts, observations, responses = exports.split(rows, "exam_id")
+        return ExamTables(
+            exams=self.sound if exams is None else exams,
+            candidates=normalise.candidates(attempts),
+            forms=normalise.forms(attempts),
+            items=normalise.items(observations).drop("row_no"),
+            responses=responses,
+        )
 
 
 def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
@@ -80,22 +132,27 @@ def with_cut(exams: DataFrame, cut_pct: float | None) -> DataFrame:
 
 
 def files_of(exams: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add the ``csv_bytes`` of each exam's upload. For many exams, that shuffles the files."""
-    return uploads.select("upload_id", "csv_bytes").join(exams, "upload_id")
+    """Add the bytes of each exam's upload as ``content``. For many, that shuffles the files."""
+    return uploads.select("upload_id", F.col("csv_bytes").alias("content")).join(exams, "upload_id")
 
 
-@contextmanager
-def read_exams(files: DataFrame, exams: DataFrame | None = None) -> Iterator[ExamTables]:
-    """Normalise sound files, one per ``exam_id``. Within the block, the tables share one pass.
+def _rejected_bytes() -> Column:
+    return F.when(~exports.is_sound(), F.col("csv_bytes")).alias("csv_bytes")
 
-    ``exams`` may give the same rows without their bytes, if that is cheaper to read.
-    """
-    with cached(exports.records(files, "exam_id")) as records:
-        attempts = exports.attempts(records, "exam_id")
-        yield ExamTables(
-            exams=files.drop("csv_bytes") if exams is None else exams,
-            candidates=normalise.candidates(attempts),
-            forms=normalise.forms(attempts),
-            items=normalise.items(exports.item_observations(records, "exam_id")).drop("row_no"),
-            responses=exports.responses(records, "exam_id"),
-        )
+
+def _lines(examined: DataFrame, with_items: bool) -> DataFrame:
+    """``exports.records`` with a header for every file, keyed by the whole ``upload``."""
+    upload = F.struct(*examined.drop("csv_bytes").columns, _rejected_bytes()).alias("upload")
+    parsed = F.when(exports.is_sound(), F.col("csv_bytes")).otherwise(F.lit(_NO_RECORDS))
+    files = examined.select(upload, parsed.alias("csv_bytes"))
+    return exports.records(files, "upload", with_items, with_header=True)
+
+
+def _whose() -> list[Column]:
+    """Every line keeps its ids, and only a header the rest of its upload."""
+    upload = F.when(F.col("row_no") == 0, F.col("upload")).alias("upload")
+    return [F.col("upload.upload_id"), F.col("upload.exam_id"), upload]
+
+
+def _uploads_in(rows: DataFrame) -> DataFrame:
+    return rows.where("row_no = 0").select("upload.*")

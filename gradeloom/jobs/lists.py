@@ -14,8 +14,9 @@ from gradeloom.operators import grading
 from gradeloom.operators.normalise import valid_attempts
 from gradeloom.operators.skew import position_within
 from gradeloom.operators.uploads import UPLOAD_ORDER, last_uploads
+from gradeloom.session import run_together
 from gradeloom.sources import exports
-from gradeloom.sources.files import file_in, write_files
+from gradeloom.sources.files import file_in, replace_files
 from gradeloom.workspace import materialise
 
 _ROSTER_FIELDS = ("first_name", "last_name", "keycode")
@@ -39,12 +40,12 @@ def write_rosters(uploads: DataFrame, output_dir: str, mail_domain: str) -> Data
     The file needs only the five columns that the roster is made from.
     """
     email = F.concat("candidate_id", F.lit(f"@{mail_domain}")).alias("email")
-    with intake.sound_files(uploads, output_dir, [*_ROSTER_FIELDS, "outcome"]) as usable:
-        exams = _latest_uploads(usable)
-        records = exports.records(usable, "upload_id", with_items=False)
-        attempts = valid_attempts(exports.attempts(records, "upload_id")).join(exams, "upload_id")
-        roster = materialise(attempts.select(*ATTEMPT, *_ROSTER_FIELDS, email))
-    _write_lists(exams, roster, _ROSTER_HEADERS, "row_no", output_dir, "roster.csv")
+    needed = [*_ROSTER_FIELDS, "outcome", "candidate_id"]
+    files, records = intake.scan_attempts(intake.examine(uploads, needed), needed)
+    exams = _screened(files, output_dir)
+    attempts = valid_attempts(records).join(exams, "upload_id", "semi")
+    roster = attempts.select(*ATTEMPT, *_ROSTER_FIELDS, email)
+    _write_lists(files, _lists(exams, roster, _ROSTER_HEADERS, "row_no"), output_dir, "roster")
     return roster
 
 
@@ -56,40 +57,46 @@ def write_grade_lists(
     Each exam is graded from its latest sound upload, at ``cut_pct`` or else that upload's own cut.
     """
     position = position_within(EXAM, grading.most_points_first())
-    with intake.sound_files(uploads, output_dir) as sound:
-        exams = _latest_uploads(intake.with_cut(sound, cut_pct))
-        records = exports.records(sound, "upload_id")
-        graded = (
-            exports.attempts(records, "upload_id", exports.has_marks().alias("has_marks"))
-            .join(exams, "upload_id")
-            .groupBy("upload_id", *CANDIDATE, "cut_pct")
-            .agg(
-                F.bool_or("has_marks").alias("is_graded"),
-                *(F.max_by(name, "row_no").alias(name) for name in _FROM_LAST_RECORD),
-            )
-            .where("is_graded")
+    examined = intake.with_cut(intake.examine(uploads), cut_pct)
+    fields = ["candidate_id", *_FROM_LAST_RECORD]
+    files, records = intake.scan_attempts(examined, fields, has_marks=exports.has_marks())
+    exams = _screened(files, output_dir)
+    graded = (
+        records.join(exams.drop(*EXAM), "upload_id")
+        .groupBy("upload_id", *CANDIDATE, "cut_pct")
+        .agg(
+            F.bool_or("has_marks").alias("is_graded"),
+            *(F.max_by(name, "row_no").alias(name) for name in _FROM_LAST_RECORD),
         )
-        grades = grading.at_cut(graded).withColumn("position", position)
-        grades = materialise(grades.select(*EXAM, *_GRADE_COLUMNS))
+        .where("is_graded")
+    )
+    grades = grading.at_cut(graded).withColumn("position", position)
+    grades = materialise(grades.select(*EXAM, *_GRADE_COLUMNS))
     headers = {name: name for name in _GRADE_COLUMNS}
-    _write_lists(exams, grades, headers, "position", output_dir, "grades.csv")
+    _write_lists(files, _lists(exams, grades, headers, "position"), output_dir, "grades")
     return grades
 
 
-def _latest_uploads(files: DataFrame) -> DataFrame:
-    return materialise(last_uploads(files.select(*EXAM, *UPLOAD_ORDER, "cut_pct"), EXAM))
+def _screened(files: DataFrame, output_dir: str) -> DataFrame:
+    """Quarantine the unsound files, and give each exam's latest sound one."""
+    sound = files.where(exports.is_sound()).select(*EXAM, *UPLOAD_ORDER, "cut_pct")
+    exams, _ = run_together(
+        files.sparkSession,
+        lambda: materialise(last_uploads(sound, EXAM)),
+        lambda: intake.quarantine(files, output_dir),
+    )
+    return exams
 
 
-def _write_lists(
-    exams: DataFrame,
-    rows: DataFrame,
-    headers: Mapping[str, str],
-    order: str,
-    output_dir: str,
-    file_name: str,
-) -> None:
-    """An exam without rows gets the header alone, so that no earlier list of it survives."""
+def _lists(exams: DataFrame, rows: DataFrame, headers: Mapping[str, str], order: str) -> DataFrame:
+    """The ``content`` of each exam's list. An exam without rows gets the header alone."""
     records = md.join_in_order(join_cells(*headers), order).alias("records")
     lists = exams.select(*EXAM).join(rows.groupBy(*EXAM).agg(records), EXAM, "left")
-    lists = lists.withColumn("csv", md.lines(",".join(headers.values()), F.col("records"), ""))
-    write_files(lists, output_dir, file_in("exam_id", file_name), "csv")
+    return lists.withColumn("content", md.lines(",".join(headers.values()), F.col("records"), ""))
+
+
+def _write_lists(files: DataFrame, lists: DataFrame, output_dir: str, name: str) -> None:
+    """An exam of which only unsound ``files`` came gets no list, and loses its earlier one."""
+    owner = {"owner": F.col("exam_id")}
+    lists = lists.withColumns({**owner, "path": file_in("exam_id", f"{name}.csv")})
+    replace_files(lists, files.withColumns(owner), output_dir, name)

@@ -13,7 +13,7 @@ from gradeloom.operators.skew import lookup
 from gradeloom.operators.uploads import last_uploads
 from gradeloom.session import run_together
 from gradeloom.sources import exports
-from gradeloom.sources.journal import KeyedTable, upsert_table
+from gradeloom.sources.batches import KeyedTable, upsert_table
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.workspace import materialise
 
@@ -28,12 +28,27 @@ def load_exports(uploads: DataFrame, store_dir: str, cut_pct: float | None = Non
     ``cut_pct``, or else with the cut that was typed with their upload.
     """
     store = ExamStore(uploads.sparkSession, store_dir)
-    exams = intake.with_cut(last_uploads(intake.accepted(uploads, store_dir), EXAM), cut_pct)
-    with intake.read_exams(intake.files_of(exams, uploads), exams) as tables:
-        store.replace(tables)
+    scanned = intake.ScannedExams(intake.with_cut(intake.examine(uploads), cut_pct))
+    run_together(
+        uploads.sparkSession,
+        lambda: intake.quarantine(scanned.uploads, store_dir),
+        lambda: store.replace(scanned.tables(last_uploads(scanned.sound, EXAM))),
+    )
     return inventory(store.read())
 
 
+def store_new_contents(scanned: intake.ScannedExams, store: ExamStore) -> None:
+    """Add the files that a store lacks, of those that were scanned ``intake.by_content``.
+
+    The store's digests are first narrowed down to these files', so that they need not be shuffled.
+    """
+    arrived = materialise(last_uploads(scanned.sound, EXAM).select(*EXAM, "upload_id", "cut_pct"))
+    known = store.exam_ids().join(arrived, EXAM, "semi")
+    new = materialise(arrived.join(known, EXAM, "anti"))
+    if not new.isEmpty():
+        store.replace(scanned.tables(new))
+
+
 def recover_exports(uploads: DataFrame, store_dir: str, encoding: str | None = None) -> DataFrame:
     """Load the unsound uploads that are sound when read in ``encoding``, each as its own exam.
 
@@ -57,8 +72,7 @@ def recover_exports(uploads: DataFrame, store_dir: str, encoding: str | None = N
     files = materialise(intake.examine(retried).withColumns(added))
     intake.quarantine(files.withColumn("csv_bytes", F.col("original")), store_dir)
     store = ExamStore(uploads.sparkSession, store_dir)
-    with intake.read_exams(files.where(exports.is_sound())) as tables:
-        store.replace(tables)
+    store.replace(intake.ScannedExams(files.where(exports.is_sound()).drop("original")).tables())
     outcomes = files.select(
         "upload_id",
         "status",

@@ -1,12 +1,17 @@
 """The last step of every named query."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_DECIMAL = re.compile(r"decimal\(\d+,\d+\)")
+
 
 def result(rows: DataFrame, columns: str) -> DataFrame:
     """The space-separated ``columns`` of ``rows``, with exact decimals given as doubles."""
-    decimals = {name for name, kind in rows.dtypes if kind.startswith("decimal")}
+    exact = {name: kind for name, kind in rows.dtypes if _DECIMAL.search(kind)}
+    doubles = {name: _DECIMAL.sub("double", kind) for name, kind in exact.items()}
     return rows.select(
-        *[F.col(name).cast("double") if name in decimals else name for name in columns.split()]
+        *[F.col(name).cast(doubles[name]) if name in doubles else name for name in columns.split()]
     )

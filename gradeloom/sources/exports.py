@@ -17,7 +17,7 @@ from gradeloom.export_format import (
     RESPONSE_FIELDS,
 )
 from gradeloom.functions import cells, csv_text
-from gradeloom.operators.normalise import valid_attempts
+from gradeloom.operators.normalise import is_valid, valid_attempts
 
 _SOUND = "sound"
 _ITEM_DECLARATION = rf"(?s)\A{ITEM_FIELDS['item_name']} \[(.+)\]\z"
@@ -102,7 +102,7 @@ def records(
     """One row per record, with its ``cells`` and where each field lies among them.
 
     This is the input of ``attempts`` and, ``with_items``, of ``item_observations`` and
-    ``responses``. Cache it to get all three from a single pass over the files. ``with_header``
+    ``responses``; ``unpivot`` gives all three from a single pass over the files. ``with_header``
     adds the header as ``row_no`` 0, so that a file without records still has a row.
     """
     layout = _for_each(
@@ -149,6 +149,43 @@ def responses(export_records: DataFrame, key: str) -> DataFrame:
     )
 
 
+def unpivot(export_records: DataFrame, *carried: Column) -> DataFrame:
+    """All that some ``records`` say, as one long table to write down and pass to ``split``.
+
+    A record has a row with its ``attempt`` and a row per item. Those have the response and, if the
+    attempt is valid, the item's ``description``. A header has one row with neither.
+    """
+    is_record, item = F.col("row_no") > 0, F.col("item")
+    own_and_items = F.when(is_record, F.array_prepend("item_layouts", F.lit(None)))
+    attempt = F.struct(*(_attempt_cell(name).alias(name) for name in ATTEMPT_HEADERS))
+    description = F.struct(*(_item_cell(name, item).alias(name) for name in ITEM_FIELDS))
+    named = export_records.select("*", *map(_attempt_value, ("candidate_id", "outcome")))
+    return named.withColumn("item", F.explode_outer(own_and_items)).select(
+        *carried,
+        "row_no",
+        F.when(is_record & item.isNull(), attempt).alias("attempt"),
+        "item.item_id",
+        "item.item_pos",
+        F.when(item.isNotNull() & is_valid(), description).alias("description"),
+        "candidate_id",
+        *map(_item_value, RESPONSE_FIELDS),
+    )
+
+
+def split(unpivoted: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``attempts``, the last of any equal ``item_observations``, and the ``responses``."""
+    item = [key, "item_id", "item_pos"]
+    described = unpivoted.where("description IS NOT NULL").select(*item, "row_no", "description.*")
+    observed = described.groupBy(*item, *ITEM_FIELDS).agg(F.max("row_no").alias("row_no"))
+    attempted = unpivoted.where("item_id IS NULL AND row_no > 0").select(key, "row_no", "attempt.*")
+    answered = unpivoted.where("item_id IS NOT NULL")
+    return (
+        attempted.withColumns({name: _value(name, F.col(name)) for name in ATTEMPT_HEADERS}),
+        observed.withColumns({name: _value(name, F.col(name)) for name in ITEM_FIELDS}),
+        answered.select(key, "row_no", "item_id", "candidate_id", *RESPONSE_FIELDS),
+    )
+
+
 def _once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -220,15 +257,22 @@ def _lines(files: DataFrame, *carried: str) -> DataFrame:
     return lines.select(*carried, F.col("row_no").cast("long"), "cells")
 
 
+def _attempt_cell(name: str) -> Column:
+    return F.get("cells", F.col("layout")[list(ATTEMPT_HEADERS).index(name)])
+
+
+def _item_cell(name: str, item: Column) -> Column:
+    return F.get("cells", item["layout"][list(_PER_ITEM).index(name)])
+
+
 def _attempt_value(name: str) -> Column:
-    return _value(name, F.col("layout")[list(ATTEMPT_HEADERS).index(name)])
+    return _value(name, _attempt_cell(name))
 
 
 def _item_value(name: str, item: Column | None = None) -> Column:
-    layout = F.col("item.layout") if item is None else item["layout"]
-    return _value(name, layout[list(_PER_ITEM).index(name)])
+    return _value(name, _item_cell(name, F.col("item") if item is None else item))
 
 
-def _value(name: str, index: Column) -> Column:
-    """The typed value of the field ``name``, from the cell at ``index``."""
-    return _READERS.get(name, cells.text)(csv_text.unescape(F.get("cells", index))).alias(name)
+def _value(name: str, cell: Column) -> Column:
+    """The typed value of the field ``name``, from its escaped cell."""
+    return _READERS.get(name, cells.text)(csv_text.unescape(cell)).alias(name)

@@ -2,80 +2,45 @@
 
 Spark's own writers choose the file names and add line ends, and its readers pass over empty files
 and names that start with an underscore or a dot. People need ``report.md``, their export byte for
-byte and a verdict on every file, so tasks handle these files themselves, through PyArrow.
+byte and a verdict on every file. There are two routes to that, with the same results:
+
+* Tasks open the files themselves, through PyArrow. This needs nothing of the driver.
+* Where PyArrow cannot reach, Spark reads and writes them with its own settings (``spark_files``).
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from functools import partial, reduce
+from contextlib import contextmanager, suppress
 from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.operators.skew import before_expanding
+from gradeloom.operators.skew import before_expanding, lookup
+from gradeloom.sources import spark_files
+from gradeloom.sources.batches import upsert_table
 from gradeloom.workspace import materialise, qualified
 
-_LISTING = "path string, is_folder boolean, modified bigint"
-_ARROW_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified": pa.int64()})
+DIRECT_FILES = "spark.gradeloom.directFiles"
+
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# File systems take names of 255 bytes, and some add to a name for a checksum file.
+_LONGEST_VALUE = 180
 
 
-def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
-    """The ``list_exports`` of ``source`` as uploads."""
-    return with_bytes(list_exports(spark, source), source)
-
-
-def list_exports(spark: SparkSession, source: str) -> DataFrame:
-    """Every ``*.csv`` file in and below the folder ``source``, or that one file; each is an exam.
+def folder_of(key: str, value: Column | None = None) -> Column:
+    """The folder name ``key=<value>``. No value can lead outside the target folder.
 
-    The ids of an upload and its exam are the file's whole path within the folder. Tasks list the
-    folders, one level at a time.
+    A value that is too long for a name is cut short, and told apart by its hash.
     """
-    uri = arrow_uri(spark, source)
-    top = _reach(uri)
-    if top.type == FileType.NotFound:
-        raise FileNotFoundError(source)
-    levels = [spark.createDataFrame(pa.table(_listing([top])), _LISTING)]
-    while not (folders := levels[-1].where("is_folder")).isEmpty():
-        listed = before_expanding(folders, ["path"]).mapInArrow(partial(_list, uri), _LISTING)
-        levels.append(materialise(listed))
-    root = posixpath.dirname(top.path) if top.is_file else top.path
-    name = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    return reduce(DataFrame.union, levels).where("NOT is_folder").select(
-        *(name.alias(column) for column in ("upload_id", "exam_id", "file_name")),
-        F.timestamp_micros("modified").alias("uploaded_at"),
-        F.lit(None).cast("string").alias("cut_text"),
-        F.lit(None).cast("array<string>").alias("sections"),
-        "path",
-    )
-
-
-def with_bytes(listed: DataFrame, source: str) -> DataFrame:
-    """Add ``csv_bytes`` to some of the ``list_exports`` of ``source``."""
-    uri = arrow_uri(listed.sparkSession, source)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, _ = FileSystem.from_uri(uri)
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                with file_system.open_input_stream(path, compression=None) as stream:
-                    yield batch.slice(row, 1).append_column("csv_bytes", pa.array([stream.read()]))
-
-    schema = listed.withColumn("csv_bytes", F.lit(None).cast("binary")).schema
-    return before_expanding(listed, ["path"]).mapInArrow(read, schema).drop("path")
-
-
-def folder_of(key: str, value: Column | None = None) -> Column:
-    """The folder name ``key=<value>``. No value can lead outside the target folder."""
-    value = F.col(key) if value is None else value
-    return F.concat(F.lit(f"{key}="), F.url_encode(value.cast("string")))
+    encoded = F.url_encode((F.col(key) if value is None else value).cast("string"))
+    ending = F.when(F.length(encoded) > _LONGEST_VALUE, F.md5(encoded)).otherwise("")
+    return F.concat(F.lit(f"{key}="), F.substring(encoded, 1, _LONGEST_VALUE), ending)
 
 
 def file_in(key: str, name: Column | str) -> Column:
@@ -83,65 +48,70 @@ def file_in(key: str, name: Column | str) -> Column:
     return F.concat(folder_of(key), F.lit("/"), F.lit(name))
 
 
-def check_reachable(spark: SparkSession, folder: str) -> None:
-    """Fail now, and not after the work is done, if files cannot be written to ``folder``."""
-    _reach(arrow_uri(spark, folder))
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of each ``path`` within ``folder`` that still exists."""
+    uri = _direct_uri(files.sparkSession, folder)
+    if uri is None:
+        return spark_files.read(files.select("path"), folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for (path,) in _rows(batches):
+            with suppress(FileNotFoundError), file_system.open_input_file(f"{root}/{path}") as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    paths = before_expanding(files.select("path"), ["path"])
+    return paths.mapInArrow(read, "path string, content binary")
 
 
-def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> None:
-    """Write the column ``content``, text or bytes, to each row's ``path`` within ``folder``.
+def write_files(files: DataFrame, folder: str, only_existing: bool = False) -> None:
+    """Write each ``content``, text or bytes, to its ``path`` within ``folder``. Null is empty.
 
-    A file appears whole or not at all, and takes the place of an older one of that name. Tasks
-    and whole runs can therefore be repeated safely.
+    Rows that follow each other with the same path are written to one file. A file appears whole or
+    not at all, and takes the place of an older one of that name, so tasks and whole runs can be
+    repeated safely. With ``only_existing``, no new file is made.
     """
-    uri = arrow_uri(rows.sparkSession, folder)
+    files = files.select("path", F.coalesce(F.col("content").cast("binary"), F.lit(b"")))
+    uri = _direct_uri(files.sparkSession, folder)
+    if uri is None:
+        return spark_files.write(files.toDF("path", "content"), folder, only_existing)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for name, data in _rows(batches):
-            _put(file_system, f"{root}/{name}", [data])
+        for target, rows in groupby(_rows(batches), lambda row: f"{root}/{row[0]}"):
+            if not only_existing or file_system.get_file_info(target).is_file:
+                _put(file_system, target, (content for _, content in rows))
         yield from ()
 
-    files = rows.select(path.alias("path"), F.col(content).cast("binary").alias("content"))
-    _run(files.mapInArrow(write, "path string"))
+    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def replace_files(files: DataFrame, owners: DataFrame, folder: str, purpose: str) -> None:
-    """Make ``files`` all that the ``owners`` hold for one ``purpose``, such as their report.
+    """Make ``files`` all that the ``owners`` have for one ``purpose``, such as their report.
 
-    Each subfolder keeps a list of the files written for that purpose. Those that an earlier run
-    listed and this one does not write are written again with no content. So nothing outdated can be
-    read, while no file is ever removed and no unlisted file is touched.
+    The table ``_outputs/<purpose>`` records whose each file is, wherever it lies. A file that an
+    owner had and no longer gets is written again with no content. So nothing outdated can be read,
+    while no file is ever removed and no unrecorded file is touched. Files are recorded before they
+    are written, so the next run also settles what a stopped one left.
 
     Args:
-        files: ``subfolder``, ``file_name`` and ``content``. Rows that follow each other with the
-            same name are written to one file.
-        owners: every ``subfolder`` to bring up to date, also those that get no file this time.
-        folder: where the subfolders lie.
-        purpose: the name of the list.
+        files: ``owner``, ``path`` and ``content``, as for ``write_files``.
+        owners: every ``owner`` to bring up to date, also those that get no file this time.
+        folder: where the files and the record lie.
+        purpose: the name of the record.
     """
-    uri = arrow_uri(files.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for (subfolder, name), rows in groupby(_rows(batches), lambda row: row[:2]):
-            _put(file_system, f"{root}/{subfolder}/{name}", (row[2] for row in rows))
-            yield pa.record_batch({"subfolder": [subfolder], "file_name": [name]})
-
-    def update_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for subfolder, names in _rows(batches):
-            _update_list(file_system, f"{root}/{subfolder}", f".{purpose}.files", set(names))
-        yield from ()
-
-    contents = files.select("subfolder", "file_name", F.col("content").cast("binary"))
-    _run(
-        contents.mapInArrow(write, "subfolder string, file_name string")
-        .unionByName(owners.select("subfolder"), allowMissingColumns=True)
-        .groupBy("subfolder")
-        .agg(F.collect_list("file_name").alias("names"))
-        .mapInArrow(update_lists, "subfolder string")
-    )
+    key, schema = ["owner", "path"], "owner string, path string, is_current boolean"
+    record = upsert_table(files.sparkSession, f"{folder}/_outputs/{purpose}", schema, key)
+    earlier = record.read().where("is_current") if record.batches.finished() else None
+    owner = F.col("owner").cast("string")
+    planned = files.select(owner, "path").distinct()
+    record.apply(None, planned.withColumn("is_current", F.lit(True)))
+    write_files(files, folder)
+    if earlier is not None:
+        theirs = lookup(earlier, owners.select(owner).distinct(), ["owner"], "semi")
+        outdated = materialise(theirs.join(planned, key, "anti"))
+        write_files(outdated.withColumn("content", F.lit("")), folder, only_existing=True)
+        record.apply(None, outdated.withColumn("is_current", F.lit(False)))
 
 
 def arrow_uri(spark: SparkSession, location: str) -> str:
@@ -161,51 +131,24 @@ def whole_file(file_system: FileSystem, target: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, target)
 
 
-def _reach(uri: str) -> FileInfo:
+def _direct_uri(spark: SparkSession, folder: str) -> str | None:
+    """The ``arrow_uri`` of a folder that tasks can open themselves, and are allowed to."""
+    if spark.conf.get(DIRECT_FILES, "true").lower() != "true":
+        return None
+    uri = arrow_uri(spark, folder)
     try:
         file_system, path = FileSystem.from_uri(uri)
-        return file_system.get_file_info(path)
-    except (OSError, pa.ArrowException) as error:
-        raise OSError(f"PyArrow, which has no Hadoop settings, cannot reach {uri}") from error
-
-
-def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, _ = FileSystem.from_uri(uri)
-    for folder, *_ in _rows(batches):
-        found = file_system.get_file_info(FileSelector(folder))
-        yield _listing([i for i in found if not i.is_file or i.path.lower().endswith(".csv")])
-
-
-def _listing(found: list[FileInfo]) -> pa.RecordBatch:
-    rows = [
-        {"path": info.path, "is_folder": not info.is_file, "modified": (info.mtime_ns or 0) // 1000}
-        for info in found
-        if info.type in (FileType.File, FileType.Directory)
-    ]
-    return pa.RecordBatch.from_pylist(rows, _ARROW_LISTING)
+        file_system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return None
+    return uri
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
 
 
-def _put(file_system: FileSystem, target: str, pieces: Iterable[bytes | None]) -> None:
+def _put(file_system: FileSystem, target: str, pieces: Iterable[bytes]) -> None:
     with whole_file(file_system, target) as stream:
         for piece in pieces:
-            stream.write(piece or b"")
-
-
-def _update_list(file_system: FileSystem, folder: str, list_name: str, names: set[str]) -> None:
-    listed = set()
-    if file_system.get_file_info(f"{folder}/{list_name}").is_file:
-        with file_system.open_input_stream(f"{folder}/{list_name}") as stream:
-            listed = set(map(posixpath.basename, stream.read().decode().splitlines()))
-    for outdated in file_system.get_file_info([f"{folder}/{name}" for name in listed - names]):
-        if outdated.is_file:
-            _put(file_system, outdated.path, [])
-    if listed != names:
-        _put(file_system, f"{folder}/{list_name}", [f"{name}\n".encode() for name in sorted(names)])
-
-
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
+            stream.write(piece)

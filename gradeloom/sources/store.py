@@ -1,8 +1,9 @@
 """The stored candidate, form, item and response tables, in which exams are replaced whole."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +11,11 @@ from gradeloom.functions.arithmetic import or_zero
 from gradeloom.model import COLUMNS, EXAM, ExamTables
 from gradeloom.operators.skew import latest, lookup
 from gradeloom.session import run_together
-from gradeloom.sources.journal import Journal
+from gradeloom.sources.batches import COMPACTION, Batches
+from gradeloom.workspace import read_note, write_note
+
+STORE_BUCKETS = "spark.gradeloom.storeBuckets"
+_DEFAULT_BUCKETS = 8
 
 _VERSION = [*EXAM, "load_no"]
 _SCHEMAS = {
@@ -20,64 +25,84 @@ _SCHEMAS = {
 
 
 class ExamStore:
-    """Normalised exams under ``folder``. Ids are stored as text, so any kind of id will do.
+    """Normalised exams in ``folder/<table>/load=<name>/bucket=<n>``. Ids are stored as text.
 
     Each load adds all its tables at once or not at all, and readers see every exam as its newest
     load left it, even if that load gave it no rows. Replacing an exam therefore touches no other
-    exam's files, and the number of files follows the size of the loads, not the number of exams.
+    exam's files.
+
+    A hash of its id puts an exam in one of a fixed number of buckets, so reading one exam scans one
+    bucket, while the number of files follows the size of the loads and not the number of exams. A
+    new store takes that number from the setting ``spark.gradeloom.storeBuckets``, and keeps it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._journal = Journal(spark, folder)
+        self._folder = folder
+        self._loads = Batches(spark, folder)
 
     def has(self, load: str) -> bool:
         """Whether a load of that name was finished."""
-        return self._journal.has(load)
-
-    def replace(self, tables: ExamTables, load: str | None = None, frequent: bool = False) -> None:
-        """Store the exams listed in ``tables.exams`` in the place of any earlier versions.
+        return self._loads.has(load)
 
-        ``frequent`` loads, such as a stream's, are now and then merged into one folder.
-        """
-        first, absorbed = self._journal.due_for_merging() if frequent else (None, [])
-        self._write(tables, load, first, absorbed)
+    def replace(self, tables: ExamTables, load: str | None = None) -> None:
+        """Store the exams listed in ``tables.exams`` in the place of any earlier versions."""
+        with self._loads.writing(load) as (number, name):
+            stamp = {"load_no": F.lit(number)}
+            self._write(name, {key: rows.withColumns(stamp) for key, rows in vars(tables).items()})
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load. Older loads are then never read again."""
-        self._write(self.read(), None, first=1, absorbed=[])
-
-    def read(self) -> ExamTables:
-        """The current version of every exam, with its ``upload_id`` and ``cut_pct``."""
-        loads = self._journal.current()
-        tables = {table: self._rows(table, loads) for table in COLUMNS}
-        versions = self._rows("exams", loads)
-        exams = latest(versions, EXAM, "load_no")
-        if self._journal.last_number() > 1:
-            replaced = versions.select(*_VERSION).join(exams, _VERSION, "anti")
-            tables = {
-                table: lookup(rows, replaced, _VERSION, "anti") for table, rows in tables.items()
-            }
-        tables["exams"] = exams
+        """Rewrite the current rows as one load. The loads that it replaces are not read again."""
+        loads = self._loads.current()
+        if len(loads) > 1:
+            with self._loads.writing(COMPACTION, loads) as (_, name):
+                self._write(name, self._newest(loads))
+
+    def exam_ids(self) -> DataFrame:
+        """The ``exam_id`` of every stored version, from the one narrow table that lists them."""
+        return self._rows("exams", self._loads.current()).select(*EXAM)
+
+    def read(self, exam_id: str | int | None = None) -> ExamTables:
+        """The current version of every exam, or of one, with its ``upload_id`` and ``cut_pct``."""
+        tables = self._newest(self._loads.current(), exam_id)
         return ExamTables(**{table: rows.drop("load_no") for table, rows in tables.items()})
 
-    def _rows(self, table: str, loads: list[str]) -> DataFrame:
-        paths = [f"{load}/{table}" for load in loads]
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
-
-    def _write(
-        self, tables: ExamTables, load: str | None, first: int | None, absorbed: list[str]
-    ) -> None:
-        with self._journal.entry(load, first) as (number, path):
-
-            def write(table: str) -> None:
-                rows = getattr(tables, table).withColumn("load_no", F.lit(number))
-                rows = rows.to(StructType.fromDDL(_SCHEMAS[table]))
-                if absorbed:
-                    rows = self._rows(table, absorbed).union(rows)
-                rows.write.parquet(f"{path}/{table}")
-
-            run_together(self.spark, *[partial(write, table) for table in _SCHEMAS])
+    def _newest(self, loads: list[str], exam_id: str | int | None = None) -> dict[str, DataFrame]:
+        tables = {table: self._rows(table, loads, exam_id) for table in _SCHEMAS}
+        if len(loads) < 2:
+            return tables
+        exams = latest(tables["exams"], EXAM, "load_no")
+        replaced = tables["exams"].select(*_VERSION).join(exams, _VERSION, "anti")
+        current = {table: lookup(tables[table], replaced, _VERSION, "anti") for table in COLUMNS}
+        return {"exams": exams, **current}
+
+    def _rows(self, table: str, loads: list[str], exam_id: str | int | None = None) -> DataFrame:
+        root = f"{self._folder}/{table}"
+        reader = self.spark.read.schema(f"{_SCHEMAS[table]}, load string, bucket int")
+        reader = reader.option("basePath", root) if loads else reader
+        rows = reader.parquet(*(f"{root}/load={load}" for load in loads))
+        if exam_id is not None and loads:
+            wanted = F.lit(str(exam_id))
+            rows = rows.where(F.col("bucket") == self._bucket(wanted)).where(rows.exam_id == wanted)
+        return rows.drop("load", "bucket")
+
+    def _bucket(self, exam_id: Column) -> Column:
+        note = f"{self._folder}/_buckets"
+        if read_note(self.spark, note) is None:
+            write_note(self.spark, note, self.spark.conf.get(STORE_BUCKETS, str(_DEFAULT_BUCKETS)))
+        return F.pmod(F.xxhash64(exam_id), F.lit(int(read_note(self.spark, note)))).cast("int")
+
+    def _write(self, load: str, tables: Mapping[str, DataFrame]) -> None:
+        """Rebalancing gives a small bucket one file, and splits a large one over many tasks."""
+        bucket = self._bucket(F.col("exam_id"))
+
+        def write(table: str) -> None:
+            rows = tables[table].to(StructType.fromDDL(_SCHEMAS[table]))
+            dealt = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+            writer = dealt.sortWithinPartitions("bucket", *EXAM).write.partitionBy("bucket")
+            writer.parquet(f"{self._folder}/{table}/load={load}")
+
+        run_together(self.spark, *[partial(write, table) for table in _SCHEMAS])
 
 
 def inventory(tables: ExamTables) -> DataFrame:

@@ -1,69 +1,46 @@
-"""Load exports as they arrive."""
-
-import math
+"""Load uploads as they arrive, each distinct file once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs import intake
-from gradeloom.model import EXAM
+from gradeloom.jobs.loading import store_new_contents
 from gradeloom.operators.skew import spread
-from gradeloom.operators.uploads import last_uploads
-from gradeloom.sources.exports import is_sound
-from gradeloom.sources.files import list_exports, with_bytes
-from gradeloom.sources.journal import upsert_table
+from gradeloom.session import run_together
+from gradeloom.sources.batches import upsert_table
+from gradeloom.sources.files import write_files
 from gradeloom.sources.store import ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import runner
-from gradeloom.workspace import cached, materialise, short_lived_scratch
 
-_RECEIPT_COLUMNS = (
-    "uploaded_at timestamp, file_name string, digest string, cut_pct double, verdict string, "
-    "n_missing int, first_missing string, batch_no bigint"
+_RECEIPT = (
+    "upload_id bigint, uploaded_at timestamp, file_name string, digest string, cut_pct double, "
+    "verdict string, n_missing int, first_missing string"
 )
 
 
 class UploadIngest:
     """Keeps ``store``, in which every distinct sound export is an exam named by its digest.
 
-    Every upload gets a receipt with its verdict, and unsound ones are quarantined. A resent file
-    takes the place of its earlier self, so neither that nor a replayed batch doubles anything, and
-    no batch has to look up what came before it.
+    Every upload gets a receipt with its verdict, and unsound ones are quarantined. Bytes that are
+    stored already add no row, so neither a resent file nor a replayed batch doubles anything. All
+    that a batch reads of the earlier ones is their digests.
 
     Args:
         spark: the session to read the tables with.
         folder: where the store, the receipts, the quarantine and the checkpoint are kept.
-        id_type: the SQL type of the stream's ``upload_id``, which must be unique.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
-        schema = f"upload_id {id_type}, {_RECEIPT_COLUMNS}"
-        self.receipts = upsert_table(spark, f"{folder}/receipts", schema, ["upload_id"], "batch_no")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.receipts = upsert_table(spark, f"{folder}/receipts", _RECEIPT, ["upload_id"])
         self.store = ExamStore(spark, f"{folder}/store")
+        self.tables = [self.receipts, self.store]
         self._folder = folder
 
     def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``uploads``."""
-
-        def handle(batch: DataFrame, batch_no: int) -> None:
-            self._ingest(batch, batch_no, load=str(batch_no))
-
-        return runner.start(uploads, self._folder, handle, interval)
-
-    def collect_from(self, inbox: str, files_per_batch: int, encoding: str | None = None) -> None:
-        """Take in the exports of a folder that have no receipt yet, in place of ``start``.
-
-        Spark's file stream would pass over empty files and some names without a word.
-        """
-        with short_lived_scratch():
-            listed = list_exports(self.store.spark, inbox)
-            arrivals = materialise(listed.join(self.receipts.read(), "upload_id", "left_anti"))
-            n_batches = math.ceil(arrivals.count() / files_per_batch)
-            for share in range(n_batches):
-                batch = arrivals.where(F.pmod(F.hash("upload_id"), F.lit(n_batches)) == share)
-                uploads = intake.in_utf8(with_bytes(batch, inbox), encoding)
-                self._ingest(uploads, self.receipts.journal.last_number(), load=None)
+        return runner.start(uploads, self._folder, self._ingest, interval)
 
     def follow(self, data: Warehouse, interval: str | None = None) -> StreamingQuery:
         """``start`` on the tables of a warehouse."""
@@ -79,13 +56,14 @@ class UploadIngest:
             .join(stored, "digest")
         )
 
-    def _ingest(self, uploads: DataFrame, batch_no: int, load: str | None) -> None:
+    def _ingest(self, uploads: DataFrame, batch_no: int) -> None:
         """Receipts come last, so that an upload which has one is sure to be dealt with."""
-        with cached(intake.examine(spread(uploads))) as examined:
-            intake.quarantine(examined, self._folder)
-            if load is None or not self.store.has(load):
-                sound = examined.where(is_sound()).withColumn("exam_id", F.col("digest"))
-                exams = materialise(last_uploads(sound.drop("csv_bytes"), EXAM))
-                with intake.read_exams(intake.files_of(exams, sound), exams) as tables:
-                    self.store.replace(tables, load, frequent=True)
-            self.receipts.apply(str(batch_no), examined.withColumn("batch_no", F.lit(batch_no)))
+        if self.receipts.has(str(batch_no)):
+            return
+        scanned = intake.ScannedExams(intake.by_content(spread(uploads)))
+        run_together(
+            uploads.sparkSession,
+            lambda: write_files(intake.evidence(scanned.uploads), self._folder),
+            lambda: store_new_contents(scanned, self.store),
+        )
+        self.receipts.apply(str(batch_no), scanned.uploads)

@@ -1,19 +1,20 @@
 """The history of every mark, kept current while corrected exports arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs import intake
 from gradeloom.model import EXAM, POINTS
 from gradeloom.operators.skew import latest, lookup, spread
-from gradeloom.operators.uploads import mark_history
+from gradeloom.operators.uploads import UPLOAD_ORDER, mark_history
 from gradeloom.session import run_together
 from gradeloom.sources import exports
-from gradeloom.sources.journal import Journal, KeyedTable
+from gradeloom.sources.batches import Batches, KeyedTable
+from gradeloom.sources.files import write_files
 from gradeloom.sources.warehouse import Warehouse
 from gradeloom.streaming import runner
-from gradeloom.workspace import materialise, release
+from gradeloom.workspace import materialise
 
 _UPLOAD = "shard int, exam_id bigint, upload_id bigint"
 _MARK = f"candidate_id string, item_id string, points {POINTS}"
@@ -25,20 +26,21 @@ class MarkHistory:
     """When each mark was given, changed or withdrawn. Unsound uploads are quarantined.
 
     The marks of every upload are kept, because a late one can split any run. A batch works out the
-    history of just its own exams anew. The kept rows are sorted by a hash of the exam, so Parquet's
-    statistics let a small batch skip nearly all of them.
+    history of just its own exams anew. It looks them up in the narrow table of uploads, and reads
+    old marks only for those that it finds there: none, if all its exams are new. The kept rows are
+    sorted by a hash of the exam, so Parquet's statistics let it skip nearly all others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._uploads, self._marks, self._history = (
-            KeyedTable(Journal(spark, f"{folder}/{name}"), schema, merge)
+        self.tables = self._uploads, self._marks, self._history = [
+            KeyedTable(Batches(spark, f"{folder}/{name}"), schema, merge)
             for name, schema, merge in (
                 ("uploads", f"{_UPLOAD}, uploaded_at timestamp", _clustered),
                 ("marks", f"{_UPLOAD}, {_MARK}", _clustered),
                 ("history", f"exam_id bigint, {_MARK}, {_RUN}, batch_no bigint", _newest_per_exam),
             )
-        )
+        ]
 
     def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``uploads``."""
@@ -53,31 +55,30 @@ class MarkHistory:
         return self._history.read().drop("batch_no")
 
     def _take_in(self, uploads: DataFrame, batch_no: int) -> None:
-        batch = str(batch_no)
-        sharded = spread(uploads).withColumn("shard", F.pmod(F.hash(*EXAM), F.lit(_SHARDS)))
-        with intake.sound_files(sharded, self._folder) as sound:
-            touched, *_ = run_together(
-                uploads.sparkSession,
-                lambda: materialise(sound.select("shard", *EXAM)),
-                lambda: self._uploads.apply(batch, sound, merge=True),
-                lambda: self._marks.apply(batch, _marks_in(sound), merge=True),
-            )
-        shards = [row.shard for row in touched.select("shard").distinct().collect()]
-        kept = (
-            lookup(table.read().where(F.col("shard").isin(shards)), touched, EXAM, "left_semi")
-            for table in (self._uploads, self._marks)
+        batch, examined = str(batch_no), intake.examine(spread(uploads))
+        files, records = intake.scan_attempts(examined, ["candidate_id"], marks=exports.marks())
+        sound = files.where(exports.is_sound())
+        arrived = materialise(sound.select(_shard(), *EXAM, *UPLOAD_ORDER))
+        sheets = latest(records, [*EXAM, "upload_id", "candidate_id"], "row_no")
+        marks = sheets.select(_shard(), *EXAM, "upload_id", "candidate_id", F.inline("marks"))
+        old_marks = self._marks.read()
+        of_same_exams = lookup(self._uploads.read(), arrived.select(*EXAM).distinct(), EXAM, "semi")
+        earlier, *_ = run_together(
+            uploads.sparkSession,
+            lambda: materialise(of_same_exams.join(arrived, "upload_id", "anti")),
+            lambda: write_files(intake.evidence(files), self._folder),
+            lambda: self._uploads.apply(batch, arrived, merge=True),
+            lambda: self._marks.apply(batch, marks, merge=True),
         )
-        self._history.apply(batch, mark_history(*kept).withColumn("batch_no", F.lit(batch_no)))
-        release(touched)
+        if shards := [row.shard for row in earlier.select("shard").distinct().collect()]:
+            in_reach = old_marks.where(F.col("shard").isin(shards))
+            marks = marks.unionByName(in_reach.join(earlier, "upload_id", "semi"))
+        history = mark_history(arrived.unionByName(earlier), marks)
+        self._history.apply(batch, history.withColumn("batch_no", F.lit(batch_no)))
 
 
-def _marks_in(files: DataFrame) -> DataFrame:
-    """The marked responses in each candidate's last record of each file."""
-    keyed = files.withColumn("upload", F.struct("shard", "exam_id", "upload_id"))
-    records = exports.records(keyed, "upload")
-    sheets = exports.attempts(records, "upload", exports.marks().alias("marks"))
-    last = latest(sheets, ["upload", "candidate_id"], "row_no")
-    return last.select("upload.*", "candidate_id", F.inline("marks"))
+def _shard() -> Column:
+    return F.pmod(F.hash(*EXAM), F.lit(_SHARDS)).alias("shard")
 
 
 def _clustered(rows: DataFrame) -> DataFrame:

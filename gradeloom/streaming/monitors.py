@@ -2,7 +2,7 @@
 
 Each monitor is bound to a folder. ``start`` takes typed streams from any source and returns the
 running query; see ``runner.start`` for its ``interval``. ``read`` gives the stored table at any
-time, also from another session.
+time, also from another session, which may also ``compact`` the monitor's ``tables``.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,7 @@ from gradeloom.functions.dates import utc_date
 from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM, RESPONSE
 from gradeloom.operators import choices, grading, scores
 from gradeloom.operators.normalise import marked_responses
-from gradeloom.sources.journal import counter_table, upsert_table
+from gradeloom.sources.batches import counter_table, upsert_table
 from gradeloom.sources.warehouse import Warehouse, typed
 from gradeloom.streaming import runner
 
@@ -30,6 +30,7 @@ class ItemScores:
         self._folder = folder
         schema = "exam_id bigint, item_id string, n_marked bigint, pct double"
         self._table = upsert_table(spark, f"{folder}/scores", schema, ITEM, "n_marked")
+        self.tables = [self._table]
 
     def start(
         self, responses: DataFrame, items: DataFrame, interval: str | None = None
@@ -57,6 +58,7 @@ class ChoiceCounts:
         self._folder = folder
         schema = "exam_id bigint, item_id string, choice string, is_key boolean, n bigint"
         self._table = counter_table(spark, f"{folder}/counts", schema, [*choices.CHOICE, "is_key"])
+        self.tables = [self._table]
 
     def start(
         self, responses: DataFrame, items: DataFrame, interval: str | None = None
@@ -89,6 +91,7 @@ class PassRates:
         self._folder = folder
         schema = "exam_id bigint, n_graded bigint, n_candidates bigint, n_passed bigint"
         self._totals = counter_table(spark, f"{folder}/totals", schema, EXAM)
+        self.tables = [self._totals]
 
     def start(
         self,
@@ -152,6 +155,7 @@ class MarkingProgress:
             "n_waiting bigint"
         )
         self._totals = counter_table(spark, f"{folder}/totals", schema, [*EXAM, "submitted_on"])
+        self.tables = [self._totals]
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``responses``."""

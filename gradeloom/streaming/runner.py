@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeloom.sources.journal import KeyedTable
+from gradeloom.sources.batches import KeyedTable
 from gradeloom.workspace import short_lived_scratch
 
 # State is never dropped, so it belongs on disk and not on the heap.

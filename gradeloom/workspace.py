@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder for intermediate data. It goes away when the application ends."""
     folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     _made_in_block.get([]).append((file_system, path))
@@ -80,7 +80,7 @@ def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialise`` returned and that nothing will read again."""
     for table in tables:
-        file_system, path = _locate(table.sparkSession, _folder_behind.pop(table))
+        file_system, path = locate(table.sparkSession, _folder_behind.pop(table))
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
@@ -97,32 +97,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with the scheme and authority that Spark would read it from."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist.
+    """The sorted names directly inside ``folder``, less hidden ones; none if it does not exist.
 
     They come from the JVM as one string, because a call per name is too slow for a large folder.
     """
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small file; None if there is none."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return None
     with closing(file_system.open(path)) as stream:
@@ -131,14 +132,15 @@ def read_note(spark: SparkSession, location: str) -> str | None:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file, whole or not at all. It is an error if one is there already."""
-    file_system, path = _locate(spark, location)
-    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
+    file_system, path = locate(spark, location)
+    draft = path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(location)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a location, under the session's settings."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -3,12 +3,13 @@
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from gradeloom.session import MAX_GROUP_ROWS, build_session
-from gradeloom.sources import journal
+from gradeloom.sources import batches
 from gradeloom.workspace import CHECKPOINT_DIR, write_note
 from tests.support import awkward
 from tests.support.catalogue import QUERIES
@@ -29,6 +30,9 @@ def spark(tmp_path_factory):
             # Results are in UTC and hot joins are split whatever these two say.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.hadoop.fs.viewfs.mounttable.tests.link./mount": (
+                tmp_path_factory.getbasetemp().as_uri()
+            ),
         }
     )
     if session.conf.get(CHECKPOINT_DIR, None) is None:
@@ -100,6 +104,29 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def mounted(tmp_path) -> str:
+    """The test's folder under a Hadoop mount table, through which only Spark can open it."""
+    return f"viewfs://tests/mount/{tmp_path.name}"
+
+
+@pytest.fixture
+def unreadable():
+    """Make some files unreadable within a block, to show that a job does not open them."""
+
+    @contextmanager
+    def damaged(paths):
+        intact = {path: path.read_bytes() for path in paths}
+        assert intact
+        for path in intact:
+            path.write_bytes(b"damage that is made up for the test: reading this file fails")
+        yield
+        for path, content in intact.items():
+            path.write_bytes(content)
+
+    return damaged
+
+
 @pytest.fixture
 def small_tasks(configure):
     """Make modest groups count as too large for one task."""
@@ -108,15 +135,15 @@ def small_tasks(configure):
 
 @pytest.fixture
 def stop_once(monkeypatch):
-    """Make a job stop just before it finishes the first entry whose marker matches a pattern."""
+    """Make a job stop just before it finishes the first batch whose marker matches a pattern."""
 
     def arm(pattern: str) -> None:
-        def stop_or_write(session, note: str, entry: str) -> None:
-            if "/_finished/" in note and re.search(pattern, f"{note}/{entry}"):
-                monkeypatch.setattr(journal, "write_note", write_note)
+        def stop_or_write(session, note: str, text: str) -> None:
+            if re.search(pattern, note):
+                monkeypatch.setattr(batches, "write_note", write_note)
                 raise InterruptedError("stopped by the test")
-            write_note(session, note, entry)
+            write_note(session, note, text)
 
-        monkeypatch.setattr(journal, "write_note", stop_or_write)
+        monkeypatch.setattr(batches, "write_note", stop_or_write)
 
     return arm

@@ -140,13 +140,35 @@ def test_report_is_written_and_then_replaced(tmp_path):
     assert list(report.parent.glob("[!.]*")) == [report]
 
 
+@pytest.mark.parametrize("command, output", [("report", "report.md"), ("grades", "grades.csv")])
+def test_a_rerun_settles_every_upload(tmp_path, command, output):
+    def shown_after(**files: bytes) -> set[str]:
+        source = put_files(tmp_path / "in", {f"{name}.csv": files[name] for name in files})
+        main([command, source, str(tmp_path / "out")])
+        paths = [p for n in (output, "reason.json", "export.csv") for p in tmp_path.rglob(n)]
+        names = (str(path.relative_to(tmp_path / "out")) for path in paths if path.read_bytes())
+        return {re.sub(r"\w+=|quarantine/", "", name) for name in names}
+
+    shown_after(a=WHOLE_EXPORT, b=BROKEN_EXPORT, c=BROKEN_EXPORT)
+    assert shown_after(a=BROKEN_EXPORT, b=WHOLE_EXPORT, c=b"\xff") == {
+        f"b.csv/{output}",
+        "bad_record/a.csv/export.csv",
+        "bad_record/a.csv/reason.json",
+        "not_utf8/c.csv/export.csv",
+        "not_utf8/c.csv/reason.json",
+    }
+
+
 def test_stored_exams_are_reported_with_charts(tmp_path):
     source, store = put_files(tmp_path / "in", {"2024/maths.CSV": WHOLE_EXPORT}), tmp_path / "store"
     main(["load", source, str(store), "--cut", "55"])
+    main(["load", put_files(tmp_path / "later", {"other.csv": export(BO)}), str(store)])
     main(["compact", str(store)])
-    main(["report-store", str(store), str(tmp_path), "--plot", "--sections", "test-title", "units"])
+    options = ["--exam-id", "2024/maths.CSV", "--plot", "--sections", "test-title", "units"]
+    main(["report-store", str(store), str(tmp_path), *options])
 
     folder = tmp_path / "exam_id=2024%2Fmaths.CSV"
+    assert list(tmp_path.glob("exam_id=*")) == [folder]
     images = dict(re.findall(r"!\[(.*)]\((.*)\)", read_parts(folder, "report")))
     assert list(images) == ["Student score", "Algebra"]
     drawing = ElementTree.parse(folder / images["Algebra"]).getroot()
@@ -276,13 +298,13 @@ def test_monitor_and_upsert_take_in_files_that_are_added(tmp_path, only_row):
         assert progress["n_waiting"] == candidate["row_no"] == str(row_no)
 
 
-def test_watch_takes_each_file_once(tmp_path, only_row):
-    command = ["watch", put_files(tmp_path / "in", {"b.csv": WHOLE_EXPORT}), str(tmp_path / "out")]
-    main(command)
-    put_files(tmp_path / "in", {"a.csv": WHOLE_EXPORT, "bad.csv": BROKEN_EXPORT})
-    stored = only_row(command)
-    expected = {"first_upload_id": "a.csv", "n_uploads": "2", "n_responses": "12"}
-    assert stored.items() >= expected.items()
+def test_watch_loads_a_file_that_was_still_empty(tmp_path, only_row):
+    command = ["watch", put_files(tmp_path / "in", {"b.csv": b""}), str(tmp_path / "out")]
+    assert only_row(command)["status"] == "rejected"
+    put_files(tmp_path / "in", {"b.csv": WHOLE_EXPORT})
+    expected = {"path": "b.csv", "n_versions": "2", "status": "current", "n_responses": "12"}
+    assert only_row(command).items() >= expected.items()
+    assert only_row(["compact", command[-1], "--job", "watch"]).items() >= expected.items()
 
 
 def test_a_named_query_is_saved(spark, tmp_path, awkward_dir):

@@ -21,6 +21,8 @@ from tests.support.catalogue import QUERIES
 from tests.support.plain_exports import stored_exams
 from tests.support.tables import assert_same_rows, read_parts, rows_of, run_sql
 
+FILE_JOBS = "report_exports convert_uploads grade_exports review_roster load_exports export_changes"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -171,22 +173,30 @@ def test_nothing_of_removed_candidates_outlives_a_rerun(spark, awkward_dir, tmp_
     assert sorted(path.name for path in left) == ["notes.md", "scores.part-0000001.md"]
 
 
-@pytest.mark.parametrize(
-    "name", ["report_exports", "grade_exports", "review_roster", "export_changes"]
-)
-def test_export_files_are_never_shuffled(spark, awkward_dir, as_if_large, monkeypatch, name):
+@pytest.mark.parametrize("name", FILE_JOBS.split())
+def test_sound_files_are_scanned_once_and_never_cached_stored_or_shuffled(
+    spark, awkward_dir, as_if_large, monkeypatch, name
+):
     monkeypatch.setattr(Warehouse, "uploads", property(lambda data: data.raw("uploads")))
-    plans, write = [], type(spark.range(0)).write.fget
+    plans, with_bytes, write = [], [], type(spark.range(0)).write.fget
 
     def noting_the_plan(rows):
         execution = rows._jdf.queryExecution()
         plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        with_bytes.extend([rows] * ("csv_bytes" in rows.schema.simpleString()))
         return write(rows)
 
     monkeypatch.setattr(type(spark.range(0)), "write", property(noting_the_plan))
     noting_the_plan(QUERIES[name](spark, awkward_dir))
     shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
     assert shuffled and not any("csv_bytes" in columns for columns in shuffled)
+    assert "InMemoryRelation" not in "".join(plans)
+    # Filing the originals is the one job that needs the bytes a second time.
+    assert sum("csv_bytes:binary" in plan and "upload:" not in plan for plan in plans) == (
+        2 if name == "convert_uploads" else 1
+    )
+    for rows in with_bytes:
+        assert rows.where("upload.verdict = 'sound' AND upload.csv_bytes IS NOT NULL").isEmpty()
 
 
 def test_choices_are_counted_in_one_lazy_pass(spark, awkward_dir, plan_of):

@@ -4,9 +4,9 @@ import pytest
 
 from gradeloom.jobs import loading
 from gradeloom.operators import normalise
-from gradeloom.sources import journal
-from gradeloom.sources.files import read_export_folder
-from gradeloom.sources.store import ExamStore, inventory
+from gradeloom.sources.batches import counter_table
+from gradeloom.sources.folders import read_export_folder
+from gradeloom.sources.store import STORE_BUCKETS, ExamStore, inventory
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_exports as plain
 from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
@@ -62,19 +62,43 @@ def test_a_reload_replaces_whole_exams_and_touches_no_others(spark, load, tmp_pa
     store = ExamStore(spark, str(tmp_path))
     store.compact()
     assert counts(inventory(store.read())) == expected
-    assert all("/0000000003-0000000001-" in name for name in store.read().responses.inputFiles())
+    assert all("=0000000003-compaction-" in name for name in store.read().responses.inputFiles())
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
 def test_a_load_that_stops_halfway_is_invisible(spark, load, stop_once, tmp_path):
     before = load(maths=WHOLE_EXPORT)
-    stop_once("entry2")
+    stop_once(f"{tmp_path.name}/_finished/0000000002")
     with pytest.raises(InterruptedError):
         load(maths=export(ADA))
     assert counts(inventory(ExamStore(spark, str(tmp_path)).read())) == before
     assert load(maths=export(ADA)) == {"maths": (1, 1, 3, 3)}
 
 
+def test_reading_one_exam_scans_one_bucket(spark, load, configure, unreadable, tmp_path):
+    configure(STORE_BUCKETS, 5)
+    load(**{f"exam{number}": WHOLE_EXPORT for number in range(30)})
+    configure(STORE_BUCKETS, 64)
+    load(exam7=export(BO))
+    (own,) = tmp_path.glob("responses/load=0000000002-*/bucket=*")
+    files = list(tmp_path.glob("*/load=*/bucket=*/*.parquet"))
+    assert len(files) == 5 * (5 + 1)
+    with unreadable(path for path in files if path.parent.name != own.name):
+        store = ExamStore(spark, str(tmp_path))
+        assert counts(inventory(store.read("exam7.csv"))) == {"exam7": (1, 1, 3, 3)}
+
+
+def test_a_load_during_a_compaction_is_neither_lost_nor_undone(spark, load, monkeypatch, tmp_path):
+    load(maths=WHOLE_EXPORT)
+    load(physics=WHOLE_EXPORT)
+    store = ExamStore(spark, str(tmp_path))
+    write = store._write
+    monkeypatch.setattr(store, "_write", lambda *given: load(maths=export(ADA)) and write(*given))
+    store.compact()
+    assert counts(inventory(store.read())) == {"maths": (1, 1, 3, 3), "physics": (4, 1, 3, 12)}
+    assert load(maths=export())["maths"] == (0, 0, 0, 0)
+
+
 def test_starting_the_store_again_undoes_no_reload(spark, awkward_dir, tmp_path):
     tables = Warehouse(spark, awkward_dir).tables()
     loading.start_store(tables, str(tmp_path))
@@ -94,7 +118,7 @@ def test_upserts_resume_with_the_first_unfinished_batch(spark, awkward_dir, stop
     candidates, forms = loading.upsert_attempts(attempts, str(tmp_path))
 
     def batches(table: str) -> list[str]:
-        return [path.name.split("-")[2] for path in sorted(tmp_path.glob(f"{table}/0*"))]
+        return [path.name.split("-")[1] for path in sorted(tmp_path.glob(f"{table}/0*"))]
 
     assert batches("candidates") == ["2024Q3", "2024Q4", "2025Q1"]
     assert batches("forms") == ["2024Q3", "2024Q4", "2024Q4", "2025Q1"]
@@ -116,15 +140,21 @@ def test_two_deliveries_of_one_size_both_count_and_a_replay_does_not(spark, tmp_
         folder = write_warehouse(tmp_path / person, attempts=delivery)
         stored, _ = loading.upsert_attempts(Warehouse(spark, folder).attempts, str(tmp_path))
     assert sorted(row.candidate_id for row in stored.read().collect()) == ["7", "8"]
-    assert stored.journal.last_number() == 2
+    assert len(stored.batches.finished()) == 2
 
 
-def test_counters_survive_replays_and_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
-    table = journal.counter_table(spark, str(tmp_path), "key string, n bigint", ["key"])
+def test_counters_survive_replays_and_compactions(spark, tmp_path, stop_once):
+    table = counter_table(spark, str(tmp_path), "key string, n bigint", ["key"])
     assert table.read().isEmpty()
     rows = spark.sql("VALUES ('a', 1), (NULL, 10) AS batch(key, n)")
-    for batch in "11233245":
+    for batches in ("112", "3324"):
+        for batch in batches:
+            table.apply(batch, rows)
+        stop_once("-compaction-")
+        with pytest.raises(InterruptedError):
+            table.compact()
+        table.compact()
+    for batch in "15":
         table.apply(batch, rows)
     assert dict(table.read().collect()) == {"a": 5, None: 50}
-    assert len(table.journal.current()) == 2
+    assert len(table.batches.current()) == 2

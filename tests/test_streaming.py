@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradeloom.plans.statements import statements
-from gradeloom.sources import journal
 from gradeloom.sources.warehouse import RAW_SCHEMAS, Warehouse, typed
 from gradeloom.streaming import monitors
 from gradeloom.streaming.ingest import UploadIngest
@@ -45,9 +44,8 @@ def stop_and_resume(start) -> None:
     ],
 )
 def test_monitor_resumes_after_a_stop(
-    spark, awkward_dir, tmp_path, inbox, stop_once, monkeypatch, kind, inputs, stop_at, statement
+    spark, awkward_dir, tmp_path, inbox, stop_once, kind, inputs, stop_at, statement
 ):
-    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
     data, folder = Warehouse(spark, awkward_dir), str(tmp_path / "monitor")
     frames = {"items": data.items, "exams": data.exams}
 
@@ -60,6 +58,8 @@ def test_monitor_resumes_after_a_stop(
         if part == 1:
             stop_once(f"{stop_at}/_finished")
             stop_and_resume(start)
+            for stored in kind(spark, folder).tables:
+                stored.compact()
         else:
             start().awaitTermination()
     assert_same_rows(kind(spark, folder).read(), run_sql(awkward_dir, statements()[statement]))
@@ -84,8 +84,7 @@ def test_a_resit_withdraws_an_earlier_pass(spark, tmp_path, inbox):
 
 
 @pytest.mark.parametrize("stop_at", ["store", "receipts"])
-def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, monkeypatch, stop_at):
-    monkeypatch.setattr(journal, "_MERGE_FACTOR", 2)
+def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, stop_at):
     ingest = UploadIngest(spark, str(tmp_path / "ingest"))
     ingest.start(inbox("uploads", [{"upload_id": 7, "csv_bytes": WHOLE_EXPORT}])).awaitTermination()
     files = {3: WHOLE_EXPORT, 8: export(ADA), 9: b"no export"}
@@ -98,7 +97,8 @@ def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, monk
         (md5(files[3]).hexdigest(), 3, 2, 12),
         (md5(files[8]).hexdigest(), 8, 1, 3),
     }
-    assert all("/0000000002-" in path for path in ingest.store.read().responses.inputFiles())
+    on_disk = spark.read.parquet(*ingest.store.read().responses.inputFiles(), mergeSchema=True)
+    assert on_disk.where("item_id IS NOT NULL").count() == 12 + 3
     (reason,) = tmp_path.glob("ingest/quarantine/*/*/reason.json")
     assert json.loads(reason.read_text())["upload_id"] == 9
 
@@ -108,7 +108,7 @@ def test_ingest_stores_resent_files_once(spark, tmp_path, inbox, stop_once, monk
 
 
 @pytest.mark.parametrize("kind", [UploadIngest, monitors.PassRates, monitors.MarkingProgress])
-def test_a_late_batch_reads_no_earlier_table(spark, tmp_path, inbox, kind):
+def test_a_late_batch_reads_nothing_earlier_but_digests(spark, tmp_path, inbox, unreadable, kind):
     job = kind(spark, str(tmp_path / "job"))
 
     def deliver(number: int) -> None:
@@ -123,24 +123,10 @@ def test_a_late_batch_reads_no_earlier_table(spark, tmp_path, inbox, kind):
         job.start(*inputs[kind]).awaitTermination()
 
     deliver(1)
-    earlier = {path: path.read_bytes() for path in tmp_path.glob("job/**/*.parquet")}
-    for path in earlier:
-        path.write_bytes(b"damage that is made up for the test: reading this file fails")
-    deliver(2)
-    for path, content in earlier.items():
-        path.write_bytes(content)
+    with unreadable(p for p in tmp_path.glob("job/**/*.parquet") if "exams" not in p.parts):
+        deliver(2)
     counted = {"n_uploads", "n_graded"} & set(job.read().columns) or {"n_marked"}
-    assert earlier and job.read().groupBy().sum(*counted).first()[0] == 2
-
-
-def test_a_long_journal_is_searched_in_few_steps(spark, tmp_path, monkeypatch):
-    (tmp_path / "_finished").mkdir()
-    for number in range(1, 3001):
-        (tmp_path / "_finished" / f"{number:010d}").write_text(f"{number}-{number}-old-0")
-    looked_at, exists = [], journal.exists
-    monkeypatch.setattr(journal, "exists", lambda *args: looked_at.append(args) or exists(*args))
-    with journal.Journal(spark, str(tmp_path)).entry("late") as (number, _):
-        assert number == 3001 and len(looked_at) < 30
+    assert job.read().groupBy().sum(*counted).first()[0] == 2
 
 
 def test_a_late_upload_splits_a_run_of_marks(spark, tmp_path, inbox, stop_once):
@@ -160,6 +146,19 @@ def test_a_late_upload_splits_a_run_of_marks(spark, tmp_path, inbox, stop_once):
     assert (tmp_path / "marks/quarantine/verdict=empty/upload_id=4/reason.json").exists()
 
 
+def test_a_batch_of_new_exams_reads_no_old_marks(spark, tmp_path, inbox, unreadable):
+    history = MarkHistory(spark, str(tmp_path / "job"))
+
+    def deliver(*exam_ids: int) -> None:
+        rows = [{"upload_id": n, "exam_id": n, "csv_bytes": export(ADA)} for n in exam_ids]
+        history.start(inbox("uploads", rows)).awaitTermination()
+
+    deliver(*range(150))
+    with unreadable(p for p in tmp_path.glob("job/*/*/*.parquet") if "uploads" not in p.parts):
+        deliver(*range(150, 300))
+    assert history.read().count() == 300 * 3
+
+
 def test_a_replay_has_several_batches_and_every_row(spark, sample_dir, tmp_path):
     data, sizes = Replay(spark, sample_dir), []
     stream = data.stream("attempts", "*").writeStream.option("checkpointLocation", str(tmp_path))
