@@ -46,6 +46,12 @@ def item_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return psychometrics.item_bias(data.attempts, data.items, data.responses)
 
 
+def item_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether questions earn less and are skipped more when they are shown later."""
+    data = Warehouse(spark, data_dir)
+    return psychometrics.order_effects(data.items, data.responses)
+
+
 def exam_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the internal consistency of each test form."""
     data = Warehouse(spark, data_dir)

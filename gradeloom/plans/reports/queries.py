@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.jobs import reporting
+from gradeloom.jobs import matrices, reporting
 from gradeloom.operators import choices, grading, scores
 from gradeloom.plans.result import result
 from gradeloom.reports import layout, tables
@@ -68,6 +68,13 @@ def report_charts(spark: SparkSession, data_dir: str, output: str | None = None)
     return reporting.write_charts(stored, output or new_folder(spark, "charts"))
 
 
+def score_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each exam's points as a CSV table of attempts against questions, and read it back."""
+    data, output = Warehouse(spark, data_dir), output or new_folder(spark, "matrices")
+    records = matrices.write_score_matrices(data.attempts, data.items, data.responses, output)
+    return result(records, "exam_id row_no candidate_id outcome points item_points")
+
+
 def section_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each exam's report can have a unit section and a learning-goal section."""
     data = Warehouse(spark, data_dir)
