@@ -107,10 +107,9 @@ def repair_report(parts: DataFrame) -> DataFrame:
 
 
 def _in_one_part(rows: DataFrame) -> DataFrame:
-    nothing_before = {"part": F.lit(0).cast("long"), "seen": F.lit(False), "before": F.lit(None)}
-    return _from_start_to_end(_examined(rows.withColumns(nothing_before))).withColumn(
-        "n_parts", F.lit(1).cast("long")
-    )
+    rows = rows.withColumns({"seen": F.lit(False), "before": F.lit(None)})
+    whole = _from_start_to_end(_examined(rows, ["conversation"]))
+    return whole.selectExpr("*", "0L AS part", "1L AS n_parts")
 
 
 def _in_many_parts(rows: DataFrame, longest: int, part_rows: int, costs: EditCosts) -> DataFrame:
@@ -131,7 +130,8 @@ def _in_many_parts(rows: DataFrame, longest: int, part_rows: int, costs: EditCos
         _examined(
             lookup(numbered, firsts.where("first < last"), said, "left")
             .withColumn("seen", F.coalesce(F.col("first") < F.col("part"), F.lit(False)))
-            .join(handovers, _PART, "left")
+            .join(handovers, _PART, "left"),
+            _PART,
         )
     )
     crossings = _for_each(partial(turn_edits.crossings_of_rows, costs=costs), _CROSSINGS)
@@ -146,30 +146,30 @@ def _outline() -> Column:
     return F.struct("turn", F.substring("role", 1, 1).alias("initial"))
 
 
-def _examined(rows: DataFrame) -> DataFrame:
-    """Per part its ``rows`` in order, their ``faults`` and the counts of what is wrong.
+def _examined(rows: DataFrame, part: list[str]) -> DataFrame:
+    """Per ``part`` its ``rows`` in order, their ``faults`` and the counts of what is wrong.
 
     A row is ``seen`` if an earlier part has its role and text. ``before`` is the ``_outline`` of
     the last row of the part before its own.
     """
-    said_again = F.row_number().over(Window.partitionBy(*_PART, "role", "text").orderBy("turn")) > 1
+    said_again = F.row_number().over(Window.partitionBy(*part, "role", "text").orderBy("turn")) > 1
     ending = F.right(F.rtrim("text", F.lit(_BLANKS)), F.lit(1))
     fault = (
         F.when(ending == "", BLANK)
         .when(F.col("seen"), DUPLICATE)
         .when(~ending.isin(_SENTENCE_ENDS), TRUNCATED)
     )
-    in_order = Window.partitionBy(*_PART).orderBy(*_ORDER, "seen")
+    in_order = Window.partitionBy(*part).orderBy(*_ORDER, "seen")
     before, initial = F.col("before"), _outline()["initial"]
     is_legal = F.concat(before["initial"], initial).isin(_LEGAL_PAIRS)
     skipped = F.greatest(F.try_subtract("turn", before["turn"]) - 1, F.lit(0))
     row = F.struct(*_ORDER, "seen", F.struct(initial.alias("initial"), "fault").alias("state"))
     return (
-        rows.repartition(*_PART)
+        rows.repartition(*part)
         .withColumn("seen", F.col("seen") | said_again)
         .withColumn("before", F.coalesce(F.lag(_outline()).over(in_order), before))
         .withColumn("fault", fault)
-        .groupBy(*_PART)
+        .groupBy(*part)
         .agg(
             F.try_sum(skipped).alias("gaps"),
             *(F.count_if(F.col("fault") == name).alias(name) for name in FAULTS),
