@@ -22,7 +22,7 @@ from gradeloom.llm.tables import Source, stage
 from gradeloom.llm.texts import Texts
 from gradeloom.operators.skew import lookup
 
-_OCCURRENCE = "block long, position long, length long, piece binary"
+_OCCURRENCE = "block long, position long, length long, piece binary, before int, after int"
 # ``offset`` is the passage's place in its document; ``starts`` and ``ends`` count from there.
 _PASSAGE = "passage binary, offset long, starts array<long>, ends array<long>"
 
@@ -49,8 +49,8 @@ def repeat_groups(
     """
     source = Source(docs, carry, ["group_id", "n_occurrences", "start", "length"])
     blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
-    found = find_repeats(blocks, min_length, bucket_rows, _as_occurrences, _OCCURRENCE)
-    pieces = stage(blocks.map(_with_neighbours, f"{_OCCURRENCE}, before int, after int", found))
+    found = find_repeats(blocks, min_length, bucket_rows, _as_occurrences)
+    pieces = stage(blocks.map(_with_neighbours, _OCCURRENCE, found))
     sides = _differs("before").alias("opens"), _differs("after").alias("closes")
     marked = lookup(pieces, pieces.groupBy("piece").agg(*sides), ["piece"])
     passages = blocks.map(
@@ -69,25 +69,23 @@ def repeat_groups(
 
 
 def _as_occurrences(repeats: Repeats) -> Mapping:
-    """Each occurrence, with a 128-bit hash of the repeated bytes as its ``piece``."""
-    samples = repeats.positions[np.cumsum(repeats.sizes) - 1]
-    halves = [repeats.texts.hashes(samples, samples + repeats.lengths, seed) for seed in (1, 2)]
-    pieces = np.repeat(np.column_stack(halves), repeats.sizes, axis=0)
-    home, position = traced_home(repeats.excerpts, repeats.texts, repeats.positions)
-    return {
-        "block": home,
-        "position": position,
-        "length": np.repeat(repeats.lengths, repeats.sizes),
-        "piece": Texts(pieces.ravel().view(np.uint8), 16 * np.arange(len(pieces) + 1)).to_arrow(),
-    }
+    home, start = traced_home(repeats.excerpts, repeats.texts, repeats.positions)
+    return {"block": home, "start": start, "end": start + np.repeat(repeats.lengths, repeats.sizes)}
 
 
 def _with_neighbours(block: Block) -> Mapping:
-    """Add the byte on each side of some occurrences; null at the edge of a document."""
-    texts, (starts, lengths) = block.texts(), block.received("position", "length")
-    doc, ends = owner_of(starts, texts.bounds), starts + lengths
+    """Some occurrences, with a 128-bit hash of their bytes as ``piece``, and the byte on each side.
+
+    That is null at the edge of a document.
+    """
+    texts, (starts, ends) = block.texts(), block.received("start", "end")
+    doc = owner_of(starts, texts.bounds)
+    pieces = np.column_stack([texts.hashes(starts, ends, seed) for seed in (1, 2)])
     return {
-        **dict(zip(block.inbox.column_names, block.inbox.columns)),
+        "block": block.inbox["block"],
+        "position": starts,
+        "length": ends - starts,
+        "piece": Texts(pieces.ravel().view(np.uint8), 16 * np.arange(len(pieces) + 1)).to_arrow(),
         "before": pa.array(texts.data.take(starts - 1), mask=starts == texts.bounds[doc]),
         "after": pa.array(texts.data.take(ends, mode="clip"), mask=ends == texts.bounds[doc + 1]),
     }

@@ -6,8 +6,10 @@ meet in one bucket, and neighbouring suffixes mostly travel together as one shor
 are counted first, so unique text is never shuffled. The others each get an enhanced suffix array,
 whose interval tree gives the maximal repeats with all their occurrences (``interval_tree``).
 
-A bucket of more than ``bucket_rows`` excerpts is not gathered. It is split into the top intervals
-of its tree, one per string of ``min_length`` bytes, and those are sized by counting 128-bit hashes.
+A bucket of more than ``bucket_rows`` excerpts is thinned out first. Equal excerpts collapse into
+one with a count, which stands in for them; if too many remain, the bucket is split by a longer key
+around the anchor, and so on. The stand-ins then get the same suffix arrays and the same scan, and
+what is found in one holds for every excerpt that it stands for.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,24 +18,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.arrays import (
     CACHED_ITEMS,
     GOLDEN,
     cut_by_size,
-    merge_spans,
+    distinct_rows,
     owner_of,
     ranges,
     run_bounds,
 )
 from gradeloom.llm.blocks import Block, Blocks
-from gradeloom.llm.excerpts import EXCERPT, PLACE, excerpts_of
+from gradeloom.llm.excerpts import SPAN, excerpts_of
 from gradeloom.llm.interval_tree import enhanced_suffix_array, maximal_repeats
 from gradeloom.llm.tables import shuffle_partitions, stage, table_maker
 from gradeloom.llm.texts import Texts
+from gradeloom.operators.skew import lookup
 
+# ``anchor`` is the place of the minimizer within the excerpt.
+_RUNS = "home long, origins array<long>, excerpt binary, bucket long, anchor long, crowded boolean"
+_ORIGINS_PER_ROW = 4096
+_NARROWING = 6
 _SCAN_BYTES = 1 << 19
 _OCCURRENCES_AT_ONCE = 1 << 19
 
@@ -50,45 +57,106 @@ class Repeats:
 
 
 def find_repeats(
-    blocks: Blocks,
-    min_length: int,
-    bucket_rows: int,
-    report: Callable[[Repeats], Mapping],
-    schema: str,
+    blocks: Blocks, min_length: int, bucket_rows: int, report: Callable[[Repeats], Mapping]
 ) -> DataFrame:
-    """The rows of ``schema`` that ``report`` makes of the repeats of all buckets."""
+    """The ``SPAN`` rows that ``report`` makes of the repeats of all buckets."""
     if min_length < 1:
         raise ValueError("a repeat has at least one byte")
+    search = _Search(min_length, max(1, bucket_rows), report)
     excerpts = stage(
         blocks.with_counts(
             partial(_anchored_runs, min_length=min_length),
-            partial(_shared_excerpts, min_length=min_length, bucket_rows=bucket_rows),
-            f"{EXCERPT}, bucket long",
+            partial(_shared_excerpts, min_length=min_length, bucket_rows=search.bucket_rows),
+            _RUNS,
             bytes_per_key=max(1, min_length / 4),
         )
     )
-    as_table = table_maker(schema)
+    spans = _scan(search, excerpts.where("NOT crowded"))
+    crowded = excerpts.where("crowded")
+    return spans if crowded.isEmpty() else spans.union(_by_stand_ins(search, crowded, min_length))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _Search:
+    min_length: int
+    bucket_rows: int
+    report: Callable[[Repeats], Mapping]
+
+
+def _scan(search: _Search, excerpts: DataFrame) -> DataFrame:
+    """Scan each bucket's suffix array. An excerpt lies at some ``origins`` of its ``home``."""
+    as_table = table_maker(SPAN)
+
+    def scan_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_buckets(batches):
-            for repeats in _repeats_among(buckets, min_length):
-                yield from as_table(report(repeats)).to_batches()
+            for repeats in _repeats_among(buckets, search.min_length):
+                yield from as_table(search.report(repeats)).to_batches()
 
-    scanned = (
-        excerpts.where(F.col("bucket").isNotNull())
+    return (
+        excerpts.select("home", F.explode("origins").alias("origin"), "excerpt", "bucket")
         .repartition(shuffle_partitions(excerpts.sparkSession), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(scan, schema)
+        .mapInArrow(scan_buckets, SPAN)
+    )
+
+
+def _by_stand_ins(search: _Search, excerpts: DataFrame, width: int) -> DataFrame:
+    """The same for crowded buckets, whose excerpts have at most ``width`` suffixes.
+
+    Two of a kind show the scan all that more would. A stand-in is a home of its own.
+    """
+    kinds = stage(
+        excerpts.groupBy("bucket", "anchor", "excerpt")
+        .agg(F.least(F.sum(F.size("origins")), F.lit(2)).cast("int").alias("count"))
+        .withColumns({"home": F.monotonically_increasing_id(), "kind": _kind()})
+    )
+    stand_ins = kinds.withColumn("origins", F.array_repeat(F.lit(0).cast("long"), "count"))
+    crowded = stage(kinds.groupBy("bucket").count().where(F.col("count") > search.bucket_rows))
+    if width == 1 or crowded.isEmpty():
+        spans = _scan(search, stand_ins)
+    else:
+        few, many = (lookup(stand_ins, crowded, ["bucket"], how) for how in ("anti", "semi"))
+        width = -(-width // _NARROWING)
+        finer = _split(many, search.min_length, width)
+        spans = _scan(search, few).union(_by_stand_ins(search, finer, width))
+    found = spans.groupBy(F.col("block").alias("home")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
-    crowded = Blocks.of(excerpts.where(F.col("bucket").isNull()), "excerpt", shrink=8)
-    counted = crowded.with_counts(
-        partial(_top_intervals, min_length=min_length),
-        lambda block, found, counts: report(_repeated_tops(block, found, counts, min_length)),
-        schema,
-        bytes_per_key=1,
-        reads=PLACE,
+    by_kind = stage(found.join(kinds, "home").select("kind", "spans"))
+    return (
+        lookup(excerpts.select("home", "origins", _kind().alias("kind")), by_kind, ["kind"])
+        .select("home", "spans", F.explode("origins").alias("origin"))
+        .select("home", "origin", F.inline("spans"))
+        .selectExpr("home AS block", "origin + start AS start", "origin + end AS end")
     )
-    return scanned.unionByName(counted)
+
+
+def _split(excerpts: DataFrame, min_length: int, width: int) -> DataFrame:
+    """Cut excerpts by their suffixes' distance from the anchor, in bands of ``width``.
+
+    The new key is the bytes that all suffixes of a band have within their first ``min_length``.
+    For a width of one that is all of those, so that no bucket can stay crowded.
+    """
+    band_end, last = f"anchor - band * {width}", f"length(excerpt) - {min_length}"
+    bands = f"sequence((anchor - ({last})) div {width}, anchor div {width})"
+    shared = f"substring(excerpt, int({band_end}) + 1, {min_length - width + 1})"
+    return (
+        excerpts.selectExpr("*", f"explode({bands}) AS band")
+        .withColumn("first", F.expr(f"int(greatest(0, {band_end} - {width - 1}))"))
+        .withColumn("n_more", F.expr(f"int(least({last}, {band_end})) - first"))
+        .selectExpr(
+            "home",
+            "transform(origins, origin -> origin + first) AS origins",
+            f"substring(excerpt, first + 1, n_more + {min_length}) AS excerpt",
+            f"xxhash64(band, {shared}) AS bucket",
+            "anchor - first AS anchor",
+        )
+    )
+
+
+def _kind() -> Column:
+    """A 128-bit hash of an excerpt. Its bucket and anchor follow from its bytes."""
+    return F.unhex(F.md5("excerpt"))
 
 
 def _anchored_runs(texts: Texts, min_length: int):
@@ -102,7 +170,7 @@ def _anchored_runs(texts: Texts, min_length: int):
     first, beyond = cuts[:-1][long_enough], cuts[1:][long_enough]
     anchors = anchors[owner_of(first, changes)]
     keys = texts.hashes(anchors, anchors + anchor_length)
-    return keys[:, None], (texts, first, beyond, keys)
+    return keys[:, None], (texts, first, beyond, keys, anchors)
 
 
 def _minimizers(texts: Texts, anchor_length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,16 +199,23 @@ def _minimizers(texts: Texts, anchor_length: int, choices: int) -> tuple[np.ndar
 def _shared_excerpts(
     block: Block, found: tuple, counts: np.ndarray, min_length: int, bucket_rows: int
 ) -> Mapping:
-    """The runs that are not alone in their bucket. Those of crowded ones get a null ``bucket``."""
-    texts, first, beyond, keys = found
-    crowded = counts > max(1, bucket_rows)
-    shared = (counts > 1) & ~crowded
-    doc = owner_of(first[crowded], texts.bounds)
-    _, crowded_first, crowded_beyond = merge_spans(doc, first[crowded], beyond[crowded])
-    starts = np.concatenate([first[shared], crowded_first])
-    ends = np.concatenate([beyond[shared], crowded_beyond]) + min_length - 1
-    buckets = [pa.array(keys[shared].view(np.int64)), pa.nulls(len(crowded_first), pa.int64())]
-    return {**excerpts_of(block, texts, starts, ends), "bucket": pa.concat_arrays(buckets)}
+    """The runs that are not alone in their bucket. Equal ones of a crowded bucket share a row."""
+    texts, first, beyond, keys, anchors = found
+    ends, crowded = beyond + min_length - 1, np.flatnonzero(counts > bucket_rows)
+    halves = [texts.hashes(first[crowded], ends[crowded], seed) for seed in (1, 2)]
+    kinds = -1 - np.arange(len(first))[::-1]
+    kinds[crowded] = distinct_rows(np.column_stack(halves))[1]
+    runs = np.flatnonzero(counts > 1)
+    runs = runs[np.argsort(kinds[runs], kind="stable")]
+    bounds = np.union1d(run_bounds(kinds[runs]), np.arange(0, len(runs), _ORIGINS_PER_ROW))
+    shown = runs[bounds[:-1]]
+    return {
+        **excerpts_of(block, texts, first[shown], ends[shown]),
+        "origins": pa.ListArray.from_arrays(bounds, first[runs]),
+        "bucket": keys[shown].view(np.int64),
+        "anchor": anchors[shown] - first[shown],
+        "crowded": counts[shown] > bucket_rows,
+    }
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -162,16 +237,3 @@ def _repeats_among(excerpts: pa.Table, min_length: int) -> Iterator[Repeats]:
     for part in cut_by_size(sizes, _OCCURRENCES_AT_ONCE):
         positions = array.positions[ranges(first[part], sizes[part])]
         yield Repeats(excerpts, texts, lengths[part], sizes[part], positions)
-
-
-def _top_intervals(texts: Texts, min_length: int):
-    positions = ranges(texts.bounds[:-1], np.diff(texts.bounds) - min_length + 1)
-    halves = [texts.sliding_hashes(min_length, seed)[positions] for seed in (1, 2)]
-    return np.column_stack(halves), (texts, positions)
-
-
-def _repeated_tops(block: Block, found: tuple, counts: np.ndarray, min_length: int) -> Repeats:
-    texts, positions = found
-    positions = positions[counts > 1]
-    each = np.ones_like(positions)
-    return Repeats(block.rows, texts, min_length * each, each, positions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gradeloom.llm.arrays import merge_spans, owner_of
 from gradeloom.llm.blocks import Block, Blocks
-from gradeloom.llm.excerpts import SPAN, spans_of, traced_home
+from gradeloom.llm.excerpts import spans_of, traced_home
 from gradeloom.llm.repeats import Repeats, find_repeats
 from gradeloom.llm.tables import Source
 
@@ -27,6 +27,8 @@ def remove_repeated_bytes(
     All occurrences go, overlapping ones and those within one document too, and strings are judged
     on the input. No match crosses documents. Null counts as empty, and repeated rows lose their
     whole text if it is long enough. ``bucket_rows`` bounds a task's work and never the result.
+    A text of any length is handled whole, in some 50 times its size of memory, or 200 times if it
+    is one short pattern over and over. An empty table gives an empty table.
 
     Returns:
         Per input row: the carried columns, ``n_bytes``, ``n_removed``, ``spans`` (the maximal
@@ -34,7 +36,7 @@ def remove_repeated_bytes(
     """
     source = Source(docs, carry, ["n_bytes", "n_removed", "spans", "kept"])
     blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
-    spans = find_repeats(blocks, min_length, bucket_rows, _as_spans, SPAN)
+    spans = find_repeats(blocks, min_length, bucket_rows, _as_spans)
     return source.result(blocks.map(_cut, _CUT, spans, carry=source.carried))
 
 

@@ -5,12 +5,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from gradeloom.llm import repeats
 from gradeloom.llm.interval_tree import enhanced_suffix_array, maximal_repeats
 from gradeloom.llm.repeat_groups import repeat_groups
 from gradeloom.llm.suffix_dedup import remove_repeated_bytes
 from gradeloom.llm.texts import Texts
-from tests.llm.corpora import in_place_order, mixed_corpus, prose, table
+from tests.llm.corpora import edited, in_place_order, mixed_corpus, prose, table
 
 
 def removed_bytes(texts, length):
@@ -69,6 +71,26 @@ def test_removes_what_brute_force_removes(spark, small_blocks, configure, length
         assert [span["end"] for span in row["spans"]] == sorted({i + 1 for i in gone} - gone)
 
 
+@pytest.mark.parametrize("n_edits", [0, 3], ids=["copies", "near copies"])
+def test_thousands_of_copies_are_scanned_in_small_suffix_arrays(spark, monkeypatch, n_edits):
+    rng, scanned, scan = random.Random(n_edits), [], repeats._scan
+
+    def measuring(search, excerpts):
+        per_bucket = excerpts.groupBy("bucket").agg(F.sum(F.size("origins")).alias("n"))
+        scanned.append(per_bucket.agg(F.max("n")).first()[0] or 0)
+        return scan(search, excerpts)
+
+    monkeypatch.setattr(repeats, "_scan", measuring)
+    original = prose(rng, 70)
+    texts = [edited(rng, original, n_edits) for _ in range(5_000)]
+    cut = in_place_order(remove_repeated_bytes(table(spark, enumerate(texts)), 200, 256), 5_000)
+    encoded = [text.encode() for text in texts]
+    for row, text, gone in zip(cut, encoded, removed_bytes(encoded, 200)):
+        assert row["kept"] == bytes(byte for i, byte in enumerate(text) if i not in gone)
+    assert 0 < max(scanned) <= 2 * 256
+    assert len(scanned) > 2 if n_edits else len(scanned) == 2
+
+
 def test_nested_repeats_are_listed_whole_with_all_their_occurrences(spark, small_blocks):
     rng = random.Random(1)
     common = prose(rng, 80)
