@@ -32,7 +32,8 @@ def mark_copies(
     """Tell for every row which of the rows with the same text stays: that with the largest id.
 
     Texts are the same if they are identical once A to Z are in lower case; null counts as empty. A
-    null id loses to any other. Of rows that tie on the id, exactly one stays.
+    null id loses to any other. Of rows that tie on the id, exactly one stays. A text of any length
+    is hashed whole, in a few times its size of memory. An empty table gives an empty table.
 
     Returns:
         Per input row: the carried columns, ``keep_id``, ``group_size``, ``kept`` and ``digest``,

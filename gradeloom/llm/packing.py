@@ -49,7 +49,8 @@ def pack_along_curve(
 
     A document is its token ids and then ``end_id``, so a null or empty text is that one id. Every
     row is packed, repeated ones too. Documents at the same point of the curve go by id, nulls
-    first; with unique ids the result does not depend on partitioning.
+    first; with unique ids the result does not depend on partitioning. A text of any length is
+    tokenised whole, in some 50 times its size of memory. An empty table gives no pieces.
 
     Returns:
         Per piece: ``id_col`` and the carried columns, ``start`` (the document's ids before it),

@@ -80,6 +80,8 @@ def build_ledger(
 
     Rows are judged one by one, so repeated rows get the same entry. A null or blank text measures
     zero throughout and fails only ``too_few_words``. Write the result out to keep it across runs.
+    A text of any length is measured whole, in some 60 times its size of executor heap, so 3 GB take
+    texts of about 20 MB. An empty table gives an empty ledger.
 
     Returns:
         Per input row: the carried columns, the ``MEASUREMENTS`` and ``failed_bits``. Lines are

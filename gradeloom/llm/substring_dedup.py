@@ -44,7 +44,8 @@ def remove_repeated_passages(
 
     All occurrences go, within one document too, and windows are judged on the input. So repeated
     rows lose their whole text if it fills a window. Words must match exactly; the blanks between
-    them need not. A null text stays null, and a text without repeats stays as it is.
+    them need not. A null text stays null, and a text without repeats stays as it is. A text of any
+    length is handled whole, in some 50 times its size of memory. An empty table gives no rows.
 
     Returns:
         Per input row: the carried columns, ``kept_text`` without the removed words and the blanks

@@ -77,7 +77,7 @@ def write_archives(
 
     The payload is the page in UTF-8; null counts as empty. A null URL becomes ``about:blank``, and
     characters that a URI may not hold are percent-encoded. A null id is left out of its record. No
-    rows give no archives.
+    rows give no archives. A page of any length is written whole, in a few times its size of memory.
 
     Args:
         folder: a new or empty folder that all executors can reach.
