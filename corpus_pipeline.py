@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``. An empty table passes through every stage as an empty table.
+Every stage takes texts whole, in up to some 60 times a text's size of a task's memory.
 
 Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT`` to write the sequences as Parquet.
 """
