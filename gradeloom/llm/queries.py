@@ -112,7 +112,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page's URL, by the rules or else by what pages like it contain."""
     pages = read_pages(spark, data_dir)
-    tree = url_filter.learn_templates(pages, bad=url_filter.looks_like_spam(F.col("html")))
+    tree = url_filter.learn_templates(url_filter.label_by_quality(pages), bad=F.col("bad"))
     return url_filter.judge_urls(pages, tree, URL_RULES, carry=["page_id"])
 
 

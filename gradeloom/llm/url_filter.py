@@ -11,12 +11,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.llm import quality
 from gradeloom.llm.path_templates import TemplateTree, TreeSettings
 from gradeloom.llm.tables import Source, column_named
 
 ALLOW, BLOCK = "allow", "block"
-# Words that mark gambling, pill-selling and adult spam.
-SPAM_WORDS = ("bets", "casino", "jackpot", "payday", "pills", "porn", "viagra", "xxx")
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
@@ -58,7 +57,7 @@ def judge_urls(
 
     Of rules of one length, a blocking one wins. A template blocks if its smoothed share of bad
     pages exceeds ``max_bad_purity``, and a URL without rule or template is allowed. Repeated rows
-    get the same verdict.
+    get the same verdict, a URL of any length is judged whole, and an empty table gives no rows.
 
     Returns:
         Per input row: the carried columns, ``host`` (after the first ``://`` up to ``/``, ``?`` or
@@ -73,19 +72,24 @@ def judge_urls(
     return source.result(tree.match(source.select(**_parts(source[url_col]))).withColumns(verdicts))
 
 
-def looks_like_spam(html: Column, spam_words: Sequence[str] = SPAM_WORDS) -> Column:
-    """A label for pages that have no better one; null for a null page.
+def label_by_quality(
+    pages: DataFrame,
+    policy: quality.Policy = quality.STANDARD,
+    url_col: str = "url",
+    html_col: str = "html",
+) -> DataFrame:
+    """Each page's ``url``, and as ``bad`` whether ``policy`` rejects its whole visible text.
 
-    It is true if the visible text has one of ``spam_words``, or if over a tenth of it is symbols
-    and exclamation marks.
+    That is the page without its tags, scripts, styles and comments. A null page has no label.
     """
-    visible = F.regexp_replace(html, _MARKUP, " ")
-    spam = r"(?i)\b(?:{})\b".format("|".join(rf"\Q{word}\E" for word in spam_words) or "(?!)")
-    return F.exists(
-        F.array(visible),
-        lambda text: (10 * F.regexp_count(text, F.lit("[#*$%&|!]")) > F.length(text))
-        | text.rlike(spam),
+    html = column_named(html_col).cast("string")
+    visible = pages.select(
+        column_named(url_col).alias("url"),
+        html.isNotNull().alias("has_page"),
+        F.regexp_replace(html, _MARKUP, " ").alias("text"),
     )
+    ledger = quality.build_ledger(visible, carry=["url", "has_page"])
+    return ledger.select("url", F.when(F.col("has_page"), ~policy.keeps()).alias("bad"))
 
 
 def _parts(url: Column) -> dict[str, Column]:

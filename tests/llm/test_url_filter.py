@@ -1,13 +1,17 @@
 """All addresses and pages here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.llm.path_templates import TemplateTree
+from gradeloom.llm.path_templates import TemplateTree, TreeSettings
 from gradeloom.llm.queries import URL_RULES
-from gradeloom.llm.url_filter import judge_urls, learn_templates, looks_like_spam
+from gradeloom.llm.url_filter import judge_urls, label_by_quality, learn_templates
+from tests.llm.corpora import prose
 
 # The share of bad pages in each section of a site.
 SECTIONS = {"news": 0.03, "sport": 0.03, "ads": 0.97, "promo": 0.97}
@@ -78,16 +82,75 @@ def test_the_longest_rule_wins_and_odd_urls_get_a_verdict(spark, tree):
     assert [tuple(row)[1:6] for row in judged] == expected
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_pages_are_labelled_by_the_quality_of_their_visible_text(spark):
+    text = prose(random.Random(3), 80)
     pages = {
-        "<p>The best CASINO in town</p>": True,
-        "<p>buy$$$ now!!!</p>": True,
-        '<script>a = "</p> casino"</script><!-- casino --><a href="casino">alphabets</a>': False,
-        "": False,
+        f'<script>a = "</p>{"$" * 99}"</script><!-- {"# " * 99} --><a href="#">{text}</a>': False,
+        f"<p>{text.replace(' ', '$$$ ')}</p>": True,
+        f"<p>{'buy it now ' * 30}</p>": True,
+        f"<style>{text}</style><p>Too short.</p>": True,
+        "": True,
         None: None,
     }
-    rows = spark.createDataFrame([(html,) for html in pages], "html string")
-    assert dict(rows.select("html", looks_like_spam(F.col("html"))).collect()) == pages
+    rows = spark.createDataFrame([(html, html) for html in pages], "url string, html string")
+    assert dict(label_by_quality(rows).collect()) == pages
+
+
+def plain_templates(rows, settings):
+    """Grow each host's tree by recursion over its pages, each a list of segments and a label."""
+
+    def grouped(pairs):
+        groups = defaultdict(list)
+        for key, values in pairs:
+            groups[key] += values
+        return groups
+
+    def counts(pages):
+        return sum(bad is True for _, bad in pages), sum(bad is not None for _, bad in pages)
+
+    def smoothed(pages, prior):
+        n_bad, n_labelled = counts(pages)
+        return (n_bad + settings.prior_weight * prior) / (n_labelled + settings.prior_weight)
+
+    def grow(template, pages):
+        if ended := [page for page in pages if not page[0]]:
+            yield template, ended
+        below = grouped((path[0], [(path[1:], bad)]) for path, bad in pages if path)
+        rare = {name for name, own in below.items() if len(own) < settings.min_urls}
+        below = grouped(("*" if name in rare else name, own) for name, own in below.items())
+        all_bad, all_labelled = counts(sum(below.values(), []))
+        pooled = all_bad / max(1, all_labelled)
+
+        def kind(own):
+            n_bad, n = counts(own)
+            error = math.sqrt(n * pooled * (1 - pooled))
+            stands_out = abs(n_bad - pooled * n) > settings.z_score * error
+            return math.floor(5 * smoothed(own, pooled)) if stands_out else -1
+
+        for names in grouped((kind(own), [name]) for name, own in below.items()).values():
+            name = f"{{{min(names)}+{len(names) - 1}}}" if names[1:] else names[0]
+            yield from grow(f"{template}/{name}", [page for each in names for page in below[each]])
+
+    hosts = grouped((h, [(re.sub("[0-9]+", "{n}", p).split("/"), bad)]) for h, p, bad in rows)
+    n_bad, n_labelled = counts(sum(hosts.values(), []))
+    return {
+        (host, template): smoothed(own, smoothed(pages, n_bad / n_labelled))
+        for host, pages in hosts.items()
+        for template, own in grow("", pages)
+    }
+
+
+def test_the_trees_are_those_of_a_plain_recursion(spark):
+    rng, rows = random.Random(4), []
+    for _ in range(4_000):
+        names = [*SECTIONS, *SECTIONS, f"p{rng.randrange(99)}", "".join(rng.choices("ghijk", k=4))]
+        path = rng.choices(names, k=rng.randint(1, 3))
+        bad = rng.random() < sum(SECTIONS.get(name, 0.4) for name in path) / len(path)
+        rows.append((rng.choice("aaaaaabbc"), "/".join(path), rng.choice([bad, bad, None])))
+    urls = [(f"http://{host}/{path}", bad) for host, path, bad in rows]
+    tree = learn_templates(spark.createDataFrame(urls, "url string, bad boolean"), F.col("bad"))
+    found = {(row.host, row.template): row.bad_purity for row in tree.templates.collect()}
+    assert len(found) > 30 and found == pytest.approx(plain_templates(rows, TreeSettings()))
 
 
 def test_a_tree_without_pages_allows_everything(spark):
