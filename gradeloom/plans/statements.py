@@ -6,12 +6,15 @@ _FOLDER = Path(__file__).parent
 
 
 def statements() -> dict[str, str]:
-    """A complete statement over the raw tables for each query that has a ``.sql`` file.
-
-    The files build on the named subqueries of ``terms.sql``, which is put in front of each.
-    """
-    terms = (_FOLDER / "terms.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_FOLDER.glob("*/*.sql"))
-    }
+    """A complete statement over the raw tables for each query that has a ``.sql`` file."""
+    return {path.stem: with_terms(_read(path)) for path in sorted(_FOLDER.glob("*/*.sql"))}
+
+
+def with_terms(statement: str) -> str:
+    """A statement behind the named subqueries of ``terms.sql`` and ``upload_terms.sql``."""
+    terms = ",\n".join(_read(_FOLDER / name).rstrip() for name in ("terms.sql", "upload_terms.sql"))
+    return f"{terms}\nSELECT * FROM (\n{statement})"
+
+
+def _read(path: Path) -> str:
+    return path.read_text(encoding="utf-8")
