@@ -72,9 +72,11 @@ def report_store(
     sections: list[str] | None,
     plot: bool,
     exam_id: str | None,
+    watched: bool,
 ) -> DataFrame:
     """Write a Markdown analysis of every exam in a store, or of one."""
-    tables = ExamStore(spark, store).read(exam_id)
+    read = FolderWatch(spark, store).exams if watched else ExamStore(spark, store).read
+    tables = read(exam_id)
     tables = replace(tables, exams=intake.with_cut(tables.exams, cut))
     return reporting.report_exams(tables, output, _options(sections, plot))
 
@@ -213,6 +215,7 @@ _ARGUMENTS = {
     "data": dict(help="the folder with the Parquet tables"),
     "--save": dict(help="a new folder to save the whole result in, as Parquet"),
     "--output-dir": dict(help="the folder for the files that the query writes"),
+    "--watched": dict(help="the store is the OUTPUT of watch: go by file", action="store_true"),
     "--exam-id": dict(help="read only this exam"),
     "--candidate-id": dict(help="look up only this person"),
     "--item-id": dict(help="look up only this item"),

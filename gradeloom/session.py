@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,5 +40,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

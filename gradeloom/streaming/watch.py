@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import or_zero
 from gradeloom.jobs import intake
 from gradeloom.jobs.loading import store_new_contents
+from gradeloom.model import EXAM, ExamTables
 from gradeloom.operators.skew import lookup
 from gradeloom.session import run_together
 from gradeloom.sources.batches import upsert_table
@@ -91,6 +92,19 @@ class FolderWatch:
         figures = stored.drop("digest", "upload_id", "cut_pct").columns
         return lookup(files, stored, ["digest"], "left").select(*files.columns, *figures)
 
+    def exams(self, path: str | None = None) -> ExamTables:
+        """The last sound version of every file, or of one, as an exam that is named by its path."""
+        files = self.states.read().select(F.col("sound_digest").alias("exam_id"), "path").dropna()
+        digest = None
+        if path is not None:
+            files = files.where(F.col("path") == path)
+            digest = files.agg(F.max("exam_id")).first()[0] or ""
+
+        def renamed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, files, EXAM).withColumn("exam_id", F.col("path")).drop("path")
+
+        return ExamTables(*map(renamed, vars(self.store.read(digest)).values()))
+
     def _take_in(self, batch: DataFrame, uploads: DataFrame) -> None:
         scanned = intake.ScannedExams(intake.by_content(uploads))
         digest = F.col("digest")

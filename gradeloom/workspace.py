@@ -47,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+    """Remove the scratch folders that are made within the block as soon as it ends.
 
     For applications that never end. No DataFrame made within the block may be used after it.
     """

@@ -305,6 +305,8 @@ def test_watch_loads_a_file_that_was_still_empty(tmp_path, only_row):
     expected = {"path": "b.csv", "n_versions": "2", "status": "current", "n_responses": "12"}
     assert only_row(command).items() >= expected.items()
     assert only_row(["compact", command[-1], "--job", "watch"]).items() >= expected.items()
+    main(["report-store", command[-1], str(tmp_path), "--watched", "--sections", "units"])
+    assert read_parts(tmp_path / "exam_id=b.csv", "report").endswith("Algebra | 2 | 53.3\n")
 
 
 def test_a_named_query_is_saved(spark, tmp_path, awkward_dir):

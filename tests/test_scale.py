@@ -14,7 +14,7 @@ from gradeloom.operators.packing import pack, unpack
 from gradeloom.operators.ranking import with_position
 from gradeloom.operators.skew import lookup
 from gradeloom.plans.statements import statements
-from gradeloom.session import MAX_GROUP_ROWS
+from gradeloom.session import MAX_GROUP_ROWS, run_together
 from gradeloom.sources.warehouse import Warehouse
 from tests.support import plain_reports as plain
 from tests.support.catalogue import QUERIES
@@ -267,8 +267,9 @@ def test_short_lived_scratch_removes_only_what_its_block_made(spark):
     (kept,) = workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()
     with workspace.short_lived_scratch():
         (gone,) = workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()
+        (made_aside,) = run_together(spark, lambda: workspace.scratch_folder(spark))
     assert workspace.exists(spark, kept)
-    assert not workspace.exists(spark, gone)
+    assert not workspace.exists(spark, gone) and not workspace.exists(spark, made_aside)
 
 
 def test_only_a_scratch_table_can_be_released(spark, awkward_dir):

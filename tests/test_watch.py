@@ -5,6 +5,7 @@ from hashlib import md5
 
 import pytest
 
+from gradeloom.sources.store import inventory
 from gradeloom.streaming import watch
 from gradeloom.streaming.watch import FolderWatch
 from tests.support.small_exam import ADA, BO, WHOLE_EXPORT, export
@@ -57,6 +58,9 @@ def test_files_are_completed_corrected_and_broken_under_one_name(spark, look, tm
     }
     assert stored_digests(spark, tmp_path) == digests(WHOLE_EXPORT, CORRECTED, export())
     assert spark.read.parquet(f"{tmp_path}/out/store/responses").count() == 2 * 12
+    job = FolderWatch(spark, str(tmp_path / "out"))
+    for path, sizes in [(None, {"a.csv": 12, "b.csv": 12, "c.csv": 0}), ("b.csv", {"b.csv": 12})]:
+        assert dict(inventory(job.exams(path)).select("exam_id", "n_responses").collect()) == sizes
     kept = tmp_path.glob("out/quarantine/*/*/*/export.csv")
     assert {"/".join(path.parts[-4:-1]): path.read_bytes() for path in kept} == {
         "verdict=empty/upload_id=a.csv/version=1": b"",
