@@ -7,22 +7,26 @@ frequent words of the corpus are one token each, and any other is spelled in pie
 pieces never give away its earlier ones (Kauf and Ivanova, "A better way to do masked language model
 scoring", 2023).
 
-Training reads every word of the corpus. In each round all tasks improve a copy of the network on
-their own documents, and the copies are averaged. Only word counts and weights are shuffled.
+Training reads every word of the corpus. In each round, tasks improve copies of the network on their
+own documents, and their changes are averaged. There is a copy per so many bytes of text, however
+the rows are partitioned: an average of many copies gets only about as far as one of them does. Only
+word counts and the changes of the weights are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.llm.arrays import sums_within
-from gradeloom.llm.tables import Source, column_named, shuffle_partitions, stage
+from gradeloom.llm.tables import Source, column_named, stage
 from gradeloom.llm.texts import Texts, by_bytes
 from gradeloom.llm.vocabulary import Vocabulary, count_words
 from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings, initial_weights
@@ -32,23 +36,30 @@ _SCORED_AT_ONCE = 4096
 _SCORES = "n_words long, log_likelihood double"
 _SUMS = "slice int, sums binary"
 _SLICES = 64
-_LANES = 32
+# The changes of so many copies are added up by one task, before those sums are.
+_COPIES_PER_LANE = 512
+# Adagrad's sums are much the same in all copies, so only so many of them report theirs.
+_REPORTING_COPIES = 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """``epochs`` passes over all text, each in ``rounds`` that take four times the text before."""
+    """``epochs`` passes over all text, in ``rounds`` that each take as much as all before it.
+
+    A round trains one copy of the network per ``bytes_per_copy``, and at most one per partition.
+    """
 
     epochs: int = 1
-    rounds: int = 3
+    rounds: int = 5
+    bytes_per_copy: int = 8 << 20
     batch_size: int = 4096
     learning_rate: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
-class Network:
-    """What every task holds of a model. Its size follows from ``shape``: about 4 MB by default.
+class MaskedModel:
+    """A network, as every task holds it. Its size follows from ``shape``: about 4 MB by default.
 
     Attributes:
         squares: the summed squared slopes of the weights, by which Adagrad scales its steps.
@@ -59,34 +70,22 @@ class Network:
     weights: np.ndarray
     squares: np.ndarray
 
-
-@dataclass(frozen=True)
-class MaskedModel:
-    """A trained ``network``, and the ``key`` and count ``n`` of all words seen twice or more."""
-
-    network: Network
-    word_counts: DataFrame
-
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder. Until then, its counts last only for the application."""
-        self.word_counts.write.parquet(f"{folder}/word_counts")
-        fields = asdict(self.network)
-        row = self.word_counts.sparkSession.createDataFrame(pa.Table.from_pylist([fields]))
-        row.write.parquet(f"{folder}/network")
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        spark.createDataFrame(pa.Table.from_pylist([asdict(self)])).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MaskedModel":
         """Read a model that ``save`` wrote."""
-        row = spark.read.parquet(f"{folder}/network").first()
+        row = spark.read.parquet(folder).first()
         words = row.vocabulary
         tokens = (np.array(words[name], np.int64) for name in ("keys", "pieces", "ids"))
-        network = Network(
+        return cls(
             NetworkShape(**row.shape.asDict()),
             Vocabulary(*tokens, np.array(words.frequencies)),
             np.array(row.weights, np.float32),
             np.array(row.squares, np.float32),
         )
-        return cls(network, spark.read.parquet(f"{folder}/word_counts"))
 
 
 def train_masked_model(
@@ -101,7 +100,8 @@ def train_masked_model(
     The ``shape.n_tokens`` commonest words stay whole. The network gets further clusters for what
     spells the others: all single bytes, and ``n_pieces`` longer pieces.
 
-    The weights depend a little on how the rows are partitioned, since each task trains on its own.
+    Null counts as empty, and repeated rows are trained on again. The weights vary with the order of
+    the rows, as in any stochastic descent, but many small partitions give as good a model as one.
     """
     texts = docs.select(column_named(text_col).cast("string").alias("text"))
     counts = stage(count_words(texts))
@@ -110,14 +110,16 @@ def train_masked_model(
     # Every piece stays possible, also if no word of the corpus needs it.
     prior = np.pad(vocabulary.frequencies.clip(min=1), (0, shape.n_tokens - len(vocabulary.ids)))
     weights = initial_weights(shape, prior, training.seed)
-    network = Network(shape, vocabulary, weights, np.ones_like(weights))
-    lots = 4 ** (training.rounds - 1)
+    model = MaskedModel(shape, vocabulary, weights, np.ones_like(weights))
     for epoch in range(training.epochs):
-        lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), F.lit(lots))
-        for number in range(training.rounds):
-            share = texts.where((lot >= 4**number // 4) & (lot < 4**number))
-            network = _after_round(network, share, training)
-    return MaskedModel(network, counts.where(F.col("n") > 1).select("key", "n"))
+        lot = F.pmod(F.xxhash64("text", F.lit(training.seed + epoch)), 2 ** (training.rounds - 1))
+        dealt = texts.withColumn("round", F.when(lot > 0, F.length(F.bin(lot))).otherwise(0))
+        sizes = dealt.where("text != ''").groupBy("round").agg(F.sum(F.octet_length("text")))
+        for number, n_bytes in sorted(sizes.collect()):
+            share = dealt.where(F.col("round") == number).select("text")
+            n_copies = -(-n_bytes // training.bytes_per_copy)
+            model = _after_round(model, share.coalesce(n_copies), training)
+    return model
 
 
 def score_documents(
@@ -125,6 +127,9 @@ def score_documents(
 ) -> DataFrame:
     """Score every whole text. Rows are scored one by one, so repeated rows get the same score.
 
+    A text of any length is scored whole, in some 50 times its size of memory. An empty table gives
+    an empty table.
+
     Returns:
         Per input row: the carried columns, ``n_words``, ``log_likelihood`` (summed natural
         logarithms; 0 for a null or blank text) and ``perplexity`` per word (null for such a text).
@@ -132,7 +137,7 @@ def score_documents(
     source = Source(docs, carry, ["n_words", "log_likelihood", "perplexity"])
     rows = spread(source.select(text=source[text_col].cast("string")))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SCORES)])
-    scored = rows.mapInArrow(partial(_scores, network=model.network), schema)
+    scored = rows.mapInArrow(partial(_scores, model=model), schema)
     per_word = F.try_divide("log_likelihood", "n_words")
     return source.result(scored.withColumn("perplexity", F.exp(-per_word)))
 
@@ -140,11 +145,11 @@ def score_documents(
 class _Examples:
     """The words of some texts, each with the window around it. ``bounds`` parts them by text."""
 
-    def __init__(self, network: Network, texts: Texts):
-        spans, radius = texts.words(), network.shape.radius
+    def __init__(self, model: MaskedModel, texts: Texts):
+        spans, radius = texts.words(), model.shape.radius
         words = texts.slices(spans.starts, spans.ends).dictionary_encode()
-        spelled = network.vocabulary.spell(Texts.of(words.dictionary))
-        self._spellings = Spellings.of(network.shape, *spelled)
+        spelled = model.vocabulary.spell(Texts.of(words.dictionary))
+        self._spellings = Spellings.of(model.shape, *spelled)
         self.bounds, self.n_words = spans.bounds, len(words)
 
         edges_before = np.repeat(np.arange(1, len(self.bounds)), np.diff(self.bounds))
@@ -166,13 +171,13 @@ class _Examples:
             yield words, (windows, targets[start : start + size], self._spellings)
 
 
-def _scores(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
+def _scores(batches: Iterator[pa.RecordBatch], model: MaskedModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            examples = _Examples(network, Texts.of(batch["text"][part]))
+            examples = _Examples(model, Texts.of(batch["text"][part]))
             scores = np.zeros(examples.n_words)
             for words, some in examples.batches(np.arange(len(scores)), _SCORED_AT_ONCE):
-                prediction = Prediction(network.shape, network.weights, *some)
+                prediction = Prediction(model.shape, model.weights, *some)
                 np.add.at(scores, words, prediction.log_probabilities)
             yield (
                 batch[part]
@@ -182,53 +187,53 @@ def _scores(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[pa.
             )
 
 
-def _after_round(network: Network, texts: DataFrame, training: Training) -> Network:
-    """Average the tasks' networks by the words that each saw. They are added up in two steps."""
-    slices = (
-        texts.mapInArrow(partial(_train_copy, network=network, training=training), _SUMS)
-        .withColumn("lane", F.spark_partition_id() % _LANES)
-        .repartition(shuffle_partitions(texts.sparkSession), "slice", "lane")
+def _after_round(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
+    """Train a copy on each partition, and average them by the words that each saw."""
+    slices = stage(
+        texts.mapInArrow(partial(_train_copy, model=model, training=training), _SUMS)
+        .withColumn("lane", F.floor(F.spark_partition_id() / _COPIES_PER_LANE))
+        .repartition("slice", "lane")
         .mapInArrow(_add_up, _SUMS)
         .repartition("slice")
         .mapInArrow(_add_up, _SUMS)
-        .toArrow()
-    )
-    if not len(slices):
-        return network
-    sums = np.frombuffer(b"".join(slices.sort_by("slice")["sums"].to_pylist()))
-    weights, squares = np.split((sums[1:] / sums[0]).astype(np.float32), 2)
-    return replace(network, weights=weights, squares=squares)
+    ).toArrow()
+    sums = np.frombuffer(b"".join(slices.sort_by("slice")["sums"].to_pylist()), np.float32)
+    means = [each[1:] / each[0] for each in sums.reshape(-1, len(model.weights) + 1)]
+    changed = zip(("weights", "squares"), means)
+    return replace(model, **{name: getattr(model, name) + change for name, change in changed})
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], network: Network, training: Training
+    batches: Iterator[pa.RecordBatch], model: MaskedModel, training: Training
 ) -> Iterator[pa.RecordBatch]:
-    """Run Adagrad over a task's words. Gives their number and the weighted network."""
-    weights, squares = network.weights.copy(), network.squares.copy()
+    """Run Adagrad over a task's words. Gives their number, and the changes weighted by it."""
+    weights, squares = model.weights.copy(), model.squares.copy()
     random, n_words = np.random.default_rng(training.seed), 0
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            examples = _Examples(network, Texts.of(batch["text"][part]))
+            examples = _Examples(model, Texts.of(batch["text"][part]))
             n_words += examples.n_words
             order = random.permutation(examples.n_words)
             for _, some in examples.batches(order, training.batch_size):
-                slopes = Prediction(network.shape, weights, *some).gradient()
+                slopes = Prediction(model.shape, weights, *some).gradient()
                 squares += slopes * slopes
                 weights -= training.learning_rate * slopes / np.sqrt(squares)
     if n_words:
-        weighted = np.concatenate([weights, squares], dtype=np.float64) * n_words
-        sums = np.concatenate([[n_words], weighted])
-        yield _as_rows(dict(enumerate(np.array_split(sums, _SLICES))))
+        changes = [weights - model.weights]
+        if TaskContext.get().partitionId() < _REPORTING_COPIES:
+            changes.append(squares - model.squares)
+        sums = [np.array_split(np.append(1, change) * n_words, _SLICES) for change in changes]
+        yield _as_rows(dict(enumerate(chain(*sums))))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for number, sums in zip(batch["slice"].to_pylist(), batch["sums"]):
-            totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_py())
+            totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_py(), np.float32)
     yield _as_rows(totals)
 
 
 def _as_rows(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    sums = pa.array([values.tobytes() for values in slices.values()], pa.binary())
+    sums = pa.array([each.astype(np.float32).tobytes() for each in slices.values()], pa.binary())
     return pa.record_batch({"slice": pa.array(list(slices), pa.int32()), "sums": sums})

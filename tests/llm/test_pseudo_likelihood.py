@@ -12,10 +12,11 @@ from gradeloom.llm.pseudo_likelihood import (
     score_documents,
     train_masked_model,
 )
+from gradeloom.llm.queries import read_documents
 from gradeloom.llm.texts import Texts
 from gradeloom.llm.vocabulary import Vocabulary, count_words
 from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings
-from tests.llm.corpora import in_place_order, mixed_corpus, table, words_of
+from tests.llm.corpora import in_place_order, mixed_corpus, odd_texts, prose, table, words_of
 
 SHAPE = NetworkShape(radius=2, embedding=8, hidden=15, frequent=10, clusters=4, cluster_size=6)
 
@@ -77,8 +78,8 @@ def test_scrambling_rare_words_lowers_the_score(spark):
     filler = " ".join(f"common{n}" for n in range(SHAPE.n_tokens))
     docs = table(spark, enumerate(f"{filler} {phrases(rng, 6)}" for _ in range(1500)))
     model = train_masked_model(docs, SHAPE, Training(rounds=2, batch_size=32))
-    rare = {row.key for row in model.word_counts.where("n < 1500").collect()}
-    assert len(rare) == 16 and rare.isdisjoint(model.network.vocabulary.keys.view(np.int64))
+    rare = {row.key for row in count_words(docs.select("text")).where("n < 1500").collect()}
+    assert len(rare) == 16 and rare.isdisjoint(model.vocabulary.keys.view(np.int64))
 
     words = phrases(rng, 100).split()
     mixed = list(words)
@@ -133,11 +134,61 @@ def test_every_odd_text_gets_the_score_that_it_has_alone(spark, model, configure
             assert (row["log_likelihood"], row["perplexity"]) == (0, None)
 
 
+def plain_log_likelihood(model, words):
+    """The score by the definition: a loop over words, their windows and their tokens."""
+    shape, (embeddings, hidden, head, tail) = model.shape, model.shape.layers(model.weights)[1]
+    edge = [[shape.n_tokens]] * shape.radius
+    spelled = [list(model.vocabulary.spell(Texts.of(pa.array([word])))[0]) for word in words]
+    padded, total = edge + spelled + edge, 0.0
+
+    def log_share(scores, chosen):
+        return scores[chosen] - math.log(sum(map(math.exp, scores)))
+
+    for at, word in enumerate(spelled, shape.radius):
+        window = padded[at - shape.radius : at] + padded[at + 1 : at + 1 + shape.radius]
+        around = [sum(embeddings[t] / math.sqrt(n) for n, t in enumerate(w, 1)) for w in window]
+        for place, token in enumerate(word):
+            earlier = (word[:place][::-1] + [shape.n_tokens] * shape.radius)[: shape.radius]
+            inputs = np.concatenate([*around, *embeddings[earlier], [1]])
+            state = np.append(np.tanh(hidden @ inputs), 1)
+            cluster, within = divmod(token - shape.frequent, shape.cluster_size)
+            total += log_share(head @ state, token if cluster < 0 else shape.frequent + cluster)
+            total += 0 if cluster < 0 else log_share(tail[cluster] @ state, within)
+    return total
+
+
+def test_scores_are_those_of_a_plain_loop_over_words_and_windows(spark, model):
+    rng = random.Random(5)
+    texts = [*odd_texts(), phrases(rng, 15), prose(rng, 60), f"{phrases(rng, 2)} {prose(rng, 3)}"]
+    for row in in_place_order(score_documents(table(spark, enumerate(texts)), model), len(texts)):
+        expected = plain_log_likelihood(model, words_of(row["text"]))
+        assert row["log_likelihood"] == pytest.approx(expected, rel=1e-4)
+
+
+def test_many_small_partitions_learn_as_well_as_one(spark, sample_dir):
+    docs, rng = read_documents(spark, sample_dir), random.Random(6)
+    intact = [words_of(row.text) for row in docs.where("doc_id % 10 = 0").collect()]
+    shuffled = [rng.sample(words, len(words)) for words in intact]
+    probes = table(spark, enumerate(" ".join(map(" ".join, each)) for each in (intact, shuffled)))
+    losses = []
+    for n_partitions in (1, 32):
+        scored = score_documents(probes, train_masked_model(docs.repartition(n_partitions)))
+        losses.append([math.log(row["perplexity"]) for row in in_place_order(scored, 2)])
+    assert losses[1] == pytest.approx(losses[0], rel=0.05)
+    assert all(in_order + 0.5 < out_of_order for in_order, out_of_order in losses)
+
+
+def test_averaged_copies_learn_from_both_sides(spark):
+    rng = random.Random(7)
+    docs = table(spark, enumerate(phrases(rng, 25) for _ in range(900)), partitions=6)
+    model = train_masked_model(docs, SHAPE, Training(rounds=2, bytes_per_copy=1, batch_size=32))
+    assert score_documents(table(spark, [(0, phrases(rng, 200))]), model).first().perplexity < 1.3
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
-    model.save(str(tmp_path))
-    loaded = MaskedModel.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = MaskedModel.load(spark, str(tmp_path / "model"))
     docs = table(spark, enumerate([phrases(random.Random(3), 20), "An unheard-of wording.", None]))
-    assert sorted(loaded.word_counts.collect()) == sorted(model.word_counts.collect())
     before, after = (in_place_order(score_documents(docs, each), 3) for each in (model, loaded))
     assert before == after
 
@@ -148,8 +199,8 @@ def test_rare_words_are_counted_exactly_and_the_commoner_score_higher(spark, sma
     random.Random(2).shuffle(words)
     docs = table(spark, [(n, " ".join(words[n::40])) for n in range(40)])
     model = train_masked_model(docs, SHAPE, Training(rounds=1))
-    repeated = sorted(n for n in Counter(words).values() if n > 1)
-    assert sorted(row.n for row in model.word_counts.collect()) == repeated
+    counted = count_words(docs.select("text")).collect()
+    assert {row.word.decode(): row.n for row in counted} == Counter(words)
 
     # The four have the same letters, so only what the corpus taught sets them apart.
     probes = table(spark, enumerate(["abcdef", "bcdefa", "cdefab", "defabc"]))
