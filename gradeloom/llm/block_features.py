@@ -46,7 +46,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD = re.compile(r"\w+|©")
 _NAMES_PER_ELEMENT = 8
 _CAPTION_CHARS = 200
-_LENGTH_STEPS = (8, 20, 40, 80, 160, 320, 640)
+_LENGTH_STEPS = (8, 20, 40, 80, 320)
 _SHARE_STEPS = (1e-9, 0.25, 0.55, 0.9)
 
 
@@ -87,6 +87,8 @@ class Layout:
         self._n_kin = Counter(dict(zip(self._holders, self._kin)).values())
         self._captions = [_parts_spoken_of(block.text) for block in self.blocks]
         self._has_landmark = any(map(self.is_marked_main, range(len(self.blocks))))
+        # Where a page names much of its furniture, what it leaves unnamed is likely its text.
+        self._candour = bisect((1, 2, 4), len(_FURNITURE & frozenset().union(*self.contexts)))
         if self.blocks:
             self._prose = self._prose_lengths()
             self._heaviest = _weightiest(zip(self._kin, self._prose))
@@ -134,6 +136,11 @@ class Layout:
             f"furniture:{is_furniture}",
             f"furniture:{bool(context & _FURNITURE - _HEADERS)}:{at == self._headline}",
             f"landmark:{self._has_landmark}:{bool(context & _LANDMARKS)}",
+            f"marked:{self.is_marked_main(at)}:{leads}:{is_usual}",
+            f"candour:{self._candour}:{self._has_landmark}:{self._prose[at] > 0}:{is_usual}",
+            f"odd:{self._candour > 0}:{in_story}:{is_usual}:{is_named}:{is_furniture}",
+            f"text:{side}:{leads and is_usual}:{is_heaviest}:{repeats}:{self._prose[at] > 0}",
+            f"lead:{at == self._lead}:{side}",
             f"tag:{tag}",
             f"length:{length}",
             f"links:{links}",
@@ -147,7 +154,7 @@ class Layout:
             f"deeper:{in_story}:{deeper}:{is_usual}",
             f"holder:{leads}:{in_story}:{repeats}:{opening}",
             f"holder links:{leads}:{bisect(_SHARE_STEPS, holder_links)}",
-            f"ends:{at == 0}:{at == len(self.blocks) - 1}:{is_usual}",
+            f"ends:{at == 0}:{at == len(self.blocks) - 1}:{leads}:{is_usual}",
         ]
 
     def _traits(self, element: Element) -> frozenset[str]:

@@ -31,7 +31,7 @@ class Fitting:
     A share ``dropout`` of the features is hidden each time, so that no decision rests on one alone.
     """
 
-    steps: int = 400
+    steps: int = 1000
     batch_size: int = 48
     learning_rate: float = 0.3
     decay: float = 0.02
