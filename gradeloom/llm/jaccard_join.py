@@ -8,7 +8,9 @@ have their whole sets compared. All orders put rare shingles first, by their fre
 corpus, but they band the frequencies and break the ties differently.
 
 Copies take part once, and a document whose prefix occurs nowhere else does not take part at all.
-Shingles are compared by 64-bit hashes.
+Texts from one template share prefix shingles under every order. So each set also has a small
+*sketch* that bounds its overlap with another, and rejects such pairs before they are shuffled
+(Sandes et al., "Bitmap filter", 2020). Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,6 +34,8 @@ from gradeloom.operators.skew import before_expanding, lookup
 
 _BYTES_PER_SHINGLE = 5
 _TILE_SIDE = 512
+# These are fields, because the code to compare so many array elements is too long to be compiled.
+_SKETCH_WORDS = [f"w{number}" for number in range(24)]
 
 
 def near_duplicate_groups(
@@ -48,7 +52,8 @@ def near_duplicate_groups(
 
     A document's set is its distinct runs of ``width`` words, with A to Z in lower case. A shorter
     text is a single shingle. A null or blank one has none and links with nothing, not even with its
-    copies. Other repeated rows are linked like any copies.
+    copies. Other repeated rows are linked like any copies. A text of any length is handled whole,
+    in some 50 times its size of memory. An empty table gives an empty table.
 
     Large groups cost no more per member than small ones: each set is first tried against one
     central set per prefix shingle, and after that only against sets that it is not yet joined to.
@@ -173,7 +178,8 @@ class _Index:
         if not 0 < threshold <= 1 or width < 1 or n_orders < 2:
             raise ValueError("need a threshold in (0, 1], a positive width and two orders or more")
         exact = Fraction(threshold).limit_denominator(1_000_000)
-        schema = "block long, n_shingles long, set_key binary, shared array<long>" + "".join(
+        schema = "block long, n_shingles long, set_key binary, shared array<long>, n_shared long"
+        schema += f", sketch struct<{' long, '.join(_SKETCH_WORDS)} long>" + "".join(
             f", prefix_{order} array<{'int' if order else 'long'}>" for order in range(n_orders)
         )
         profiles = stage(
@@ -211,9 +217,11 @@ class _Index:
 
     def pairs_with_centres(self) -> DataFrame:
         """At most one candidate per posting: its set and the token's most central set."""
-        return self.postings.where(
+        pairs = self.postings.where(
             (F.col("node") != F.col("centre_node")) & self._within_reach("", "centre_")
-        ).select(F.col("node").alias("a"), F.col("centre_node").alias("b"))
+        ).selectExpr("node AS a", "centre_node AS b", "size AS a_size", "centre_size AS b_size")
+        sketched = self._with(pairs.distinct(), ["n_shared", "sketch"])
+        return sketched.where(self._sketches_agree()).select("a", "b")
 
     def pairs_across(self, postings: DataFrame) -> DataFrame:
         """All candidates whose sets lie in different values of the postings' ``component``.
@@ -233,7 +241,12 @@ class _Index:
             .where(F.col("tiles_a") > 0)
         )
         fields = ["node", "size", "rest", "component"]
+        sketches = self.profiles.where(F.col("set_key").isNotNull()).select(
+            F.col("row_id").alias("node"), "n_shared", "sketch"
+        )
         mixed = stage(lookup(postings.select("token", *fields), lists, ["token"]))
+        mixed = lookup(mixed, stage(sketches.join(mixed, "node", "left_semi")), ["node"])
+        fields += ["n_shared", "sketch"]
         mixed = mixed.withColumn("outside", F.col("component") != F.col("largest"))
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -249,7 +262,7 @@ class _Index:
             tiled(mixed.where("outside"), "a", "b")
             .join(tiled(mixed, "b", "a"), ["token", "tile_a", "tile_b"])
             .where("a_component != b_component AND (NOT b_outside OR a_node < b_node)")
-            .where(self._within_reach("a_", "b_"))
+            .where(self._within_reach("a_", "b_") & self._sketches_agree())
             .selectExpr("greatest(a_node, b_node) AS a", "least(a_node, b_node) AS b")
         )
 
@@ -281,6 +294,12 @@ class _Index:
         most = F.least(f"{one}rest", f"{other}rest")
         return _suffices(most, F.col(f"{one}size") + F.col(f"{other}size"), self.threshold)
 
+    def _sketches_agree(self) -> Column:
+        """Each bit in which two sketches differ proves a shingle that only one of the sets has."""
+        bits = " + ".join(f"bit_count(a_sketch.{word} ^ b_sketch.{word})" for word in _SKETCH_WORDS)
+        most = F.expr(f"(a_n_shared + b_n_shared - ({bits})) div 2")
+        return _suffices(most, F.col("a_size") + F.col("b_size"), self.threshold)
+
 
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether ``overlap / (sizes - overlap)`` reaches the threshold, in whole numbers."""
@@ -366,6 +385,8 @@ def _profiles(
         "n_shingles": sizes,
         "set_key": _set_keys(shingles, bounds, n_shared == sizes, block.rows["row_id"].to_pylist()),
         "shared": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
+        "n_shared": n_shared,
+        "sketch": _sketches(shingles, np.diff(bounds)),
     }
     prefix_lengths = (n_shared - needed + 1) * linkable
     for order in range(n_orders):
@@ -379,6 +400,14 @@ def _profiles(
     return profiles
 
 
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap for each set that is not empty, in which each of its shingles flips one bit."""
+    words = np.zeros((len(_SKETCH_WORDS), len(sizes)), np.int64)
+    places = (shingles >> 6) % len(words), np.repeat(np.arange(len(sizes)), sizes)
+    np.bitwise_xor.at(words.view(np.uint64), places, np.uint64(1) << (shingles & 63))
+    return pa.StructArray.from_arrays(list(words), _SKETCH_WORDS, mask=pa.array(sizes == 0))
+
+
 def _set_keys(
     shingles: np.ndarray, bounds: np.ndarray, whole: np.ndarray, row_ids: list[int]
 ) -> pa.Array:

@@ -58,6 +58,31 @@ def test_groups_are_those_of_brute_force(spark, small_blocks, count_links):
     assert Counter(label for row, label in zip(result, group) if row["kept"]) == Counter(set(group))
 
 
+def templated(rng, count):
+    """Texts of 400 words, of which every tenth is one of three. Any two are about half alike."""
+    return [
+        " ".join(f"w{n}" if n % 10 != 5 else f"slot{n}-{rng.randrange(3)}" for n in range(400))
+        for _ in range(count)
+    ]
+
+
+def test_texts_from_one_template_are_not_all_verified(spark, monkeypatch):
+    rng, candidates, verified = random.Random(5), [], jaccard_join._Index.verified
+    texts = templated(rng, 300)
+    texts += [edited(rng, text, 13) for text in texts[:30]]
+
+    def counting(index, pairs):
+        candidates.append(pairs.distinct().count())
+        return verified(index, pairs)
+
+    monkeypatch.setattr(jaccard_join._Index, "verified", counting)
+    grouped = near_duplicate_groups(table(spark, enumerate(texts)))
+    joined = grouped.where("component_id != doc_id").select("component_id", "doc_id").collect()
+    assert sorted(joined) == list(links([shingles(text) for text in texts], 75))
+    assert 0 < len(joined) < 30
+    assert sum(candidates) < 0.05 * len(texts) * (len(texts) - 1) / 2
+
+
 def test_no_link_is_lost_between_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_TILE_SIDE", 4)
     texts = family(random.Random(4), 30, 60)
