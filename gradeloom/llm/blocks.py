@@ -5,6 +5,7 @@ shuffled to the documents and the documents themselves are never shuffled. Block
 no id, source or group of copies can make one large.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,17 +14,19 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.llm.arrays import distinct_rows, run_bounds
+from gradeloom.llm.arrays import distinct_rows, ranges, run_bounds
 from gradeloom.llm.tables import shuffle_partitions, stage_bucketed, table_maker
 from gradeloom.llm.texts import BATCH_BYTES, Texts, by_bytes
+from gradeloom.operators.skew import before_expanding
 
 BLOCK_BYTES = "spark.gradeloom.llm.blockBytes"
 
 _KEYS_PER_SHARD = 2_000_000
+_FEWEST_KEYS_PER_ROW = 16
 _REQUEST = "shard int, block long, first long, keys binary, counts binary"
 _REPLY = "block long, first long, counts binary"
 _COUNT = np.dtype(np.uint32)
@@ -59,17 +62,15 @@ class Blocks:
         cls,
         rows: DataFrame,
         content: str,
-        shrink: int = 1,
         converter: Callable[[], Callable[[pa.Array], pa.Array]] | None = None,
     ) -> "Blocks":
         """Write ``rows`` in blocks that are sized by the string or binary column ``content``.
 
         Args:
-            shrink: divides the usual size, for work that needs much memory per byte.
             converter: makes, once per task, a function that turns the content into the binary
                 values to store instead. Doing that here saves a second Python worker per core.
         """
-        limit = -(-int(rows.sparkSession.conf.get(BLOCK_BYTES, str(BATCH_BYTES))) // shrink)
+        limit = _block_bytes(rows)
         numbered = rows.withColumns(
             {"row_id": F.monotonically_increasing_id(), "row_bytes": F.octet_length(content)}
         )
@@ -136,7 +137,8 @@ class Blocks:
 
         A block sends each of its distinct keys once, packed in one row per range of keys, and gets
         the totals back in the same order. No position is shuffled, and the commonest key costs one
-        entry per block. Counts stop at 2^32 - 1.
+        entry per block. Counts stop at 2^32 - 1. Where there are so many ranges that those rows
+        would be nearly empty, the keys go by way of relays (``_by_relays``).
 
         Keys of two hashes are counted exactly. Of a single hash only the range and half are sent,
         which serves a filter: about one count in 2,000 is too high, alike for all occurrences.
@@ -148,11 +150,37 @@ class Blocks:
             bytes_per_key: about how much content yields one key; this sizes the ranges of keys.
         """
         n_shards = self._shards_for(self._n_bytes() / bytes_per_key)
-        requests = self.map(partial(_requests, select=select, n_shards=n_shards), _REQUEST)
-        as_replies = table_maker(_REPLY)
-        replies = _by_shard(requests).applyInArrow(lambda rows: as_replies(_replies(rows)), _REPLY)
+        if n_shards * _FEWEST_KEYS_PER_ROW > _block_bytes(self.rows) / bytes_per_key:
+            replies = self._by_relays(select, math.isqrt(n_shards) + 1)
+        else:
+            asking = partial(_block_requests, select=select, n_shards=n_shards, is_last_hop=True)
+            replies = _answered(self.map(asking, _REQUEST))
         return self.map(partial(_counted, select=select, then=then), schema, replies, reads, carry)
 
+    def _by_relays(self, select: _Selector, fan_out: int) -> DataFrame:
+        """The blocks' replies, over two hops that each choose among ``fan_out`` ranges of keys.
+
+        A relay merges what a share of the blocks sends for one wide range, and asks for its keys as
+        a block would. So rows stay full, and no task gets a key from every block.
+        """
+        asking = partial(_block_requests, select=select, n_shards=fan_out, is_last_hop=False)
+        relay = F.col("shard").cast("long") * fan_out + F.pmod(F.xxhash64("block"), F.lit(fan_out))
+        sent = before_expanding(self.map(asking, _REQUEST).withColumn("relay", relay), ["relay"])
+        received = stage_bucketed(sent, "relay").groupBy("relay")
+        as_requests, as_replies = table_maker(_REQUEST), table_maker(_REPLY)
+
+        def ask(requests):
+            keys, places, counts, _ = _unpacked(requests)
+            sender, sums = requests["relay"][0].as_py(), np.bincount(places, counts)
+            return as_requests(_requests(sender, keys, sums, fan_out**2, is_last_hop=True))
+
+        def pass_on(requests, replies):
+            keys, places, _, bounds = _unpacked(requests)
+            return as_replies(_answers(requests, _totals(replies, len(keys))[places], bounds))
+
+        replies = _answered(received.applyInArrow(ask, _REQUEST))
+        return received.cogroup(replies.groupBy("block")).applyInArrow(pass_on, _REPLY)
+
     def _n_bytes(self) -> int:
         return self.rows.agg(F.sum("row_bytes")).first()[0] or 0
 
@@ -185,35 +213,52 @@ class Blocks:
         return grouped.cogroup(inbox.groupBy("block")).applyInArrow(on_block, schema)
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
+def _block_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_BYTES, str(BATCH_BYTES)))
 
 
-def _requests(block: Block, select: _Selector, n_shards: int) -> Mapping:
+def _block_requests(block: Block, select: _Selector, n_shards: int, is_last_hop: bool) -> Mapping:
     keys, places = distinct_rows(select(block.texts())[0])
+    return _requests(block.id, keys, np.bincount(places), n_shards, is_last_hop)
+
+
+def _requests(
+    sender: int, keys: np.ndarray, counts: np.ndarray, n_shards: int, is_last_hop: bool
+) -> Mapping:
     shards = (keys[:, 0] >> 32) * n_shards >> 32
-    bounds = run_bounds(shards)
+    bounds, is_halved = run_bounds(shards), is_last_hop and keys.shape[1] == 1
     return {
         "shard": shards[bounds[:-1]],
-        "block": np.full(len(bounds) - 1, block.id),
+        "block": np.full(len(bounds) - 1, sender),
         "first": bounds[:-1],
-        "keys": _packed(keys if keys.shape[1] > 1 else keys.astype(np.uint32), bounds),
-        "counts": _packed(np.bincount(places).astype(_COUNT), bounds),
+        "keys": _packed(keys.astype(np.uint32) if is_halved else keys, bounds),
+        "counts": _packed(_as_counts(counts), bounds),
     }
 
 
-def _replies(requests: pa.Table) -> Mapping:
-    """Answer the requests for one range of keys with the sums of their own counts."""
+def _unpacked(requests: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct keys of some requests; their entries' places among those, counts and bounds."""
     packed = Texts.of(requests["counts"])
     counts, bounds = packed.data.view(_COUNT), packed.bounds // _COUNT.itemsize
     keys = Texts.of(requests["keys"]).data.reshape(len(counts), -1)
-    places = distinct_rows(keys.view(f"u{min(8, keys.shape[1])}"))[1]
-    return _answers(requests, np.bincount(places, counts)[places], bounds)
+    return *distinct_rows(keys.view(f"u{min(8, keys.shape[1])}")), counts, bounds
+
+
+def _answered(requests: DataFrame) -> DataFrame:
+    """Answer the requests for each range of keys with the sums of their own counts."""
+    as_replies = table_maker(_REPLY)
+
+    def answer(rows):
+        _, places, counts, bounds = _unpacked(rows)
+        return as_replies(_answers(rows, np.bincount(places, counts)[places], bounds))
+
+    dealt = requests.repartitionById(shuffle_partitions(requests.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(answer, _REPLY)
 
 
 def _answers(requests: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> Mapping:
     """Each request's run of ``totals``. A request whose keys are all unique gets no reply."""
-    totals = totals.clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
+    totals = _as_counts(totals)
     news = np.maximum.reduceat(totals, bounds[:-1]) > 1
     return {
         "block": requests["block"].filter(news),
@@ -225,11 +270,19 @@ def _answers(requests: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> Mapp
 def _counted(block: Block, select: _Selector, then: Callable) -> Mapping:
     keys, found = select(block.texts())
     keys, places = distinct_rows(keys)
-    totals = np.ones(len(keys), _COUNT)
-    for first, packed in zip(block.inbox["first"].to_pylist(), block.inbox["counts"].to_pylist()):
-        counts = np.frombuffer(packed, _COUNT)
-        totals[first : first + len(counts)] = counts
-    return then(block, found, totals[places])
+    return then(block, found, _totals(block.inbox, len(keys))[places])
+
+
+def _totals(replies: pa.Table, n_keys: int) -> np.ndarray:
+    """The count of each key that a sender asked for."""
+    packed, totals = Texts.of(replies["counts"]), np.ones(n_keys, _COUNT)
+    lengths = np.diff(packed.bounds) // _COUNT.itemsize
+    totals[ranges(replies["first"].to_numpy(), lengths)] = packed.data.view(_COUNT)
+    return totals
+
+
+def _as_counts(values: np.ndarray) -> np.ndarray:
+    return values.clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

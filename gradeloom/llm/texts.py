@@ -99,15 +99,6 @@ class Texts:
             hashes[at] = xxhash.xxh3_64_intdigest(self.data[starts[at] : ends[at]], seed)
         return hashes
 
-    def sliding_hashes(self, length: int, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of the ``length`` bytes from each position, built up by doubling."""
-        seen = min(length, 8)
-        hashes = mix((self.octets() & _FIRST_BYTES[seen]) + (seed * GOLDEN) % (1 << 64))
-        while seen < length:
-            step = min(seen, length - seen)
-            hashes, seen = mix(hashes[:-step] * GOLDEN + hashes[step:]), seen + step
-        return hashes
-
 
 def first_bytes(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Up to eight bytes of each span as a number, from the ``octets`` of its texts."""

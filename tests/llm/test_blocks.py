@@ -47,8 +47,12 @@ def test_merged_spans_cover_the_same_and_never_touch(spans):
     assert not any((owner, end) in covered for owner, _, end in merged)
 
 
+@pytest.mark.parametrize("keys_per_shard", [2_000_000, 25], ids=["direct", "by relays"])
 @pytest.mark.parametrize("n_hashes", [1, 2])
-def test_a_hot_key_is_counted_without_shuffling_the_texts(spark, small_blocks, capsys, n_hashes):
+def test_a_hot_key_is_counted_without_shuffling_the_texts(
+    spark, small_blocks, capsys, monkeypatch, n_hashes, keys_per_shard
+):
+    monkeypatch.setattr("gradeloom.llm.blocks._KEYS_PER_SHARD", keys_per_shard)
     rows = [(7, "hot" if n % 3 else f"text {n % 1000}") for n in range(4000)]
     blocks = Blocks.of(table(spark, rows).select("text"), "text")
     assert max(row["count"] for row in blocks.rows.groupBy("block").count().collect()) < 200
@@ -63,5 +67,7 @@ def test_a_hot_key_is_counted_without_shuffling_the_texts(spark, small_blocks, c
     counted = blocks.with_counts(whole_texts, as_column, "n long", 5, carry=["text"])
     assert dict(counted.collect()) == Counter(text for _, text in rows)
     counted.explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert ("relay#" in plan) == (keys_per_shard == 25)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and not any("text" in columns for columns in shuffled)
