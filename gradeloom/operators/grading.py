@@ -14,6 +14,8 @@ from gradeloom.operators.normalise import marked_responses, primary_forms
 from gradeloom.operators.ranking import with_position
 from gradeloom.operators.skew import lookup
 
+NAME_ORDER = ["first_name", "last_name", "candidate_id"]
+
 
 def graded_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     """The candidates with a marked response in any of their attempts at the exam."""
@@ -52,7 +54,7 @@ def at_cut(rows: DataFrame) -> DataFrame:
 
 def by_name(candidates: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Add each candidate's alphabetical ``position`` in the exam. See ``with_position``."""
-    return with_position(candidates, EXAM, ["first_name", "last_name", "candidate_id"], sized_by)
+    return with_position(candidates, EXAM, NAME_ORDER, sized_by)
 
 
 def by_points(candidates: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
