@@ -32,6 +32,7 @@ _UNKNOWN_PENALTY = 10.0
 # What a user-defined piece scores in a unigram model, for each byte after its first.
 _DEFINED_BONUS = 0.1
 _CHARACTERS_AT_ONCE = 200_000
+_WINDOW_CHARACTERS = 280_000
 _HIGHEST_CODE = 0xFFFFFFFF
 # A prime, for the table that remembers verdicts on pairs of pieces.
 _PAIR_SLOTS = 1_048_573
@@ -85,7 +86,34 @@ class Segmenter:
         return ids, np.diff(bounds_of(widths)[np.searchsorted(ends, bounds)])
 
     def _edges(self, codes: np.ndarray, places: np.ndarray) -> _Edges:
-        """The starts, ends and pieces of the matches that end at each place of a word in turn."""
+        """The starts, ends and pieces of the matches that end at each place of a word in turn.
+
+        The text is indexed a window at a time, so that a very long word needs no more memory.
+        """
+        windows = range(0, len(codes), _WINDOW_CHARACTERS)
+        has_defined = self._model.kind == BPE and self._is_defined.any()
+        if has_defined:
+            matches = (self._matches_ending_in(codes, window) for window in windows)
+            defined = np.hstack([found[:2, self._is_defined[found[2]]] for found in matches])
+            covered_before, end_of_taken = _leftmost_longest(*defined, len(codes))
+        places = places.astype(np.min_scalar_type(places.max()))
+        for window in windows:
+            starts, ends, pieces = found = self._matches_ending_in(codes, window)
+            if has_defined:
+                is_clear = covered_before[starts] == covered_before[ends]
+                starts, ends, pieces = found.compress(is_clear | (end_of_taken[starts] == ends), 1)
+            order = np.argsort(places.take(ends), kind="stable")
+            for low, high in pairwise(run_bounds(places.take(ends.take(order)))):
+                yield tuple(values.take(order[low:high]) for values in (starts, ends, pieces))
+
+    def _matches_ending_in(self, codes: np.ndarray, window: int) -> np.ndarray:
+        first = max(0, window - self._depth)
+        found = self._matches(codes[first : window + _WINDOW_CHARACTERS])
+        found[:2] += first
+        return found.compress(found[1] > window, axis=1)
+
+    def _matches(self, codes: np.ndarray) -> np.ndarray:
+        """Rows with the start, end and piece of every match, and of every unknown character."""
         suffixes = suffix_array(codes, self._depth).astype(np.int32)
         padded = np.append(codes, np.zeros(self._depth - 1, np.uint32)).astype(">u4")
         keys = _as_keys(sliding_window_view(padded, self._depth)[suffixes])
@@ -98,13 +126,7 @@ class Segmenter:
         unknown = np.flatnonzero(is_unknown).astype(np.int32)
         pieces = np.append(np.repeat(self._ids, counts), np.full_like(unknown, _NO_PIECE))
         starts, ends = np.append(starts, unknown), np.append(starts + lengths, unknown + 1)
-        if self._model.kind == BPE and self._is_defined.any():
-            stays = _clear_of_defined(starts, ends, self._is_defined.take(pieces), len(codes))
-            starts, ends, pieces = starts[stays], ends[stays], pieces[stays]
-        places = places.astype(np.min_scalar_type(places.max())).take(ends)
-        order = np.argsort(places, kind="stable")
-        for low, high in pairwise(run_bounds(places.take(order))):
-            yield tuple(values.take(order[low:high]) for values in (starts, ends, pieces))
+        return np.stack([starts, ends, pieces])
 
     def _relax_by_score(self, n_positions: int, edges: _Edges) -> np.ndarray:
         best, last = np.zeros(n_positions), np.full(n_positions, _NO_PIECE, np.int32)
@@ -175,20 +197,14 @@ def _unigram_scores(model: PieceModel) -> np.ndarray:
     return np.append(scores, scores[model.ids_of(NORMAL)].min() - _UNKNOWN_PENALTY)
 
 
-def _clear_of_defined(
-    starts: np.ndarray, ends: np.ndarray, defined: np.ndarray, n_positions: int
-) -> np.ndarray:
-    """Which edges stay: the leftmost longest ``defined`` ones, and all that do not overlap them."""
-    matches = np.flatnonzero(defined)
-    taken, covered = [], np.zeros(n_positions, bool)
-    for edge in matches[np.lexsort((-ends[matches], starts[matches]))].tolist():
-        if not covered[starts[edge]]:
-            covered[starts[edge] : ends[edge]] = True
-            taken.append(edge)
-    covered_before = bounds_of(covered)
-    stays = covered_before[starts] == covered_before[ends]
-    stays[taken] = True
-    return stays
+def _leftmost_longest(starts: np.ndarray, ends: np.ndarray, n_positions: int) -> tuple:
+    """Take matches that do not overlap: the positions covered before each, and where each ends."""
+    covered, end_of_taken = np.zeros(n_positions, bool), np.zeros(n_positions, np.int32)
+    order = np.lexsort((-ends, starts))
+    for start, end in zip(starts[order].tolist(), ends[order].tolist()):
+        if not covered[start]:
+            covered[start:end], end_of_taken[start] = True, end
+    return bounds_of(covered), end_of_taken
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:

@@ -2,9 +2,12 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from gradeloom.llm import piece_lattice
+from gradeloom.llm.piece_model import PieceModel
 from gradeloom.llm.queries import PIECE_MODEL, tokenizer_file
 from gradeloom.llm.sentence_pieces import decode_pieces, encode_and_verify, encode_pieces
 from tests.llm.corpora import in_place_order, mixed_corpus, table
@@ -39,6 +42,21 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark):
             assert row["decoded"] == row["text"].replace("▁", " ")
 
 
+@pytest.mark.parametrize("kind", [b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_long_words_are_indexed_in_windows_with_the_same_ids(tmp_path, monkeypatch, kind):
+    # A made-up marker that overlaps itself, so that its matches depend on all before them.
+    model = Path(tokenizer_file(PIECE_MODEL)).read_bytes() + defined_piece("=0=") + kind
+    (tmp_path / "marked.model").write_bytes(model)
+    segment = piece_lattice.Segmenter(PieceModel.load(str(tmp_path / "marked.model")))
+    texts = hard_texts(["=0" * 9])[:60]
+    words = pa.array([text.replace(" ", "▁").encode() for text in [*texts, "".join(texts)]])
+    whole, indexed, index = segment(words), [], piece_lattice.suffix_array
+    monkeypatch.setattr(piece_lattice, "_WINDOW_CHARACTERS", 37)
+    monkeypatch.setattr(piece_lattice, "suffix_array", lambda *a: indexed.append(a[0]) or index(*a))
+    assert [list(values) for values in segment(words)] == [list(values) for values in whole]
+    assert max(map(len, indexed)) < 70
+
+
 def test_unigram_paths_score_as_well_as_the_librarys(spark, tmp_path):
     path = tmp_path / "unigram.model"
     model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
