@@ -24,7 +24,7 @@ from gradeloom.llm import turn_edits
 from gradeloom.llm.tables import column_named, stage, table_maker
 from gradeloom.llm.turn_edits import BLANK, DONE, DUPLICATE, FAULTS, START, TRUNCATED, EditCosts
 from gradeloom.operators.ranking import with_position
-from gradeloom.operators.skew import lookup
+from gradeloom.operators.skew import before_expanding, lookup
 
 FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 
@@ -32,6 +32,8 @@ _BLANKS = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = list(".!?")
 # The role initials that may follow each other.
 _LEGAL_PAIRS = ["su", "ua", "au"]
+# A part of a long conversation is searched for every pair of states, so it pays to keep it short.
+_CUT_ROWS = 64
 _ORDER = ["turn", "role", "text"]
 _PART = ["conversation", "part"]
 _REPAIR = "struct<cost: long, audit: string, plan: array<struct<place: int, role: string>>>"
@@ -72,7 +74,7 @@ def repair_conversations(
     if longest is None:
         return _repaired(_in_one_part(rows), costs)
     short_rows, long_rows = (lookup(rows, long, ["conversation"], how) for how in ("anti", "inner"))
-    parts = _in_many_parts(long_rows, longest, part_rows, costs)
+    parts = _in_many_parts(long_rows, longest, min(part_rows, _CUT_ROWS), costs)
     return _repaired(_in_one_part(short_rows), costs).union(_repaired(parts, costs))
 
 
@@ -126,20 +128,17 @@ def _in_many_parts(rows: DataFrame, longest: int, part_rows: int, costs: EditCos
     handovers = numbered.where(position % part_rows == 0).select(
         "conversation", (F.col("part") + 1).alias("part"), _outline().alias("before")
     )
-    parts = stage(
-        _examined(
-            lookup(numbered, firsts.where("first < last"), said, "left")
-            .withColumn("seen", F.coalesce(F.col("first") < F.col("part"), F.lit(False)))
-            .join(handovers, _PART, "left"),
-            _PART,
-        )
+    in_context = (
+        lookup(numbered, firsts.where("first < last"), said, "left")
+        .withColumn("seen", F.coalesce(F.col("first") < F.col("part"), F.lit(False)))
+        .withColumn("n_parts", F.expr(f"(count - 1) div {part_rows} + 1"))
+        .join(handovers, _PART, "left")
     )
+    parts = stage(_examined(in_context, [*_PART, "n_parts"]))
     crossings = _for_each(partial(turn_edits.crossings_of_rows, costs=costs), _CROSSINGS)
-    steps = parts.select(*_PART, crossings("faults").alias("moves"))
-    n_parts = F.expr(f"(count - 1) div {part_rows} + 1").alias("n_parts")
-    sizes = numbered.where(position % part_rows == 1).select(*_PART, n_parts)
-    borders = _borders(steps, -(-longest // part_rows), part_rows)
-    return parts.join(borders.join(sizes, _PART), _PART)
+    moves = crossings("faults", F.col("part") + 1 == F.col("n_parts")).alias("moves")
+    steps = before_expanding(parts, _PART).select(*_PART, moves)
+    return parts.join(_borders(steps, -(-longest // part_rows), part_rows), _PART)
 
 
 def _outline() -> Column:

@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 # The bounds and the first incumbent look at so many steps together.
 _WINDOW = 4
-_REMEMBERED = 1 << 14
 
 
 class Move(NamedTuple):
@@ -46,22 +45,26 @@ class Route(NamedTuple):
     moves: tuple[Move, ...]
 
 
-def memoised(function: Callable) -> Callable:
-    """Remember recent results. Unlike with ``lru_cache``, the function can travel with a task."""
-    known = {}
+def memoised(limit: int) -> Callable[[Callable], Callable]:
+    """Remember up to ``limit`` results. Unlike ``lru_cache``, this can travel with a task."""
 
-    @wraps(function)
-    def remembering(*arguments):
-        if arguments not in known:
-            if len(known) >= _REMEMBERED:
-                known.clear()
-            known[arguments] = function(*arguments)
-        return known[arguments]
+    def decorate(function: Callable) -> Callable:
+        known = {}
 
-    return remembering
+        @wraps(function)
+        def remembering(*arguments):
+            if arguments not in known:
+                if len(known) >= limit:
+                    known.clear()
+                known[arguments] = function(*arguments)
+            return known[arguments]
 
+        return remembering
 
-@memoised
+    return decorate
+
+
+@memoised(1 << 12)
 def best_route(steps: tuple[Step, ...], start: int, goal: int) -> Route | None:
     """The best route from the state ``start`` to the state ``goal``; None if there is no route."""
     open_states = _states_with_a_way_on(steps, goal)
@@ -87,6 +90,7 @@ def best_route(steps: tuple[Step, ...], start: int, goal: int) -> Route | None:
     return Route(*incumbent, _moves_of(incumbent[1], steps, start))
 
 
+@memoised(1)
 def suffix_bounds(steps: tuple[Step, ...]) -> list[float]:
     """For each number of steps taken, a cost that no way through the other steps stays below.
 
@@ -101,7 +105,7 @@ def suffix_bounds(steps: tuple[Step, ...]) -> list[float]:
     return bounds
 
 
-@memoised
+@memoised(1 << 15)
 def _least(window: tuple[Step, ...], state: int) -> float:
     if not window:
         return 0

@@ -45,7 +45,7 @@ def repair(rows: Sequence[dict], start: int, goal: int, costs: EditCosts) -> dic
         Their ``cost``, their ``audit`` and the ``plan``: per repaired turn the ``place`` of its row
         (None if it is inserted) and its new ``role`` (None if it keeps its own).
     """
-    route, plan = best_route(_steps(rows, goal, costs), start, goal), []
+    route, plan = best_route(_steps(rows, goal == DONE, costs), start, goal), []
     for place, move in enumerate(route.moves):
         state = move.source
         for edit in move.label.replace("D", ""):
@@ -54,14 +54,14 @@ def repair(rows: Sequence[dict], start: int, goal: int, costs: EditCosts) -> dic
     return {"cost": route.cost, "audit": route.audit, "plan": plan}
 
 
-def crossings_of_rows(rows: Sequence[dict], costs: EditCosts) -> list[Move]:
+def crossings_of_rows(rows: Sequence[dict], is_last: bool, costs: EditCosts) -> list[Move]:
     """All of some rows as a single step, with a move for the best edits between any two states."""
-    return _crossings({goal: _steps(rows, goal, costs) for goal in (*_DUE, DONE)})
+    return _crossings(_steps(rows, is_last, costs))
 
 
 def crossings_of_parts(parts: Iterable[list[dict]]) -> list[Move]:
     """The same for consecutive parts of a conversation, each given by its crossings."""
-    return _crossings(dict.fromkeys((*_DUE, DONE), _part_steps(parts)))
+    return _crossings(_part_steps(parts))
 
 
 def borders_of_parts(parts: Iterable[list[dict]], start: int, goal: int) -> list[tuple[int, int]]:
@@ -69,11 +69,11 @@ def borders_of_parts(parts: Iterable[list[dict]], start: int, goal: int) -> list
     return [(m.source, m.target) for m in best_route(_part_steps(parts), start, goal).moves]
 
 
-def _crossings(steps_to: dict[int, tuple[Step, ...]]) -> list[Move]:
+def _crossings(steps: tuple[Step, ...]) -> list[Move]:
     """A move's label is only the rank of its audit, which is all that a tie depends on."""
     moves = []
     for start in _DUE:
-        routes = ((best_route(steps, start, goal), goal) for goal, steps in steps_to.items())
+        routes = ((best_route(steps, start, goal), goal) for goal in (*_DUE, DONE))
         ranked = enumerate(sorted((way.audit, way.cost, goal) for way, goal in routes if way))
         moves += [Move(str(rank), cost, start, goal) for rank, (_, cost, goal) in ranked]
     return moves
@@ -83,12 +83,12 @@ def _part_steps(parts: Iterable[list[dict]]) -> tuple[Step, ...]:
     return tuple(Step(Move(**move) for move in moves) for moves in parts)
 
 
-def _steps(rows: Sequence[dict], goal: int, costs: EditCosts) -> tuple[Step, ...]:
+def _steps(rows: Sequence[dict], is_last: bool, costs: EditCosts) -> tuple[Step, ...]:
     steps = tuple(_row_step(row["initial"], row["fault"], costs) for row in rows)
-    return (*steps, _closing_step(costs)) if goal == DONE else steps
+    return (*steps, _closing_step(costs)) if is_last else steps
 
 
-@memoised
+@memoised(1 << 10)
 def _row_step(initial: str, fault: str | None, costs: EditCosts) -> Step:
     """Delete, keep or rerole a row, the last two perhaps after inserting one turn.
 
@@ -108,6 +108,6 @@ def _row_step(initial: str, fault: str | None, costs: EditCosts) -> Step:
     return Step(moves)
 
 
-@memoised
+@memoised(1 << 10)
 def _closing_step(costs: EditCosts) -> Step:
     return Step(Move("I" * n, costs.insert * n, state, DONE) for state, n in _MISSING.items())
