@@ -20,19 +20,22 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.llm.arrays import sums_within
+from gradeloom.llm.arrays import CACHED_ITEMS, bounds_of, sums_within
 from gradeloom.llm.tables import Source, column_named, stage
 from gradeloom.llm.texts import Texts, by_bytes
 from gradeloom.llm.vocabulary import Vocabulary, count_words
-from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings, initial_weights
+from gradeloom.llm.window_network import Batch, NetworkShape, Prediction, Spellings, initial_weights
 from gradeloom.operators.skew import spread
 
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 16384
+# Training takes so many neighbouring words together, since they share most of their windows.
+_PASSAGE_WORDS = 32
 _SCORES = "n_words long, log_likelihood double"
 _SUMS = "slice int, sums binary"
 _SLICES = 64
@@ -142,46 +145,64 @@ def score_documents(
     return source.result(scored.withColumn("perplexity", F.exp(-per_word)))
 
 
-class _Examples:
-    """The words of some texts, each with the window around it. ``bounds`` parts them by text."""
+class Examples:
+    """The words of some texts end to end, with enough edges between two texts to fill a window.
+
+    Attributes:
+        n_words: how many words each text has.
+        bounds: parts the places that ``batches`` gives by text.
+    """
 
     def __init__(self, model: MaskedModel, texts: Texts):
-        spans, radius = texts.words(), model.shape.radius
+        spans, self._radius = texts.words(), model.shape.radius
         words = texts.slices(spans.starts, spans.ends).dictionary_encode()
         spelled = model.vocabulary.spell(Texts.of(words.dictionary))
-        self._spellings = Spellings.of(model.shape, *spelled)
-        self.bounds, self.n_words = spans.bounds, len(words)
-
-        edges_before = np.repeat(np.arange(1, len(self.bounds)), np.diff(self.bounds))
-        places = np.arange(len(words)) + radius * edges_before
-        padded = np.full(len(words) + radius * len(self.bounds), len(words.dictionary), np.int32)
-        padded[places] = words.indices.to_numpy()
-        offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
-        self._table = np.column_stack([padded.take(places + offset) for offset in offsets])
-
-    def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, tuple]]:
-        """All tokens of the words in ``order``, ``size`` at a time, however long a word is.
-
-        Gives each token's word, and what ``Prediction`` needs to know of the tokens.
-        """
-        targets, owners = self._spellings.positions(self._table[:, -1].take(order))
+        self._spellings, self._edge = Spellings.of(model.shape, *spelled), len(words.dictionary)
+        self.n_words = np.diff(spans.bounds)
+        self.bounds = bounds_of(self.n_words + self._radius)
+        edges = np.repeat(spans.bounds, self._radius)
+        self._words = np.insert(words.indices.to_numpy(), edges, self._edge)
+
+    def batches(self, size: int) -> Iterator[tuple[np.ndarray, Batch]]:
+        """All tokens in order, ``size`` at a time, with the place of each one's word."""
+        return self._batches(self._words, self._words != self._edge, size)
+
+    def shuffled_batches(self, size: int, random: np.random.Generator) -> Iterator[Batch]:
+        """All tokens, by short passages in random order. Every word keeps its whole window."""
+        length = _PASSAGE_WORDS + 2 * self._radius
+        filled = np.pad(self._words, (0, length), constant_values=self._edge)
+        passages = random.permutation(sliding_window_view(filled, length)[::_PASSAGE_WORDS])
+        wanted = (passages != self._edge) & np.pad(np.ones(_PASSAGE_WORDS, bool), self._radius)
+        return (batch for _, batch in self._batches(passages.ravel(), wanted.ravel(), size))
+
+    def _batches(
+        self, words: np.ndarray, wanted: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, Batch]]:
+        """The tokens of the ``wanted`` words. A long word goes on in the next batches."""
+        places, radius = np.flatnonzero(wanted), self._radius
+        targets, owners = self._spellings.positions(words.take(places))
         for start in range(0, len(targets), size):
-            words = order.take(owners[start : start + size])
-            windows = self._table.take(words, axis=0)[:, :-1]
-            yield words, (windows, targets[start : start + size], self._spellings)
+            some = slice(start, start + size)
+            centres = places.take(owners[some])
+            first = centres[0] - radius
+            text = words[first : centres[-1] + radius + 1].astype(np.intp)
+            if centres[0] == centres[-1]:
+                # No window holds this word, so it need not be embedded again for each batch.
+                text[radius] = self._edge
+            yield centres - radius, Batch(self._spellings, text, centres - first, targets[some])
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: MaskedModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            examples = _Examples(model, Texts.of(batch["text"][part]))
-            scores = np.zeros(examples.n_words)
-            for words, some in examples.batches(np.arange(len(scores)), _SCORED_AT_ONCE):
-                prediction = Prediction(model.shape, model.weights, *some)
-                np.add.at(scores, words, prediction.log_probabilities)
+            examples = Examples(model, Texts.of(batch["text"][part]))
+            scores = np.zeros(examples.bounds[-1])
+            for places, some in examples.batches(_SCORED_AT_ONCE):
+                prediction = Prediction(model.shape, model.weights, some)
+                np.add.at(scores, places, prediction.log_probabilities)
             yield (
                 batch[part]
-                .append_column("n_words", pa.array(np.diff(examples.bounds)))
+                .append_column("n_words", pa.array(examples.n_words))
                 .append_column("log_likelihood", pa.array(sums_within(scores, examples.bounds)))
                 .drop_columns("text")
             )
@@ -211,13 +232,11 @@ def _train_copy(
     random, n_words = np.random.default_rng(training.seed), 0
     for batch in batches:
         for part in by_bytes(batch["text"]):
-            examples = _Examples(model, Texts.of(batch["text"][part]))
-            n_words += examples.n_words
-            order = random.permutation(examples.n_words)
-            for _, some in examples.batches(order, training.batch_size):
-                slopes = Prediction(model.shape, weights, *some).gradient()
-                squares += slopes * slopes
-                weights -= training.learning_rate * slopes / np.sqrt(squares)
+            examples = Examples(model, Texts.of(batch["text"][part]))
+            n_words += int(examples.n_words.sum())
+            for some in examples.shuffled_batches(training.batch_size, random):
+                slopes = Prediction(model.shape, weights, some).gradient()
+                _descend(weights, squares, slopes, training.learning_rate)
     if n_words:
         changes = [weights - model.weights]
         if TaskContext.get().partitionId() < _REPORTING_COPIES:
@@ -226,6 +245,17 @@ def _train_copy(
         yield _as_rows(dict(enumerate(chain(*sums))))
 
 
+def _descend(weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """Take one step of Adagrad in place, a part that fits the cache at a time."""
+    for first in range(0, len(weights), 2 * CACHED_ITEMS):
+        part = slice(first, first + 2 * CACHED_ITEMS)
+        steps = np.square(slopes[part])
+        squares[part] += steps
+        np.divide(slopes[part], np.sqrt(squares[part], out=steps), out=steps)
+        steps *= rate
+        weights[part] -= steps
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:

@@ -9,13 +9,19 @@ first level picks a frequent token or a cluster of rarer ones, and the second a
 cluster. Every layer's input ends in a constant one, which provides its bias.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from gradeloom.llm.arrays import bounds_of, ranges, run_bounds
+from gradeloom.llm.grouped_softmax import GroupedSoftmax
+
+# A tall, thin matrix is multiplied fastest in pieces of so many rows.
+_MULTIPLIED_AT_ONCE = 640
 
 
 @dataclass(frozen=True)
@@ -47,9 +53,10 @@ class NetworkShape:
             (self.frequent + self.clusters, self.hidden + 1),
             (self.clusters, self.cluster_size, self.hidden + 1),
         ]
-        bounds = bounds_of([np.prod(shape) for shape in shapes])
+        bounds = [0, *accumulate(map(math.prod, shapes))]
         weights = np.zeros(bounds[-1], np.float32) if weights is None else weights
-        return weights, list(map(np.reshape, np.split(weights, bounds[1:-1]), shapes))
+        spans = zip(pairwise(bounds), shapes)
+        return weights, [weights[start:end].reshape(shape) for (start, end), shape in spans]
 
 
 @dataclass(frozen=True)
@@ -92,110 +99,167 @@ def initial_weights(shape: NetworkShape, counts: np.ndarray, seed: int) -> np.nd
     return weights
 
 
-class Prediction:
-    """One forward pass over a batch of ``windows`` and their masked ``targets``.
+@dataclass(frozen=True)
+class Batch:
+    """A stretch of running text, and the tokens in it that are to be predicted.
+
+    Attributes:
+        words: the text, as numbers of words in ``spellings``.
+        centres: the place of each target's word in the text, ascending, with a window around it.
+        targets: each target's position among the tokens of ``spellings``.
+    """
 
-    Windows hold the numbers of words in ``spellings``, and targets are positions among its tokens.
-    By default every token is a word by itself, so that both are token ids.
+    spellings: Spellings
+    words: np.ndarray
+    centres: np.ndarray
+    targets: np.ndarray
 
-    Activations have a column per example, so that every softmax runs along whole rows.
+
+class Prediction:
+    """One pass over a batch. A word is embedded once for all the windows that it lies in.
+
+    Activations have a row per target, sorted so that the targets of a cluster lie together.
     """
 
-    def __init__(
-        self,
-        shape: NetworkShape,
-        weights: np.ndarray,
-        windows: np.ndarray,
-        targets: np.ndarray,
-        spellings: Spellings | None = None,
-    ):
-        self._shape, self._layers = shape, shape.layers(weights)[1]
-        embeddings, hidden, head, tail = self._layers
-        if spellings is None:
-            bounds = np.arange(shape.n_tokens + 1)
-            spellings = Spellings.of(shape, bounds[:-1], bounds)
-        ids = spellings.tokens.take(targets)
-        clusters, places = np.divmod(ids - shape.frequent, shape.cluster_size)
-        choices = np.where(clusters < 0, ids, shape.frequent + clusters).astype(np.int16)
-        self._order = np.argsort(choices, kind="stable")
-        self._choices = choices[self._order]
-        self._first_rare = int(np.searchsorted(self._choices, shape.frequent))
-        self._places = places[self._order[self._first_rare :]]
-
-        self._read_windows(windows, spellings)
-        self._earlier = spellings.before(targets.take(self._order), shape.radius)
-        self._spelled = embeddings.take(self._earlier.T, axis=0).reshape(len(targets), -1)
-        width = len(self._around)
-        sums = (hidden[:, :width] @ self._around + hidden[:, -1:]).take(self._window_of, axis=1)
-        sums += hidden[:, width:-1] @ self._spelled.T
-        self._state = np.ones((shape.hidden + 1, len(targets)), weights.dtype)
-        np.tanh(sums, out=self._state[:-1])
-        self._rare_state = self._state[:, self._first_rare :]
-        self._head = head @ self._state
-        self._tail = np.empty((shape.cluster_size, len(self._places)), weights.dtype)
-        for cluster, members in self._clusters():
-            np.matmul(tail[cluster], self._rare_state[:, members], out=self._tail[:, members])
-
-        in_order, self._head_totals = _log_shares(self._head, self._choices)
-        within_clusters, self._tail_totals = _log_shares(self._tail, self._places)
-        in_order[self._first_rare :] += within_clusters
-        self.log_probabilities = np.empty(len(targets))
-        self.log_probabilities[self._order] = in_order
+    def __init__(self, shape: NetworkShape, weights: np.ndarray, batch: Batch):
+        self._shape, self._batch, self._n_weights = shape, batch, len(weights)
+        embeddings, hidden, head, tail = shape.layers(weights)[1]
+        ids = batch.spellings.tokens.take(batch.targets)
+        order, self._rank = _order_and_rank(ids)
+        ids = ids.take(order)
+
+        self._around = self._read_windows(embeddings)
+        self._earlier = batch.spellings.before(batch.targets.take(order), shape.radius).T
+        self._spelled = embeddings.take(self._earlier, axis=0).reshape(len(ids), -1)
+        # One more unit, without weights, makes room for the constant.
+        units = np.zeros((hidden.shape[1], shape.hidden + 1), weights.dtype)
+        units[:, :-1], width = hidden.T, self._around.shape[1]
+        self._of_window, self._of_earlier = units[:width], units[width:-1]
+        per_window = _product(self._around, self._of_window)
+        per_window += units[-1]
+        self._state = per_window.take(batch.centres.take(order) - shape.radius, axis=0)
+        self._state += _product(self._spelled, self._of_earlier)
+        np.tanh(self._state, out=self._state)[:, -1] = 1
+
+        bounds = ids.searchsorted(shape.frequent + shape.cluster_size * np.arange(len(tail) + 1))
+        self._rare = slice(bounds[0], None)
+        clusters = (ids[self._rare] - shape.frequent) // shape.cluster_size
+        places = ids[self._rare] - shape.frequent - clusters * shape.cluster_size
+        ids[self._rare] = shape.frequent + clusters
+        self._head = GroupedSoftmax(head[None], self._state, np.array([0, len(ids)]), ids)
+        self._tail = GroupedSoftmax(tail, self._state[self._rare], bounds - bounds[0], places)
+
+    @cached_property
+    def log_probabilities(self) -> np.ndarray:
+        """The natural logarithm of each target's probability, in the order of the batch."""
+        in_order = self._head.log_shares()
+        in_order[self._rare] += self._tail.log_shares()
+        return in_order.take(self._rank).astype(np.float64)
 
     def gradient(self) -> np.ndarray:
-        """The slope of the summed negative log-probabilities in every weight. Call it once."""
-        gradient, (embeddings, hidden, head, tail) = self._shape.layers()
-        self._head *= 1 / self._head_totals
-        self._tail *= 1 / self._tail_totals
-        self._head[self._choices, np.arange(len(self._choices))] -= 1
-        self._tail[self._places, np.arange(len(self._places))] -= 1
-        head[:] = self._head @ self._state.T
-        state = self._layers[2].T @ self._head
-        rare_state = state[:, self._first_rare :]
-        for cluster, members in self._clusters():
-            tail[cluster] = self._tail[:, members] @ self._rare_state[:, members].T
-            rare_state[:, members] += self._layers[3][cluster].T @ self._tail[:, members]
-
-        sums = state[:-1] * (1 - self._state[:-1] ** 2)
-        width, n_windows = self._around.shape
-        per_window = np.empty((len(sums), n_windows), sums.dtype)
-        for unit, row in enumerate(sums):
-            per_window[unit] = np.bincount(self._window_of, row, n_windows)
-        hidden[:, :width], hidden[:, -1] = per_window @ self._around.T, per_window.sum(axis=1)
-        hidden[:, width:-1] = sums @ self._spelled
-        radius, size = self._shape.radius, self._shape.embedding
-        around = (self._layers[1][:, :width].T @ per_window).reshape(2 * radius, size, -1)
-        spelled = (self._layers[1][:, width:-1].T @ sums).reshape(radius, size, -1)
-        tokens = np.append(self._read, self._earlier)
-        for axis in range(size):
-            slopes = np.append(around[:, axis].take(self._slots) * self._shares, spelled[:, axis])
-            embeddings[:, axis] = np.bincount(tokens, slopes, len(embeddings))
+        """The slope of the summed negative log-probabilities in every weight."""
+        gradient = np.zeros(self._n_weights, self._state.dtype)
+        embeddings, hidden, head, tail = self._shape.layers(gradient)[1]
+        sums = self._head.backward(head[None])
+        sums[self._rare] += self._tail.backward(tail)
+        squares = np.square(self._state)
+        sums *= np.subtract(1, squares, out=squares)
+
+        n_windows, width = self._around.shape
+        n_targets = np.bincount(self._batch.centres - self._shape.radius, minlength=n_windows)
+        per_window = _sum_rows(sums, self._rank, bounds_of(n_targets)[:-1], n_targets, np.ones_like)
+        hidden[:, :width] = _summed_products(per_window, self._around)[:-1]
+        hidden[:, width:-1] = _summed_products(sums, self._spelled)[:-1]
+        hidden[:, -1] = (np.ones(n_windows, sums.dtype) @ per_window)[:-1]
+        self._add_window_slopes(embeddings, per_window)
+        self._add_earlier_slopes(embeddings, sums)
         return gradient
 
-    def _read_windows(self, windows: np.ndarray, spellings: Spellings) -> None:
-        """Embed each run of equal windows once, since the tokens of a word all have the same."""
-        fresh = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))
-        self._window_of = (np.cumsum(fresh) - 1).take(self._order)
-        words = windows[fresh].T
-        positions, self._slots = spellings.positions(words.ravel())
-        self._read = spellings.tokens.take(positions)
-        self._shares = 1 / np.sqrt(1 + spellings.places.take(positions))
-        embeddings = self._layers[0]
-        around = np.empty((len(words), self._shape.embedding, words.shape[1]), embeddings.dtype)
-        for axis, values in enumerate(embeddings.T):
-            sums = np.bincount(self._slots, values.take(self._read) * self._shares)
-            around[:, axis] = sums.reshape(words.shape)
-        self._around = around.reshape(-1, words.shape[1])
-
-    def _clusters(self) -> Iterator[tuple[int, slice]]:
-        clusters = self._choices[self._first_rare :] - self._shape.frequent
-        for start, end in pairwise(run_bounds(clusters).tolist()):
-            yield clusters[start], slice(start, end)
-
-
-def _log_shares(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentiate scores in place. Per column, gives the chosen one's log share and the total."""
-    scores -= scores.max(axis=0)
-    picked = scores[chosen, np.arange(len(chosen))]
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    return picked - np.log(totals), totals
+    def _window_slots(self) -> list[slice]:
+        """For each place in a window, the words of the batch that stand there in turn."""
+        radius = self._shape.radius
+        n_windows = len(self._batch.words) - 2 * radius
+        return [slice(at, at + n_windows) for at in range(2 * radius + 1) if at != radius]
+
+    def _read_windows(self, embeddings: np.ndarray) -> np.ndarray:
+        spellings, words = self._batch.spellings, self._batch.words
+        starts = spellings.bounds.take(words)
+        lengths = spellings.bounds.take(words + 1) - starts
+        vectors = _sum_rows(embeddings, spellings.tokens, starts, lengths, _share_of)
+        slots = np.column_stack([np.arange(slot.start, slot.stop) for slot in self._window_slots()])
+        return vectors.take(slots, axis=0).reshape(len(slots), -1)
+
+    def _add_window_slopes(self, embeddings: np.ndarray, per_window: np.ndarray) -> None:
+        spellings, words, slots = self._batch.spellings, self._batch.words, self._window_slots()
+        vectors = np.zeros((len(words), self._shape.embedding), per_window.dtype)
+        for slot, weights in zip(slots, self._of_window.reshape(len(slots), vectors.shape[1], -1)):
+            vectors[slot] += _product(per_window, weights.T)
+        positions, owners = spellings.positions(words)
+        shares = _share_of(spellings.places.take(positions).astype(vectors.dtype))
+        slopes = vectors.take(owners, axis=0) * shares[:, None]
+        _add_rows(embeddings, spellings.tokens.take(positions), slopes)
+
+    def _add_earlier_slopes(self, embeddings: np.ndarray, sums: np.ndarray) -> None:
+        """Most earlier tokens are the edge, whose slopes are added up by one product."""
+        tokens, edge = self._earlier.ravel(), self._shape.n_tokens
+        slopes = _product(sums, self._of_earlier.T).reshape(len(tokens), -1)
+        within = np.flatnonzero(tokens != edge)
+        _add_rows(embeddings, tokens.take(within), slopes.take(within, axis=0))
+        embeddings[edge] += (tokens == edge).astype(slopes.dtype) @ slopes
+
+
+def _share_of(places: np.ndarray) -> np.ndarray:
+    """How much the token at each place adds to its word."""
+    return 1 / np.sqrt(1 + places)
+
+
+def _order_and_rank(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A sorting order and its inverse, found in linear time if the numbers fit 16 bits."""
+    order = counts.astype(np.min_scalar_type(counts.max())).argsort(kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return order, rank
+
+
+def _sum_rows(
+    table: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weigh: Callable
+) -> np.ndarray:
+    """For each span of ``rows``, the sum of those rows of the table, weighed by their places.
+
+    All spans of one length are summed by one product.
+    """
+    order, rank = _order_and_rank(lengths)
+    starts, lengths = starts.take(order), lengths.take(order)
+    places = np.arange(lengths[-1])
+    weights, sums = weigh(places.astype(table.dtype)), []
+    for first, beyond in pairwise(run_bounds(lengths).tolist()):
+        length = lengths[first]
+        terms = table.take(rows.take(starts[first:beyond] + places[:length, None]), axis=0)
+        sums.append(weights[:length].dot(terms.reshape(length, math.prod(terms.shape[1:]))))
+    return np.concatenate(sums).reshape(len(order), -1).take(rank, axis=0)
+
+
+def _product(tall: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    weights = np.ascontiguousarray(weights)
+    product = np.empty((len(tall), weights.shape[1]), tall.dtype)
+    for rows in _pieces(len(tall)):
+        np.matmul(tall[rows], weights, product[rows])
+    return product
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of the rows of two matrices, added up."""
+    return sum(left[rows].T.dot(right[rows]) for rows in _pieces(len(left)))
+
+
+def _pieces(n_rows: int) -> list[slice]:
+    return [slice(at, at + _MULTIPLIED_AT_ONCE) for at in range(0, n_rows, _MULTIPLIED_AT_ONCE)]
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the table's row at its place. Two columns go at once, as complex numbers."""
+    if table.shape[1] % 2 == 0:
+        pair = np.promote_types(table.dtype, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, values in zip(table.T, rows.T):
+        np.add.at(column, places, values)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gradeloom.llm.pseudo_likelihood import (
+    Examples,
     MaskedModel,
     Training,
     score_documents,
@@ -15,7 +16,7 @@ from gradeloom.llm.pseudo_likelihood import (
 from gradeloom.llm.queries import read_documents
 from gradeloom.llm.texts import Texts
 from gradeloom.llm.vocabulary import Vocabulary, count_words
-from gradeloom.llm.window_network import NetworkShape, Prediction, Spellings
+from gradeloom.llm.window_network import Batch, NetworkShape, Prediction, Spellings
 from tests.llm.corpora import in_place_order, mixed_corpus, odd_texts, prose, table, words_of
 
 SHAPE = NetworkShape(radius=2, embedding=8, hidden=15, frequent=10, clusters=4, cluster_size=6)
@@ -38,10 +39,65 @@ def random_weights():
     return np.random.default_rng(0).normal(0, 0.5, len(SHAPE.layers()[0]))
 
 
+def predict(weights, windows, targets, spellings=None):
+    """Each target in a passage of its own. By default every token is a word by itself."""
+    bounds = np.arange(SHAPE.n_tokens + 1)
+    spellings = spellings or Spellings.of(SHAPE, bounds[:-1], bounds)
+    masked = np.searchsorted(spellings.bounds, targets, "right") - 1
+    passages = np.insert(windows, SHAPE.radius, masked, axis=1)
+    centres = np.arange(SHAPE.radius, passages.size, passages.shape[1])
+    return Prediction(SHAPE, weights, Batch(spellings, passages.ravel(), centres, targets))
+
+
+def running_text(rng, shape, n_words):
+    """A batch with all tokens of a random text, whose words have one to five of them."""
+    bounds = np.cumsum([0, *rng.integers(1, 6, size=30)])
+    spellings = Spellings.of(shape, rng.integers(shape.n_tokens, size=bounds[-1]), bounds)
+    words = np.pad(rng.integers(30, size=n_words), shape.radius, constant_values=30)
+    targets, owners = spellings.positions(words[shape.radius : -shape.radius])
+    return Batch(spellings, words, owners + shape.radius, targets)
+
+
+@pytest.mark.parametrize("shape", [SHAPE, NetworkShape(1, 5, 4, 3, 2, 7), NetworkShape(radius=3)])
+def test_the_gradient_is_right_over_many_blocks_of_overlapping_windows(shape):
+    rng = np.random.default_rng(3)
+    weights, batch = rng.normal(0, 0.5, len(shape.layers()[0])), running_text(rng, shape, 1500)
+    gradient = Prediction(shape, weights, batch).gradient()
+    for number in range(4):
+        step, layers = shape.layers(np.zeros_like(weights))
+        layers[number][:] = rng.normal(0, 1e-6, layers[number].shape)
+        up, down = (Prediction(shape, at, batch) for at in (weights + step, weights - step))
+        rise = (down.log_probabilities - up.log_probabilities).sum() / 2
+        assert gradient @ step == pytest.approx(rise, rel=1e-5)
+
+
+@pytest.mark.parametrize("offset", [-200, 200])
+def test_scores_too_extreme_for_single_precision_give_the_same_results(offset):
+    batch = running_text(np.random.default_rng(4), SHAPE, 400)
+    moved, (_, _, head, tail) = SHAPE.layers(random_weights().astype(np.float32))
+    head[..., -1] += offset
+    tail[..., -1] += offset
+    plain, extreme = (Prediction(SHAPE, each, batch) for each in (random_weights(), moved))
+    assert extreme.log_probabilities == pytest.approx(plain.log_probabilities, abs=1e-3)
+    assert extreme.gradient() == pytest.approx(plain.gradient(), abs=1e-2)
+
+
+def test_training_meets_every_token_once_with_its_whole_window(model):
+    texts = [*odd_texts(), phrases(random.Random(8), 40), "x" * 300, prose(random.Random(9), 33)]
+    examples = Examples(model, Texts.of(pa.array(texts, pa.string())))
+    in_order = [batch for _, batch in examples.batches(10_000)]
+    shuffled = examples.shuffled_batches(50, np.random.default_rng(0))
+    scored, trained = (
+        np.concatenate([Prediction(model.shape, model.weights, b).log_probabilities for b in each])
+        for each in (in_order, shuffled)
+    )
+    assert np.sort(trained) == pytest.approx(np.sort(scored), abs=1e-4)
+
+
 def test_the_probabilities_of_all_tokens_add_up_to_one():
     targets = np.arange(SHAPE.n_tokens)[::-1]
     windows = np.tile([3, SHAPE.n_tokens, 20, 0], (len(targets), 1))
-    prediction = Prediction(SHAPE, random_weights(), windows, targets)
+    prediction = predict(random_weights(), windows, targets)
     assert np.exp(prediction.log_probabilities).sum() == pytest.approx(1)
 
 
@@ -50,11 +106,11 @@ def test_the_gradient_matches_finite_differences():
     batch = rng.integers(SHAPE.n_tokens + 1, size=(40, 4)), rng.integers(SHAPE.n_tokens, size=40)
 
     def loss(at):
-        return -Prediction(SHAPE, at, *batch).log_probabilities.sum()
+        return -predict(at, *batch).log_probabilities.sum()
 
     steps = 1e-5 * np.eye(len(weights))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in steps]
-    assert Prediction(SHAPE, weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
+    assert predict(weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
 
 
 def test_the_gradient_matches_finite_differences_for_words_in_pieces():
@@ -65,11 +121,11 @@ def test_the_gradient_matches_finite_differences_for_words_in_pieces():
     batch = rng.integers(7, size=(12, 4))[owners], targets, spellings
 
     def loss(at):
-        return -Prediction(SHAPE, at, *batch).log_probabilities.sum()
+        return -predict(at, *batch).log_probabilities.sum()
 
     steps = 1e-5 * np.eye(len(weights))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in steps]
-    assert Prediction(SHAPE, weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
+    assert predict(weights, *batch).gradient() == pytest.approx(slopes, abs=1e-4)
 
 
 def test_scrambling_rare_words_lowers_the_score(spark):
@@ -214,7 +270,7 @@ def test_the_words_that_begin_alike_share_all_of_that_probability():
     pairs = np.column_stack([np.full(SHAPE.n_tokens, 17), np.arange(SHAPE.n_tokens)])
     spellings = Spellings.of(SHAPE, pairs.ravel(), np.arange(0, pairs.size + 1, 2))
     windows = np.tile([3, SHAPE.n_tokens, 20, 0], (pairs.size, 1))
-    prediction = Prediction(SHAPE, random_weights(), windows, np.arange(pairs.size), spellings)
+    prediction = predict(random_weights(), windows, np.arange(pairs.size), spellings)
     first, second = prediction.log_probabilities.reshape(pairs.shape).T
     # The first token is predicted without a look at the second.
     assert first == pytest.approx(first[0])
