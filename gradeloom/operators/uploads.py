@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.model import CANDIDATE, EXAM
 from gradeloom.operators.ranking import with_position
-from gradeloom.operators.skew import latest, lookup
+from gradeloom.operators.skew import dealt_by_size, latest, lookup
 
 UPLOAD_ORDER = ["uploaded_at", "upload_id"]
 
@@ -82,7 +82,7 @@ def export_changes(uploads: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def mark_history(uploads: DataFrame, marks: DataFrame) -> DataFrame:
+def mark_history(uploads: DataFrame, marks: DataFrame, n_marks: int | None = None) -> DataFrame:
     """One row per mark and run of an exam's consecutive uploads that give it the same points.
 
     ``version`` numbers a mark's runs. A run begins with ``from_upload_id`` at ``marked_at``, and
@@ -91,6 +91,7 @@ def mark_history(uploads: DataFrame, marks: DataFrame) -> DataFrame:
     Args:
         uploads: ``upload_id``, ``exam_id`` and ``uploaded_at`` of all files of some exams.
         marks: ``candidate_id``, ``item_id`` and ``points`` per ``upload_id``.
+        n_marks: about how many marks there are. It decides only how the work is divided.
     """
     history = with_position(uploads.select(*EXAM, *UPLOAD_ORDER), EXAM, UPLOAD_ORDER)
     position, points = F.col("position"), F.col("points")
@@ -100,9 +101,12 @@ def mark_history(uploads: DataFrame, marks: DataFrame) -> DataFrame:
     goes_on = F.lag(F.struct(position + 1, points)).over(in_order).eqNullSafe(
         F.struct(position, points)
     )
+    # Marks compress so well that Spark would take them for the side that is small enough to hold.
+    sequence = history.join(later, [*EXAM, "position"], "left").hint("shuffle_hash")
+    marks = marks.select("upload_id", "candidate_id", "item_id", points)
+    placed = dealt_by_size(marks, ["upload_id"], n_marks).join(sequence, "upload_id")
     return (
-        marks.select("upload_id", "candidate_id", "item_id", points)
-        .join(history.join(later, [*EXAM, "position"], "left"), "upload_id")
+        dealt_by_size(placed, CANDIDATE, n_marks)
         .withColumn("opens", ~goes_on)
         .withColumn("version", F.count_if("opens").over(in_order))
         .groupBy(*mark, "version", points)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs import intake
 from gradeloom.model import EXAM, POINTS
-from gradeloom.operators.skew import latest, lookup, spread
+from gradeloom.operators.skew import dealt_by_size, latest, lookup, spread
 from gradeloom.operators.uploads import UPLOAD_ORDER, mark_history
 from gradeloom.session import run_together
 from gradeloom.sources import exports
@@ -59,6 +59,8 @@ class MarkHistory:
         files, records = intake.scan_attempts(examined, ["candidate_id"], marks=exports.marks())
         sound = files.where(exports.is_sound())
         arrived = materialise(sound.select(_shard(), *EXAM, *UPLOAD_ORDER))
+        n_marks = records.agg(F.sum(F.array_size("marks"))).first()[0] or 0
+        records = dealt_by_size(records, ["upload_id"], n_marks)
         sheets = latest(records, [*EXAM, "upload_id", "candidate_id"], "row_no")
         marks = sheets.select(_shard(), *EXAM, "upload_id", "candidate_id", F.inline("marks"))
         old_marks = self._marks.read()
@@ -72,8 +74,9 @@ class MarkHistory:
         )
         if shards := [row.shard for row in earlier.select("shard").distinct().collect()]:
             in_reach = old_marks.where(F.col("shard").isin(shards))
-            marks = marks.unionByName(in_reach.join(earlier, "upload_id", "semi"))
-        history = mark_history(arrived.unionByName(earlier), marks)
+            kept = in_reach.join(earlier, "upload_id", "semi")
+            marks, n_marks = marks.unionByName(kept), n_marks + kept.count()
+        history = mark_history(arrived.unionByName(earlier), marks, n_marks)
         self._history.apply(batch, history.withColumn("batch_no", F.lit(batch_no)))
 
 
