@@ -4,22 +4,21 @@ A candidate of ability ``t`` is expected to earn the share ``1 / (1 + exp(b - t)
 difficulty ``b``. The fit minimises the cross-entropy plus half the sum of all squared parameters,
 which keeps perfect and zero scores finite.
 
-The responses are read once, into one row per attempt. A step brings each of those rows its ability
-and its exam's difficulties, so it never shuffles single responses. The rows are partitioned by
-candidate once, so only the join with the exams moves them. The parameters stay in tables
-throughout, and each sweep frees those of the one before.
+The responses are read once, into one row per attempt. Those rows are partitioned once, by lots of
+one exam's attempts, and never move again. A step brings each lot its abilities and its exam's
+difficulties. The parameters stay in tables throughout, and each sweep frees those of the one
+before. They are joined by merging, since a broadcast would take them through the driver each sweep.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import clamp, or_zero, share
-from gradeloom.model import ATTEMPT, CANDIDATE, EXAM, ITEM
+from gradeloom.model import ATTEMPT, EXAM, ITEM
 from gradeloom.operators.scores import marked_answers
-from gradeloom.operators.skew import before_expanding, lookup, position_within
-from gradeloom.session import max_group_rows
+from gradeloom.operators.skew import dealt_by_size, lookup, position_within
 from gradeloom.workspace import cached, materialise, release
 
 # How a parameter of each kind enters the log-odds.
@@ -27,6 +26,8 @@ _SIGNS = {"candidate": 1, "item": -1}
 # Over-relaxation pays off only near the minimum, so the first sweeps go without it.
 _PLAIN_SWEEPS = 2
 _MAX_RELAXATION = 1.9
+_LOT = [*EXAM, "lot"]
+_ATTEMPTS_PER_LOT = 1024
 
 
 def calibrate(
@@ -45,21 +46,23 @@ def calibrate(
     """
     slot = position_within(EXAM, ["item_id"]).cast("int").alias("slot")
     slots = materialise(items.where(F.col("max_points") > 0).select(*ITEM, "max_points", slot))
-    with cached(_by_candidate(materialise(_sheets(slots, responses)))) as sheets:
-        return _fit(slots, sheets, tolerance, max_sweeps)
+    sheets = materialise(_seated(_sheets(slots, responses)))
+    seats = sheets.select(*_LOT, "seat", "candidate_id")
+    with cached(dealt_by_size(sheets, _LOT).sortWithinPartitions(*_LOT)) as placed:
+        return _fit(slots, seats, placed, tolerance, max_sweeps)
 
 
-def _fit(slots: DataFrame, sheets: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-    attempts = sheets.withColumn("candidate", F.lit(0.0))
+def _fit(
+    slots: DataFrame, seats: DataFrame, sheets: DataFrame, tolerance: float, max_sweeps: int
+) -> DataFrame:
+    lots = _by_lot(seats.withColumn("candidate", F.lit(0.0)))
     exams = _by_exam(slots.withColumn("item", F.lit(0.0)))
     move, relaxation, centre, superseded = _odds_move(), 1.0, 0.0, []
     for sweep in range(1, max_sweeps + 1):
-        difficulties = _step(attempts, exams, "item", move, centre)
+        difficulties = _step(sheets, lots, exams, "item", move, centre)
         exams = materialise(_by_exam(_with_difficulties(slots, difficulties)))
-        abilities = _step(attempts, exams, "candidate", move, centre)
-        attempts = _with_abilities(sheets, abilities)
+        abilities = _step(sheets, lots, exams, "candidate", move, centre)
         release(*superseded)
-        superseded = [difficulties, exams, abilities]
 
         estimates = abilities.union(difficulties)
         summary = estimates.selectExpr("avg(value)", "avg(curvature)", "max(abs(newton))")
@@ -68,6 +71,8 @@ def _fit(slots: DataFrame, sheets: DataFrame, tolerance: float, max_sweeps: int)
         if centre is None or largest_step * stiffness * (2 - relaxation) / 4 <= tolerance:
             strength = F.exp(F.col("value") - F.lit(centre)).alias("strength")
             return estimates.select("kind", "id", "n_responses", strength)
+        lots = materialise(_by_lot(_with_abilities(seats, abilities)))
+        superseded = [difficulties, exams, abilities, lots]
         if sweep >= _PLAIN_SWEEPS:
             relaxation = min(2 / (1 + math.sqrt(1 - (1 - 1 / stiffness) ** 2)), _MAX_RELAXATION)
         move = clamp(relaxation * F.col("newton"), -1.0, 1.0)
@@ -86,27 +91,27 @@ def _sheets(slots: DataFrame, responses: DataFrame) -> DataFrame:
     return sheets
 
 
-def _by_candidate(sheets: DataFrame) -> DataFrame:
-    """Partition sheets by candidate. One with very many responses is split into several lots."""
-    sizes = sheets.groupBy("candidate_id").agg(F.sum(F.size("scores")).alias("n_responses"))
-    lot = F.pmod(F.xxhash64(*ATTEMPT), _n_lots(sheets)).alias("lot")
-    placed = lookup(sheets, sizes, ["candidate_id"]).select(*CANDIDATE, "scores", lot)
-    return before_expanding(materialise(placed), ["candidate_id", "lot"])
-
-
-def _n_lots(rows: DataFrame) -> Column:
-    return F.ceil(F.col("n_responses") / max_group_rows(rows.sparkSession))
+def _seated(sheets: DataFrame) -> DataFrame:
+    """Give sheets their ``lot``, and ``seat``: their candidate's place among those of the lot."""
+    dealt = sheets.withColumn("lot", F.expr(f"row_no div {_ATTEMPTS_PER_LOT}")).fillna(0, ["lot"])
+    seat = F.dense_rank().over(Window.partitionBy(*_LOT).orderBy("candidate_id"))
+    return dealt_by_size(dealt, _LOT).select(*_LOT, seat.alias("seat"), "candidate_id", "scores")
 
 
-def _with_abilities(sheets: DataFrame, abilities: DataFrame) -> DataFrame:
-    lots = F.explode(F.sequence(F.lit(0), _n_lots(abilities) - 1))
-    values = abilities.select("id", lots, "value").toDF("candidate_id", "lot", "candidate")
-    return sheets.join(values, ["candidate_id", "lot"], "left")
+def _with_abilities(seats: DataFrame, abilities: DataFrame) -> DataFrame:
+    values = abilities.select("id", "value").toDF("candidate_id", "candidate")
+    return lookup(seats, values.hint("merge"), ["candidate_id"], "left")
 
 
 def _with_difficulties(slots: DataFrame, difficulties: DataFrame) -> DataFrame:
     values = difficulties.select("id", "value").toDF("item_id", "item")
-    return lookup(slots, values, ["item_id"], "left")
+    return lookup(slots, values.hint("merge"), ["item_id"], "left")
+
+
+def _by_lot(seats: DataFrame) -> DataFrame:
+    """Each lot's ``abilities``, in the order of the seats."""
+    in_order = F.sort_array(F.collect_set(F.struct("seat", "candidate")))
+    return seats.groupBy(*_LOT).agg(in_order["candidate"].alias("abilities"))
 
 
 def _by_exam(slots: DataFrame) -> DataFrame:
@@ -118,11 +123,13 @@ def _by_exam(slots: DataFrame) -> DataFrame:
 
 
 def _step(
-    attempts: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float
+    sheets: DataFrame, lots: DataFrame, exams: DataFrame, kind: str, move: Column, centre: float
 ) -> DataFrame:
     """Change every parameter of one kind by ``move``. The scale's zero lies at ``centre``."""
+    parameters = lookup(lots, exams.hint("merge"), EXAM, "left")
     responses = (
-        lookup(attempts, exams, EXAM, "left")
+        sheets.join(parameters.hint("merge"), _LOT, "left")
+        .selectExpr("*", "abilities[seat - 1] AS candidate")
         .selectExpr("*", "inline(scores)")
         .selectExpr("*", "item_ids[slot - 1] AS item_id", "difficulties[slot - 1] AS item")
         .selectExpr("*", "1 / (1 + exp(item - candidate)) AS p")
