@@ -1,17 +1,21 @@
 """A folder of CSV exports as a table of uploads, on any file system that Spark can open."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.sources.files import read_files
+from gradeloom.operators.skew import before_expanding
+from gradeloom.sources.files import direct_uri, read_files
 from gradeloom.sources.spark_files import pages_of
-from gradeloom.workspace import locate, scratch_folder
+from gradeloom.workspace import locate, materialise, scratch_folder
 
 _LISTING = "path string, n_bytes bigint, modified_ms bigint"
 _LISTED_AT_ONCE = 100_000
+_ENTRIES = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
 def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
@@ -23,12 +27,14 @@ def list_exports(spark: SparkSession, source: str) -> DataFrame:
     """Every ``*.csv`` file in and below the folder ``source``, or that one file.
 
     Each has its ``path`` within the folder, its ``n_bytes`` and when it was ``modified_ms``. Unlike
-    Spark's own listing, this one keeps empty files and hidden names. It is streamed from the file
-    system into a table, a page at a time, so a folder may hold any number of files.
+    Spark's own listing, this one keeps empty files and hidden names. Tasks list the subfolders side
+    by side. Where they cannot reach, the driver streams the names into a table, a page at a time.
     """
     file_system, top = locate(spark, source)
     if not file_system.exists(top):
         raise FileNotFoundError(source)
+    if file_system.getFileStatus(top).isDirectory() and (uri := direct_uri(spark, source)):
+        return _listed_by_tasks(spark, uri)
     table = scratch_folder(spark)
     for page in pages_of(_exports_below(file_system, top), _LISTED_AT_ONCE):
         rows = pa.table(list(map(pa.array, zip(*page))), ["path", "n_bytes", "modified_ms"])
@@ -50,6 +56,41 @@ def read_exports(listed: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _is_export(name: str) -> bool:
+    return name.lower().endswith(".csv")
+
+
+def _listed_by_tasks(spark: SparkSession, uri: str) -> DataFrame:
+    """Walk down from ``uri``, in one job per level. A folder's ``path`` ends in a slash."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prefixes = (prefix for batch in batches for prefix in batch["path"].to_pylist())
+        for page in pages_of(_entries_in(uri, prefixes), _LISTED_AT_ONCE):
+            yield pa.record_batch(list(map(list, zip(*page))), schema=_ENTRIES)
+
+    is_folder, levels = F.col("path").endswith("/"), []
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        levels.append(materialise(folders.mapInArrow(list_folders, _LISTING)))
+        below = levels[-1].where(is_folder).select("path")
+        if below.isEmpty():
+            break
+        folders = before_expanding(below, ["path"])
+    files = reduce(DataFrame.union, levels).where(~is_folder)
+    return materialise(files.hint("rebalance"), _LISTED_AT_ONCE)
+
+
+def _entries_in(uri: str, prefixes: Iterator[str]) -> Iterator[tuple[str, int | None, int | None]]:
+    """The exports and the folders that lie directly in some folders below ``uri``."""
+    file_system, root = FileSystem.from_uri(uri)
+    for prefix in prefixes:
+        for entry in file_system.get_file_info(FileSelector(f"{root}/{prefix}")):
+            if entry.type == FileType.Directory:
+                yield f"{prefix}{entry.base_name}/", None, None
+            elif entry.is_file and _is_export(entry.base_name):
+                yield prefix + entry.base_name, entry.size, entry.mtime_ns // 1_000_000
+
+
 def _exports_below(file_system, top, prefix: str = "") -> Iterator[tuple[str, int, int]]:
     is_single_file = not prefix and file_system.getFileStatus(top).isFile()
     entries = file_system.listStatusIterator(top)
@@ -58,5 +99,5 @@ def _exports_below(file_system, top, prefix: str = "") -> Iterator[tuple[str, in
         name = entry.getPath().getName()
         if entry.isDirectory():
             yield from _exports_below(file_system, entry.getPath(), f"{prefix}{name}/")
-        elif is_single_file or name.lower().endswith(".csv"):
+        elif is_single_file or _is_export(name):
             yield prefix + name, entry.getLen(), entry.getModificationTime()
