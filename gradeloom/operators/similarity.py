@@ -1,9 +1,10 @@
 """Find candidates in one exam who made nearly the same mistakes, without comparing all pairs.
 
 1. Candidates with exactly the same mistakes share one *pattern*, so a group of copies is one row.
+   An exam whose patterns fit one tile is a bucket as it is, and goes straight to step 4.
 2. Each pattern gets one signature per band: its lowest few mistakes under that band's random
    order. Patterns with much in common are all but certain to agree in some band.
-3. Each signature's bucket is split again by the patterns' rarest mistakes. Two similar patterns
+3. A signature's bucket, if crowded, is split by the patterns' rarest mistakes. Two similar patterns
    always share one of those, so nothing is lost, and mistakes that everybody made (a wrong key,
    say) cannot bring strangers together. Crowded buckets are split again by the next shared mistake,
    and what stays crowded is cut into tiles for many tasks.
@@ -19,13 +20,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.model import CANDIDATE, EXAM, ITEM
+from gradeloom.model import EXAM, ITEM
 from gradeloom.operators.choices import choice_items
-from gradeloom.operators.scores import marked_answers
+from gradeloom.operators.lots import SHEET, in_lots, with_questions
+from gradeloom.operators.normalise import marked_responses
 from gradeloom.operators.skew import before_expanding, lookup
 from gradeloom.workspace import materialise
 
 _PATTERN = [*EXAM, "pattern"]
+_MEMBER = [*_PATTERN, "size", "bitmap", "bucket", "count"]
 _SIGNATURE_LENGTH = 6
 _MISS_CHANCE = 0.002
 _TILE_SIZE = 256
@@ -49,29 +52,40 @@ def similar_answer_sheets(
         sheets.groupBy(*_PATTERN, "mistakes").agg(F.count("*").alias("n_members"))
     )
     n_splits = min(_FURTHER_SPLITS, math.ceil(min_mistakes * threshold) - 1)
-    buckets = _buckets(materialise(_signed(patterns, min_mistakes, threshold)), n_splits)
-    leads = _leads(buckets, threshold)
+    sized = lookup(patterns, materialise(patterns.groupBy(*EXAM).count()), EXAM)
+    few, many = sized.where(F.col("count") <= _TILE_SIZE), sized.where(F.col("count") > _TILE_SIZE)
+    buckets = _buckets(materialise(_signed(many, min_mistakes, threshold)), n_splits)
+    leads = _leads(_whole_exams(few).union(buckets.select(*_MEMBER)), threshold)
     return _candidate_pairs(_similar_patterns(leads, patterns, threshold), patterns, sheets)
 
 
 def _mistake_sheets(items: DataFrame, responses: DataFrame, min_mistakes: int) -> DataFrame:
     """Each candidate's ``mistakes`` as 64-bit tokens, so that no response text is shuffled."""
-    answered = responses.where(F.col("response").isNotNull())
-    tokens = answered.withColumn("token", F.xxhash64(*ITEM, "response"))
+    answered, lots = in_lots(marked_responses(responses).where(F.col("response").isNotNull()))
+    token = F.xxhash64(*ITEM, "response").alias("token")
+    tokens = answered.select(*SHEET, "item_id", "points", token)
     return (
-        marked_answers(choice_items(items), tokens)
-        .where(F.col("points") < F.col("max_points"))
-        .groupBy(*CANDIDATE)
+        with_questions(tokens, lots, choice_items(items).select(*ITEM, "max_points"))
+        .where(F.col("points") < F.col("question.max_points"))
+        .groupBy(*SHEET)
         .agg(F.sort_array(F.collect_set("token")).alias("mistakes"))
+        .drop("lot")
         .where(F.size("mistakes") >= min_mistakes)
         .withColumn("pattern", F.unhex(F.md5(F.col("mistakes").cast("string"))))
     )
 
 
+def _whole_exams(patterns: DataFrame) -> DataFrame:
+    """Patterns that have their exam's ``count``, as members of one bucket per exam."""
+    described = {"size": F.size("tokens"), "bitmap": _bitmap(), "bucket": F.xxhash64(*EXAM)}
+    return patterns.withColumnRenamed("mistakes", "tokens").withColumns(described).select(*_MEMBER)
+
+
 def _signed(patterns: DataFrame, min_mistakes: int, threshold: Fraction) -> DataFrame:
     """Each pattern's ``signatures``, ``size`` and ``bitmap``, and its ``rare`` mistakes in order.
 
-    ``spare`` is how many of its mistakes a partner may lack.
+    ``spare`` is how many of its mistakes a partner may lack. The rare ones go along into every
+    bucket, so they are cut to 16 bits. Two that then look alike only leave a bucket larger.
     """
     tokens = patterns.select(*_PATTERN, F.explode("mistakes").alias("token"))
     rarest_first = (
@@ -81,16 +95,21 @@ def _signed(patterns: DataFrame, min_mistakes: int, threshold: Fraction) -> Data
     )
     slack = 1 - threshold
     spare = F.floor(F.size("tokens") * slack.numerator / slack.denominator).cast("int")
+    rare = F.slice("tokens", 1, spare + 1 + _FURTHER_SPLITS)
     return before_expanding(rarest_first, ["pattern"]).select(
         *_PATTERN,
         F.size("tokens").alias("size"),
-        F.array(*map(_bitmap_word, range(_BITMAP_WORDS))).alias("bitmap"),
+        _bitmap().alias("bitmap"),
         spare.alias("spare"),
-        F.slice("tokens", 1, spare + 1 + _FURTHER_SPLITS).alias("rare"),
+        F.transform(rare, lambda token: F.shiftright(token, 48).cast("short")).alias("rare"),
         _signatures(min_mistakes, threshold).alias("signatures"),
     )
 
 
+def _bitmap() -> Column:
+    return F.array(*map(_bitmap_word, range(_BITMAP_WORDS)))
+
+
 def _bitmap_word(number: int) -> Column:
     """One of the words in which every mistake flips a bit of its own choosing."""
     own = f"filter(tokens, token -> pmod(shiftright(token, 6), {_BITMAP_WORDS}) = {number})"
@@ -100,18 +119,20 @@ def _bitmap_word(number: int) -> Column:
 def _buckets(signed: DataFrame, n_splits: int) -> DataFrame:
     """The patterns in every ``bucket`` of two or more, with that ``count``."""
     bands = signed.withColumn("bucket", F.explode("signatures")).drop("signatures")
-    crowded, done = _in_company(bands), []
+    rows, done = materialise(_in_company(bands)), []
     for _ in range(1 + n_splits):
-        rows = materialise(_in_company(materialise(_split_by_next_mistake(crowded))))
-        done.append(rows.where(F.col("count") <= _CROWDED))
         crowded = rows.where(F.col("count") > _CROWDED)
         if crowded.isEmpty():
             break
-    return reduce(DataFrame.union, done, crowded)
+        done.append(rows.where(F.col("count") <= _CROWDED))
+        rows = materialise(_in_company(_split_by_next_mistake(crowded)))
+    return reduce(DataFrame.unionByName, done, rows)
 
 
 def _in_company(rows: DataFrame) -> DataFrame:
-    return lookup(rows, rows.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    """Spark does not see how often ``rows`` were multiplied, and must not broadcast them."""
+    shared = rows.groupBy("bucket").count().where(F.col("count") > 1)
+    return lookup(rows, shared.hint("merge"), ["bucket"])
 
 
 def _split_by_next_mistake(rows: DataFrame) -> DataFrame:
