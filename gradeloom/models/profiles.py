@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero, share
 from gradeloom.functions.choices import is_choice_item
-from gradeloom.model import RESPONSE
+from gradeloom.model import ATTEMPT, RESPONSE
 from gradeloom.operators.scores import marked_answers
+from gradeloom.operators.skew import distinct_by_size
 from gradeloom.workspace import materialise
 
 _DIMENSIONS = ["choice_share", "open_share", "skip_share"]
@@ -17,19 +18,16 @@ _DIMENSIONS = ["choice_share", "open_share", "skip_share"]
 def answering_habits(items: DataFrame, responses: DataFrame) -> DataFrame:
     """Per person with marks on both kinds of question, their mean shares and skipped fraction."""
     flagged = responses.withColumn("skipped", F.col("response").isNull().cast("int"))
-    answers = (
-        marked_answers(items.where(F.col("max_points") > 0), flagged)
-        .select(
-            *RESPONSE,
-            "candidate_id",
-            is_choice_item(F.col("item_type")).alias("is_choice"),
-            share(or_zero("points"), F.col("max_points")).alias("share"),
-            "skipped",
-        )
-        .distinct()
+    answers = marked_answers(items.where(F.col("max_points") > 0), flagged).select(
+        *RESPONSE,
+        "candidate_id",
+        is_choice_item(F.col("item_type")).alias("is_choice"),
+        share(or_zero("points"), F.col("max_points")).alias("share"),
+        "skipped",
     )
     return (
-        answers.groupBy("candidate_id")
+        distinct_by_size(answers, ATTEMPT)
+        .groupBy("candidate_id")
         .agg(
             F.avg(F.when(F.col("is_choice"), F.col("share"))).alias("choice_share"),
             F.avg(F.when(~F.col("is_choice"), F.col("share"))).alias("open_share"),
