@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import or_zero, share
-from gradeloom.model import RESPONSE
+from gradeloom.model import ATTEMPT, RESPONSE
 from gradeloom.models.fitting import TEST_EVERY, mean_share, role, training
 from gradeloom.operators.scores import item_responses
-from gradeloom.operators.skew import lookup
+from gradeloom.operators.skew import dealt_by_size, lookup
 from gradeloom.workspace import materialise
 
 # An item counts as having this many average responses besides its own.
@@ -24,12 +24,12 @@ def predict_unmarked_points(items: DataFrame, responses: DataFrame) -> DataFrame
     """
     earned = F.when(F.col("marked"), share(or_zero("points"), F.col("max_points")))
     held_out = (F.col("row_no") % TEST_EVERY + F.col("item_pos")) % TEST_EVERY == 0
-    shown = materialise(
+    with_copies = (
         item_responses(items.where(F.col("max_points") > 0), responses)
         .where(F.col("presented_order").isNotNull())
         .select(*RESPONSE, "candidate_id", role(earned, held_out), earned.alias("share"))
-        .distinct()
     )
+    shown = materialise(dealt_by_size(with_copies, ATTEMPT).distinct())
     overall, _ = mean_share(shown)
     smoothed = (F.sum("share") + _ITEM_PRIOR * overall) / (F.count("*") + _ITEM_PRIOR)
     item_means = materialise(training(shown).groupBy("item_id").agg(smoothed.alias("mean")))
