@@ -46,7 +46,8 @@ def with_position(
     is_large = F.struct(*group).eqNullSafe(F.col("_group"))
 
     whole = rows.join(large, is_large, "anti").withColumn("position", position_within(group, order))
-    divided = rows.join(large, is_large)
+    # Unlike the inner join, the semi join is moved ahead of any shuffle that ``rows`` come from.
+    divided = rows.join(large, is_large, "semi").join(large, is_large)
     divided = _with_range(divided, key) if ranges is None else divided.withColumn("_range", ranges)
     distinct = divided.groupBy(*rows.columns, "_range").agg(F.count("*").alias("_copies"))
     numbered = _each_copy(_with_last_position(distinct, group, order))
