@@ -57,12 +57,20 @@ class Repeats:
 
 
 def find_repeats(
-    blocks: Blocks, min_length: int, bucket_rows: int, report: Callable[[Repeats], Mapping]
+    blocks: Blocks,
+    min_length: int,
+    bucket_rows: int,
+    report: Callable[[Repeats], Mapping],
+    unite: bool = False,
 ) -> DataFrame:
-    """The ``SPAN`` rows that ``report`` makes of the repeats of all buckets."""
+    """The ``SPAN`` rows that ``report`` makes of the repeats of all buckets.
+
+    Pass ``unite`` if only the covered bytes matter. A stand-in's spans are then made one before its
+    copies get them, however many different repeats its near copies share with it.
+    """
     if min_length < 1:
         raise ValueError("a repeat has at least one byte")
-    search = _Search(min_length, max(1, bucket_rows), report)
+    search = _Search(min_length, max(1, bucket_rows), report, unite)
     excerpts = stage(
         blocks.with_counts(
             partial(_anchored_runs, min_length=min_length),
@@ -81,6 +89,7 @@ class _Search:
     min_length: int
     bucket_rows: int
     report: Callable[[Repeats], Mapping]
+    unite: bool
 
 
 def _scan(search: _Search, excerpts: DataFrame) -> DataFrame:
@@ -119,9 +128,10 @@ def _by_stand_ins(search: _Search, excerpts: DataFrame, width: int) -> DataFrame
         width = -(-width // _NARROWING)
         finer = _split(many, search.min_length, width)
         spans = _scan(search, few).union(_by_stand_ins(search, finer, width))
-    found = spans.groupBy(F.col("block").alias("home")).agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
-    )
+    # An excerpt is shorter than two repeats, so all of its spans overlap and their union is a span.
+    united = F.array(F.struct(F.min("start").alias("start"), F.max("end").alias("end")))
+    listed = united if search.unite else F.collect_set(F.struct("start", "end"))
+    found = spans.groupBy(F.col("block").alias("home")).agg(listed.alias("spans"))
     by_kind = stage(found.join(kinds, "home").select("kind", "spans"))
     return (
         lookup(excerpts.select("home", "origins", _kind().alias("kind")), by_kind, ["kind"])

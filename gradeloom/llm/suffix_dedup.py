@@ -36,7 +36,7 @@ def remove_repeated_bytes(
     """
     source = Source(docs, carry, ["n_bytes", "n_removed", "spans", "kept"])
     blocks = Blocks.of(source.select(text_col), source.hidden(text_col))
-    spans = find_repeats(blocks, min_length, bucket_rows, _as_spans)
+    spans = find_repeats(blocks, min_length, bucket_rows, _as_spans, unite=True)
     return source.result(blocks.map(_cut, _CUT, spans, carry=source.carried))
 
 

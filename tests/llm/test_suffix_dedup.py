@@ -91,6 +91,21 @@ def test_thousands_of_copies_are_scanned_in_small_suffix_arrays(spark, monkeypat
     assert len(scanned) > 2 if n_edits else len(scanned) == 2
 
 
+def test_near_copies_get_at_most_one_span_per_excerpt(spark, monkeypatch):
+    rng, calls, by_stand_ins = random.Random(4), [], repeats._by_stand_ins
+
+    def noting(search, excerpts, width):
+        calls.append((excerpts, spans := by_stand_ins(search, excerpts, width)))
+        return spans
+
+    monkeypatch.setattr(repeats, "_by_stand_ins", noting)
+    original = prose(rng, 70)
+    texts = 200 * [original] + [edited(rng, original, 1) for _ in range(200)]
+    remove_repeated_bytes(table(spark, enumerate(texts)), 200, 64)
+    excerpts, spans = calls[-1]
+    assert 0 < spans.count() <= excerpts.agg(F.sum(F.size("origins"))).first()[0]
+
+
 def test_nested_repeats_are_listed_whole_with_all_their_occurrences(spark, small_blocks):
     rng = random.Random(1)
     common = prose(rng, 80)
