@@ -14,10 +14,14 @@ import numpy as np
 # Matrix libraries multiply so few rows without first copying them.
 _PRODUCT_ROWS = 224
 _BLOCK_ROWS = 3 * _PRODUCT_ROWS
+# With so many examples in a group, it pays to copy its weights into the order of the product.
+_WORTH_A_COPY = _PRODUCT_ROWS // 2
 # Powers whose sum lies between these have neither overflowed nor lost their precision.
 _LEAST_TOTAL, _MOST_TOTAL = 1e-20, 1e20
+_TO_BASE_TWO = math.log2(math.e)
 
-_Runs = list[tuple[int, slice]]
+# A group, some of its rows within a block, and their scores.
+_Runs = list[tuple[int, slice, np.ndarray]]
 
 
 class GroupedSoftmax:
@@ -29,25 +33,23 @@ class GroupedSoftmax:
     Args:
         layer: per group a matrix with a row of weights for each option.
         state: a row per example, in the order of their groups.
-        bounds: parts the examples by group.
+        bounds: parts the examples by group. It is fastest if the larger groups come first.
         chosen: the option of each example.
     """
 
     def __init__(
         self, layer: np.ndarray, state: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
     ):
-        self._layer, self._state, self._bounds, self._chosen = layer, state, bounds, chosen
-        self._by_input = np.ascontiguousarray(layer.transpose(0, 2, 1))
+        self._layer, self._state, self._bounds = layer, state, bounds.tolist()
         self._ones = np.ones(layer.shape[1], state.dtype)
-        self._row_starts = np.arange(_BLOCK_ROWS + _PRODUCT_ROWS) * layer.shape[1]
+        self._chosen = np.arange(0, len(state) * layer.shape[1], layer.shape[1]) + chosen
         self._totals = np.empty(len(state), state.dtype)
 
     def log_shares(self, shifted: bool = False) -> np.ndarray:
         """The natural logarithm of each chosen option's probability."""
         picked = np.empty_like(self._totals)
         with np.errstate(all="ignore"):
-            for block, runs in self._blocks():
-                scores, chosen = self._scores(block, runs, shifted)
+            for block, scores, chosen, _ in self._blocks(shifted):
                 picked[block] = scores.take(chosen)
                 np.exp2(scores, scores).dot(self._ones, self._totals[block])
         if shifted or self._totals_are_precise():
@@ -58,46 +60,53 @@ class GroupedSoftmax:
         """The state's slopes of the negative ``log_shares``. Fills in those of the groups met."""
         of_state, last_group = np.empty_like(self._state), None
         with np.errstate(all="ignore"):
-            for block, runs in self._blocks():
-                errors, chosen = self._scores(block, runs, shifted)
+            for block, errors, chosen, runs in self._blocks(shifted):
                 totals = np.exp2(errors, errors).dot(self._ones, self._totals[block])
                 errors.ravel()[chosen] -= totals
                 # The narrow sides of the products are divided by the totals, not all the powers.
                 found = of_state[block]
                 scale = np.reciprocal(totals).repeat(found.shape[1]).reshape(found.shape)
-                state = self._state[block] * scale
-                for group, rows in runs:
-                    some = errors[rows]
-                    some.dot(self._layer[group], found[rows])
+                np.multiply(self._state[block], scale, found)
+                for group, rows, some in runs:
+                    narrow = found[rows]
                     if group == last_group:
-                        slopes[group] += some.T.dot(state[rows])
+                        slopes[group] += some.T.dot(narrow)
                     else:
-                        some.T.dot(state[rows], slopes[group])
+                        some.T.dot(narrow, slopes[group])
+                    some.dot(self._layer[group], narrow)
                     last_group = group
                 found *= scale
         return of_state if shifted or self._totals_are_precise() else self.backward(slopes, True)
 
-    def _blocks(self) -> Iterator[tuple[slice, _Runs]]:
-        """The examples in blocks, each cut into short runs of rows with one group."""
-        first, runs, n_examples = 0, [], len(self._state)
-        for group, (start, beyond) in enumerate(pairwise(self._bounds.tolist())):
+    def _blocks(self, shifted: bool) -> Iterator[tuple[slice, np.ndarray, np.ndarray, _Runs]]:
+        """Each block's rows, its scores, where the chosen ones lie among them, and its runs.
+
+        A run is a few rows with one group. The next block's scores overwrite these.
+        """
+        first, runs, scaled = 0, [], None
+        n_examples, width = len(self._state), len(self._ones)
+        room = np.empty((_BLOCK_ROWS + _PRODUCT_ROWS, width), self._state.dtype)
+        for group, (start, beyond) in enumerate(pairwise(self._bounds)):
+            if beyond - start >= _WORTH_A_COPY:
+                by_input = (self._layer[group] * _TO_BASE_TWO).T.copy()
+                # ``dot`` is quicker to call, but clears its output first.
+                state, skipped, multiply = self._state, 0, np.matmul
+            else:
+                # Small groups have fewer rows than options, so all the rows left are scaled once.
+                scaled = scaled or (self._state[start:] * _TO_BASE_TWO, start, np.ndarray.dot)
+                (state, skipped, multiply), by_input = scaled, self._layer[group].T
             while start < beyond:
                 end = min(start + _PRODUCT_ROWS, beyond)
-                runs.append((group, slice(start - first, end - first)))
+                rows = slice(start - first, end - first)
+                some = multiply(state[start - skipped : end - skipped], by_input, room[rows])
+                runs.append((group, rows, some))
                 start = end
                 if end - first >= _BLOCK_ROWS or end == n_examples:
-                    yield slice(first, end), runs
+                    scores = room[: end - first]
+                    if shifted:
+                        scores -= scores.max(axis=1, keepdims=True)
+                    yield slice(first, end), scores, self._chosen[first:end] - first * width, runs
                     first, runs = end, []
 
-    def _scores(self, block: slice, runs: _Runs, shifted: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The scores of a block, and where the chosen ones lie among them."""
-        state = self._state[block] * math.log2(math.e)
-        scores = np.empty((len(state), len(self._ones)), state.dtype)
-        for group, rows in runs:
-            state[rows].dot(self._by_input[group], scores[rows])
-        if shifted:
-            scores -= scores.max(axis=1, keepdims=True)
-        return scores, self._row_starts[: len(state)] + self._chosen[block]
-
     def _totals_are_precise(self) -> bool:
         return bool(((self._totals > _LEAST_TOTAL) & (self._totals < _MOST_TOTAL)).all())

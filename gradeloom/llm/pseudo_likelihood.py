@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.llm.arrays import CACHED_ITEMS, bounds_of, sums_within
+from gradeloom.llm.arrays import bounds_of, sums_within
 from gradeloom.llm.tables import Source, column_named, stage
 from gradeloom.llm.texts import Texts, by_bytes
 from gradeloom.llm.vocabulary import Vocabulary, count_words
@@ -198,8 +198,8 @@ def _scores(batches: Iterator[pa.RecordBatch], model: MaskedModel) -> Iterator[p
             examples = Examples(model, Texts.of(batch["text"][part]))
             scores = np.zeros(examples.bounds[-1])
             for places, some in examples.batches(_SCORED_AT_ONCE):
-                prediction = Prediction(model.shape, model.weights, some)
-                np.add.at(scores, places, prediction.log_probabilities)
+                found = Prediction(model.shape, model.weights, some).log_probabilities
+                np.add.at(scores, places, found)
             yield (
                 batch[part]
                 .append_column("n_words", pa.array(examples.n_words))
@@ -229,14 +229,15 @@ def _train_copy(
 ) -> Iterator[pa.RecordBatch]:
     """Run Adagrad over a task's words. Gives their number, and the changes weighted by it."""
     weights, squares = model.weights.copy(), model.squares.copy()
+    layers = list(zip(model.shape.layers(weights)[1], model.shape.layers(squares)[1]))
     random, n_words = np.random.default_rng(training.seed), 0
     for batch in batches:
         for part in by_bytes(batch["text"]):
             examples = Examples(model, Texts.of(batch["text"][part]))
             n_words += int(examples.n_words.sum())
             for some in examples.shuffled_batches(training.batch_size, random):
-                slopes = Prediction(model.shape, weights, some).gradient()
-                _descend(weights, squares, slopes, training.learning_rate)
+                for layer, rows, slopes in Prediction(model.shape, weights, some).slopes():
+                    _descend(*layers[layer], rows, slopes, training.learning_rate)
     if n_words:
         changes = [weights - model.weights]
         if TaskContext.get().partitionId() < _REPORTING_COPIES:
@@ -245,15 +246,31 @@ def _train_copy(
         yield _as_rows(dict(enumerate(chain(*sums))))
 
 
-def _descend(weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-    """Take one step of Adagrad in place, a part that fits the cache at a time."""
-    for first in range(0, len(weights), 2 * CACHED_ITEMS):
-        part = slice(first, first + 2 * CACHED_ITEMS)
-        steps = np.square(slopes[part])
-        squares[part] += steps
-        np.divide(slopes[part], np.sqrt(squares[part], out=steps), out=steps)
-        steps *= rate
-        weights[part] -= steps
+def _descend(
+    weights: np.ndarray,
+    squares: np.ndarray,
+    rows: slice | np.ndarray,
+    slopes: np.ndarray,
+    rate: float,
+) -> None:
+    """Take one step of Adagrad in place, in some rows of a layer."""
+    if isinstance(rows, slice):
+        _step(weights[rows], squares[rows], slopes, rate)
+        return
+    gathered = weights.take(rows, axis=0), squares.take(rows, axis=0)
+    _step(*gathered, slopes, rate)
+    # Rows are put back fastest as one item each.
+    row = f"V{weights[0].nbytes}"
+    for table, changed in zip((weights, squares), gathered):
+        table.view(row).put(rows, changed.view(row))
+
+
+def _step(weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    steps = np.square(slopes)
+    squares += steps
+    np.divide(slopes, np.sqrt(squares, out=steps), out=steps)
+    steps *= rate
+    weights -= steps
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

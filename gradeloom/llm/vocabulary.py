@@ -26,6 +26,8 @@ _LENGTH_SHIFT = 8 * _LONGEST_PIECE
 _SINGLE_BYTES = np.arange(256) | 1 << _LENGTH_SHIFT
 # No word holds a space, so in spellings that byte stands for the end of the word.
 _END_OF_WORD = 0x20
+# A task hands Spark one row per distinct word in so many bytes of text.
+_COUNTED_AT_ONCE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,8 @@ class Vocabulary:
     def spell(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of some words end to end, and their bounds."""
         ended = _ended(words)
-        tokens, steps = ended.data.astype(np.int32), np.ones(len(ended.data), np.int8)
-        for length, keys in _pieces_from_each_byte(ended):
-            found = _places_among(keys, self.pieces)
-            np.copyto(tokens, found, where=found >= 0)
-            np.copyto(steps, length, where=found >= 0)
+        tokens = _longest_pieces(ended.data, self.pieces)
+        steps = (self.pieces >> _LENGTH_SHIFT).astype(np.int8).take(tokens)
 
         starts, ranks = ended.bounds[:-1], _places_among(_keys_of(words), self.keys)
         whole = ranks >= 0
@@ -83,14 +82,18 @@ class Vocabulary:
 def count_words(texts: DataFrame) -> DataFrame:
     """Every ``word`` of the column ``text``, with its hash ``key`` and its exact count ``n``."""
 
+    def words_of(column: pa.Array) -> Iterator[pa.Array]:
+        for part in by_bytes(column):
+            some = Texts.of(column[part])
+            spans = some.words()
+            yield some.slices(spans.starts, spans.ends).cast(pa.binary())
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch["text"]):
-                some = Texts.of(batch["text"][part])
-                spans = some.words()
-                words, n = pc.value_counts(some.slices(spans.starts, spans.ends)).flatten()
-                keys = _keys_of(Texts.of(words))
-                yield pa.record_batch({"key": keys, "word": words.cast(pa.binary()), "n": n})
+            for part in by_bytes(batch["text"], _COUNTED_AT_ONCE):
+                found = pa.chunked_array(list(words_of(batch["text"][part])))
+                words, n = pc.value_counts(found).flatten()
+                yield pa.record_batch({"key": _keys_of(Texts.of(words)), "word": words, "n": n})
 
     counted = texts.mapInArrow(count, "key long, word binary, n long")
     return counted.groupBy("key", "word").agg(F.sum("n").alias("n"))
@@ -135,6 +138,28 @@ def _pieces_from_each_byte(ended: Texts) -> Iterator[tuple[int, np.ndarray]]:
         yield length, octets & ((1 << 8 * length) - 1) | length << _LENGTH_SHIFT
 
 
+def _longest_pieces(data: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The longest piece that begins at each byte. All bytes walk down a trie of the pieces at once.
+
+    The nodes at each depth are numbered, and one more stands for what no piece begins with.
+    """
+    by_length = np.argsort(pieces).astype(np.int32)
+    keys, padded = pieces.take(by_length), np.pad(data, (0, _LONGEST_PIECE))
+    lengths, nodes, n_nodes = keys >> _LENGTH_SHIFT, keys & 0xFF, 256
+    reached, longest = data.astype(np.int32), data.astype(np.int32)
+    for depth in range(1, _LONGEST_PIECE):
+        deep, ending = lengths > depth, np.flatnonzero(lengths == depth + 1)
+        taken = nodes[deep] << 8 | keys[deep] >> 8 * depth & 0xFF
+        edges, nodes[deep] = np.unique(taken, return_inverse=True)
+        children = np.full(n_nodes << 8, len(edges), np.int32)
+        children[edges], n_nodes = np.arange(len(edges)), len(edges) + 1
+        piece_at = np.zeros(n_nodes, np.int32)
+        piece_at[nodes[ending]] = ending
+        reached = children.take(reached << 8 | padded[depth : depth + len(data)])
+        np.maximum(longest, piece_at.take(reached), out=longest)
+    return by_length.take(longest)
+
+
 def _ended(words: Texts) -> Texts:
     data = np.insert(words.data, words.bounds[1:], _END_OF_WORD)
     return Texts(data, words.bounds + np.arange(len(words.bounds)))

@@ -10,18 +10,21 @@ cluster. Every layer's input ends in a constant one, which provides its bias.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-from gradeloom.llm.arrays import bounds_of, ranges, run_bounds
+from gradeloom.llm.arrays import ranges
 from gradeloom.llm.grouped_softmax import GroupedSoftmax
 
 # A tall, thin matrix is multiplied fastest in pieces of so many rows.
 _MULTIPLIED_AT_ONCE = 640
+# The slopes of so many clusters stay in a core's cache from one operation to the next.
+_CLUSTERS_AT_ONCE = 16
+_EMBEDDINGS, _HIDDEN, _HEAD, _TAIL = range(4)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ class Spellings:
     def of(cls, shape: NetworkShape, tokens: np.ndarray, bounds: np.ndarray) -> "Spellings":
         """These words, followed by one that stands for the edge of a text."""
         bounds = np.append(bounds, bounds[-1] + 1)
-        return cls(np.append(tokens, shape.n_tokens), bounds, ranges(0, np.diff(bounds)))
+        places = _narrowed(ranges(0, np.diff(bounds)))
+        return cls(_narrowed(np.append(tokens, shape.n_tokens)), bounds, places)
 
     def positions(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where all tokens of some words lie, and to which of those words each belongs."""
@@ -118,94 +122,151 @@ class Batch:
 class Prediction:
     """One pass over a batch. A word is embedded once for all the windows that it lies in.
 
-    Activations have a row per target, sorted so that the targets of a cluster lie together.
+    The hidden layer's inputs have a row per window, which serves the first token of its word, and
+    then one per target that comes later in its word. Its outputs have a row per target, sorted so
+    that the targets of a cluster lie together.
     """
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray, batch: Batch):
-        self._shape, self._batch, self._n_weights = shape, batch, len(weights)
+        self._shape, self._weights, spellings = shape, weights, batch.spellings
         embeddings, hidden, head, tail = shape.layers(weights)[1]
-        ids = batch.spellings.tokens.take(batch.targets)
-        order, self._rank = _order_and_rank(ids)
-        ids = ids.take(order)
-
-        self._around = self._read_windows(embeddings)
-        self._earlier = batch.spellings.before(batch.targets.take(order), shape.radius).T
-        self._spelled = embeddings.take(self._earlier, axis=0).reshape(len(ids), -1)
-        # One more unit, without weights, makes room for the constant.
-        units = np.zeros((hidden.shape[1], shape.hidden + 1), weights.dtype)
-        units[:, :-1], width = hidden.T, self._around.shape[1]
-        self._of_window, self._of_earlier = units[:width], units[width:-1]
-        per_window = _product(self._around, self._of_window)
-        per_window += units[-1]
-        self._state = per_window.take(batch.centres.take(order) - shape.radius, axis=0)
-        self._state += _product(self._spelled, self._of_earlier)
+        self._n_windows = len(batch.words) - 2 * shape.radius
+        self._slots = _window_slots(shape.radius)
+        self._embed_words(embeddings, spellings, batch.words)
+        later = (spellings.places.take(batch.targets) > 0).nonzero()[0]
+        self._earlier = spellings.before(batch.targets.take(later), shape.radius).T.ravel()
+        # Before a first token lie only edges. A later one adds how its own differ from those.
+        self._edges = embeddings.take([shape.n_tokens] * shape.radius, axis=0).ravel()
+        self._spelled = embeddings.take(self._earlier, axis=0).reshape(-1, len(self._edges))
+        self._spelled -= self._edges
+
+        ids = spellings.tokens.take(batch.targets).astype(np.int32)
+        clusters = np.maximum((ids - shape.frequent) // shape.cluster_size, -1)
+        order = self._order = _narrowed(clusters + 1).argsort(kind="stable")
+        ids, clusters = ids.take(order), clusters.take(order)
+        sources = batch.centres - shape.radius
+        self._later_windows = sources.take(later)
+        sources[later] = np.arange(self._n_windows, self._n_windows + len(later))
+        self._sources = sources.take(order)
+        self._state = self._hidden_inputs(hidden).take(self._sources, axis=0)
         np.tanh(self._state, out=self._state)[:, -1] = 1
 
-        bounds = ids.searchsorted(shape.frequent + shape.cluster_size * np.arange(len(tail) + 1))
+        tail = tail[: clusters[-1] + 1]
+        self._output_shapes = head.shape, tail.shape
+        bounds = clusters.searchsorted(np.arange(len(tail) + 1, dtype=clusters.dtype))
         self._rare = slice(bounds[0], None)
-        clusters = (ids[self._rare] - shape.frequent) // shape.cluster_size
-        places = ids[self._rare] - shape.frequent - clusters * shape.cluster_size
-        ids[self._rare] = shape.frequent + clusters
+        places = ids[self._rare] - shape.frequent - clusters[self._rare] * shape.cluster_size
+        ids[self._rare] = shape.frequent + clusters[self._rare]
         self._head = GroupedSoftmax(head[None], self._state, np.array([0, len(ids)]), ids)
         self._tail = GroupedSoftmax(tail, self._state[self._rare], bounds - bounds[0], places)
 
     @cached_property
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, in the order of the batch."""
-        in_order = self._head.log_shares()
+        in_order, found = self._head.log_shares(), np.empty(len(self._order))
         in_order[self._rare] += self._tail.log_shares()
-        return in_order.take(self._rank).astype(np.float64)
+        found.put(self._order, in_order)
+        return found
+
+    def slopes(self) -> Iterator[tuple[int, slice | np.ndarray, np.ndarray]]:
+        """The ``gradient`` in parts: the number of a layer, some of its rows, and their slopes.
+
+        No row comes twice, and those that never come have no slope. The weights of a part are not
+        read again, so the caller may change them before it asks for the next.
+        """
+        head, tail = (np.zeros(shape, self._state.dtype) for shape in self._output_shapes)
+        of_rare = self._tail.backward(tail)
+        for clusters in _pieces(len(tail), _CLUSTERS_AT_ONCE)[::-1]:
+            yield _TAIL, clusters, tail[clusters]
+        sums = self._head.backward(head[None])
+        yield _HEAD, slice(None), head
+        sums[self._rare] += of_rare
+        for rows in _pieces(len(sums), 2 * _MULTIPLIED_AT_ONCE):
+            squares = np.square(self._state[rows])
+            sums[rows] *= np.subtract(1, squares, out=squares)
+
+        # A window has no target of its own if its word's first token is not in the batch.
+        targets = np.full(self._n_windows + len(self._spelled), -1)
+        targets[self._sources] = np.arange(len(sums))
+        of_inputs = sums.take(targets, axis=0)
+        of_inputs[targets < 0] = 0
+        per_window, per_later = of_inputs[: self._n_windows], of_inputs[self._n_windows :]
+        of_firsts = _sum_of_rows(per_window)
+        of_bias = of_firsts + _sum_of_rows(per_later)
+        _add_rows(per_window, self._later_windows, per_later)
+        of_window = sum(around.T.dot(per_window[rows]) for rows, around in self._windows())
+        of_earlier = self._edges[:, None] * of_bias + _summed_products(self._spelled, per_later)
+        yield _HIDDEN, slice(None), np.concatenate([of_window, of_earlier, of_bias[None]]).T[:-1]
+        yield _EMBEDDINGS, *self._embedding_slopes(per_window, per_later, of_firsts)
 
     def gradient(self) -> np.ndarray:
         """The slope of the summed negative log-probabilities in every weight."""
-        gradient = np.zeros(self._n_weights, self._state.dtype)
-        embeddings, hidden, head, tail = self._shape.layers(gradient)[1]
-        sums = self._head.backward(head[None])
-        sums[self._rare] += self._tail.backward(tail)
-        squares = np.square(self._state)
-        sums *= np.subtract(1, squares, out=squares)
-
-        n_windows, width = self._around.shape
-        n_targets = np.bincount(self._batch.centres - self._shape.radius, minlength=n_windows)
-        per_window = _sum_rows(sums, self._rank, bounds_of(n_targets)[:-1], n_targets, np.ones_like)
-        hidden[:, :width] = _summed_products(per_window, self._around)[:-1]
-        hidden[:, width:-1] = _summed_products(sums, self._spelled)[:-1]
-        hidden[:, -1] = (np.ones(n_windows, sums.dtype) @ per_window)[:-1]
-        self._add_window_slopes(embeddings, per_window)
-        self._add_earlier_slopes(embeddings, sums)
+        gradient, layers = self._shape.layers(np.zeros_like(self._weights))
+        for layer, rows, slopes in self.slopes():
+            layers[layer][rows] = slopes
         return gradient
 
-    def _window_slots(self) -> list[slice]:
-        """For each place in a window, the words of the batch that stand there in turn."""
-        radius = self._shape.radius
-        n_windows = len(self._batch.words) - 2 * radius
-        return [slice(at, at + n_windows) for at in range(2 * radius + 1) if at != radius]
-
-    def _read_windows(self, embeddings: np.ndarray) -> np.ndarray:
-        spellings, words = self._batch.spellings, self._batch.words
+    def _embed_words(self, embeddings: np.ndarray, spellings: Spellings, words: np.ndarray) -> None:
+        """A word's vector is that of its first token, plus a share of each further one's."""
         starts = spellings.bounds.take(words)
-        lengths = spellings.bounds.take(words + 1) - starts
-        vectors = _sum_rows(embeddings, spellings.tokens, starts, lengths, _share_of)
-        slots = np.column_stack([np.arange(slot.start, slot.stop) for slot in self._window_slots()])
-        return vectors.take(slots, axis=0).reshape(len(slots), -1)
-
-    def _add_window_slopes(self, embeddings: np.ndarray, per_window: np.ndarray) -> None:
-        spellings, words, slots = self._batch.spellings, self._batch.words, self._window_slots()
-        vectors = np.zeros((len(words), self._shape.embedding), per_window.dtype)
-        for slot, weights in zip(slots, self._of_window.reshape(len(slots), vectors.shape[1], -1)):
-            vectors[slot] += _product(per_window, weights.T)
-        positions, owners = spellings.positions(words)
-        shares = _share_of(spellings.places.take(positions).astype(vectors.dtype))
-        slopes = vectors.take(owners, axis=0) * shares[:, None]
-        _add_rows(embeddings, spellings.tokens.take(positions), slopes)
-
-    def _add_earlier_slopes(self, embeddings: np.ndarray, sums: np.ndarray) -> None:
-        """Most earlier tokens are the edge, whose slopes are added up by one product."""
-        tokens, edge = self._earlier.ravel(), self._shape.n_tokens
-        slopes = _product(sums, self._of_earlier.T).reshape(len(tokens), -1)
-        within = np.flatnonzero(tokens != edge)
-        _add_rows(embeddings, tokens.take(within), slopes.take(within, axis=0))
-        embeddings[edge] += (tokens == edge).astype(slopes.dtype) @ slopes
+        n_further = spellings.bounds[1:].take(words) - starts - 1
+        self._owners = np.arange(len(words)).repeat(n_further)
+        skipped = n_further.cumsum() - n_further
+        places = np.arange(1, len(self._owners) + 1) - skipped.take(self._owners)
+        self._firsts = spellings.tokens.take(starts)
+        self._further = spellings.tokens.take(starts.take(self._owners) + places)
+        self._shares = _share_of(places.astype(embeddings.dtype))[:, None]
+        self._vectors = embeddings.take(self._firsts, axis=0)
+        further = embeddings.take(self._further, axis=0)
+        further *= self._shares
+        _add_rows(self._vectors, self._owners, further)
+
+    def _windows(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some windows at a time, each as the vectors of its words side by side."""
+        for rows in _pieces(self._n_windows):
+            slots = self._slots[: rows.stop - rows.start]
+            yield rows, self._vectors[rows.start :].take(slots, axis=0).reshape(len(slots), -1)
+
+    def _hidden_inputs(self, hidden: np.ndarray) -> np.ndarray:
+        # One more unit, without weights, makes room for the constant.
+        units = np.zeros((hidden.shape[1], len(hidden) + 1), hidden.dtype)
+        units[:, :-1], width = hidden.T, 2 * self._shape.radius * self._shape.embedding
+        self._of_window, self._of_earlier = units[:width], units[width:-1]
+        bias = units[-1] + self._edges.dot(self._of_earlier)
+        biases = bias[None].repeat(_MULTIPLIED_AT_ONCE, axis=0)
+        inputs = np.empty((self._n_windows + len(self._spelled), len(bias)), bias.dtype)
+        per_window, per_later = inputs[: self._n_windows], inputs[self._n_windows :]
+        for rows, around in self._windows():
+            some = np.matmul(around, self._of_window, per_window[rows])
+            some += biases[: len(some)]
+        for rows in _pieces(len(per_later)):
+            some = np.matmul(self._spelled[rows], self._of_earlier, per_later[rows])
+            some += per_window.take(self._later_windows[rows], axis=0)
+        return inputs
+
+    def _embedding_slopes(
+        self, per_window: np.ndarray, per_later: np.ndarray, of_firsts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens that were read, of which the edge is the last, and their slopes."""
+        shape, slots = self._shape, self._slots[0].tolist()
+        by_slot = (self._of_window @ per_window.T).reshape(len(slots), shape.embedding, -1)
+        columns = np.zeros((shape.embedding, len(self._firsts)), by_slot.dtype)
+        for slot, slopes in zip(slots, by_slot):
+            columns[:, slot : slot + self._n_windows] += slopes
+        of_vectors = columns.T.copy()
+        of_further = of_vectors.take(self._owners, axis=0)
+        of_further *= self._shares
+        of_spelled = _product(per_later, self._of_earlier.T).reshape(-1, shape.embedding)
+
+        read = np.concatenate([self._firsts, self._further, self._earlier], dtype=np.intp)
+        is_read = np.zeros(shape.n_tokens + 1, bool)
+        is_read[read] = is_read[-1] = True
+        tokens, places = is_read.nonzero()[0], np.empty(len(is_read), np.intp)
+        places[tokens] = np.arange(len(tokens))
+        slopes = np.zeros((len(tokens), shape.embedding), by_slot.dtype)
+        slopes[-1] = self._of_earlier.dot(of_firsts).reshape(shape.radius, -1).sum(axis=0)
+        _add_rows(slopes, places.take(read), np.concatenate([of_vectors, of_further, of_spelled]))
+        return tokens, slopes
 
 
 def _share_of(places: np.ndarray) -> np.ndarray:
@@ -213,30 +274,14 @@ def _share_of(places: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(1 + places)
 
 
-def _order_and_rank(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A sorting order and its inverse, found in linear time if the numbers fit 16 bits."""
-    order = counts.astype(np.min_scalar_type(counts.max())).argsort(kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return order, rank
-
+def _window_slots(radius: int) -> np.ndarray:
+    """For each of the first windows of a text, the places of its words."""
+    return np.arange(_MULTIPLIED_AT_ONCE)[:, None] + np.delete(np.arange(2 * radius + 1), radius)
 
-def _sum_rows(
-    table: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weigh: Callable
-) -> np.ndarray:
-    """For each span of ``rows``, the sum of those rows of the table, weighed by their places.
 
-    All spans of one length are summed by one product.
-    """
-    order, rank = _order_and_rank(lengths)
-    starts, lengths = starts.take(order), lengths.take(order)
-    places = np.arange(lengths[-1])
-    weights, sums = weigh(places.astype(table.dtype)), []
-    for first, beyond in pairwise(run_bounds(lengths).tolist()):
-        length = lengths[first]
-        terms = table.take(rows.take(starts[first:beyond] + places[:length, None]), axis=0)
-        sums.append(weights[:length].dot(terms.reshape(length, math.prod(terms.shape[1:]))))
-    return np.concatenate(sums).reshape(len(order), -1).take(rank, axis=0)
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """The numbers in the smallest type that holds them, which is fastest to sort and look up."""
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _product(tall: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -252,8 +297,12 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(left[rows].T.dot(right[rows]) for rows in _pieces(len(left)))
 
 
-def _pieces(n_rows: int) -> list[slice]:
-    return [slice(at, at + _MULTIPLIED_AT_ONCE) for at in range(0, n_rows, _MULTIPLIED_AT_ONCE)]
+def _pieces(n_rows: int, size: int = _MULTIPLIED_AT_ONCE) -> list[slice]:
+    return [slice(at, min(at + size, n_rows)) for at in range(0, n_rows, size)]
+
+
+def _sum_of_rows(rows: np.ndarray) -> np.ndarray:
+    return np.ones(len(rows), rows.dtype).dot(rows)
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:

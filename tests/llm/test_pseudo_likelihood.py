@@ -1,11 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gradeloom.llm import pseudo_likelihood
 from gradeloom.llm.pseudo_likelihood import (
     Examples,
     MaskedModel,
@@ -94,6 +97,45 @@ def test_training_meets_every_token_once_with_its_whole_window(model):
     assert np.sort(trained) == pytest.approx(np.sort(scored), abs=1e-4)
 
 
+def train_in_this_process(monkeypatch, model, texts, training):
+    """The changes that one task makes to the weights and to the summed squares."""
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: Mock(partitionId=lambda: 0))
+    [rows] = pseudo_likelihood._train_copy([pa.record_batch({"text": texts})], model, training)
+    sums = np.frombuffer(b"".join(rows["sums"].to_pylist()), np.float32).reshape(2, -1)
+    return sums[:, 1:] / sums[:, :1]
+
+
+def test_training_does_not_step_through_the_weights_of_unused_tokens(model, monkeypatch):
+    texts, stepped = [phrases(random.Random(10), 50), prose(random.Random(11), 100)], []
+    for n_tokens in (model.shape.n_tokens, 20 * model.shape.n_tokens):
+        shape = model.shape.with_room_for(n_tokens)
+        weights, (_, _, head, _) = shape.layers()
+        larger = replace(model, shape=shape, weights=weights, squares=weights + 1)
+        with monkeypatch.context() as patch:
+            descend = Mock(wraps=pseudo_likelihood._descend)
+            patch.setattr(pseudo_likelihood, "_descend", descend)
+            train_in_this_process(patch, larger, texts, Training())
+        # The texts make one batch, in which every option of the first level has a slope.
+        n_slopes = sum(slopes.size for (*_, slopes, _), _ in descend.call_args_list)
+        stepped.append(n_slopes - head.size)
+    assert 0 < stepped[0] == stepped[1]
+
+
+@pytest.mark.parametrize("batch_size", [1, 64, 2000])
+def test_training_takes_the_steps_of_plain_adagrad(model, monkeypatch, batch_size):
+    rng, training = random.Random(12), Training(batch_size=batch_size)
+    texts = [phrases(rng, batch_size // 4 + 2), "", prose(rng, batch_size // 2 + 3)]
+    weights, squares = model.weights, model.squares
+    examples = Examples(model, Texts.of(pa.array(texts)))
+    for batch in examples.shuffled_batches(batch_size, np.random.default_rng(training.seed)):
+        slopes = Prediction(model.shape, weights, batch).gradient()
+        squares = squares + slopes**2
+        weights = weights - slopes / np.sqrt(squares) * training.learning_rate
+    changes = train_in_this_process(monkeypatch, model, texts, training)
+    assert changes[0] == pytest.approx(weights - model.weights, rel=1e-5)
+    assert changes[1] == pytest.approx(squares - model.squares, rel=1e-5)
+
+
 def test_the_probabilities_of_all_tokens_add_up_to_one():
     targets = np.arange(SHAPE.n_tokens)[::-1]
     windows = np.tile([3, SHAPE.n_tokens, 20, 0], (len(targets), 1))
@@ -158,6 +200,31 @@ def test_every_word_can_be_read_back_from_its_tokens(spark):
     assert len(spelled[0]) == 1 < len(spelled[1]) < len("banana")
 
 
+@pytest.mark.parametrize("n_pieces", [0, 5, 60])
+def test_a_word_is_cut_from_the_left_into_the_longest_pieces(n_pieces):
+    rng, letters = random.Random(13), b"ab\0\xff"
+    longer = {bytes(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(n_pieces)}
+    longer |= {piece[:-1] + b" " for piece in longer if piece.endswith(b"a")}
+    pieces = [bytes([byte]) for byte in range(256)] + sorted(longer)
+    keys = np.array([int.from_bytes(piece, "little") | len(piece) << 32 for piece in pieces])
+    vocabulary = Vocabulary(keys[:0], keys, np.arange(len(keys)), np.ones(len(keys)))
+    words = [bytes(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(300)]
+    tokens, bounds = vocabulary.spell(Texts.of(pa.array(words)))
+    for word, spelled in zip(words, np.split(tokens, bounds[1:-1]), strict=True):
+        rest = word + b" "
+        for token in spelled:
+            assert pieces[token] == max(filter(rest.startswith, pieces), key=len)
+            rest = rest.removeprefix(pieces[token])
+        assert not rest
+
+
+def test_the_words_of_megabytes_of_text_in_one_task_are_counted_exactly(spark):
+    rows = [(n, f"own{n} " + "a longer-word " * 100_000) for n in range(14)]
+    counted = count_words(table(spark, rows, partitions=1).select("text")).collect()
+    expected = {"a": 1_400_000, "longer-word": 1_400_000} | {f"own{n}": 1 for n in range(14)}
+    assert {row.word.decode(): row.n for row in counted} == expected
+
+
 def test_a_word_longer_than_a_batch_is_scored_to_its_end(spark, model):
     probes = table(spark, enumerate("x" * length for length in (5000, 10000, 15000)))
     rows = in_place_order(score_documents(probes, model), 3)
